@@ -10,7 +10,7 @@ from creditloom.functions.codes import is_non_performing
 from creditloom.functions.instants import later_of
 from creditloom.operators.frames import named, stack
 from creditloom.operators.measures import total
-from creditloom.operators.point_in_time import totals_before
+from creditloom.operators.point_in_time import sliced_totals_before
 
 
 def track_records(loans: DataFrame, ageing: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def at_disbursal(loans: DataFrame, ageing: DataFrame) -> DataFrame:
     """The branch's record as it stood when each loan was paid out."""
     events = _events(loans, ageing)
     amounts = [name for name in events.columns if name not in ("branch_id", "happened_at")]
-    record = totals_before(
+    record = sliced_totals_before(
         disbursed(loans, "branch_id"),
         "disbursed_at",
         events,

@@ -10,10 +10,11 @@ from creditloom.features.loans import disbursed
 from creditloom.functions.amounts import flag, or_zero, ratio
 from creditloom.functions.codes import has_status, is_non_performing
 from creditloom.functions.instants import days, elapsed_months, instant, later_of
-from creditloom.operators.frames import named
+from creditloom.operators.frames import join_all, named
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import tally
 from creditloom.operators.point_in_time import totals_before
+from creditloom.storage.scratch import materialize
 
 # A group that has not met for this many days is dormant.
 DORMANT_AFTER_DAYS = 90
@@ -21,7 +22,8 @@ DORMANT_AFTER_DAYS = 90
 
 def payouts_with_group(loans: DataFrame, members: DataFrame) -> DataFrame:
     """The loans that were paid out, with their ``member_id`` and that member's ``group_id``."""
-    return lookup(disbursed(loans, "member_id"), members.select("member_id", "group_id"), "member_id")
+    memberships = members.select("member_id", "group_id")
+    return materialize(lookup(disbursed(loans, "member_id"), memberships, "member_id"))
 
 
 def default_rates(members: DataFrame, ageing: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def default_rates_at_disbursal(loans: DataFrame, members: DataFrame, ageing: Dat
     counted = totals_before(
         payouts_with_group(loans, members),
         "disbursed_at",
-        events.unpivot("group_id", ["joined", "defaulted"], "event", "happened_at"),
+        materialize(events).unpivot("group_id", ["joined", "defaulted"], "event", "happened_at"),
         F.col("happened_at"),
         "group_id",
         {event: tally(F.col("event") == event) for event in ("joined", "defaulted")},
@@ -92,6 +94,15 @@ def stability(members: DataFrame) -> DataFrame:
     )
 
 
+def per_member(members: DataFrame, loans: DataFrame, ageing: DataFrame) -> DataFrame:
+    """The default rate, repayment rate and stability of the group of each member who has one."""
+    rates = [default_rates(members, ageing), repayment_rates(loans, members)]
+    per_group = join_all(stability(members), rates, "group_id")
+    return lookup(members, per_group, "group_id", how="inner").select(
+        "member_id", "group_default_rate", "group_avg_repayment_rate", "group_stability_ratio"
+    )
+
+
 def profiles(members: DataFrame, meetings: DataFrame, as_of: datetime) -> DataFrame:
     """Each group's size, its age since the first member joined, and whether it still meets."""
     now = instant(as_of)

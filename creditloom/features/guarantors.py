@@ -12,6 +12,7 @@ from creditloom.operators.frames import named
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import greatest
 from creditloom.operators.point_in_time import totals_before
+from creditloom.storage.scratch import materialize
 
 GUARANTOR = "guarantor_member_id"
 
@@ -46,7 +47,7 @@ def at_disbursal(loans: DataFrame, guarantees: DataFrame, snapshots: DataFrame)
     """The same for each loan that was paid out, from the snapshots dated before the payout."""
     payouts = disbursed(loans)
     reported = totals_before(
-        lookup(guarantees, payouts, "loan_id", how="inner"),
+        materialize(lookup(guarantees.select("loan_id", GUARANTOR), payouts, "loan_id", how="inner")),
         "disbursed_at",
         snapshots,
         F.col("snapshot_date"),

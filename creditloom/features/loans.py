@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.amounts import or_zero, ratio
+from creditloom.functions.amounts import money_ratio, or_zero, ratio
 from creditloom.operators.frames import named
 
 
@@ -16,10 +16,10 @@ def sizing() -> dict[str, Column]:
     """The amount lent against the product's ceiling and rate, and against the collateral."""
     amount = F.col("sanctioned_amount")
     return {
-        "loan_to_max_ratio": ratio(amount, "max_loan_amount", 4),
+        "loan_to_max_ratio": money_ratio("sanctioned_amount", "max_loan_amount"),
         "sanctioned_vs_max_diff": F.bround(F.col("max_loan_amount") - amount, 2),
         "interest_burden": F.bround(F.col("roi_tier_1_rate") * amount, 2),
-        "collateral_coverage_ratio": or_zero(ratio("collateral_value", amount, 4)),
+        "collateral_coverage_ratio": or_zero(money_ratio("collateral_value", "sanctioned_amount")),
     }
 
 

@@ -17,6 +17,7 @@ from creditloom.functions.instants import (
 from creditloom.operators.frames import named
 from creditloom.operators.measures import greatest
 from creditloom.operators.running import running_totals
+from creditloom.operators.skew import is_heavy_key
 
 DEMOGRAPHICS = ("gender", "occupation", "caste_category", "marital_status")
 
@@ -64,8 +65,9 @@ def borrowing_pace(loans: DataFrame, members: DataFrame, as_of: datetime) -> Dat
         .groupBy("member_id", "disbursed_at")
         .count()
     )
+    slices = F.when(is_heavy_key(loans, "member_id"), day_number(paid_out))
     in_sequence = running_totals(
-        payouts, "member_id", day_number(paid_out), ["disbursed_at"], {"previous": greatest(paid_out)}
+        payouts, "member_id", [paid_out], slices, {"previous": greatest(paid_out)}
     )
     borrowers = in_sequence.groupBy("member_id").agg(
         *named(

@@ -49,11 +49,14 @@ def with_prior_loans(loans: DataFrame, past_loans: DataFrame, *aspects: Aspect)
     return accumulated.select(*loans.columns, *named(**features))
 
 
+def payouts(loans: DataFrame) -> DataFrame:
+    """The columns that place each loan in its borrower's sequence."""
+    return loans.select("loan_id", "member_id", "disbursed_at")
+
+
 def per_loan(loans: DataFrame, aspect: Aspect) -> DataFrame:
     """The features of one aspect by ``loan_id``, with the prior loans taken from ``loans``."""
-    return with_prior_loans(
-        loans.select("loan_id", "member_id", "disbursed_at"), loans, aspect
-    ).select("loan_id", *aspect.features)
+    return with_prior_loans(payouts(loans), loans, aspect).select("loan_id", *aspect.features)
 
 
 def count() -> Aspect:

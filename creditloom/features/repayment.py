@@ -8,8 +8,9 @@ from creditloom.functions.amounts import flag, non_negative, ratio
 from creditloom.functions.instants import elapsed_days, later_of
 from creditloom.operators.frames import named
 from creditloom.operators.joins import lookup
-from creditloom.operators.measures import Measure, total
-from creditloom.operators.point_in_time import totals_before
+from creditloom.operators.measures import Measure, folded, total
+from creditloom.operators.point_in_time import agendas, postponed, totals_before
+from creditloom.storage.scratch import materialize
 
 # Counts that add up over any set of payments: all of them, those on time, those with a due date,
 # and the whole days by which the latter were late.
@@ -33,10 +34,8 @@ def payments(installments: DataFrame) -> DataFrame:
 
 def with_payment_counts(loans: DataFrame, installments: DataFrame) -> DataFrame:
     """Add each loan's :data:`PAYMENT_COUNTS`, which are null if nothing was paid."""
-    counts = payments(installments).groupBy("loan_id")
-    return loans.join(
-        counts.agg(*(F.sum(name).alias(name) for name in PAYMENT_COUNTS)), "loan_id", "left"
-    )
+    counts = payments(installments).groupBy("loan_id").agg(*named(**folded(pooled_counts())))
+    return loans.join(counts, "loan_id", "left")
 
 
 def on_time_rate() -> Column:
@@ -63,7 +62,14 @@ def at_disbursal(loans: DataFrame, installments: DataFrame) -> DataFrame:
     A payment counts once both it and the payout of its own loan lie in the past.
     """
     payouts = disbursed(loans, "member_id")
-    events = lookup(payments(installments), payouts, "loan_id", how="inner")
-    known_from = later_of(F.col("paid_at"), F.col("disbursed_at"))
-    pooled = totals_before(payouts, "disbursed_at", events, known_from, "member_id", pooled_counts())
+    followed = lookup(payouts, agendas(payouts, "disbursed_at", "member_id"), "member_id", how="inner")
+    known_from = postponed(later_of(F.col("paid_at"), F.col("disbursed_at")), F.col("agenda"))
+    between_payouts = materialize(
+        lookup(payments(installments), followed, "loan_id", how="inner")
+        .groupBy("member_id", known_from.alias("moment"))
+        .agg(*named(**folded(pooled_counts())))
+    )
+    pooled = totals_before(
+        payouts, "disbursed_at", between_payouts, F.col("moment"), "member_id", pooled_counts()
+    )
     return pooled.select("loan_id", *named(**punctuality()))

@@ -10,6 +10,7 @@ from creditloom.functions.amounts import (
     cents,
     flag,
     from_cents,
+    money_ratio,
     money_total,
     non_negative,
     or_zero,
@@ -54,7 +55,19 @@ def holdings(accounts: DataFrame, as_of: datetime) -> DataFrame:
 
 def loan_cover() -> dict[str, Column]:
     """The share of a loan that its borrower's savings, from :func:`holdings`, would cover."""
-    return {"savings_to_loan_ratio": ratio("savings_balance", "sanctioned_amount", 4)}
+    return {"savings_to_loan_ratio": money_ratio("savings_balance", "sanctioned_amount")}
+
+
+def limit_use() -> dict[str, Column]:
+    """A loan against its limit: the product's multiple of the savings, up to its ceiling."""
+    amount = F.col("sanctioned_amount")
+    earned = F.col("thrift_eligibility_multiplier") * non_negative(or_zero("savings_balance"))
+    limit = F.least("max_loan_amount", earned)
+    return {
+        "loan_limit": limit,
+        "loan_limit_utilization_pct": ratio(100 * amount, limit),
+        "over_limit": flag(amount > limit),
+    }
 
 
 def penalties(fines: DataFrame, as_of: datetime) -> DataFrame:

@@ -38,7 +38,7 @@ def at_disbursal(loans: DataFrame, transactions: DataFrame, accounts: DataFrame)
     readings = totals_before(
         cutoffs,
         "cutoff",
-        stack([spans, _new_deposit_months(spans)]),
+        stack([spans, materialize(_new_deposit_months(spans))]),
         F.col("moment"),
         "member_id",
         {**carried(sums), "deposit_months": total(F.col("new_months"))},
@@ -64,12 +64,14 @@ def _between_cutoffs(
 
 
 def _new_deposit_months(spans: DataFrame) -> DataFrame:
-    """One event when a member first deposits in a month; counting these counts distinct months."""
+    """How many months see a member's first deposit in each span. These add up to distinct months."""
     return (
         spans.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(MONTHS_PER_WORD - 1))))
         .where(F.col("moment").isNotNull() & (F.bit_get("months", "month") == 1))
         .groupBy("member_id", "word", "month")
-        .agg(*named(moment=F.min("moment"), new_months=F.lit(1)))
+        .agg(F.min("moment").alias("moment"))
+        .groupBy("member_id", "moment")
+        .agg(F.count("*").alias("new_months"))
     )
 
 

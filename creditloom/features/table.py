@@ -20,53 +20,69 @@ from creditloom.features import (
 from creditloom.features.catalog import CATEGORICAL, FEATURES, ZERO_WITHOUT_RECORDS
 from creditloom.features.loans import sizing
 from creditloom.labels.first_payment import label_installments, with_loans
-from creditloom.operators.concurrent import side_by_side
-from creditloom.operators.frames import join_all, stack
+from creditloom.operators.concurrent import materialize_all, side_by_side
+from creditloom.operators.frames import join_all
 from creditloom.operators.joins import lookup
 from creditloom.sources.loan_book import LoanBook
 from creditloom.storage.scratch import materialize
 
+# What the group, branch and prior-loan features need to know of a loan itself.
+_LENDING_COLUMNS = (
+    "loan_id",
+    "member_id",
+    "branch_id",
+    "loan_product_id",
+    "sanctioned_amount",
+    "status",
+    "disbursed_at",
+    "updated_at",
+)
+
 
 @dataclass(frozen=True)
 class BookSummary:
     """The loan book reduced, once, to what is needed to describe any loan.
 
-    Each large table is read into a scratch table with a row per member, group, branch or loan.
-    Training rows, unlabelled loans and arriving applications all get their features from these.
+    The large tables are folded into scratch tables with a row per member, branch or loan.
+    Training rows, unlabelled loans and arriving applications all get their features from these,
+    by the same code.
     """
 
-    borrowers: DataFrame
-    branches: DataFrame
+    per_member: tuple[DataFrame, ...]
+    per_branch: DataFrame
     guarantors: DataFrame
     past_loans: DataFrame
 
     @classmethod
     def of(cls, book: LoanBook, as_of: datetime) -> "BookSummary":
-        """Summarise ``book``. The domains do not depend on each other and run side by side."""
-        (past_loans, per_group, per_branch), per_loan, *per_member = side_by_side(
+        """Summarise ``book``. Domains that do not depend on each other run side by side."""
+        book.tables()
+        (past_loans, group_of_member, per_branch), per_member, per_loan = side_by_side(
             book.spark,
             lambda: _lending_summaries(book),
+            lambda: _member_summaries(book, as_of),
             lambda: materialize(guarantors.per_loan(book.guarantees, book.exposure_snapshots)),
-            lambda: materialize(members.profiles(book.members, as_of)),
-            lambda: materialize(members.borrowing_pace(book.loans, book.members, as_of)),
-            lambda: materialize(kyc.per_member(book.kyc_submissions, book.members)),
-            lambda: materialize(arrears.worst_per_member(book.ageing)),
-            lambda: materialize(savings.penalties(book.penalties, as_of)),
-            lambda: materialize(savings.per_member(book.transactions, book.savings_accounts, as_of)),
-            lambda: materialize(attendance.at_latest_meetings(book.attendance, book.meetings)),
-            lambda: materialize(attendance.absences(book.attendance, book.meetings)),
         )
-        per_member.append(lookup(book.members.select("member_id", "group_id"), per_group, "group_id"))
-        everyone = stack(frame.select("member_id") for frame in per_member).distinct()
-        return cls(join_all(everyone, per_member, "member_id"), per_branch, per_loan, past_loans)
+        return cls((*per_member, group_of_member), per_branch, per_loan, past_loans)
+
+    def narrowed_to(self, loans: DataFrame) -> "BookSummary":
+        """Only the part that concerns a few ``loans``, so that the rest is never shuffled."""
+        borrowers = loans.select("member_id").distinct()
+        return BookSummary(
+            tuple(frame.join(borrowers, "member_id", "semi") for frame in self.per_member),
+            self.per_branch,
+            self.guarantors.join(loans, "loan_id", "semi"),
+            lookup(self.past_loans, borrowers, "member_id", how="semi"),
+        )
 
     def describe_loans(self, loans: DataFrame) -> DataFrame:
-        """``loan_id``, ``member_id`` and all features of ``loans``, which may be new to the book."""
-        return self._with_context(self._with_history(loans)).select("loan_id", "member_id", *FEATURES)
+        """``loan_id``, ``member_id`` and all features of ``loans``, be they new to the book."""
+        rows = self._with_context(self._with_history(loans), loans)
+        return rows.select("loan_id", "member_id", *FEATURES)
 
     def describe_labels(self, labels: DataFrame, loans: DataFrame) -> DataFrame:
         """Both ids, all features and ``fpd`` of each label, whether or not its loan is known."""
-        rows = self._with_context(with_loans(labels, self._with_history(loans)))
+        rows = self._with_context(with_loans(labels, self._with_history(loans)), loans)
         return rows.select("installment_id", "loan_id", *FEATURES, "fpd")
 
     def _with_history(self, loans: DataFrame) -> DataFrame:
@@ -79,11 +95,16 @@ class BookSummary:
             prior_loans.closures(),
         )
 
-    def _with_context(self, rows: DataFrame) -> DataFrame:
-        """Look up branch, guarantors and borrower; the widest comes last, to shuffle least."""
-        rows = lookup(rows, self.branches, "branch_id")
+    def _with_context(self, rows: DataFrame, loans: DataFrame) -> DataFrame:
+        """Look up branch, guarantors and borrower; the widest comes last, to be shuffled least.
+
+        The member tables are joined to each other first, where every key is unique, so that a
+        borrower with very many loans is met in one lookup only.
+        """
+        borrowers = join_all(loans.select("member_id").distinct(), self.per_member, "member_id")
+        rows = lookup(rows, self.per_branch, "branch_id")
         rows = lookup(rows, self.guarantors, "loan_id")
-        rows = lookup(rows, self.borrowers, "member_id")
+        rows = lookup(rows, borrowers, "member_id")
         derived = {**sizing(), **savings.loan_cover(), **kyc.loan_timing()}
         return rows.withColumns(derived).fillna(0, list(ZERO_WITHOUT_RECORDS))
 
@@ -103,30 +124,27 @@ def category_table(book: LoanBook, as_of: datetime) -> DataFrame:
     return lookup(rows, borrowers, "member_id").select("installment_id", *CATEGORICAL)
 
 
-def _lending_summaries(book: LoanBook) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What became of each loan, and the group and branch features that follow from that."""
-    outcomes = repayment.with_payment_counts(book.loans, book.installments)
-    past_loans = materialize(
-        prior_loans.with_arrears(outcomes, book.ageing).select(
-            "member_id",
-            "branch_id",
-            "loan_product_id",
-            "sanctioned_amount",
-            "status",
-            "disbursed_at",
-            "updated_at",
-            "peak_overdue",
-            "went_npa",
-            *repayment.PAYMENT_COUNTS,
-        )
+def _member_summaries(book: LoanBook, as_of: datetime) -> list[DataFrame]:
+    return materialize_all(
+        book.spark,
+        lambda: savings.per_member(book.transactions, book.savings_accounts, as_of),
+        lambda: savings.penalties(book.penalties, as_of),
+        lambda: attendance.absences(book.attendance, book.meetings),
+        lambda: attendance.at_latest_meetings(book.attendance, book.meetings),
+        lambda: members.profiles(book.members, as_of),
+        lambda: members.borrowing_pace(book.loans, book.members, as_of),
+        lambda: kyc.per_member(book.kyc_submissions, book.members),
+        lambda: arrears.worst_per_member(book.ageing),
     )
-    group_rates = [
-        groups.default_rates(book.members, book.ageing),
-        groups.repayment_rates(past_loans, book.members),
-    ]
-    per_group, per_branch = side_by_side(
+
+
+def _lending_summaries(book: LoanBook) -> list[DataFrame]:
+    """What became of each loan; from that, the features of each member's group and each branch."""
+    repaid = repayment.with_payment_counts(book.loans.select(*_LENDING_COLUMNS), book.installments)
+    past_loans = materialize(prior_loans.with_arrears(repaid, book.ageing))
+    derived = materialize_all(
         book.spark,
-        lambda: materialize(join_all(groups.stability(book.members), group_rates, "group_id")),
-        lambda: materialize(branches.track_records(past_loans, book.ageing)),
+        lambda: groups.per_member(book.members, past_loans, book.ageing),
+        lambda: branches.track_records(past_loans, book.ageing),
     )
-    return past_loans, per_group, per_branch
+    return [past_loans, *derived]

@@ -46,6 +46,11 @@ def from_cents(hundredths: Column) -> Column:
     return hundredths / CENTS_PER_UNIT
 
 
+def money_ratio(amount: str, divisor: str) -> Column:
+    """One amount over another to 4 decimals. Dividing cents keeps an exact half from tipping."""
+    return ratio(cents(F.col(amount)), cents(F.col(divisor)), 4)
+
+
 def money_total(amount: Column) -> Column:
     """Aggregate: the sum of ``amount``, and 0 if it is null throughout."""
     return from_cents(or_zero(F.sum(cents(amount))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.instants import instant
 from creditloom.labels.first_payment import label_installments
 from creditloom.settings import GRACE_DAYS
-from creditloom.storage.scratch import materialize_counting
+from creditloom.storage.scratch import materialize
 from creditloom.storage.tables import StoredTable
 
 
@@ -41,7 +41,8 @@ def refresh_labels(
             .withColumn("first_labelled_at", F.coalesce("since", now))
             .drop("stored", "since")
         )
-    changes, count = materialize_counting(fresh)
+    changes = materialize(fresh)
+    count = changes.count()
     if count or first_run:
         table.add(changes)
     return count

@@ -1,5 +1,8 @@
 """The five classifiers that are compared, and their settings."""
 
+import json
+import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,16 +13,28 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
+from pyspark.ml.param import TypeConverters
+from pyspark.sql import SparkSession
 
 from creditloom.models.network import DenseNetwork
 from creditloom.settings import SEED
 
+logger = logging.getLogger(__name__)
+
+# A session setting ``<prefix><classifier>.<parameter>`` overrides that parameter of the estimator.
+SETTINGS_PREFIX = "spark.creditloom.model."
+
 # The columns that every classifier reads and writes.
 COLUMNS = {"featuresCol": "vector", "labelCol": "fpd", "probabilityCol": "class_probabilities"}
 
 # Spark grows no tree deeper than this, so it stands for "unpruned".
 DEEPEST_TREE = 30
 
+# A fitted model has to fit into one JVM, which allows about this many leaves. An unpruned tree
+# grows about one leaf for every few rows.
+MAX_LEAVES = 4_000_000
+ROWS_PER_UNPRUNED_LEAF = 8
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -38,19 +53,43 @@ def logistic_regression(row_count: int) -> LogisticRegression:
     Spark minimises the mean loss, so the penalty is divided by the number of rows.
     """
     return LogisticRegression(
-        family="binomial", regParam=1 / row_count, standardization=False, maxIter=1000, **COLUMNS
+        family="binomial",
+        regParam=1 / row_count,
+        standardization=False,
+        maxIter=1000,
+        tol=1e-8,
+        **COLUMNS,
     )
 
 
-def _decision_tree(_: int) -> DecisionTreeClassifier:
-    return DecisionTreeClassifier(impurity="gini", maxDepth=DEEPEST_TREE, seed=SEED, **COLUMNS)
+def smallest_leaf(row_count: int, trees: int) -> int:
+    """1 as long as unpruned trees fit :data:`MAX_LEAVES`; beyond that, the size that ensures it."""
+    leaves_per_tree = MAX_LEAVES // trees
+    if row_count <= leaves_per_tree * ROWS_PER_UNPRUNED_LEAF:
+        return 1
+    size = math.ceil(row_count / leaves_per_tree)
+    logger.warning("Unpruned trees of %d rows are too large; leaves hold %d or more.", row_count, size)
+    return size
 
 
-def _random_forest(_: int) -> RandomForestClassifier:
+def _decision_tree(row_count: int) -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(
+        impurity="gini",
+        maxDepth=DEEPEST_TREE,
+        minInstancesPerNode=smallest_leaf(row_count, trees=1),
+        cacheNodeIds=True,
+        seed=SEED,
+        **COLUMNS,
+    )
+
+
+def _random_forest(row_count: int) -> RandomForestClassifier:
+    trees = 100
     return RandomForestClassifier(
-        numTrees=100,
+        numTrees=trees,
         impurity="gini",
         maxDepth=DEEPEST_TREE,
+        minInstancesPerNode=smallest_leaf(row_count, trees),
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         # Rows remember their node; otherwise the growing forest is sent out with every task.
@@ -75,7 +114,15 @@ def _boosted_trees(_: int) -> GBTClassifier:
 
 
 def _neural_network(_: int) -> DenseNetwork:
-    return DenseNetwork(seed=SEED, **COLUMNS)
+    return DenseNetwork(
+        hiddenUnits=[64, 32, 16],
+        dropout=[0.3, 0.2, 0.0],
+        stepSize=0.001,
+        maxIter=30,
+        batchSize=32,
+        seed=SEED,
+        **COLUMNS,
+    )
 
 
 CLASSIFIERS = {
@@ -90,3 +137,14 @@ CLASSIFIERS = {
         even_odds_are_default=True,
     ),
 }
+
+
+def configured_estimator(spark: SparkSession, name: str, row_count: int) -> Estimator:
+    """The estimator of classifier ``name``, with the parameters that the session overrides."""
+    estimator, prefix = CLASSIFIERS[name].estimator(row_count), f"{SETTINGS_PREFIX}{name}."
+    for setting, text in spark.conf.getAll.items():
+        if setting.startswith(prefix):
+            parameter = estimator.getParam(setting.removeprefix(prefix))
+            is_text = parameter.typeConverter is TypeConverters.toString
+            estimator.set(parameter, text if is_text else json.loads(text))
+    return estimator

@@ -3,17 +3,17 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.models.classifiers import CLASSIFIERS
+from creditloom.models.classifiers import CLASSIFIERS, configured_estimator
 from creditloom.models.scorecard import Scorecard, input_vector
 from creditloom.preparation.recipe import Recipe
 from creditloom.preparation.scaling import Scaling
-from creditloom.preparation.splits import held_back, with_fold
+from creditloom.preparation.splits import held_back, in_fold, with_fold
 from creditloom.storage.scratch import materialize
 
 # Fitting takes hundreds of short jobs. A partition smaller than the first size costs more to
@@ -21,9 +21,6 @@ from creditloom.storage.scratch import materialize
 MIN_PARTITION_ROWS = 3_000
 MAX_PARTITION_ROWS = 250_000
 
-# Tells Spark's classifiers that there are two classes, even if the rows hold only one.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 def fit_estimator(
     rows: DataFrame, vector: Column, estimator: Callable[[int], Estimator]
@@ -39,15 +36,20 @@ def fit_estimator(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, max(2, row_count // MIN_PARTITION_ROWS))
     examples = (
-        rows.select("installment_id", F.col("fpd").alias("fpd", metadata=_TWO_CLASSES), vector)
+        rows.select("installment_id", "fpd", vector)
         .repartition(max(worthwhile, math.ceil(row_count / MAX_PARTITION_ROWS)), "installment_id")
         .sortWithinPartitions("installment_id")
         .persist()
     )
     try:
-        return estimator(row_count).fit(examples)
+        model = estimator(row_count).fit(examples)
     finally:
         examples.unpersist()
+    if getattr(model, "hasSummary", False):
+        # The training summary refers to the session, which would travel with every scoring task
+        # and cannot be serialised once anyone has used an Observation in it.
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class Experiment:
         if not recipe.columns:
             raise ValueError("No feature varies among the labelled rows, so nothing can be learned.")
         table = split(table)
-        training = recipe.apply(table.where(F.col("fold") == "train"))
+        training = recipe.apply(in_fold(table, "train"))
         return cls(table, recipe, Scaling.fit(training, len(recipe.columns)))
 
     @cached_property
@@ -80,11 +82,12 @@ class Experiment:
     def fit(self, name: str) -> Scorecard:
         """Fit the classifier ``name`` on the training fold."""
         kind = CLASSIFIERS[name]
-        rows = self.table.where(F.col("fold") == "train")
+        rows = in_fold(self.table, "train")
         if kind.holds_back_validation:
             rows = rows.where(~self.in_validation)
         vector = input_vector(self.scaling, kind.needs_standard_scale)
-        classifier = fit_estimator(self.recipe.apply(rows), vector, kind.estimator)
+        estimator = partial(configured_estimator, rows.sparkSession, name)
+        classifier = fit_estimator(self.recipe.apply(rows), vector, estimator)
         return Scorecard(name, self.recipe, self.scaling, classifier)
 
     def scores(self, scorecard: Scorecard, *keep: str) -> DataFrame:

@@ -28,9 +28,11 @@ def standardised_coefficients(table: DataFrame) -> DataFrame:
         recipe = Recipe.fit(table)
         # A constant column changes no coefficient, and lets a model without features be fitted.
         matrix = recipe.apply(table).withColumn("features", F.array_append("features", 0.0))
+        width = len(recipe.columns) + 1
+        filled = matrix.withColumn("features", Scaling.fit(matrix, width).filled(F.col("features")))
         model = fit_estimator(
-            matrix,
-            input_vector(Scaling.fit(matrix, len(recipe.columns) + 1), standardised=True),
+            filled,
+            input_vector(Scaling.fit(filled, width), standardised=True),
             lambda row_count: logistic_regression(row_count).setTol(_CONVERGENCE_TOLERANCE),
         )
         slopes = model.coefficients.toArray()[:-1].tolist()

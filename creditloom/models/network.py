@@ -7,7 +7,7 @@ lost task is simply run again.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,14 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasProbabilityCol, HasSeed
+from pyspark.ml.param.shared import (
+    HasFeaturesCol,
+    HasLabelCol,
+    HasMaxIter,
+    HasProbabilityCol,
+    HasSeed,
+    HasStepSize,
+)
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -51,25 +58,18 @@ class DenseNetworkModel(
         return scored.withColumn(name, array_to_vector(F.array(1 - F.col(name), name)))
 
 
-class DenseNetwork(Estimator, HasFeaturesCol, HasLabelCol, HasProbabilityCol, HasSeed):
-    """Fits a :class:`DenseNetworkModel` to a 0/1 label by log loss."""
+class DenseNetwork(
+    Estimator, HasFeaturesCol, HasLabelCol, HasProbabilityCol, HasMaxIter, HasStepSize, HasSeed
+):
+    """Fits a :class:`DenseNetworkModel` to a 0/1 label by log loss, in ``maxIter`` passes."""
+
+    hiddenUnits = Param(Params._dummy(), "hiddenUnits", "the size of each hidden layer")
+    dropout = Param(Params._dummy(), "dropout", "the share of each hidden layer that is dropped")
+    batchSize = Param(Params._dummy(), "batchSize", "the rows in each step")
 
-    def __init__(
-        self,
-        hidden_units: Sequence[int] = (64, 32, 16),
-        dropout: Sequence[float] = (0.3, 0.2, 0.0),
-        learning_rate: float = 0.001,
-        passes: int = 30,
-        batch_size: int = 32,
-        **params,
-    ):
+    def __init__(self, **params):
         super().__init__()
         self._set(**params)
-        self.hidden_units = tuple(hidden_units)
-        self.dropout = tuple(dropout)
-        self.learning_rate = learning_rate
-        self.passes = passes
-        self.batch_size = batch_size
 
     def _fit(self, dataset: DataFrame) -> DenseNetworkModel:
         examples = dataset.select(
@@ -78,11 +78,12 @@ class DenseNetwork(Estimator, HasFeaturesCol, HasLabelCol, HasProbabilityCol, Ha
         ).persist()
         try:
             row_count, width = examples.agg(F.count("*"), F.max(F.size("inputs"))).first()
-            widths = [width, *self.hidden_units, 1]
-            steps_per_pass = math.ceil(row_count / examples.rdd.getNumPartitions() / self.batch_size)
+            widths = [width, *self.getOrDefault("hiddenUnits"), 1]
+            rows_per_step = self.getOrDefault("batchSize") * examples.rdd.getNumPartitions()
+            steps_per_pass = math.ceil(row_count / rows_per_step)
             weights = dense_layers.initial_weights(widths, self.getSeed())
             state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
-            for passes_done in range(self.passes):
+            for passes_done in range(self.getMaxIter()):
                 state = self._one_pass(examples, widths, state, passes_done * steps_per_pass)
         finally:
             examples.unpersist()
@@ -92,8 +93,8 @@ class DenseNetwork(Estimator, HasFeaturesCol, HasLabelCol, HasProbabilityCol, Ha
         self, examples: DataFrame, widths: list[int], shared: np.ndarray, steps_done: int
     ) -> np.ndarray:
         """The weights and Adam's moments after every partition has gone through its rows once."""
-        seed, dropout = self.getSeed(), self.dropout
-        learning_rate, batch_size = self.learning_rate, self.batch_size
+        seed, dropout = self.getSeed(), self.getOrDefault("dropout")
+        learning_rate, batch_size = self.getStepSize(), self.getOrDefault("batchSize")
 
         def learn(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             random = np.random.default_rng([seed, steps_done, TaskContext.get().partitionId()])

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.amounts import flag
+from creditloom.functions.amounts import flag, or_zero
 from creditloom.models.classifiers import CLASSIFIERS, COLUMNS
 from creditloom.preparation.recipe import Recipe
 from creditloom.preparation.scaling import Scaling
@@ -40,11 +40,12 @@ class Scorecard:
         kind = CLASSIFIERS[self.name]
         vector = input_vector(self.scaling, kind.needs_standard_scale)
         scored = self.classifier.transform(self.recipe.apply(table).select(*keep, vector))
-        probability = F.col("probability")
-        is_default = probability >= EVEN_ODDS if kind.even_odds_are_default else probability > EVEN_ODDS
-        return scored.select(
-            *keep, vector_to_array(COLUMNS["probabilityCol"])[1].alias("probability")
-        ).withColumn("prediction", flag(is_default))
+        # A classifier that has seen no default reports only the first class.
+        of_default = or_zero(F.get(vector_to_array(COLUMNS["probabilityCol"]), 1))
+        chance = F.col("probability")
+        is_default = chance >= EVEN_ODDS if kind.even_odds_are_default else chance > EVEN_ODDS
+        chances = scored.select(*keep, of_default.alias("probability"))
+        return chances.withColumn("prediction", flag(is_default))
 
     def save(self, spark: SparkSession, folder: str) -> str:
         """Store the scorecard as the newest one in ``folder``, and return its own path."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
-from creditloom.storage.scratch import materialize, materialize_counting
+from creditloom.storage.scratch import materialize
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     remaining = links.select(*named(src=F.xxhash64("src"), dst=F.xxhash64("dst")))
     settled = [remaining.select(*named(rank=F.col("src"), pivot=F.col("dst"))).limit(0)]
     while True:
-        remaining, edge_count = materialize_counting(_without_loose_ends(remaining))
-        if edge_count == 0:
+        remaining = materialize(_without_loose_ends(remaining))
+        if remaining.isEmpty():
             break
         lowest = _lowest_ranks(remaining)
         on_pivot_cycle = F.col("upstream") == F.col("downstream")
@@ -78,12 +78,12 @@ def _lowest_ranks(edges: DataFrame) -> DataFrame:
         shortcuts = known.where(lowest != rank).select("forward", lowest.alias("sender"), "rank")
         news = known.select("forward", rank.alias("sender"), "lowest")
         heard = lookup(stack([arcs, shortcuts]), news, "forward", "sender", how="inner")
-        known, improved = materialize_counting(
+        known = materialize(
             stack([heard, known.withColumn("previous", lowest)])
             .groupBy("forward", "rank")
-            .agg(*named(lowest=F.min(lowest), previous=F.min("previous"))),
-            lowest < F.col("previous"),
+            .agg(*named(lowest=F.min(lowest), previous=F.min("previous")))
         )
+        improved = not known.where(lowest < F.col("previous")).isEmpty()
     return known.groupBy("rank").agg(
         *named(
             upstream=F.min(F.when(F.col("forward"), lowest)),

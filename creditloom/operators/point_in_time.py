@@ -1,4 +1,7 @@
-"""Point-in-time joins: what had happened to a key before a row's cutoff."""
+"""Point-in-time joins: what had happened to a key before a row's cutoff.
+
+Rows are never paired with events. Both are put on one timeline per key, which is scanned once.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +10,8 @@ from creditloom.functions.instants import day_number
 from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import Measures, carried, combined, values
-from creditloom.operators.running import running_totals
+from creditloom.operators.running import over_earlier_rows, running_totals
+from creditloom.operators.skew import is_heavy_key
 
 # The most cutoffs that are listed for one key.
 AGENDA_LENGTH = 48
@@ -20,22 +24,45 @@ def totals_before(
 
     Measures are null without such events; null keys, cutoffs and moments match nothing.
 
-    Rows are never paired with events. Both are put on one timeline, merged per instant, and
-    scanned day by day. The largest piece that a task must take is therefore the distinct instants
-    of one key on one day, or one row for each day of that key.
+    Ordinary keys take one shuffle and one window. Heavy keys are found first and go through
+    :func:`sliced_totals_before`. Both inputs are thus read more than once, so materialize any
+    that is costly to compute.
+    """
+    heavy = is_heavy_key(stack([rows.select(key), events.select(key)]), key)
+    has_key = F.col(key).isNotNull()
+    timeline = stack(
+        [
+            rows.where(has_key & ~heavy).withColumn("_asked", F.lit(True)),
+            _on_timeline(events.where(~heavy), moment.alias(cutoff), key, measures),
+        ]
+    )
+    # At equal instants the rows come before the events, and so do not see them.
+    totals = over_earlier_rows(measures, [key], [cutoff, F.desc_nulls_last("_asked")])
+    return stack(
+        [
+            timeline.withColumns(totals).where("_asked").drop("_asked"),
+            sliced_totals_before(rows.where(heavy), cutoff, events.where(heavy), moment, key, measures),
+            rows.where(~has_key),
+        ]
+    )
+
+
+def sliced_totals_before(
+    rows: DataFrame, cutoff: str, events: DataFrame, moment: Column, key: str, measures: Measures
+) -> DataFrame:
+    """:func:`totals_before` for keys that are all heavy, such as branches.
+
+    Events and cutoffs are merged per instant and scanned day by day. The largest piece that a
+    task must take is the distinct instants of one key on one day, or a row for each of its days.
     """
-    happened = events.select(key, moment.alias(cutoff), *named(**values(measures)))
-    asked = rows.select(key, cutoff, F.lit(True).alias("_asked"))
+    asked = rows.select(key, cutoff, F.lit(True).alias("_asked")).dropna()
     timeline = (
-        stack([happened, asked])
-        .where(F.col(key).isNotNull() & F.col(cutoff).isNotNull())
+        stack([_on_timeline(events, moment.alias(cutoff), key, measures), asked])
         .groupBy(key, cutoff)
-        .agg(*named(_asked=F.max("_asked"), **combined(measures)))
+        .agg(*named(**combined(measures), _asked=F.max("_asked")))
     )
-    answers = running_totals(
-        timeline, key, day_number(F.col(cutoff)), [cutoff], carried(measures), F.col("_asked")
-    )
-    return lookup(rows, answers.drop("_asked"), key, cutoff)
+    scanned = running_totals(timeline, key, [cutoff], day_number(F.col(cutoff)), carried(measures))
+    return lookup(rows, scanned.where("_asked").drop("_asked"), key, cutoff)
 
 
 def agendas(rows: DataFrame, cutoff: str, key: str) -> DataFrame:
@@ -61,3 +88,8 @@ def postponed(moment: Column, agenda: Column) -> Column:
     return F.when(
         moment < F.element_at(agenda, -1), next_cutoff - F.expr("INTERVAL 1 MICROSECOND")
     ).when(F.size(agenda) == AGENDA_LENGTH, moment)
+
+
+def _on_timeline(events: DataFrame, moment: Column, key: str, measures: Measures) -> DataFrame:
+    dated = events.where(F.col(key).isNotNull() & moment.isNotNull())
+    return dated.select(key, moment, *named(**values(measures)))

@@ -1,7 +1,7 @@
-"""Running totals that never put a whole key into one task.
+"""Running totals that need not put a whole key into one task.
 
 A window partitioned by member or branch sorts all of a hot key's rows in a single task, and a
-self-join on "earlier than" is quadratic in them. Here each key's rows are cut into consecutive
+self-join on "earlier than" is quadratic in them. Here such a key's rows are cut into consecutive
 slices. The slices are totalled by an ordinary aggregation, a window over those totals gives each
 slice its opening balance, and the rows are scanned slice by slice from there.
 """
@@ -20,46 +20,39 @@ from creditloom.storage.scratch import materialize
 def running_totals(
     rows: DataFrame,
     key: str,
+    order_by: Sequence[Column | str],
     slice_by: Column,
-    order_by: Sequence[str],
     measures: Measures,
-    wanted: Column | None = None,
 ) -> DataFrame:
     """Add each measure, folded over the earlier rows of the same ``key``; null if there are none.
 
-    ``order_by`` must be unique within a key, and ``slice_by`` must never decrease along it. All
-    rows count, but only those that satisfy ``wanted`` are returned.
+    ``slice_by`` must never decrease along ``order_by``. Where it is null, which it must then be
+    for the whole key, the key is scanned in one piece and costs no more than a plain window.
     """
-    sliced = rows.withColumns(
-        {
-            **values(measures),
-            "_slice": slice_by,
-            "_wanted": F.lit(True) if wanted is None else wanted,
-            "_opening": F.lit(False),
-        }
-    )
-    folds = combined(measures)
-
-    def over_earlier(partition: Sequence[str], order: Sequence[Column | str]) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: fold.over(earlier) for name, fold in folds.items()}
-
+    sliced = rows.withColumns({**values(measures), "_slice": slice_by, "_opening": F.lit(False)})
     openings = (
-        sliced.groupBy(key, "_slice")
-        .agg(*named(_wanted=F.max("_wanted"), **folds))
-        .withColumns(over_earlier([key], ["_slice"]))
-        .where("_wanted")
-        .withColumns({"_wanted": F.lit(False), "_opening": F.lit(True)})
+        sliced.where(F.col("_slice").isNotNull())
+        .groupBy(key, "_slice")
+        .agg(*named(**combined(measures), _opening=F.lit(True)))
+        .withColumns(over_earlier_rows(measures, [key], ["_slice"]))
     )
     return (
         stack([sliced, openings])
-        .withColumns(over_earlier([key, "_slice"], [F.desc("_opening"), *order_by]))
-        .where("_wanted")
-        .drop("_slice", "_wanted", "_opening")
+        .withColumns(over_earlier_rows(measures, [key, "_slice"], [F.desc("_opening"), *order_by]))
+        .where(~F.col("_opening"))
+        .drop("_slice", "_opening")
     )
 
 
+def over_earlier_rows(
+    measures: Measures, partition_by: Sequence[str], order_by: Sequence[Column | str]
+) -> dict[str, Column]:
+    """Plain windows that combine the columns named like ``measures`` over all preceding rows."""
+    window = Window.partitionBy(*partition_by).orderBy(*order_by)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: fold.over(earlier) for name, fold in combined(measures).items()}
+
+
 def with_count_below(counts: DataFrame, key: str, value: str, count: str) -> DataFrame:
     """Add ``count_below``: the sum of ``count`` over the smaller values of the same ``key``.
 
@@ -69,6 +62,6 @@ def with_count_below(counts: DataFrame, key: str, value: str, count: str) -> Dat
     """
     ranged = counts.repartitionByRange(key, value).withColumn("_range", F.spark_partition_id())
     scanned = running_totals(
-        materialize(ranged), key, F.col("_range"), [value], {"count_below": total(F.col(count))}
+        materialize(ranged), key, [value], F.col("_range"), {"count_below": total(F.col(count))}
     )
     return scanned.withColumn("count_below", or_zero("count_below")).drop("_range")

@@ -12,26 +12,13 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.frames import named, stack
 
-# A key with more rows than this is worth slicing.
-HEAVY_KEY_ROWS = 500
-
-# Only this many of the largest keys are sliced. No other can hold over 0.02% of the rows.
-HEAVY_KEY_COUNT = 5_000
-
-
-def heavy_keys(rows: DataFrame, key: str, min_rows: int = HEAVY_KEY_ROWS) -> list:
-    """The keys with the most rows. Only the balance of the work depends on them, no result."""
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    largest = sizes.where(F.col("count") > min_rows).orderBy(F.desc("count")).take(HEAVY_KEY_COUNT)
-    return [row[key] for row in largest]
-
 
 def run_lengths(
     rows: DataFrame,
     key: str,
     order_by: Sequence[str],
     extends: Column,
-    heavy: Sequence,
+    heavy: Column,
     slice_by: Column,
 ) -> DataFrame:
     """The ``key`` and ``order_by`` of the rows in a run, with the ``run_length`` reached there.
@@ -40,19 +27,18 @@ def run_lengths(
     lengthens the current run, and any other row ends it. Each key's last row is returned in any
     case, and marked ``is_last``. Equal rows of a heavy key come back as one.
 
-    ``extends`` and ``slice_by`` are expressions over ``order_by``. ``slice_by`` cuts up the
-    ``heavy`` keys, and must never decrease along that order.
+    ``extends`` and ``slice_by`` are expressions over ``order_by``. ``slice_by`` cuts up the keys
+    for which ``heavy`` holds, and must never decrease along that order.
     """
-    is_heavy = F.col(key).isin(list(heavy))
     extends = extends.eqNullSafe(True)
     keyed = rows.where(F.col(key).isNotNull()).select(key, *order_by)
 
     def as_steps(frame: DataFrame, copies: Column) -> DataFrame:
         return frame.withColumns({"_ends": ~extends, "_adds": F.when(extends, copies).otherwise(0)})
 
-    merged = keyed.where(is_heavy).groupBy(key, *order_by).count()
+    merged = keyed.where(heavy).groupBy(key, *order_by).count()
     sliced = as_steps(merged, F.col("count")).withColumn("_slice", slice_by).drop("count")
-    steps = stack([as_steps(keyed.where(~is_heavy), F.lit(1)), sliced]).withColumn("_part", F.lit(0))
+    steps = stack([as_steps(keyed.where(~heavy), F.lit(1)), sliced]).withColumn("_part", F.lit(0))
 
     order = ["_part", *order_by]
     in_slice = _ordered([key, "_slice"], order)

@@ -23,6 +23,7 @@ from creditloom.operators.frames import named
 from creditloom.operators.joins import lookup
 from creditloom.settings import DEFAULT_AS_OF
 from creditloom.sources.loan_book import LoanBook
+from creditloom.storage.scratch import materialize
 
 
 def loan_feature_table(
@@ -65,15 +66,15 @@ def prior_loan_count(spark: SparkSession, source: str) -> DataFrame:
 def prior_repayment_history(spark: SparkSession, source: str) -> DataFrame:
     """Give for each loan the mean delay and on-time share of its borrower's earlier loans."""
     book = LoanBook(spark, source)
-    repaid = repayment.with_payment_counts(book.loans, book.installments)
-    return prior_loans.per_loan(repaid, prior_loans.punctuality())
+    repaid = repayment.with_payment_counts(prior_loans.payouts(book.loans), book.installments)
+    return prior_loans.per_loan(materialize(repaid), prior_loans.punctuality())
 
 
 def prior_delinquency_history(spark: SparkSession, source: str) -> DataFrame:
     """Count for each loan the earlier ones that went non-performing, and their worst arrears."""
     book = LoanBook(spark, source)
-    aged = prior_loans.with_arrears(book.loans, book.ageing)
-    return prior_loans.per_loan(aged, prior_loans.delinquency())
+    aged = prior_loans.with_arrears(prior_loans.payouts(book.loans), book.ageing)
+    return prior_loans.per_loan(materialize(aged), prior_loans.delinquency())
 
 
 def prior_closure_history(spark: SparkSession, source: str) -> DataFrame:
@@ -97,6 +98,15 @@ def savings_to_loan_ratio(
     return covered.select("loan_id", *named(**savings.loan_cover()))
 
 
+def loan_limit_utilization(
+    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Set each loan against the limit that its product and its borrower's savings allow."""
+    book = LoanBook(spark, source)
+    covered = lookup(book.loans, savings.holdings(book.savings_accounts, as_of), "member_id")
+    return covered.select("loan_id", *named(**savings.limit_use()))
+
+
 def penalty_features(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -31,9 +31,7 @@ def load_loan_book(spark: SparkSession, source: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count loans and installments by status exactly as typed, to show how clean the codes are."""
-    book = LoanBook(spark, source)
-    tables = {name: book.table(name) for name in ("loan_accounts", "loan_installments")}
-    return audit.value_counts(tables, "status")
+    return audit.status_counts(LoanBook(spark, source))
 
 
 def orphan_key_report(spark: SparkSession, source: str) -> DataFrame:

@@ -1,27 +1,26 @@
 """Jobs that fit, compare, explain and apply the default models."""
 
-from dataclasses import asdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.evaluation.auc import exact_auc, somers_d
-from creditloom.evaluation.comparison import Comparison
+from creditloom.evaluation.cutoffs import cutoff_table
 from creditloom.features.prior_loans import borrower_segment
 from creditloom.features.table import BookSummary, feature_table
+from creditloom.features.underwriting import underwriting_table
 from creditloom.labels.first_payment import label_installments, unlabelled
-from creditloom.labels.summaries import class_balance, default_counts
-from creditloom.models import explanation
+from creditloom.labels.summaries import class_balance
+from creditloom.models import explanation, study
 from creditloom.models.classifiers import CLASSIFIERS
 from creditloom.models.experiment import Experiment
 from creditloom.models.scorecard import Scorecard
 from creditloom.operators.concurrent import side_by_side
-from creditloom.operators.frames import named, stack
-from creditloom.plans.loading import load_loan_book, status_counts
-from creditloom.preparation import profile
+from creditloom.operators.frames import stack
+from creditloom.preparation.splits import in_fold, with_fold_by_date
 from creditloom.settings import DEFAULT_AS_OF
+from creditloom.sources import audit
 from creditloom.sources.loan_book import LoanBook
 from creditloom.storage.output import JobOutput
 from creditloom.storage.scratch import materialize
@@ -37,47 +36,51 @@ def default_model_run(
     """
     book, results = LoanBook(spark, source), JobOutput(spark, output)
     results.report_all(
-        tables=load_loan_book(spark, source),
-        status_counts=status_counts(spark, source),
+        tables=audit.inventory(book.tables()),
+        status_counts=audit.status_counts(book),
         label_distribution=class_balance(book.installments, as_of),
     )
-    experiment = Experiment.prepare(feature_table(book, as_of))
-    return _compare_classifiers(experiment, results)
+    return study.compare_all(Experiment.prepare(feature_table(book, as_of)), results)
 
 
 def train_logistic_regression(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Fit a logistic regression on the training fold, and score all labelled rows."""
-    return _train("logistic_regression", LoanBook(spark, source), as_of, JobOutput(spark, output))
+    experiment = _experiment(spark, source, as_of)
+    return study.fit_one(experiment, "logistic_regression", JobOutput(spark, output))
 
 
 def train_decision_tree(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Fit one unpruned decision tree on the training fold, and score all labelled rows."""
-    return _train("decision_tree", LoanBook(spark, source), as_of, JobOutput(spark, output))
+    experiment = _experiment(spark, source, as_of)
+    return study.fit_one(experiment, "decision_tree", JobOutput(spark, output))
 
 
 def train_random_forest(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Fit a forest of 100 unpruned trees on the training fold, and score all labelled rows."""
-    return _train("random_forest", LoanBook(spark, source), as_of, JobOutput(spark, output))
+    experiment = _experiment(spark, source, as_of)
+    return study.fit_one(experiment, "random_forest", JobOutput(spark, output))
 
 
 def train_boosted_trees(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Fit 200 gradient-boosted trees on the training fold, and score all labelled rows."""
-    return _train("boosted_trees", LoanBook(spark, source), as_of, JobOutput(spark, output))
+    experiment = _experiment(spark, source, as_of)
+    return study.fit_one(experiment, "boosted_trees", JobOutput(spark, output))
 
 
 def train_neural_network(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Fit a small dense network on the standardised training fold, and score all labelled rows."""
-    return _train("neural_network", LoanBook(spark, source), as_of, JobOutput(spark, output))
+    experiment = _experiment(spark, source, as_of)
+    return study.fit_one(experiment, "neural_network", JobOutput(spark, output))
 
 
 def logistic_coefficients(
@@ -92,7 +95,7 @@ def feature_importance_top20(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """List the twenty features that matter most to the forest and to the boosted trees."""
-    experiment = Experiment.prepare(feature_table(LoanBook(spark, source), as_of))
+    experiment = _experiment(spark, source, as_of)
     ensembles = [name for name, kind in CLASSIFIERS.items() if kind.ranks_features]
     fitted = side_by_side(spark, *(partial(experiment.fit, name) for name in ensembles))
     return explanation.top_features(stack(explanation.importances(spark, card) for card in fitted))
@@ -102,7 +105,7 @@ def domain_top_features(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Give each feature domain's total importance to the boosted trees, and its top feature."""
-    experiment = Experiment.prepare(feature_table(LoanBook(spark, source), as_of))
+    experiment = _experiment(spark, source, as_of)
     return explanation.by_domain(explanation.importances(spark, experiment.fit("boosted_trees")))
 
 
@@ -110,20 +113,45 @@ def auc_by_borrower_history(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Measure whether the boosted trees rank first-time borrowers worse than repeat ones."""
-    experiment = Experiment.prepare(feature_table(LoanBook(spark, source), as_of))
+    experiment = _experiment(spark, source, as_of)
     scores = experiment.scores(experiment.fit("boosted_trees"), "prior_loan_count")
-    scores = scores.withColumn("segment", borrower_segment())
-    areas = exact_auc(_test_fold(scores), "segment").select(
-        "segment",
-        *named(
-            test_rows=F.col("defaults") + F.col("non_defaults"),
-            test_defaults=F.col("defaults"),
-            roc_auc=F.col("roc_auc"),
-            somers_d=somers_d(),
-        ),
-    )
-    segments = default_counts(scores, "segment").join(areas, "segment", "left")
-    return segments.fillna(0, ["test_rows", "test_defaults"])
+    return study.by_segment(scores.withColumn("segment", borrower_segment()), "segment")
+
+
+def score_cutoff_table(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    classifier: str = "logistic_regression",
+) -> DataFrame:
+    """Show how many test loans each probability cutoff declines, and how many defaults it avoids.
+
+    At even odds the classifiers catch few defaults, so a lender has to choose a lower cutoff.
+    """
+    experiment = _experiment(spark, source, as_of)
+    return cutoff_table(in_fold(experiment.scores(experiment.fit(classifier)), "test"))
+
+
+def underwriting_backtest(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    classifier: str = "logistic_regression",
+    test_days: int = 365,
+) -> DataFrame:
+    """Fit on older loans' features at payout, and judge the model on each later quarter's loans.
+
+    A random split of the full feature table lets a model see the future twice over. This is the
+    ROC-AUC that it could be expected to reach on new applications.
+    """
+    split = partial(with_fold_by_date, test_from=as_of - timedelta(days=test_days))
+    experiment = Experiment.prepare(underwriting_table(LoanBook(spark, source), as_of), split)
+    later = in_fold(experiment.scores(experiment.fit(classifier), "disbursed_at"), "test")
+    quarter = F.trunc(F.col("disbursed_at").cast("date"), "quarter")
+    quarters = study.by_segment(later.withColumn("payout_quarter", quarter), "payout_quarter")
+    return quarters.drop("labelled", "defaults")
 
 
 def score_unlabelled_loans(
@@ -148,63 +176,5 @@ def score_unlabelled_loans(
     return results.table("unlabelled_scores").replace(scorecard.score(pending, "loan_id", "member_id"))
 
 
-def _train(name: str, book: LoanBook, as_of: datetime, results: JobOutput) -> DataFrame:
-    experiment = Experiment.prepare(feature_table(book, as_of))
-    _, scores = _fit_and_score(experiment, name, results)
-    on_test = Comparison(_test_fold(scores), [name])
-    results.report_all(
-        test_metrics=on_test.ranking(), classification_report=on_test.classification_report()
-    )
-    return scores.drop("model")
-
-
-def _fit_and_score(
-    experiment: Experiment, name: str, results: JobOutput
-) -> tuple[Scorecard, DataFrame]:
-    scorecard = experiment.fit(name)
-    scores = experiment.scores(scorecard)
-    if CLASSIFIERS[name].holds_back_validation:
-        on_validation = Comparison(scores.where(experiment.in_validation), [name])
-        results.report(f"{name}_validation", on_validation.losses())
-    return scorecard, scores
-
-
-def _compare_classifiers(experiment: Experiment, results: JobOutput) -> DataFrame:
-    """Fit all classifiers side by side, report on them, and rank them on the test fold."""
-    spark, table = results.spark, experiment.table
-    results.record("recipe", asdict(experiment.recipe))
-    results.report_all(
-        missing_values=profile.null_counts(table),
-        standard_deviations=profile.spread_ranking(table),
-        fold_classes=table.groupBy("fold", "fpd").count(),
-    )
-
-    steps = (partial(_fit_and_score, experiment, name, results) for name in CLASSIFIERS)
-    scorecards, scores = zip(*side_by_side(spark, *steps), strict=True)
-    on_test = Comparison(_test_fold(stack(scores)), list(CLASSIFIERS))
-    ranking = materialize(on_test.ranking())
-
-    best_name = ranking.where(F.col("auc_rank") == 1).first().model
-    results.report_all(
-        comparison=ranking,
-        classification_report=on_test.classification_report(),
-        best_confusion_matrix=on_test.confusion_matrix().where(F.col("model") == best_name),
-    )
-    if CLASSIFIERS[best_name].ranks_features:
-        best = next(scorecard for scorecard in scorecards if scorecard.name == best_name)
-        results.report("best_features", explanation.top_features(explanation.importances(spark, best)))
-
-    test_defaults = F.col("tp") + F.col("fn")
-    return ranking.select(
-        "model",
-        *named(
-            train_rows=F.lit(table.where(F.col("fold") == "train").count()).cast("long"),
-            test_rows=test_defaults + F.col("tn") + F.col("fp"),
-            test_defaults=test_defaults,
-        ),
-        *ranking.drop("model").columns,
-    )
-
-
-def _test_fold(scores: DataFrame) -> DataFrame:
-    return scores.where(F.col("fold") == "test")
+def _experiment(spark: SparkSession, source: str, as_of: datetime) -> Experiment:
+    return Experiment.prepare(feature_table(LoanBook(spark, source), as_of))

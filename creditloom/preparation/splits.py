@@ -1,11 +1,13 @@
 """Repeatable samples and folds of the labelled rows, exact within each class."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.instants import instant
 from creditloom.operators.sampling import draw_per_class
 from creditloom.settings import SEED
 
@@ -29,6 +31,17 @@ def with_fold(labelled: DataFrame, share: Fraction = HELD_BACK_SHARE, seed: int
     return labelled.withColumn("fold", F.when(is_test, "test").otherwise("train"))
 
 
+def with_fold_by_date(labelled: DataFrame, test_from: datetime) -> DataFrame:
+    """Add ``fold``: 'test' for the loans paid out from ``test_from`` on, 'train' for the rest."""
+    is_test = F.col("disbursed_at") >= instant(test_from)
+    return labelled.withColumn("fold", F.when(is_test, "test").otherwise("train"))
+
+
+def in_fold(rows: DataFrame, fold: str) -> DataFrame:
+    """The rows of the 'train' or the 'test' fold."""
+    return rows.where(F.col("fold") == fold)
+
+
 def with_balanced_sample(labelled: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``sampled``: true for the whole smaller class and for as many rows of the larger."""
 

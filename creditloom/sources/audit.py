@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.amounts import or_zero
 from creditloom.operators.frames import named, stack
+from creditloom.sources.loan_book import LoanBook
 from creditloom.sources.schemas import LINKS, Link
 
 
@@ -28,10 +29,13 @@ def inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(describe(name, table) for name, table in tables.items())
 
 
-def value_counts(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
-    """How often each value of ``column``, null included, occurs in each table."""
-    tagged = (table.select(F.lit(name).alias("table_name"), column) for name, table in tables.items())
-    return stack(tagged).groupBy("table_name", column).agg(F.count("*").alias("row_count"))
+def status_counts(book: LoanBook) -> DataFrame:
+    """How often each status, exactly as typed or null, occurs among loans and installments."""
+    statuses = stack(
+        book.table(name).select(F.lit(name).alias("table_name"), "status")
+        for name in ("loan_accounts", "loan_installments")
+    )
+    return statuses.groupBy("table_name", "status").agg(F.count("*").alias("row_count"))
 
 
 def broken_links(tables: Mapping[str, DataFrame]) -> DataFrame:

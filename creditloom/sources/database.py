@@ -3,13 +3,15 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, StringType, TimestampType
 
+from creditloom.functions.instants import instant
 from creditloom.operators.joins import lookup
 from creditloom.sources.schemas import SCHEMAS, IncompleteSourceError, require_columns
 
@@ -122,7 +124,8 @@ class Database:
                     terms = self.read(table, readers=1).select(F.col("id").alias(link), *absent)
                     rows = lookup(rows, terms, link)
         require_columns(name, rows.columns, schema.names)
-        return _conformed(rows, schema)
+        found = {column.name.lower(): column.dataType for column in rows.schema}
+        return rows.select(*(_converted(c.name, found[c.name], c.dataType) for c in schema))
 
     def _even_cuts(self, table: str, column: str, readers: int) -> list[int]:
         """Keys that divide the rows about evenly, however the keys are spread.
@@ -168,10 +171,12 @@ class Database:
         return self.spark.read.jdbc(options.pop("url"), relation, predicates=shares, properties=options)
 
 
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Cast to ``schema``. Zoned timestamps become UTC, and unreadable values become null."""
-    zoned = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    microsecond = F.expr("INTERVAL 1 MICROSECOND")
-    in_utc = rows.withColumns({name: epoch + microsecond * F.unix_micros(name) for name in zoned})
-    return in_utc.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
+def _converted(name: str, found: DataType, wanted: DataType) -> Column:
+    """A column in its declared type. Zoned instants become UTC, and unreadable values null."""
+    column = F.col(name)
+    if isinstance(found, TimestampType):
+        since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(column)
+        column = instant(datetime(1970, 1, 1)) + since_epoch
+    elif isinstance(found, StringType) and isinstance(wanted, ArrayType):
+        column = F.from_json(column, wanted)
+    return column.try_cast(wanted).alias(name)

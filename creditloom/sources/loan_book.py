@@ -1,7 +1,10 @@
 """The loan book as a folder of Parquet tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.operators.concurrent import side_by_side
 from creditloom.sources.schemas import SCHEMAS, IncompleteSourceError, require_columns
 from creditloom.storage import files
 
@@ -33,7 +36,8 @@ class LoanBook:
         missing = sorted(set(SCHEMAS) - set(self.table_names()))
         if missing:
             raise IncompleteSourceError(f"{self.folder} lacks the table(s) {', '.join(missing)}.")
-        return {name: self.table(name) for name in SCHEMAS}
+        opened = side_by_side(self.spark, *(partial(self.table, name) for name in SCHEMAS))
+        return dict(zip(SCHEMAS, opened, strict=True))
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored, with its declared schema."""

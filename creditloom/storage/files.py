@@ -47,4 +47,9 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by :func:`write_json`."""
-    return json.loads(spark.read.text(path, wholetext=True).first().value)
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()

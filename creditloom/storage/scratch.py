@@ -3,8 +3,7 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.storage import files
 
@@ -12,15 +11,19 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one.
+
+    Spark's own checkpoints, which its tree ensembles take as they grow, are sent there as well.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="creditloom-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -38,10 +41,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
-
-
-def materialize_counting(frame: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``frame``, and count on the way its rows, or those that satisfy ``where``."""
-    seen = Observation()
-    counted = F.count("*") if where is None else F.count_if(where)
-    return materialize(frame.observe(seen, counted.alias("rows"))), seen.get["rows"]

@@ -36,6 +36,15 @@ class StoredTable:
     path: str
     keys: tuple[str, ...] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """An existing table, with the keys that it was written with."""
+        writes = cls(spark, path)._committed()
+        if not writes:
+            raise FileNotFoundError(f"Nothing has been committed to {path}.")
+        marker = files.read_json(spark, f"{writes[-1].path}/{COMMIT_MARKER}")
+        return cls(spark, path, tuple(marker["keys"]))
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.version() >= 0
@@ -44,12 +53,15 @@ class StoredTable:
         """The version of the latest commit, or -1."""
         return max((write.version for write in self._committed()), default=-1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier ``version``."""
-        writes = self._live(version)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows; given ``only``, just those whose non-null keys are in it."""
+        writes = self._live()
         if not writes:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
         rows = self.spark.read.parquet(*(write.path for write in writes))
+        if only is not None:
+            wanted = only.select(*self.keys).distinct()
+            rows = rows.join(wanted, list(self.keys), "semi").select(*rows.columns)
         return (self._newest_per_key(rows) if len(writes) > 1 else rows).drop("_version")
 
     def replace(self, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import combined, total
 from creditloom.storage.tables import StoredTable
-from creditloom.streaming.sink import remember, stored_rows, table_writer
+from creditloom.streaming.sink import remember, table_writer
 
 # The column of the savings table in which a member's mergeable totals are kept.
 SAVINGS_STATE = "totals_by_period"
@@ -31,11 +31,13 @@ def savings_totals(
     }
 
     def changes(batch: DataFrame, _: int) -> DataFrame:
-        arrived = savings.per_account_and_word(batch, accounts, measures)
-        stored = [rows.select("member_id", F.inline(SAVINGS_STATE)) for rows in stored_rows(table, arrived)]
-        periods = stack([arrived, *stored]).groupBy("member_id", "word")
+        periods = savings.per_account_and_word(batch, accounts, measures)
+        if table.exists():
+            stored = table.read(only=periods).select("member_id", F.inline(SAVINGS_STATE))
+            periods = stack([periods, stored])
         return (
-            periods.agg(*named(**combined(measures)))
+            periods.groupBy("member_id", "word")
+            .agg(*named(**combined(measures)))
             .groupBy("member_id")
             .agg(
                 *named(

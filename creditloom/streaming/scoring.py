@@ -19,6 +19,7 @@ def loan_scores(
     """
 
     def changes(batch: DataFrame, _: int) -> DataFrame:
-        return scorecard.score(summary.describe_loans(batch), "loan_id", "member_id")
+        features = summary.narrowed_to(batch).describe_loans(batch)
+        return scorecard.score(features, "loan_id", "member_id")
 
     return table_writer(loans, table, changes)

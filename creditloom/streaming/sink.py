@@ -30,13 +30,6 @@ def table_writer(stream: DataFrame, table: StoredTable, changes: Changes) -> Dat
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 
-def stored_rows(table: StoredTable, touched: DataFrame) -> list[DataFrame]:
-    """The table's rows for the keys in ``touched``, ready to be stacked; none before any commit."""
-    if not table.exists():
-        return []
-    return [table.read().join(touched.select(*table.keys).distinct(), list(table.keys), "semi")]
-
-
 def remember(table: StoredTable, rows: DataFrame, number: int) -> None:
     """Add a batch's ``rows`` to a supporting table, unless an interrupted attempt already did."""
     if table.version() != number:
