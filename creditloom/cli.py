@@ -61,11 +61,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creditloom", description="Run a job on a loan book.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("source", help="folder of the loan book's Parquet tables")
         for option, default in (job.__kwdefaults__ or {}).items():
-            command.add_argument(f"--{option.replace('_', '-')}", default=default, **_OPTIONS[option])
+            spelling = "--" + option.replace("_", "-")
+            command.add_argument(spelling, default=default, **_OPTIONS[option])
         command.add_argument("--save", help="write the result to this new folder as Parquet")
         command.add_argument("--show", type=int, default=70, help="otherwise, print this many rows")
         command.add_argument(

@@ -9,19 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.features.groups import payouts_with_group
-from creditloom.features.loans import disbursed
 from creditloom.functions.amounts import or_zero, ratio
 from creditloom.functions.instants import day_number, days, instant
-from creditloom.operators.concurrent import side_by_side
 from creditloom.operators.frames import named
 from creditloom.operators.joins import lookup
-from creditloom.operators.measures import greatest, total
-from creditloom.operators.point_in_time import totals_before
-from creditloom.operators.running import running_totals
 from creditloom.operators.skew import is_heavy_key
 from creditloom.operators.streaks import run_lengths
-from creditloom.storage.scratch import materialize
 
 LATEST_MEETINGS = 5
 
@@ -60,11 +53,25 @@ def roll_calls(attendance: DataFrame, meetings: DataFrame) -> DataFrame:
     return lookup(called, meetings.select("meeting_id", "meeting_date"), "meeting_id", how="inner")
 
 
+def misses(attendance: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each missed meeting, and each member's last one, with the ``run_length`` reached there."""
+    date = F.col("meeting_date")
+    among_undated = F.shiftright("meeting_id", _UNDATED_SLICE_BITS)
+    return run_lengths(
+        roll_calls(attendance, meetings),
+        "member_id",
+        ["meeting_date", "meeting_id", "present"],
+        extends=F.col("present") == 0,
+        heavy=is_heavy_key(attendance, "member_id"),
+        slice_by=F.struct(date.isNull(), F.coalesce(day_number(date), among_undated)),
+    )
+
+
 def absences(attendance: DataFrame, meetings: DataFrame) -> DataFrame:
     """The longest and the current run of missed meetings of each member who was ever called."""
     length = F.col("run_length")
     return (
-        _misses(attendance, meetings)
+        misses(attendance, meetings)
         .groupBy("member_id")
         .agg(
             *named(
@@ -99,65 +106,3 @@ def trend(attendance: DataFrame, meetings: DataFrame, as_of: datetime) -> DataFr
             )
         )
     )
-
-
-def at_disbursal(
-    loans: DataFrame, members: DataFrame, attendance: DataFrame, meetings: DataFrame
-) -> DataFrame:
-    """The borrower's recent attendance and longest absence before each loan was paid out."""
-    dated = meetings.where(F.col("meeting_date").isNotNull())
-    longest, recent = side_by_side(
-        loans.sparkSession,
-        lambda: _longest_absence_before(disbursed(loans, "member_id"), attendance, dated),
-        lambda: _at_meetings_before(payouts_with_group(loans, members), attendance, dated),
-    )
-    return longest.join(recent, "loan_id", "left").select(
-        "loan_id",
-        *named(last5_meetings_attendance=or_zero("came"), max_consecutive_missed=or_zero("longest")),
-    )
-
-
-def _misses(attendance: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Each missed meeting with the length of the run up to it. Busy members are sliced by day."""
-    date = F.col("meeting_date")
-    among_undated = F.shiftright("meeting_id", _UNDATED_SLICE_BITS)
-    return run_lengths(
-        roll_calls(attendance, meetings),
-        "member_id",
-        ["meeting_date", "meeting_id", "present"],
-        extends=F.col("present") == 0,
-        heavy=is_heavy_key(attendance, "member_id"),
-        slice_by=F.struct(date.isNull(), F.coalesce(day_number(date), among_undated)),
-    )
-
-
-def _longest_absence_before(
-    payouts: DataFrame, attendance: DataFrame, dated: DataFrame
-) -> DataFrame:
-    """The ``longest`` run of meetings that the borrower had missed before each payout."""
-    misses = materialize(_misses(attendance, dated).select("member_id", "meeting_date", "run_length"))
-    longest = {"longest": greatest(F.col("run_length"))}
-    return totals_before(payouts, "disbursed_at", misses, F.col("meeting_date"), "member_id", longest)
-
-
-def _at_meetings_before(payouts: DataFrame, attendance: DataFrame, dated: DataFrame) -> DataFrame:
-    """How often the borrower ``came`` to their own group's latest meetings before each payout.
-
-    A group's meetings are numbered in order. A loan looks up the last number before its payout
-    and fetches those up to it, so it meets a fixed number of rows however old the group is.
-    """
-    date, number = F.col("meeting_date"), F.col("number")
-    held = dated.where(F.col("group_id").isNotNull())
-    slices = F.when(is_heavy_key(held, "group_id"), day_number(date))
-    counted = running_totals(held, "group_id", [date, "meeting_id"], slices, {"number": total(F.lit(1))})
-    numbered = materialize(counted.withColumn("number", or_zero(number) + 1))
-
-    last = totals_before(payouts, "disbursed_at", numbered, date, "group_id", {"number": greatest(number)})
-    wanted = last.withColumn("number", F.explode(F.sequence(number - (LATEST_MEETINGS - 1), number)))
-    chosen = lookup(wanted, numbered, "group_id", "number", how="inner")
-    presence = attendance.groupBy("member_id", "meeting_id").agg(F.sum("present").alias("came"))
-    return (
-        lookup(chosen, presence, "member_id", "meeting_id", how="inner")
-        .groupBy("loan_id")
-        .agg(F.sum("came").alias("came"))
-    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.features import repayment
 from creditloom.features.loans import disbursed
-from creditloom.functions.amounts import cents, flag, from_cents, or_zero, ratio
+from creditloom.functions.amounts import cents, flag, from_cents, mean_share, or_zero, ratio
 from creditloom.functions.codes import is_non_performing
 from creditloom.functions.instants import later_of
 from creditloom.operators.frames import named, stack
@@ -30,7 +30,7 @@ def track_records(loans: DataFrame, ageing: DataFrame) -> DataFrame:
         .agg(
             *named(
                 branch_avg_sanctioned_amount=from_cents(F.avg(cents(F.col("sanctioned_amount")))),
-                branch_avg_repayment_rate=F.avg(repayment.on_time_rate()),
+                branch_avg_repayment_rate=mean_share(repayment.on_time_rate()),
                 branch_approval_rate=ratio(F.count("disbursed_at"), F.count("*")),
                 branch_product_diversity=F.count_distinct("loan_product_id"),
             )
@@ -67,7 +67,9 @@ def _events(loans: DataFrame, ageing: DataFrame) -> DataFrame:
     applied_at, amount, one = F.col("created_at"), F.col("sanctioned_amount"), F.lit(1)
     snapshots = ageing.select(
         "branch_id",
-        *named(happened_at=F.col("snapshot_date"), ageing_rows=one, npa_rows=flag(is_non_performing())),
+        *named(
+            happened_at=F.col("snapshot_date"), ageing_rows=one, npa_rows=flag(is_non_performing())
+        ),
     )
     applications = loans.select(
         "branch_id",

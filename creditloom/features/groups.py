@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from creditloom.features import repayment
 from creditloom.features.loans import disbursed
-from creditloom.functions.amounts import flag, or_zero, ratio
+from creditloom.functions.amounts import flag, mean_share, or_zero, ratio
 from creditloom.functions.codes import has_status, is_non_performing
 from creditloom.functions.instants import days, elapsed_months, instant, later_of
+from creditloom.operators.concurrent import materialize_all
 from creditloom.operators.frames import join_all, named
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import tally
 from creditloom.operators.point_in_time import totals_before
-from creditloom.storage.scratch import materialize
 
 # A group that has not met for this many days is dormant.
 DORMANT_AFTER_DAYS = 90
@@ -23,7 +23,7 @@ DORMANT_AFTER_DAYS = 90
 def payouts_with_group(loans: DataFrame, members: DataFrame) -> DataFrame:
     """The loans that were paid out, with their ``member_id`` and that member's ``group_id``."""
     memberships = members.select("member_id", "group_id")
-    return materialize(lookup(disbursed(loans, "member_id"), memberships, "member_id"))
+    return lookup(disbursed(loans, "member_id"), memberships, "member_id")
 
 
 def default_rates(members: DataFrame, ageing: DataFrame) -> DataFrame:
@@ -36,16 +36,21 @@ def default_rates(members: DataFrame, ageing: DataFrame) -> DataFrame:
     return counts.withColumn("group_default_rate", ratio("defaulted_members", "member_count"))
 
 
-def default_rates_at_disbursal(loans: DataFrame, members: DataFrame, ageing: DataFrame) -> DataFrame:
+def default_rates_at_disbursal(
+    loans: DataFrame, members: DataFrame, ageing: DataFrame
+) -> DataFrame:
     """The same share for each loan's group, among those who had joined when it was paid out."""
     joined_at = F.col("created_at")
-    events = _with_first_default(members, ageing).select(
-        "group_id", *named(joined=joined_at, defaulted=later_of(joined_at, F.col("defaulted_at")))
+    milestones = named(joined=joined_at, defaulted=later_of(joined_at, F.col("defaulted_at")))
+    payouts, careers = materialize_all(
+        loans.sparkSession,
+        lambda: payouts_with_group(loans, members),
+        lambda: _with_first_default(members, ageing).select("group_id", *milestones),
     )
     counted = totals_before(
-        payouts_with_group(loans, members),
+        payouts,
         "disbursed_at",
-        materialize(events).unpivot("group_id", ["joined", "defaulted"], "event", "happened_at"),
+        careers.unpivot("group_id", ["joined", "defaulted"], "event", "happened_at"),
         F.col("happened_at"),
         "group_id",
         {event: tally(F.col("event") == event) for event in ("joined", "defaulted")},
@@ -69,12 +74,12 @@ def repayment_rates(loans: DataFrame, members: DataFrame) -> DataFrame:
     member_rates = (
         loans.where(F.col("payments").isNotNull())
         .groupBy("member_id")
-        .agg(F.avg(repayment.on_time_rate()).alias("rate"))
+        .agg(mean_share(repayment.on_time_rate()).alias("rate"))
     )
     return (
         member_rates.join(_grouped(members), "member_id")
         .groupBy("group_id")
-        .agg(*named(rated_members=F.count("*"), group_avg_repayment_rate=F.avg("rate")))
+        .agg(*named(rated_members=F.count("*"), group_avg_repayment_rate=mean_share(F.col("rate"))))
     )
 
 
@@ -110,7 +115,8 @@ def profiles(members: DataFrame, meetings: DataFrame, as_of: datetime) -> DataFr
         _grouped(members)
         .groupBy("group_id")
         .agg(
-            *named(group_size=F.count("*"), group_age_months=elapsed_months(F.min("created_at"), now))
+            F.count("*").alias("group_size"),
+            elapsed_months(F.min("created_at"), now).alias("group_age_months"),
         )
     )
     last_meetings = (
@@ -127,7 +133,7 @@ def _grouped(members: DataFrame) -> DataFrame:
 
 
 def _with_first_default(members: DataFrame, ageing: DataFrame) -> DataFrame:
-    """Members of groups, with ``defaulted`` (true or null) and, if it is dated, ``defaulted_at``."""
+    """Members of groups, with ``defaulted`` (true or null) and, if dated, ``defaulted_at``."""
     defaulters = (
         ageing.where(is_non_performing())
         .groupBy("member_id")

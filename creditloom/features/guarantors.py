@@ -46,8 +46,9 @@ def per_loan(guarantees: DataFrame, snapshots: DataFrame) -> DataFrame:
 def at_disbursal(loans: DataFrame, guarantees: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The same for each loan that was paid out, from the snapshots dated before the payout."""
     payouts = disbursed(loans)
+    given = lookup(guarantees.select("loan_id", GUARANTOR), payouts, "loan_id", how="inner")
     reported = totals_before(
-        materialize(lookup(guarantees.select("loan_id", GUARANTOR), payouts, "loan_id", how="inner")),
+        materialize(given),
         "disbursed_at",
         snapshots,
         F.col("snapshot_date"),

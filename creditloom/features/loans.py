@@ -9,7 +9,8 @@ from creditloom.operators.frames import named
 
 def disbursed(loans: DataFrame, *columns: str) -> DataFrame:
     """``loan_id``, ``disbursed_at`` and ``columns`` of the loans that were paid out."""
-    return loans.where(F.col("disbursed_at").isNotNull()).select("loan_id", "disbursed_at", *columns)
+    paid_out = loans.where(F.col("disbursed_at").isNotNull())
+    return paid_out.select("loan_id", "disbursed_at", *columns)
 
 
 def sizing() -> dict[str, Column]:

@@ -78,7 +78,10 @@ def delinquency() -> Aspect:
     """How many went non-performing, and the most ever overdue; needs :func:`with_arrears`."""
     return Aspect(
         {"npa_loans": tally(F.col("went_npa")), "overdue": greatest(F.col("peak_overdue"))},
-        {"prior_npa_loan_count": or_zero("npa_loans"), "max_overdue_amount_ever": or_zero("overdue")},
+        {
+            "prior_npa_loan_count": or_zero("npa_loans"),
+            "max_overdue_amount_ever": or_zero("overdue"),
+        },
     )
 
 

@@ -62,11 +62,12 @@ def at_disbursal(loans: DataFrame, installments: DataFrame) -> DataFrame:
     A payment counts once both it and the payout of its own loan lie in the past.
     """
     payouts = disbursed(loans, "member_id")
-    followed = lookup(payouts, agendas(payouts, "disbursed_at", "member_id"), "member_id", how="inner")
-    known_from = postponed(later_of(F.col("paid_at"), F.col("disbursed_at")), F.col("agenda"))
+    payout_dates = agendas(payouts, "disbursed_at", "member_id")
+    followed = lookup(payouts, payout_dates, "member_id", how="inner")
     between_payouts = materialize(
         lookup(payments(installments), followed, "loan_id", how="inner")
-        .groupBy("member_id", known_from.alias("moment"))
+        .withColumn("known_from", later_of(F.col("paid_at"), F.col("disbursed_at")))
+        .groupBy("member_id", postponed("known_from").alias("moment"))
         .agg(*named(**folded(pooled_counts())))
     )
     pooled = totals_before(

@@ -7,10 +7,10 @@ from creditloom.features import savings
 from creditloom.features.loans import disbursed
 from creditloom.functions.amounts import Amounts, or_zero, ratio
 from creditloom.functions.instants import days, elapsed_days
-from creditloom.functions.month_sets import MONTHS_PER_WORD, month_word
-from creditloom.operators.frames import named, stack
+from creditloom.functions.month_sets import month_word
+from creditloom.operators.frames import named
 from creditloom.operators.joins import lookup
-from creditloom.operators.measures import Measures, carried, folded, tally, total
+from creditloom.operators.measures import Measure, Measures, carried, folded, tally
 from creditloom.operators.point_in_time import agendas, postponed, totals_before
 from creditloom.storage.scratch import materialize
 
@@ -35,15 +35,10 @@ def at_disbursal(loans: DataFrame, transactions: DataFrame, accounts: DataFrame)
         "credit_count": tally(F.col("sav_cr").isNotNull()),
     }
     spans = materialize(_between_cutoffs(transactions, accounts, cutoffs, sums))
-    readings = totals_before(
-        cutoffs,
-        "cutoff",
-        stack([spans, materialize(_new_deposit_months(spans))]),
-        F.col("moment"),
-        "member_id",
-        {**carried(sums), "deposit_months": total(F.col("new_months"))},
-    )
-    features = readings.groupBy("loan_id", "disbursed_at").agg(*named(**_features()))
+    month_sets = _deposit_month_sets(spans)
+    measures = carried(sums) | month_sets
+    readings = totals_before(cutoffs, "cutoff", spans, F.col("moment"), "member_id", measures)
+    features = readings.groupBy("loan_id", "disbursed_at").agg(*named(**_features(month_sets)))
     return features.drop("disbursed_at")
 
 
@@ -54,28 +49,25 @@ def _between_cutoffs(
     borrowed_on = lookup(
         savings.owners(accounts), agendas(cutoffs, "cutoff", "member_id"), "member_id", how="inner"
     )
-    posted = F.col("fin_st_dt")
     return (
         lookup(transactions, borrowed_on, "savings_account_id", how="inner")
-        .withColumns({"moment": postponed(posted, F.col("agenda")), "word": month_word(posted)})
+        .withColumns({"moment": postponed("fin_st_dt"), "word": month_word(F.col("fin_st_dt"))})
         .groupBy("member_id", "moment", "word")
         .agg(*named(**folded({**sums, "months": savings.months_where(savings.is_deposit())})))
     )
 
 
-def _new_deposit_months(spans: DataFrame) -> DataFrame:
-    """How many months see a member's first deposit in each span. These add up to distinct months."""
-    return (
-        spans.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(MONTHS_PER_WORD - 1))))
-        .where(F.col("moment").isNotNull() & (F.bit_get("months", "month") == 1))
-        .groupBy("member_id", "word", "month")
-        .agg(F.min("moment").alias("moment"))
-        .groupBy("member_id", "moment")
-        .agg(F.count("*").alias("new_months"))
-    )
+def _deposit_month_sets(spans: DataFrame) -> dict[str, Measure]:
+    """One measure for each word of months in which there are deposits: two or three a decade."""
+    counted = spans.where(F.col("moment").isNotNull() & F.col("months").isNotNull())
+    words = [word for (word,) in counted.select("word").distinct().collect()]
+    return {
+        f"months_{place}": Measure(F.when(F.col("word") == word, F.col("months")), F.bit_or)
+        for place, word in enumerate(words)
+    }
 
 
-def _features() -> dict[str, Column]:
+def _features(month_sets: Measures) -> dict[str, Column]:
     """The aggregates that turn a loan's three readings into its features."""
 
     def at(lookback: int, measure: str) -> Column:
@@ -88,8 +80,9 @@ def _features() -> dict[str, Column]:
     recent = since(_TREND_START, "deposit_cents", "deposit_count")
     older = Amounts(at(_TREND_START, "deposit_cents"), at(_TREND_START, "deposit_count"))
     latest, paid_in = at(_PAYOUT, "last_savings_txn_date"), or_zero(at(_PAYOUT, "cents_in"))
+    months = (or_zero(F.bit_count(at(_PAYOUT, name))) for name in month_sets)
     return {
-        "deposit_consistency_months": or_zero(at(_PAYOUT, "deposit_months")),
+        "deposit_consistency_months": sum(months, F.lit(0).cast("long")),
         "days_since_last_savings_txn": elapsed_days(latest, F.col("disbursed_at")),
         "avg_monthly_deposit": since(_AVERAGE_START, "cents_in", "credit_count").mean(),
         "deposit_growth_trend": recent.mean_above(older),

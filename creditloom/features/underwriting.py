@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from creditloom.features import (
     arrears,
-    attendance,
+    attendance_history,
     branches,
     groups,
     guarantors,
@@ -33,15 +33,15 @@ LOAN_TERMS = (
 
 def underwriting_table(book: LoanBook, as_of: datetime) -> DataFrame:
     """One row per label whose loan was paid out, with the features of that instant."""
-    loans = book.loans
+    loans, members = book.loans, book.members
     domains = materialize_all(
         book.spark,
         lambda: prior_loans.per_loan(loans, prior_loans.count()),
         lambda: savings_history.at_disbursal(loans, book.transactions, book.savings_accounts),
         lambda: arrears.at_disbursal(loans, book.ageing),
         lambda: repayment.at_disbursal(loans, book.installments),
-        lambda: attendance.at_disbursal(loans, book.members, book.attendance, book.meetings),
-        lambda: groups.default_rates_at_disbursal(loans, book.members, book.ageing),
+        lambda: attendance_history.at_disbursal(loans, members, book.attendance, book.meetings),
+        lambda: groups.default_rates_at_disbursal(loans, members, book.ageing),
         lambda: branches.at_disbursal(loans, book.ageing),
         lambda: guarantors.at_disbursal(loans, book.guarantees, book.exposure_snapshots),
     )

@@ -29,6 +29,15 @@ def ratio(numerator: Column | str, divisor: Column | str, decimals: int | None =
     return quotient if decimals is None else F.bround(quotient, decimals)
 
 
+def mean_share(share: Column) -> Column:
+    """Aggregate: the mean of shares between 0 and 1, the same to the last bit in every run.
+
+    A sum of doubles depends on the order of the rows, which is enough to make trees split
+    differently from one run to the next.
+    """
+    return F.avg(share.cast("decimal(19, 18)")).cast("double")
+
+
 def cents(amount: Column) -> Column:
     """Money in hundredths, as a double that is a whole number wherever the amount allows.
 

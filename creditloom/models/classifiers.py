@@ -68,7 +68,7 @@ def smallest_leaf(row_count: int, trees: int) -> int:
     if row_count <= leaves_per_tree * ROWS_PER_UNPRUNED_LEAF:
         return 1
     size = math.ceil(row_count / leaves_per_tree)
-    logger.warning("Unpruned trees of %d rows are too large; leaves hold %d or more.", row_count, size)
+    logger.warning("Unpruned trees would be too large; each leaf holds %d rows or more.", size)
     return size
 
 

@@ -68,7 +68,7 @@ class Experiment:
         table = materialize(table)
         recipe = Recipe.fit(table)
         if not recipe.columns:
-            raise ValueError("No feature varies among the labelled rows, so nothing can be learned.")
+            raise ValueError("No feature varies among the rows, so nothing can be learned.")
         table = split(table)
         training = recipe.apply(in_fold(table, "train"))
         return cls(table, recipe, Scaling.fit(training, len(recipe.columns)))

@@ -15,7 +15,7 @@ from creditloom.preparation.scaling import Scaling
 TOP_FEATURES = 20
 
 # The loss is flat along correlated features, so their coefficients settle long after it does.
-_CONVERGENCE_TOLERANCE = 1e-13
+_CONVERGENCE_TOLERANCE = 1e-12
 
 
 def standardised_coefficients(table: DataFrame) -> DataFrame:
@@ -55,9 +55,8 @@ def importances(spark: SparkSession, scorecard: Scorecard) -> DataFrame:
 def top_features(shares: DataFrame, count: int = TOP_FEATURES) -> DataFrame:
     """The ``count`` most important features of each model, from its :func:`importances`."""
     strongest_first = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")
-    ranked = shares.select(
-        "model", F.row_number().over(strongest_first).alias("importance_rank"), "feature", "importance"
-    )
+    rank = F.row_number().over(strongest_first).alias("importance_rank")
+    ranked = shares.select("model", rank, "feature", "importance")
     return ranked.where(F.col("importance_rank") <= count)
 
 

@@ -51,8 +51,8 @@ class Scorecard:
         """Store the scorecard as the newest one in ``folder``, and return its own path."""
         path = f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
         PipelineModel([self.classifier]).save(f"{path}/classifier")
-        manifest = {"name": self.name, "recipe": asdict(self.recipe), "scaling": asdict(self.scaling)}
-        files.write_json(spark, f"{path}/{_MANIFEST}", manifest)
+        preparation = {"recipe": asdict(self.recipe), "scaling": asdict(self.scaling)}
+        files.write_json(spark, f"{path}/{_MANIFEST}", {"name": self.name, **preparation})
         return path
 
     @staticmethod

@@ -33,9 +33,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         if remaining.isEmpty():
             break
         lowest = _lowest_ranks(remaining)
-        on_pivot_cycle = F.col("upstream") == F.col("downstream")
-        settled.append(lowest.where(on_pivot_cycle).select("rank", F.col("upstream").alias("pivot")))
-        remaining = _edges_between_alike(remaining, lowest.where(~on_pivot_cycle))
+        is_settled = F.col("upstream") == F.col("downstream")
+        settled.append(lowest.where(is_settled).select("rank", F.col("upstream").alias("pivot")))
+        remaining = _edges_between_alike(remaining, lowest.where(~is_settled))
 
     vertices = links.select(F.col("src").alias("vertex")).distinct()
     placed = vertices.withColumn("rank", F.xxhash64("vertex")).join(stack(settled), "rank")

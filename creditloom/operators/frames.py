@@ -32,7 +32,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], **types: str) ->
     """A few fixed rows with the given column names and types, without starting Python workers."""
     fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
     records = (dict(zip(types, row, strict=True)) for row in rows)
-    return spark.range(1, numPartitions=1).select(F.inline(literal_array(records, f"struct<{fields}>")))
+    listed = literal_array(records, f"struct<{fields}>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def names_frame(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """The many-to-one join used wherever one key may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -12,12 +13,18 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
     Adaptive execution splits a partition only if both sides come straight from a shuffle and no
     later step counts on the join's partitioning. A plain join to an aggregate on the same key
-    fails that test, and its hot key lands in one task. Null-safe equality is partitioned on
-    expressions of its own, which gives the join the two shuffles it needs. Two lookups in a row
-    on the same keys would share them again: join the tables to each other first.
+    fails that test, and its hot key lands in one task. This join is partitioned on expressions
+    of its own, and so gets the two shuffles that it needs. Two lookups in a row on the same keys
+    would share them again: join the tables to each other first.
     """
     aliases = {key: f"_matched_{key}" for key in keys}
-    for key in keys:
-        table = table.where(F.col(key).isNotNull())
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    matches = [_same(key, alias, table.schema[key].dataType) for key, alias in aliases.items()]
+    keyed = table.dropna(subset=list(keys)).withColumnsRenamed(aliases)
+    return rows.join(keyed, matches, how).drop(*aliases.values())
+
+
+def _same(left: str, right: str, kind: DataType) -> Column:
+    """Equality in another form. An integer stays one, which Spark sorts and hashes fastest."""
+    if isinstance(kind, IntegralType):
+        return F.bitwise_not(left) == F.bitwise_not(right)
+    return F.col(left).eqNullSafe(F.col(right))

@@ -14,7 +14,7 @@ from creditloom.operators.running import over_earlier_rows, running_totals
 from creditloom.operators.skew import is_heavy_key
 
 # The most cutoffs that are listed for one key.
-AGENDA_LENGTH = 48
+AGENDA_LENGTH = 24
 
 
 def totals_before(
@@ -38,13 +38,11 @@ def totals_before(
     )
     # At equal instants the rows come before the events, and so do not see them.
     totals = over_earlier_rows(measures, [key], [cutoff, F.desc_nulls_last("_asked")])
-    return stack(
-        [
-            timeline.withColumns(totals).where("_asked").drop("_asked"),
-            sliced_totals_before(rows.where(heavy), cutoff, events.where(heavy), moment, key, measures),
-            rows.where(~has_key),
-        ]
+    ordinary = timeline.withColumns(totals).where("_asked").drop("_asked")
+    sliced = sliced_totals_before(
+        rows.where(heavy), cutoff, events.where(heavy), moment, key, measures
     )
+    return stack([ordinary, sliced, rows.where(~has_key)])
 
 
 def sliced_totals_before(
@@ -66,28 +64,29 @@ def sliced_totals_before(
 
 
 def agendas(rows: DataFrame, cutoff: str, key: str) -> DataFrame:
-    """Each key's ``agenda``: its earliest :data:`AGENDA_LENGTH` cutoffs, in order."""
+    """Each key's ``agenda``: the last instants before its first few cutoffs, in order."""
     earliest_first = Window.partitionBy(key).orderBy(cutoff)
+    just_before = F.col(cutoff) - F.expr("INTERVAL 1 MICROSECOND")
     return (
         rows.where(F.col(key).isNotNull() & F.col(cutoff).isNotNull())
         .withColumn("_place", F.row_number().over(earliest_first))
         .where(F.col("_place") <= AGENDA_LENGTH)
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(cutoff)).alias("agenda"))
+        .agg(F.sort_array(F.collect_list(just_before)).alias("agenda"))
     )
 
 
-def postponed(moment: Column, agenda: Column) -> Column:
-    """The latest instant that is before the same cutoffs as ``moment``; null if it is before none.
+def postponed(moment: str) -> Column:
+    """The next instant on the row's ``agenda``; null if the column ``moment`` is after all cutoffs.
 
     Moving events there changes no result of :func:`totals_before`, but lets all events between
     two cutoffs merge before they are shuffled. That pays where events far outnumber cutoffs.
-    Events beyond a full agenda stay where they are.
+    Events beyond a full agenda may precede cutoffs that are not on it, and stay where they are.
     """
-    next_cutoff = F.array_min(F.filter(agenda, lambda cutoff: cutoff > moment))
-    return F.when(
-        moment < F.element_at(agenda, -1), next_cutoff - F.expr("INTERVAL 1 MICROSECOND")
-    ).when(F.size(agenda) == AGENDA_LENGTH, moment)
+    entries = (f"get(agenda, {place})" for place in range(AGENDA_LENGTH))
+    branches = " ".join(f"WHEN {moment} <= {entry} THEN {entry}" for entry in entries)
+    beyond_full_agenda = f"{moment} > get(agenda, {AGENDA_LENGTH - 1})"
+    return F.expr(f"CASE WHEN {beyond_full_agenda} THEN {moment} {branches} END")
 
 
 def _on_timeline(events: DataFrame, moment: Column, key: str, measures: Measures) -> DataFrame:

@@ -1,8 +1,11 @@
 """Unbroken runs of consecutive rows, found without sorting a hot key in one task.
 
-An ordinary key is scanned in one piece. The rows of a heavy key are cut into consecutive slices.
-Each slice is reduced to the run that it leaves open, a window over those few rows finds the run
-that enters each slice, and the slices are then scanned on their own like ordinary keys.
+Rows are treated as steps: a step first ends the current run, if ``_ends``, and then ``_adds`` to
+the run. Any stretch of steps acts like a single step, and that is what lets a key be split.
+
+An ordinary key is scanned in one piece. A heavy key is cut into consecutive slices. Each slice is
+reduced to one step, a window over those few finds the run that enters each slice, and the slices
+are then scanned on their own like ordinary keys.
 """
 
 from collections.abc import Sequence
@@ -12,6 +15,10 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.frames import named, stack
 
+# The parts of a slice, in order: a step that stands for all earlier slices, the slice's own rows,
+# and an idle step if later slices follow.
+_BEFORE, _OWN, _AFTER = range(3)
+
 
 def run_lengths(
     rows: DataFrame,
@@ -31,49 +38,45 @@ def run_lengths(
     for which ``heavy`` holds, and must never decrease along that order.
     """
     extends = extends.eqNullSafe(True)
-    keyed = rows.where(F.col(key).isNotNull()).select(key, *order_by)
 
     def as_steps(frame: DataFrame, copies: Column) -> DataFrame:
-        return frame.withColumns({"_ends": ~extends, "_adds": F.when(extends, copies).otherwise(0)})
+        step = named(_part=F.lit(_OWN), _ends=~extends, _adds=F.when(extends, copies).otherwise(0))
+        return frame.select(key, *order_by, *step)
 
-    merged = keyed.where(heavy).groupBy(key, *order_by).count()
-    sliced = as_steps(merged, F.col("count")).withColumn("_slice", slice_by).drop("count")
-    steps = stack([as_steps(keyed.where(~heavy), F.lit(1)), sliced]).withColumn("_part", F.lit(0))
+    ordinary = as_steps(rows.where(F.col(key).isNotNull() & ~heavy), F.lit(1))
+    merged = rows.where(heavy).groupBy(key, *order_by).count()
+    sliced = as_steps(merged, F.col("count")).withColumn("_slice", slice_by)
 
     order = ["_part", *order_by]
     in_slice = _ordered([key, "_slice"], order)
+    is_last = F.lead(key).over(in_slice).isNull()
     return (
-        stack([steps, _slice_margins(sliced, key, order_by)])
-        .withColumns({"_run": _run_number(in_slice), "is_last": F.lead(key).over(in_slice).isNull()})
+        stack([ordinary, sliced, _slice_margins(sliced, key, order_by)])
+        .withColumns({"_run": _runs_ended(in_slice), "is_last": is_last})
         .where((F.col("_adds") > 0) | F.col("is_last"))
-        .withColumn("run_length", _length(_ordered([key, "_slice", "_run"], order)))
-        .where(F.col("_part") == 0)
+        .withColumn("run_length", _added(_ordered([key, "_slice", "_run"], order)))
+        .where(F.col("_part") == _OWN)
         .select(key, *order_by, "run_length", "is_last")
     )
 
 
 def _slice_margins(sliced: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """A step before each slice that adds the run entering it, and an idle one if more follows."""
-    runs = (
-        sliced.withColumn("_run", _run_number(_ordered([key, "_slice"], order_by)))
+    """The steps before and after each slice."""
+    slices = (
+        sliced.withColumn("_run", _runs_ended(_ordered([key, "_slice"], order_by)))
         .groupBy(key, "_slice", "_run")
         .agg(F.sum("_adds").alias("_length"))
-    )
-    slices = runs.groupBy(key, "_slice").agg(
-        *named(_ends=F.max("_run") > 0, _adds=F.max_by("_length", "_run"))
+        .groupBy(key, "_slice")
+        .agg(*named(_ends=F.max("_run") > 0, _adds=F.max_by("_length", "_run")))
     )
     across = _ordered([key], ["_slice"])
+    entering, idle = F.lag("_open").over(across), F.lead(F.lit(0).cast("long")).over(across)
+    margins = F.create_map(F.lit(_BEFORE), entering, F.lit(_AFTER), idle)
     return (
-        slices.withColumn("_run", _run_number(across))
-        .withColumn("_open", _length(_ordered([key, "_run"], ["_slice"])))
-        .withColumns({"_before": F.lag("_open").over(across), "_after": F.lead(F.lit(0)).over(across)})
-        .select(
-            key,
-            "_slice",
-            F.stack(F.lit(2), F.lit(-1), "_before", F.lit(1), F.col("_after").cast("long")).alias(
-                "_part", "_adds"
-            ),
-        )
+        slices.withColumn("_run", _runs_ended(across))
+        .withColumn("_open", _added(_ordered([key, "_run"], ["_slice"])))
+        .withColumn("_margins", margins)
+        .select(key, "_slice", F.explode("_margins").alias("_part", "_adds"))
         .where(F.col("_adds").isNotNull())
     )
 
@@ -82,11 +85,13 @@ def _ordered(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, order))
 
 
-def _run_number(window: WindowSpec) -> Column:
-    """How many runs have ended up to and including each step."""
-    return F.count_if("_ends").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _runs_ended(window: WindowSpec) -> Column:
+    return F.count_if("_ends").over(_so_far(window))
 
 
-def _length(window: WindowSpec) -> Column:
-    """How much has been added up to and including each step."""
-    return F.sum("_adds").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _added(window: WindowSpec) -> Column:
+    return F.sum("_adds").over(_so_far(window))

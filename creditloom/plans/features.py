@@ -151,7 +151,8 @@ def deposit_growth_trend(
     book = LoanBook(spark, source)
     means = ["avg_recent_deposit", "avg_older_deposit"]
     savers = savings.behaviour(book.transactions, book.savings_accounts, as_of)
-    return savers.dropna(how="all", subset=means).select("member_id", *means, "deposit_growth_trend")
+    depositors = savers.dropna(how="all", subset=means)
+    return depositors.select("member_id", *means, "deposit_growth_trend")
 
 
 def approx_monthly_depositors(spark: SparkSession, source: str) -> DataFrame:

@@ -173,7 +173,8 @@ def score_unlabelled_loans(
 
     scorecard = Scorecard.load(spark, results.path("scorecards"))
     pending = summary.describe_loans(unlabelled(book.loans, labels))
-    return results.table("unlabelled_scores").replace(scorecard.score(pending, "loan_id", "member_id"))
+    scores = scorecard.score(pending, "loan_id", "member_id")
+    return results.table("unlabelled_scores").replace(scores)
 
 
 def _experiment(spark: SparkSession, source: str, as_of: datetime) -> Experiment:

@@ -1,7 +1,9 @@
 -- The branch's track record before each payout.
 -- uses: _payouts
 WITH arrears AS (
-    SELECT loan_id, avg((npa_classification IS DISTINCT FROM 'standard')::INTEGER) AS branch_npa_rate
+    SELECT
+        loan_id,
+        avg((npa_classification IS DISTINCT FROM 'standard')::INTEGER) AS branch_npa_rate
     FROM _payouts p
     JOIN loan_ageing_snapshot a ON a.branch_id = p.branch_id AND snapshot_date < cutoff
     GROUP BY loan_id

@@ -15,7 +15,7 @@ SELECT
         AS days_to_first_loan,
     avg(floor((epoch_us(disbursed_at) - epoch_us(previous)) / 86400e6)::BIGINT)
         AS avg_loan_gap_days,
-    count(*) / (nullif(floor((epoch_us(as_of) - epoch_us(m.created_at)) / 86400e6)::BIGINT, 0) / 365)
+    count(*) / (nullif(floor((epoch_us(as_of) - epoch_us(m.created_at)) / 86400e6), 0) / 365)
         AS loan_frequency_per_year
 FROM _extract, payouts
 LEFT JOIN members m ON m.id = member_id

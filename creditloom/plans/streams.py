@@ -38,7 +38,8 @@ def stream_branch_npa_rate(
     spark: SparkSession, source: str, *, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each branch's non-performing rate and loan count current as ageing snapshots arrive."""
-    ageing, results = LoanBook(spark, source).stream("loan_ageing_snapshot"), JobOutput(spark, output)
+    ageing = LoanBook(spark, source).stream("loan_ageing_snapshot")
+    results = JobOutput(spark, output)
     table = results.table("branch_npa_rates", "branch_id")
     return run(branches.npa_rates(ageing, table, results.table("branch_npa_loans")), table, every)
 
@@ -60,10 +61,8 @@ def stream_missed_meeting_runs(
     """Keep each member's current and longest run of missed meetings up to date."""
     book, results = LoanBook(spark, source), JobOutput(spark, output)
     table = results.table("missed_meeting_runs", "member_id")
-    writer = members.missed_meeting_runs(
-        book.stream("attendance_records"), book.meetings, table, results.table("attendance_register")
-    )
-    return run(writer, table, every)
+    records, register = book.stream("attendance_records"), results.table("attendance_register")
+    return run(members.missed_meeting_runs(records, book.meetings, table, register), table, every)
 
 
 def stream_latest_exposure(

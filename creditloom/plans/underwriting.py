@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features import (
     arrears,
-    attendance,
+    attendance_history,
     branches,
     groups,
     guarantors,
@@ -44,7 +44,7 @@ def ageing_features_at_disbursal(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repayment_history_at_disbursal(spark: SparkSession, source: str) -> DataFrame:
-    """Give the delay and on-time share of the payments that the borrower made before each payout."""
+    """Give the delay and on-time share of the borrower's payments before each payout."""
     book = LoanBook(spark, source)
     return repayment.at_disbursal(book.loans, book.installments)
 
@@ -52,7 +52,7 @@ def repayment_history_at_disbursal(spark: SparkSession, source: str) -> DataFram
 def attendance_features_at_disbursal(spark: SparkSession, source: str) -> DataFrame:
     """Give the borrower's recent attendance and longest absence before each payout."""
     book = LoanBook(spark, source)
-    return attendance.at_disbursal(book.loans, book.members, book.attendance, book.meetings)
+    return attendance_history.at_disbursal(book.loans, book.members, book.attendance, book.meetings)
 
 
 def group_default_rate_at_disbursal(spark: SparkSession, source: str) -> DataFrame:

@@ -30,7 +30,8 @@ def fill_gaps(table: DataFrame, medians: DataFrame) -> DataFrame:
 
 def fill_report(table: DataFrame, filled: DataFrame, medians: DataFrame) -> DataFrame:
     """For each feature: its fill value, the cells that took it, and its mean in ``filled``."""
-    numeric = profile.numeric_cells(filled).groupBy("feature").agg(F.avg("value").alias("mean_after"))
+    cells = profile.numeric_cells(filled)
+    numeric = cells.groupBy("feature").agg(F.avg("value").alias("mean_after"))
     categorical = names_frame(table.sparkSession, "feature", categorical_among(table.columns))
     features = stack([numeric, categorical.withColumn("fill_text", F.lit(UNKNOWN_LEVEL))])
     was_filled = F.col("median").isNotNull() | F.col("fill_text").isNotNull()

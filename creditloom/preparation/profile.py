@@ -75,7 +75,8 @@ def spread_ranking(table: DataFrame) -> DataFrame:
     band = F.when(std.isNull(), "NaN Std (Drop)").when(std == 0, "Zero Std (Drop)")
     for name, limit in STD_BANDS:
         band = band.when(std < limit, name)
-    banded = spreads(table).select("feature", "std", band.otherwise("Very High Std").alias("category"))
+    category = band.otherwise("Very High Std").alias("category")
+    banded = spreads(table).select("feature", "std", category)
     # Both windows see one row per feature.
     return banded.withColumns(
         {
@@ -107,7 +108,8 @@ def level_counts(table: DataFrame) -> DataFrame:
         for name in categorical_among(table.columns)
     ]
     listed = F.array(*cells).cast("array<struct<feature: string, level: string>>")
-    return table.select(F.inline(listed)).groupBy("feature", "level").agg(F.count("*").alias("row_count"))
+    levels = table.select(F.inline(listed))
+    return levels.groupBy("feature", "level").agg(F.count("*").alias("row_count"))
 
 
 def without_empty_features(counts: DataFrame) -> DataFrame:
@@ -140,9 +142,9 @@ def log_scaled_cells(table: DataFrame) -> DataFrame:
 def decisions(table: DataFrame) -> DataFrame:
     """The ``kind`` of each feature, the ``action`` taken on it, and the columns that it yields."""
     action = _numeric_action()
+    is_used = action.isin("keep", "log")
     numeric = spreads(table).select(
-        "feature",
-        *named(kind=F.lit("numeric"), action=action, output_columns=flag(action.isin("keep", "log"))),
+        "feature", *named(kind=F.lit("numeric"), action=action, output_columns=flag(is_used))
     )
     every_feature = names_frame(table.sparkSession, "feature", categorical_among(table.columns))
     levels = F.count("level")

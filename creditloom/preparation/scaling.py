@@ -45,7 +45,8 @@ class Scaling:
 
     def z_scores(self, features: Column) -> Column:
         """``features`` in deviations from the mean; nulls stay null."""
-        means, deviations = (literal_array(each, "double") for each in (self.means, self.deviations))
+        means = literal_array(self.means, "double")
+        deviations = literal_array(self.deviations, "double")
         return F.transform(features, lambda value, at: (value - means[at]) / deviations[at])
 
     def filled_z_scores(self, features: Column) -> Column:

@@ -25,7 +25,9 @@ def held_back(
     return draw_per_class(labelled, "fpd", "installment_id", quotas, seed, purpose)
 
 
-def with_fold(labelled: DataFrame, share: Fraction = HELD_BACK_SHARE, seed: int = SEED) -> DataFrame:
+def with_fold(
+    labelled: DataFrame, share: Fraction = HELD_BACK_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add ``fold``: 'test' for ``share`` of each class and 'train' for the rest."""
     is_test = held_back(labelled, "test", share, seed)
     return labelled.withColumn("fold", F.when(is_test, "test").otherwise("train"))

@@ -2,10 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.amounts import or_zero
 from creditloom.operators.frames import named, stack
 from creditloom.sources.loan_book import LoanBook
 from creditloom.sources.schemas import LINKS, Link
@@ -59,12 +58,20 @@ def broken_links(tables: Mapping[str, DataFrame]) -> DataFrame:
         for parent in sorted({link.parent_table for link in LINKS})
     )
     is_null, is_found = F.col("id").isNull(), F.col("found").isNotNull()
-    kinds = {"null_rows": is_null, "orphan_rows": ~is_null & ~is_found, "matched_rows": is_found}
+    is_orphan = ~is_null & ~is_found
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
     return (
         used.join(known, ["parent_table", "id"], "left")
         .groupBy(*Link._fields)
         .agg(
-            *(or_zero(F.sum(F.when(kind, F.col("rows")))).alias(name) for name, kind in kinds.items()),
-            F.count_if(kinds["orphan_rows"]).alias("orphan_keys"),
+            *named(
+                null_rows=rows_where(is_null),
+                orphan_rows=rows_where(is_orphan),
+                matched_rows=rows_where(is_found),
+                orphan_keys=F.count_if(is_orphan),
+            )
         )
     )

@@ -34,7 +34,7 @@ _DERBY_TABLE_LIST = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
 # A range of keys is counted in this many parts at a time.
 _HISTOGRAM_PARTS = 256
 
-# Look-up tables whose columns the loan book carries on each loan: the link to them, and the columns.
+# Look-up tables that the loan book folds into each loan: the link to them, and their columns.
 LOAN_LOOKUPS = {
     "loan_products": (
         "loan_product_id",
@@ -168,7 +168,8 @@ class Database:
 
     def _load(self, relation: str, shares: list[str] | None = None) -> DataFrame:
         options = {**_DEFAULT_OPTIONS, **self.options}
-        return self.spark.read.jdbc(options.pop("url"), relation, predicates=shares, properties=options)
+        url = options.pop("url")
+        return self.spark.read.jdbc(url, relation, predicates=shares, properties=options)
 
 
 def _converted(name: str, found: DataType, wanted: DataType) -> Column:

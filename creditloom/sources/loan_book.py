@@ -49,9 +49,9 @@ class LoanBook:
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that are in it and that are added to it."""
         self._check(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # The file source takes a single file only through a glob, hence the braces.
-        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(self.path(f"{{{name}}}"))
+        return reader.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""

@@ -15,7 +15,7 @@ from creditloom.storage import files
 
 COMMIT_MARKER = "_COMMITTED"
 
-# After this many sets of changes the table is written out whole, which bounds a reader's work.
+# After this many sets of changes a keyed table is written out whole, to bound a reader's work.
 MAX_CHANGE_SETS = 16
 
 
@@ -62,7 +62,8 @@ class StoredTable:
         if only is not None:
             wanted = only.select(*self.keys).distinct()
             rows = rows.join(wanted, list(self.keys), "semi").select(*rows.columns)
-        return (self._newest_per_key(rows) if len(writes) > 1 else rows).drop("_version")
+        needs_merge = self.keys and len(writes) > 1
+        return (self._newest_per_key(rows) if needs_merge else rows).drop("_version")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return it as stored."""
@@ -78,8 +79,8 @@ class StoredTable:
         latest = self.version()
         version = latest + 1 if version is None else version
         if version <= latest:
-            raise ValueError(f"{self.path} is at version {latest} and cannot take version {version}.")
-        if len(self._live()) <= MAX_CHANGE_SETS:
+            raise ValueError(f"{self.path} is at {latest} and cannot take version {version}.")
+        if not self.keys or len(self._live()) <= MAX_CHANGE_SETS:
             self._commit(rows, version, "changes")
             return
         stored = self.read().withColumn("_version", F.lit(latest))
@@ -105,13 +106,13 @@ class StoredTable:
 
     def _live(self, version: int | None = None) -> list[_Write]:
         """The last whole copy up to ``version``, and the changes since."""
-        writes = [write for write in self._committed() if version is None or write.version <= version]
+        writes = self._committed()
+        if version is not None:
+            writes = [write for write in writes if write.version <= version]
         start = max((place for place, write in enumerate(writes) if write.is_whole), default=0)
         return writes[start:]
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
-        if not self.keys:
-            return rows
         others = F.struct(*(column for column in rows.columns if column not in self.keys))
         newest = rows.groupBy(*self.keys).agg(F.max_by(others, "_version").alias("newest"))
         return newest.select(*self.keys, "newest.*").select(*rows.columns)

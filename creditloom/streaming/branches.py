@@ -26,14 +26,17 @@ def default_rates(
     def changes(labels: DataFrame, _: int) -> DataFrame:
         arrived = lookup(labels, branch_of_loan, "loan_id").select(
             "branch_id",
-            *named(due_month=month_start(F.col("due_date")), labelled=F.lit(1), defaults=F.col("fpd")),
+            month_start(F.col("due_date")).alias("due_month"),
+            *named(labelled=F.lit(1), defaults=F.col("fpd")),
         )
         return with_default_rate(_added_to(table, arrived))
 
     return table_writer(label_installments(installments, as_of), table, changes)
 
 
-def npa_rates(ageing: DataFrame, table: StoredTable, counted_loans: StoredTable) -> DataStreamWriter:
+def npa_rates(
+    ageing: DataFrame, table: StoredTable, counted_loans: StoredTable
+) -> DataStreamWriter:
     """Keep the non-performing rate and loan count per ``branch_id`` in ``table``.
 
     ``counted_loans`` remembers which loans a branch's count includes, one row each, so that the
@@ -61,7 +64,7 @@ def npa_rates(ageing: DataFrame, table: StoredTable, counted_loans: StoredTable)
 
 
 def _added_to(table: StoredTable, arrived: DataFrame) -> DataFrame:
-    """The stored counts plus those that arrived. Branch tables are small, so all rows are redone."""
+    """The stored counts plus those that arrived. There are few branches, so all are written."""
     counts = [column for column in arrived.columns if column not in table.keys]
     rows = stack([arrived, table.read()]) if table.exists() else arrived
     return rows.groupBy(*table.keys).agg(*(or_zero(F.sum(name)).alias(name) for name in counts))

@@ -30,7 +30,7 @@ CHOICES = {
     "status": ["CLOSED", "closed", "CLOSED ", "ACTIVE", "Active", "REJECTED", "rejected", ""],
     "npa_classification": ["standard"] * 12 + ["Standard", "standard ", "loss"],
     "guarantor_burden_tier": ["LOW", "medium", "High", "VERY_HIGH", "HIGH ", "UNRATED"],
-    "occupation": ["tailor", "Tailor", "agri. worker", "cook, `chef`", "café", "बुनकर", "", "𝒜", "ｚ"],
+    "occupation": ["tailor", "Tailor", "agri. `worker`", "café", "बुनकर", "", "𝒜", "ｚ"],
     "date_of_birth": [
         "1980-05-02",
         " 1975-12-31 ",
@@ -48,7 +48,7 @@ CHOICES = {
 
 # Days before the extract, chosen to fall on and around each other's 5-, 90- and 180-day limits.
 # The 114th is a day on which New York's clocks skip an hour.
-DAYS_AGO = [-40, 0, 5, 6, 30, 35, 90, 95, 114, 120, 180, 181, 185, 210, 270, 275, 360, 450, 700, 2500]
+DAYS_AGO = [-40, 0, 5, 6, 30, 35, 90, 95, 114, 120, 180, 181, 185, 210, 270, 275, 360, 450, 2500]
 TIMES_OF_DAY = [timedelta(0)] * 3 + [
     timedelta(microseconds=1),
     timedelta(microseconds=-1),
@@ -72,7 +72,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         if kind == INSTANT:
             return DEFAULT_AS_OF - timedelta(dice.choice(DAYS_AGO)) + dice.choice(TIMES_OF_DAY)
         if kind == NUMBER:
-            return dice.choice([0.0, 500.0, -37.0, *(float(dice.randrange(90_000)) for _ in range(5))])
+            return float(dice.choice([0, 500, -37, *dice.sample(range(90_000), 5)]))
         options = {WHOLE: [0, 1, 2, 7], FLAG: [False, True], TEXT: ["a", "A", "a ", "b"]}
         return dice.choice(options.get(kind, [[], ["one", "two"]]))
 

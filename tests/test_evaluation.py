@@ -12,8 +12,8 @@ from tests.support import assert_same_rows, by_key, frame, rows_of
 
 
 def scored(spark, rows):
-    with_predictions = [(*row, int((row[2] or 0) > 0.5)) for row in rows]
-    return frame(spark, "model string, fpd int, probability double, prediction int", with_predictions)
+    predicted = [(*row, int((row[2] or 0) > 0.5)) for row in rows]
+    return frame(spark, "model string, fpd int, probability double, prediction int", predicted)
 
 
 def area_over_all_pairs(outcomes):
@@ -40,9 +40,8 @@ def test_areas_agree_with_all_pairs(spark, area, tolerance):
         "crowded": lambda fpd: 0.2 + (dice.random() + fpd / 2) * 1e-9,
         "backwards": lambda fpd: 0.5 + (dice.random() - 0.9 * fpd) / 500,
     }
-    outcomes = {
-        name: [(fpd, score(fpd)) for fpd in [1] * 150 + [0] * 450] for name, score in scorers.items()
-    }
+    labels = [1] * 150 + [0] * 450
+    outcomes = {name: [(fpd, score(fpd)) for fpd in labels] for name, score in scorers.items()}
     rows = [(name, *outcome) for name in outcomes for outcome in outcomes[name]]
     odd_rows = [("spread", 1, None), ("spread", None, 0.5), ("one class", 1, 0.3)]
 

@@ -40,7 +40,8 @@ def test_elapsed_days_are_floored(spark, any_time_zone):
 
 def test_a_zoned_instant_is_read_as_utc(spark, any_time_zone):
     in_india = datetime(2025, 7, 1, tzinfo=timezone(timedelta(hours=5, minutes=30)))
-    assert evaluated(spark, "int", [0], instants.instant(in_india)) == [datetime(2025, 6, 30, 18, 30)]
+    (in_utc,) = evaluated(spark, "int", [0], instants.instant(in_india))
+    assert in_utc == datetime(2025, 6, 30, 18, 30)
 
 
 def test_keyed_in_dates(spark, any_time_zone):
@@ -60,7 +61,8 @@ def test_keyed_in_dates(spark, any_time_zone):
         *("1980-05-02 24:00:00", "1980-05-02 10:00:60", "1980-05-02 10:00:00.5"),
         *("1980-05-02 10:00:00+18:01", "1980-05-02 10:00:00+05:60"),
     ]
-    parsed = evaluated(spark, "string", [*readings, *unreadable], instants.parse_instant(F.col("x")))
+    texts = [*readings, *unreadable]
+    parsed = evaluated(spark, "string", texts, instants.parse_instant(F.col("x")))
     assert parsed == [*readings.values(), *[None] * len(unreadable)]
 
 
@@ -96,7 +98,8 @@ def test_only_the_exact_word_standard_is_performing(spark):
 
 def test_burden_tiers_ignore_case_but_not_spaces(spark):
     tiers = ["low", "VERY_HIGH", "HIGH ", "UNRATED", None]
-    assert evaluated(spark, "string", tiers, codes.burden_level(F.col("x"))) == [1, 4, None, None, None]
+    levels = evaluated(spark, "string", tiers, codes.burden_level(F.col("x")))
+    assert levels == [1, 4, None, None, None]
 
 
 def test_the_latest_value_skips_nulls_and_prefers_undated_rows(spark):

@@ -1,7 +1,5 @@
 """Fitting, explaining, saving and applying the classifiers."""
 
-from datetime import date
-
 import numpy as np
 import pytest
 from pyspark.sql import Observation
@@ -78,9 +76,8 @@ def test_logistic_regression_reaches_the_optimum_of_the_training_rows(experiment
     rows = np.where(np.isnan(rows), np.nanmean(rows, axis=0), rows)
     *slopes, intercept = newton_fit(rows, outcomes)
     fitted = experiment.fit("logistic_regression").classifier
-    np.testing.assert_allclose(
-        rows @ fitted.coefficients.toArray() + fitted.intercept, rows @ slopes + intercept, atol=0.01
-    )
+    log_odds = rows @ fitted.coefficients.toArray() + fitted.intercept
+    np.testing.assert_allclose(log_odds, rows @ slopes + intercept, atol=0.01)
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
@@ -103,7 +100,7 @@ def test_training_scores_every_label_and_reports(
 
 
 @pytest.mark.parametrize("name", ["boosted_trees", "neural_network"])
-def test_a_reloaded_scorecard_gives_the_same_scores(spark, experiment, small_models, tmp_path, name):
+def test_a_reloaded_scorecard_scores_the_same(spark, experiment, small_models, tmp_path, name):
     assert not Scorecard.is_saved_in(spark, str(tmp_path))
     fitted = experiment.fit(name)
     fitted.save(spark, str(tmp_path))
@@ -142,7 +139,7 @@ def test_nothing_can_be_learned_from_no_rows(sample_features):
         Experiment.prepare(sample_features.limit(0))
 
 
-def test_top_features_are_ranked_within_each_model(spark, sample_book, experiment, shared_experiment):
+def test_top_features_are_ranked_per_model(spark, sample_book, experiment, shared_experiment):
     ranked = rows_of(models.feature_importance_top20(spark, sample_book))
     for name in ("boosted_trees", "random_forest"):
         _, ranks, columns, shares = zip(*(row for row in ranked if row[0] == name), strict=True)
@@ -204,14 +201,15 @@ def test_trees_are_unpruned_until_they_would_not_fit():
 @pytest.mark.slow
 def test_features_at_payout_rank_later_loans(spark, data_folder):
     quarters = by_key(models.underwriting_backtest(spark, str(data_folder / "sf0.1")))
-    assert list(quarters) == [date(2024, 7, 1), date(2024, 10, 1), date(2025, 1, 1), date(2025, 4, 1)]
+    assert list(map(str, quarters)) == ["2024-07-01", "2024-10-01", "2025-01-01", "2025-04-01"]
     assert all(area > 0.58 for _, _, area, _ in quarters.values())
 
 
 @pytest.mark.slow
 def test_the_whole_study_at_full_size(spark, data_folder, tmp_path):
     folder = str(data_folder / "sf0.1")
-    ranking = models.default_model_run(spark, folder, output=str(tmp_path)).orderBy("auc_rank").collect()
+    compared = models.default_model_run(spark, folder, output=str(tmp_path))
+    ranking = compared.orderBy("auc_rank").collect()
     label_count = labels.fpd_label(spark, folder).count()
     assert {line.model for line in ranking} == set(AUC_FLOORS)
     assert ranking == sorted(ranking, key=lambda line: -line.roc_auc)

@@ -38,8 +38,8 @@ def test_equal_rows_get_equal_probabilities_in_batches_of_any_size():
     weights = dense_layers.initial_weights(widths, seed=1)
     row = np.random.default_rng(0).normal(size=99)
     batches = [np.tile(row, (size, 1)) for size in (1, 2, 7, 333)]
-    results = np.concatenate([dense_layers.probabilities(weights, widths, rows) for rows in batches])
-    assert len(set(results)) == 1
+    results = [dense_layers.probabilities(weights, widths, rows) for rows in batches]
+    assert len(set(np.concatenate(results))) == 1
 
 
 def test_partitions_together_learn_what_no_straight_line_separates(spark):

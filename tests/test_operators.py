@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ def skewed_key(dice):
 def coarse_instant(dice):
     if dice.random() < 0.1:
         return None
-    return datetime(2024, 1, 1) + timedelta(hours=8 * dice.randrange(40), microseconds=dice.randrange(2))
+    offset = timedelta(hours=8 * dice.randrange(40), microseconds=dice.randrange(2))
+    return datetime(2024, 1, 1) + offset
 
 
 def test_lookup_keeps_unmatched_rows_and_never_matches_null(spark):
@@ -49,7 +51,7 @@ def test_lookup_keeps_unmatched_rows_and_never_matches_null(spark):
 
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     hot_third = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(60_000, numPartitions=8).select(hot_third.alias("key"), F.hash("id").alias("x"))
+    rows = spark.range(60_000, numPartitions=8).withColumns({"key": hot_third, "x": F.hash("id")})
     table = spark.range(60_000).groupBy(F.abs("id").alias("key")).count()
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -71,7 +73,7 @@ def test_heavy_keys_are_those_above_the_threshold(spark):
 
 @pytest.mark.parametrize("postpone", [False, True])
 def test_totals_before(spark, dice, any_heavy_keys, postpone):
-    asked = [(number, skewed_key(dice), coarse_instant(dice)) for number in range(5 * AGENDA_LENGTH)]
+    asked = [(n, skewed_key(dice), coarse_instant(dice)) for n in range(10 * AGENDA_LENGTH)]
     happened = [
         (skewed_key(dice), coarse_instant(dice), dice.choice([None, -3, 1, 20])) for _ in range(500)
     ]
@@ -91,7 +93,7 @@ def test_totals_before(spark, dice, any_heavy_keys, postpone):
     moment = F.col("moment")
     if postpone:
         events = lookup(events, agendas(rows, "cutoff", "key"), "key")
-        moment = postponed(moment, F.col("agenda"))
+        moment = postponed("moment")
     measures = {"sum": total(F.col("amount")), "max": greatest(F.col("amount"))}
     assert rows_of(totals_before(rows, "cutoff", events, moment, "key", measures)) == expected
 
@@ -170,21 +172,22 @@ def components_by_search(edges):
 
 
 def test_strong_components_of_a_tangle(spark, dice):
-    near = [(v, v + dice.randrange(-6, 7)) for v in range(-100, 200) for _ in range(dice.randrange(4))]
+    near = [(v, v + dice.randrange(-6, 7)) for v in dice.choices(range(-100, 200), k=450)]
     hub = [(1000, vertex) for vertex in range(150)]
     pairs = [(vertex + 1, vertex) for vertex in range(2000, 2020, 2)]
     chain_through_pairs = [(vertex, vertex + 1) for vertex in range(2000, 2020)]
-    edges = [*near, *near[:20], *hub, *pairs, *chain_through_pairs, (None, 1), (1, None), (500, 500)]
+    odd = [*near[:20], (None, 1), (1, None), (500, 500)]
+    edges = [*near, *hub, *pairs, *chain_through_pairs, *odd]
     found = components.strong_components(frame(spark, "src long, dst long", edges))
     assert rows_of(found) == components_by_search(edges)
 
 
 def test_a_long_circle_takes_few_passes(spark, monkeypatch):
-    passes, materialize = [], components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    passes = Mock(wraps=components.materialize)
+    monkeypatch.setattr(components, "materialize", passes)
     circle = spark.range(3_000).selectExpr("id AS src", "(id + 1) % 3000 AS dst")
     assert rows_of(components.strong_components(circle)) == [(v, 0, 3_000) for v in range(3_000)]
-    assert len(passes) < 40
+    assert passes.call_count < 40
 
 
 def test_a_graph_without_cycles_has_no_components(spark):

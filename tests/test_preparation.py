@@ -70,7 +70,8 @@ def test_free_text_is_not_collected(small_table, monkeypatch):
 
 def test_a_deviation_of_exactly_the_limit_is_very_high_but_not_logged(spark):
     table = frame(spark, "savings_balance double, fpd int", [(-1e4, 0), (0.0, 0), (1e4, 1)])
-    assert rows_of(profile.spread_ranking(table)) == [("savings_balance", 1e4, "Very High Std", 1, 1)]
+    (ranked,) = rows_of(profile.spread_ranking(table))
+    assert ranked == ("savings_balance", 1e4, "Very High Std", 1, 1)
     assert profile.numeric_actions(table) == {"savings_balance": "keep"}
 
 
@@ -88,9 +89,8 @@ def test_scaling_handles_constant_and_empty_columns(spark):
     training = frame(spark, "features array<double>", [[[1.0, 0.1, None]], [[5.0, 0.1, None]]])
     scaling, features = Scaling.fit(training, 3), F.col("features")
     other = frame(spark, "id int, features array<double>", [(1, [7.0, 1.1, 4.0]), (2, [None] * 3)])
-    prepared = other.select(
-        "id", scaling.z_scores(features), scaling.filled(features), scaling.filled_z_scores(features)
-    )
+    variants = (scaling.z_scores, scaling.filled, scaling.filled_z_scores)
+    prepared = other.select("id", *(variant(features) for variant in variants))
     assert by_key(prepared) == {
         1: ([2, 1, None], [7, 1.1, 4], [2, 1, 0]),
         2: ([None, None, None], [3, 0.1, 0], [0, 0, 0]),

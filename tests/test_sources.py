@@ -38,7 +38,8 @@ def test_connection_settings_come_from_the_session_and_the_environment(spark, ur
         Database.from_settings(spark)
     # This user and password are made up for the test.
     monkeypatch.setenv(PASSWORD_VARIABLE, "not-a-password")
-    with session_settings(spark, {f"{SETTINGS_PREFIX}url": url, f"{SETTINGS_PREFIX}user": "nobody"}):
+    settings = {f"{SETTINGS_PREFIX}url": url, f"{SETTINGS_PREFIX}user": "nobody"}
+    with session_settings(spark, settings):
         database = Database.from_settings(spark)
     assert database.options == {"url": url, "user": "nobody", "password": "not-a-password"}
     assert "not-a-password" not in repr(database)
@@ -77,9 +78,11 @@ def test_the_whole_book_is_extracted_with_its_look_up_tables(spark, data_folder,
     stored = dict(tables)
     loans = tables["loan_accounts"]
     for name, (link, columns) in LOAN_LOOKUPS.items():
-        stored[name] = loans.select(F.col(link).alias("id"), *columns).dropna(subset="id").distinct()
+        terms = loans.select(F.col(link).alias("id"), *columns)
+        stored[name] = terms.dropna(subset="id").distinct()
         loans = loans.drop(*columns)
-    stored["loan_accounts"] = loans.withColumn("collateral_proof_urls", F.to_json("collateral_proof_urls"))
+    as_json = F.to_json("collateral_proof_urls")
+    stored["loan_accounts"] = loans.withColumn("collateral_proof_urls", as_json)
     for name, rows in stored.items():
         rows.write.jdbc(url, name)
 

@@ -5,8 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from creditloom.storage import tables
 from creditloom.storage.output import JobOutput
@@ -45,8 +43,8 @@ def test_replacing_leaves_earlier_readers_undisturbed(spark, tmp_path):
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), keys=("key",))
     table.add(pairs(spark, ("a", 1)))
-    failing = spark.range(2).select(F.raise_error("lost").cast("string").alias("value"), F.lit(2).alias("key"))
-    with pytest.raises(PySparkException):
+    failing = spark.range(2).selectExpr("string(raise_error('lost')) AS value", "2 AS key")
+    with pytest.raises(Exception, match="lost"):
         table.add(failing, 1)
     assert (table.version(), rows_of(table.read())) == (0, [("a", 1)])
     table.add(pairs(spark, ("b", 2)), 1)
@@ -55,15 +53,21 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, tmp_path):
         table.add(pairs(spark, ("c", 3)), 0)
 
 
-@pytest.mark.parametrize("keys", [("key",), ()])
-def test_many_changes_are_folded_into_one_copy(spark, tmp_path, monkeypatch, keys):
+def test_without_keys_rows_accumulate(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for _ in range(2):
+        table.add(pairs(spark, ("a", 1)))
+    assert rows_of(table.read()) == [("a", 1), ("a", 1)]
+
+
+def test_many_changes_are_folded_into_one_copy(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
-    table = StoredTable(spark, str(tmp_path), keys)
+    table = StoredTable(spark, str(tmp_path), keys=("key",))
     added = [(str(number), number % 2) for number in range(5)]
     for row in added:
         assert table.superseded_folders() == []
         table.add(pairs(spark, row))
-    assert rows_of(table.read()) == (added[3:] if keys else added)
+    assert rows_of(table.read()) == added[3:]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
     assert len(table.superseded_folders()) == 3
 

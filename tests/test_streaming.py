@@ -30,9 +30,9 @@ def run_until_after_a_commit(job, monkeypatch):
 
     def add_and_fail(*given):
         add(*given)
-        raise OSError("the power is off")
+        raise OSError("power cut")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power is off"):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(StoredTable, "add", add_and_fail)
         job()
 
