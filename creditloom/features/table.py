@@ -77,12 +77,13 @@ class BookSummary:
 
     def describe_loans(self, loans: DataFrame) -> DataFrame:
         """``loan_id``, ``member_id`` and all features of ``loans``, be they new to the book."""
-        rows = self._with_context(self._with_history(loans), loans)
-        return rows.select("loan_id", "member_id", *FEATURES)
+        per_loan = self._with_history(loans).join(self.guarantors, "loan_id", "left")
+        return self._with_context(per_loan, loans).select("loan_id", "member_id", *FEATURES)
 
     def describe_labels(self, labels: DataFrame, loans: DataFrame) -> DataFrame:
         """Both ids, all features and ``fpd`` of each label, whether or not its loan is known."""
-        rows = self._with_context(with_loans(labels, self._with_history(loans)), loans)
+        per_loan = self._with_history(loans).join(self.guarantors, "loan_id", "full")
+        rows = self._with_context(with_loans(labels, per_loan), loans)
         return rows.select("installment_id", "loan_id", *FEATURES, "fpd")
 
     def _with_history(self, loans: DataFrame) -> DataFrame:
@@ -96,15 +97,13 @@ class BookSummary:
         )
 
     def _with_context(self, rows: DataFrame, loans: DataFrame) -> DataFrame:
-        """Look up branch, guarantors and borrower; the widest comes last, to be shuffled least.
+        """Look up the branch and then the borrower, whose many columns are so shuffled least.
 
         The member tables are joined to each other first, where every key is unique, so that a
         borrower with very many loans is met in one lookup only.
         """
         borrowers = join_all(loans.select("member_id").distinct(), self.per_member, "member_id")
-        rows = lookup(rows, self.per_branch, "branch_id")
-        rows = lookup(rows, self.guarantors, "loan_id")
-        rows = lookup(rows, borrowers, "member_id")
+        rows = lookup(lookup(rows, self.per_branch, "branch_id"), borrowers, "member_id")
         derived = {**sizing(), **savings.loan_cover(), **kyc.loan_timing()}
         return rows.withColumns(derived).fillna(0, list(ZERO_WITHOUT_RECORDS))
 

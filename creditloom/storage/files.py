@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -24,12 +25,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create the new folder ``name`` in ``parent``; it is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, unique name in ``parent``; it goes when the application ends."""
+    path = f"{parent.rstrip('/')}/creditloom-{uuid4().hex}"
     file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(f"{path} exists already")
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path

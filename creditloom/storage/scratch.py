@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder, which lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"creditloom-{uuid4().hex}")
+    return files.make_temporary_folder(spark, shared_folder(spark))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
