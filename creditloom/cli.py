@@ -12,6 +12,7 @@ from creditloom.models.classifiers import CLASSIFIERS
 from creditloom.plans import features, labels, loading, models, preparation, streams, underwriting
 from creditloom.session import start_session
 from creditloom.sources.schemas import IncompleteSourceError
+from creditloom.storage import files
 
 _JOB_MODULES = (loading, labels, features, underwriting, preparation, models, streams)
 
@@ -46,10 +47,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = start_session(f"creditloom {given['job']}", dict(given["conf"]))
+    if given["save"] and files.exists(spark, given["save"]):
+        parser.exit(1, f"{given['save']} exists already; --save takes a new folder.\n")
     options = {name: value for name, value in given.items() if name in _OPTIONS}
     try:
         result = jobs()[given["job"]](spark, given["source"], **options)
-    except IncompleteSourceError as problem:
+    except (IncompleteSourceError, FileNotFoundError) as problem:
         parser.exit(1, f"{problem}\n")
     if given["save"]:
         result.write.parquet(given["save"])

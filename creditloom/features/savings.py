@@ -17,7 +17,7 @@ from creditloom.functions.amounts import (
     ratio,
 )
 from creditloom.functions.instants import days, elapsed_days, elapsed_months, instant, month_start
-from creditloom.functions.month_sets import month_bit, month_word
+from creditloom.functions.month_sets import month_bit, month_number, month_word
 from creditloom.operators.frames import named
 from creditloom.operators.measures import (
     Measure,
@@ -90,24 +90,37 @@ def is_deposit() -> Column:
     return F.col("sav_cr") > 0
 
 
+def postings(transactions: DataFrame) -> DataFrame:
+    """Add the amounts in cents and the place of the month, which the measures below read."""
+    month = F.col("month")
+    return transactions.withColumn("month", month_number(F.col("fin_st_dt"))).withColumns(
+        {
+            "cents_in": cents(F.col("sav_cr")),
+            "cents_out": cents(F.col("sav_dr")),
+            "word": month_word(month),
+            "month_bit": month_bit(month),
+        }
+    )
+
+
 def turnover() -> dict[str, Measure]:
     """All credits and all debits in cents, and the date of the latest transaction."""
     return {
-        "cents_in": total(cents(F.col("sav_cr"))),
-        "cents_out": total(cents(F.col("sav_dr"))),
+        "cents_in": total(F.col("cents_in")),
+        "cents_out": total(F.col("cents_out")),
         "last_savings_txn_date": greatest(F.col("fin_st_dt")),
     }
 
 
 def credits_where(name: str, chosen: Column) -> dict[str, Measure]:
     """``<name>_cents`` and ``<name>_count``: the total and number of the ``chosen`` credits."""
-    credit = F.when(chosen, F.col("sav_cr"))
-    return {f"{name}_cents": total(cents(credit)), f"{name}_count": tally(credit.isNotNull())}
+    credit = F.when(chosen, F.col("cents_in"))
+    return {f"{name}_cents": total(credit), f"{name}_count": tally(credit.isNotNull())}
 
 
 def months_where(chosen: Column) -> Measure:
-    """The set of calendar months of the ``chosen`` transactions, within one ``month_word``."""
-    return Measure(F.when(chosen, month_bit(F.col("fin_st_dt"))), F.bit_or)
+    """The set of calendar months of the ``chosen`` transactions, within one ``word``."""
+    return Measure(F.when(chosen, F.col("month_bit")), F.bit_or)
 
 
 def per_account_and_word(
@@ -119,7 +132,8 @@ def per_account_and_word(
     shuffle as a row or two per task.
     """
     return (
-        transactions.groupBy("savings_account_id", month_word(F.col("fin_st_dt")).alias("word"))
+        postings(transactions)
+        .groupBy("savings_account_id", "word")
         .agg(*named(**folded(measures)))
         .join(owners(accounts), "savings_account_id")
     )

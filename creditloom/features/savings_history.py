@@ -7,7 +7,6 @@ from creditloom.features import savings
 from creditloom.features.loans import disbursed
 from creditloom.functions.amounts import Amounts, or_zero, ratio
 from creditloom.functions.instants import days, elapsed_days
-from creditloom.functions.month_sets import month_word
 from creditloom.operators.frames import named
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import Measure, Measures, carried, folded, tally
@@ -50,9 +49,8 @@ def _between_cutoffs(
         savings.owners(accounts), agendas(cutoffs, "cutoff", "member_id"), "member_id", how="inner"
     )
     return (
-        lookup(transactions, borrowed_on, "savings_account_id", how="inner")
-        .withColumns({"moment": postponed("fin_st_dt"), "word": month_word(F.col("fin_st_dt"))})
-        .groupBy("member_id", "moment", "word")
+        savings.postings(lookup(transactions, borrowed_on, "savings_account_id", how="inner"))
+        .groupBy("member_id", postponed("fin_st_dt").alias("moment"), "word")
         .agg(*named(**folded({**sums, "months": savings.months_where(savings.is_deposit())})))
     )
 

@@ -56,11 +56,6 @@ def day_number(moment: Column) -> Column:
     return F.unix_date(moment.cast("date"))
 
 
-def month_number(moment: Column) -> Column:
-    """The calendar month, counted from the year 0."""
-    return F.year(moment) * 12 + F.month(moment) - 1
-
-
 def month_start(moment: Column) -> Column:
     """The first instant of the calendar month."""
     return F.trunc(moment.cast("date"), "month").cast("timestamp_ntz")

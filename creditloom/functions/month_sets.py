@@ -7,17 +7,19 @@ exactly, with one row for every five years instead of one for every month.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.functions.instants import month_number
-
 MONTHS_PER_WORD = 64
 
 
-def month_word(moment: Column) -> Column:
-    """The number of the bigint that holds the month of ``moment``."""
-    return F.floor(month_number(moment) / MONTHS_PER_WORD)
+def month_number(moment: Column) -> Column:
+    """The calendar month, counted from the year 0."""
+    return F.year(moment) * 12 + F.month(moment) - 1
+
+
+def month_word(number: Column) -> Column:
+    """Which bigint holds the month with this number."""
+    return F.floor(number / MONTHS_PER_WORD)
 
 
-def month_bit(moment: Column) -> Column:
-    """A bigint with only the bit of that month set."""
-    position = F.pmod(month_number(moment), MONTHS_PER_WORD)
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+def month_bit(number: Column) -> Column:
+    """That bigint with only this month's bit set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, MONTHS_PER_WORD))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.models.classifiers import CLASSIFIERS, configured_estimator
 from creditloom.models.scorecard import Scorecard, input_vector
+from creditloom.operators.concurrent import side_by_side
 from creditloom.preparation.recipe import Recipe
 from creditloom.preparation.scaling import Scaling
 from creditloom.preparation.splits import held_back, in_fold, with_fold
@@ -65,11 +66,12 @@ class Experiment:
         cls, table: DataFrame, split: Callable[[DataFrame], DataFrame] = with_fold
     ) -> "Experiment":
         """Profile and split a feature table. Fill values and scales come from the training fold."""
-        table = materialize(table)
-        recipe = Recipe.fit(table)
+        stored = materialize(table)
+        recipe, table = side_by_side(
+            stored.sparkSession, partial(Recipe.fit, stored), partial(split, stored)
+        )
         if not recipe.columns:
             raise ValueError("No feature varies among the rows, so nothing can be learned.")
-        table = split(table)
         training = recipe.apply(in_fold(table, "train"))
         return cls(table, recipe, Scaling.fit(training, len(recipe.columns)))
 

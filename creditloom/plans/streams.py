@@ -27,7 +27,11 @@ def stream_fpd_rate_by_branch(
     output: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the default rate of each branch and due month current as installments arrive."""
+    """Keep the default rate of each branch and due month current as installments arrive.
+
+    An installment is judged once, on arrival, and counts only if its grace period was over at
+    ``as_of``. To follow labels that change later, use ``refresh_label_table``.
+    """
     book = LoanBook(spark, source)
     table = JobOutput(spark, output).table("branch_default_rates", "branch_id", "due_month")
     writer = branches.default_rates(book.stream("loan_installments"), book.loans, table, as_of)

@@ -15,13 +15,16 @@ from creditloom.operators.frames import literal_array, named, names_frame, stack
 # A feature whose standard deviation is above this is replaced by its logarithm.
 LOG_SCALE_ABOVE = 10_000
 
-# Bands of a positive standard deviation, each with the value that it stays below.
-STD_BANDS = (
-    ("Near Zero Std", 0.01),
-    ("Low Std", 1),
-    ("Medium Std", 100),
-    ("High Std", 10_000),
-)
+# The bands of a standard deviation. It falls into the first whose condition holds.
+STD_BANDS = {
+    "NaN Std (Drop)": "std IS NULL",
+    "Zero Std (Drop)": "std = 0",
+    "Near Zero Std": "std < 0.01",
+    "Low Std": "std < 1",
+    "Medium Std": "std < 100",
+    "High Std": "std < 10000",
+    "Very High Std": "std >= 10000",
+}
 
 
 def log_scaled(value: Column) -> Column:
@@ -71,12 +74,8 @@ def spreads(table: DataFrame) -> DataFrame:
 
 def spread_ranking(table: DataFrame) -> DataFrame:
     """The numeric features ranked by standard deviation, with their band and its size."""
-    std = F.col("std")
-    band = F.when(std.isNull(), "NaN Std (Drop)").when(std == 0, "Zero Std (Drop)")
-    for name, limit in STD_BANDS:
-        band = band.when(std < limit, name)
-    category = band.otherwise("Very High Std").alias("category")
-    banded = spreads(table).select("feature", "std", category)
+    band = F.coalesce(*(F.when(F.expr(holds), name) for name, holds in STD_BANDS.items()))
+    banded = spreads(table).select("feature", "std", band.alias("category"))
     # Both windows see one row per feature.
     return banded.withColumns(
         {

@@ -1,10 +1,7 @@
 """The loan book as a folder of Parquet tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.operators.concurrent import side_by_side
 from creditloom.sources.schemas import SCHEMAS, IncompleteSourceError, require_columns
 from creditloom.storage import files
 
@@ -36,33 +33,32 @@ class LoanBook:
         missing = sorted(set(SCHEMAS) - set(self.table_names()))
         if missing:
             raise IncompleteSourceError(f"{self.folder} lacks the table(s) {', '.join(missing)}.")
-        opened = side_by_side(self.spark, *(partial(self.table, name) for name in SCHEMAS))
-        return dict(zip(SCHEMAS, opened, strict=True))
+        return {name: self.table(name) for name in SCHEMAS}
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored, with its declared schema."""
         if name not in self._opened:
-            self._check(name)
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that are in it and that are added to it."""
-        self._check(name)
         reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # The file source takes a single file only through a glob, hence the braces.
-        return reader.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
+        return reader.schema(self.table(name).schema).parquet(self.path(f"{{{name}}}"))
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
         return f"{self.folder}/{name}{TABLE_SUFFIX}"
 
-    def _check(self, name: str) -> None:
-        """Look at the stored columns: a declared schema would read an absent one as all null."""
+    def _open(self, name: str) -> DataFrame:
         if not files.exists(self.spark, self.path(name)):
             raise IncompleteSourceError(f"{self.folder} lacks the table {name}.")
-        stored = self.spark.read.parquet(self.path(name))
-        require_columns(name, stored.columns, SCHEMAS[name].names)
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        # A declared column that the files lack would silently be read as null throughout.
+        if stored := files.stored_columns(table):
+            require_columns(name, stored, table.columns)
+        return table
 
     @property
     def members(self) -> DataFrame:

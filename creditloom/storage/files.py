@@ -1,10 +1,11 @@
 """File operations through the session's Hadoop configuration, so any path Spark reads will do."""
 
 import json
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -25,6 +26,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 
+def stored_columns(table: DataFrame) -> list[str] | None:
+    """The columns in the footer of the first Parquet file that ``table`` reads, if it has a file.
+
+    Inferring the schema would tell the same, but lists all files again and takes a Spark job.
+    """
+    spark, paths = table.sparkSession, table._jdf.inputFiles()
+    if len(paths) == 0:
+        return None
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file_system, location = _resolve(spark, spark._jvm.java.net.URI(paths[0]))
+    file = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new, unique name in ``parent``; it goes when the application ends."""
     path = f"{parent.rstrip('/')}/creditloom-{uuid4().hex}"
@@ -37,18 +53,12 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small document to a new file."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(json.dumps(document, indent=2, ensure_ascii=False, default=str).encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by :func:`write_json`."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()

@@ -32,6 +32,12 @@ def test_a_missing_table_stops_with_a_message(tmp_path, capsys):
     assert "lacks the table loan_installments" in capsys.readouterr().err
 
 
+def test_an_existing_folder_is_not_saved_into(sample_book, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["fpd_label", sample_book, "--save", str(tmp_path)])
+    assert "exists already" in capsys.readouterr().err
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -120,7 +120,8 @@ def test_the_latest_value_skips_nulls_and_prefers_undated_rows(spark):
 def test_month_sets_count_across_words(spark):
     moments = [[datetime(year, month, 28)] for year in range(2015, 2030) for month in range(1, 13)]
     rows = frame(spark, "x timestamp_ntz", moments * 2 + [[datetime(9999, 12, 31)]])
-    words = rows.groupBy(month_sets.month_word(F.col("x"))).agg(
-        F.bit_or(month_sets.month_bit(F.col("x"))).alias("months")
+    month = month_sets.month_number(F.col("x"))
+    words = rows.groupBy(month_sets.month_word(month)).agg(
+        F.bit_or(month_sets.month_bit(month)).alias("months")
     )
     assert rows_of(words.agg(F.sum(F.bit_count("months")))) == [(len(moments) + 1,)]

@@ -28,9 +28,15 @@ def test_a_job_needs_only_the_tables_that_it_reads(spark, tmp_path):
 
 
 def test_a_missing_column_is_not_read_as_null(spark, tmp_path):
-    frame(spark, "id long, group_id long", []).write.parquet(f"{tmp_path}/meeting_records.parquet")
+    folder = f"{tmp_path}/loan book"
+    frame(spark, "id long, group_id long", []).write.parquet(f"{folder}/meeting_records.parquet")
     with pytest.raises(IncompleteSourceError, match="meeting_records lacks .* meeting_date"):
-        LoanBook(spark, str(tmp_path)).table("meeting_records")
+        LoanBook(spark, folder).table("meeting_records")
+
+
+def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
+    (tmp_path / "members.parquet").mkdir()
+    assert LoanBook(spark, str(tmp_path)).members.isEmpty()
 
 
 def test_connection_settings_come_from_the_session_and_the_environment(spark, url, monkeypatch):
