@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.amounts import or_zero, ratio
-from creditloom.functions.instants import day_number, days, instant
+from creditloom.functions.instants import days, instant
 from creditloom.operators.frames import named
 from creditloom.operators.joins import lookup
-from creditloom.operators.skew import is_heavy_key
+from creditloom.operators.skew import heavy_keys
 from creditloom.operators.streaks import run_lengths
 
 LATEST_MEETINGS = 5
@@ -21,9 +21,6 @@ LATEST_MEETINGS = 5
 # Groups meet about monthly, so half a year holds enough meetings for a rate.
 RECENT_ATTENDANCE_DAYS = 180
 
-# Undated meetings have no day to be sliced by, so they go in blocks of 2**20 ids.
-_UNDATED_SLICE_BITS = 20
-
 
 def at_latest_meetings(attendance: DataFrame, meetings: DataFrame) -> DataFrame:
     """How often each member came to the latest meetings of any group.
@@ -55,15 +52,12 @@ def roll_calls(attendance: DataFrame, meetings: DataFrame) -> DataFrame:
 
 def misses(attendance: DataFrame, meetings: DataFrame) -> DataFrame:
     """Each missed meeting, and each member's last one, with the ``run_length`` reached there."""
-    date = F.col("meeting_date")
-    among_undated = F.shiftright("meeting_id", _UNDATED_SLICE_BITS)
     return run_lengths(
         roll_calls(attendance, meetings),
         "member_id",
         ["meeting_date", "meeting_id", "present"],
         extends=F.col("present") == 0,
-        heavy=is_heavy_key(attendance, "member_id"),
-        slice_by=F.struct(date.isNull(), F.coalesce(day_number(date), among_undated)),
+        heavy=heavy_keys(attendance, "member_id"),
     )
 
 

@@ -7,13 +7,11 @@ from creditloom.features.attendance import LATEST_MEETINGS, misses
 from creditloom.features.groups import payouts_with_group
 from creditloom.features.loans import disbursed
 from creditloom.functions.amounts import or_zero
-from creditloom.functions.instants import day_number
 from creditloom.operators.concurrent import materialize_all
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import greatest, total
 from creditloom.operators.point_in_time import totals_before
 from creditloom.operators.running import running_totals
-from creditloom.operators.skew import is_heavy_key
 
 
 def at_disbursal(
@@ -39,10 +37,8 @@ def at_disbursal(
 
 def _numbered_within_group(meetings: DataFrame) -> DataFrame:
     """Add each meeting's ``number`` among those of its group, from 1."""
-    held, date = meetings.where(F.col("group_id").isNotNull()), F.col("meeting_date")
-    slices = F.when(is_heavy_key(held, "group_id"), day_number(date))
     earlier = {"number": total(F.lit(1))}
-    counted = running_totals(held, "group_id", [date, "meeting_id"], slices, earlier)
+    counted = running_totals(meetings, "group_id", ["meeting_date", "meeting_id"], earlier)
     return counted.withColumn("number", or_zero("number") + 1)
 
 

@@ -6,18 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.loans import disbursed
-from creditloom.functions.amounts import flag, or_zero, ratio
-from creditloom.functions.instants import (
-    DAYS_PER_YEAR,
-    day_number,
-    elapsed_days,
-    instant,
-    parse_instant,
-)
+from creditloom.functions.amounts import flag, ratio
+from creditloom.functions.instants import DAYS_PER_YEAR, elapsed_days, instant, parse_instant
 from creditloom.operators.frames import named
 from creditloom.operators.measures import greatest
 from creditloom.operators.running import running_totals
-from creditloom.operators.skew import is_heavy_key
 
 DEMOGRAPHICS = ("gender", "occupation", "caste_category", "marital_status")
 
@@ -59,21 +52,17 @@ def borrowing_pace(loans: DataFrame, members: DataFrame, as_of: datetime) -> Dat
     predecessor and not just the first and the last.
     """
     paid_out = F.col("disbursed_at")
-    payouts = (
-        disbursed(loans, "member_id")
-        .where(F.col("member_id").isNotNull())
-        .groupBy("member_id", "disbursed_at")
-        .count()
-    )
-    slices = F.when(is_heavy_key(loans, "member_id"), day_number(paid_out))
     in_sequence = running_totals(
-        payouts, "member_id", [paid_out], slices, {"previous": greatest(paid_out)}
+        disbursed(loans, "member_id"),
+        "member_id",
+        ["disbursed_at", "loan_id"],
+        {"previous": greatest(paid_out)},
     )
     borrowers = in_sequence.groupBy("member_id").agg(
         *named(
-            total_loans=F.sum("count"),
+            total_loans=F.count("*"),
             first_payout=F.min(paid_out),
-            gap_days=F.sum(elapsed_days(F.col("previous"), paid_out)),
+            mean_gap=F.avg(elapsed_days(F.col("previous"), paid_out)),
         )
     )
     joined = F.col("registered_at")
@@ -83,7 +72,7 @@ def borrowing_pace(loans: DataFrame, members: DataFrame, as_of: datetime) -> Dat
         "total_loans",
         *named(
             days_to_first_loan=elapsed_days(joined, F.col("first_payout")),
-            avg_loan_gap_days=ratio(or_zero("gap_days"), F.col("total_loans") - 1),
+            avg_loan_gap_days=F.col("mean_gap"),
             loan_frequency_per_year=ratio("total_loans", years_as_member),
         ),
     )

@@ -63,7 +63,7 @@ def at_disbursal(loans: DataFrame, installments: DataFrame) -> DataFrame:
     """
     payouts = disbursed(loans, "member_id")
     payout_dates = agendas(payouts, "disbursed_at", "member_id")
-    followed = lookup(payouts, payout_dates, "member_id", how="inner")
+    followed = materialize(lookup(payouts, payout_dates, "member_id", how="inner"))
     between_payouts = materialize(
         lookup(payments(installments), followed, "loan_id", how="inner")
         .withColumn("known_from", later_of(F.col("paid_at"), F.col("disbursed_at")))

@@ -44,10 +44,13 @@ def at_disbursal(loans: DataFrame, transactions: DataFrame, accounts: DataFrame)
 def _between_cutoffs(
     transactions: DataFrame, accounts: DataFrame, cutoffs: DataFrame, sums: Measures
 ) -> DataFrame:
-    """Merge a borrower's transactions from one cutoff to the next. They are shuffled only here."""
-    borrowed_on = lookup(
-        savings.owners(accounts), agendas(cutoffs, "cutoff", "member_id"), "member_id", how="inner"
-    )
+    """Merge a borrower's transactions from one cutoff to the next.
+
+    They are shuffled at most once, to meet their accounts. With the accounts written down first,
+    Spark knows their size and spares that shuffle where it can.
+    """
+    borrowers = agendas(cutoffs, "cutoff", "member_id")
+    borrowed_on = materialize(lookup(savings.owners(accounts), borrowers, "member_id", how="inner"))
     return (
         savings.postings(lookup(transactions, borrowed_on, "savings_account_id", how="inner"))
         .groupBy("member_id", postponed("fin_st_dt").alias("moment"), "word")

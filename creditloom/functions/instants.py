@@ -51,11 +51,6 @@ def later_of(first: Column, second: Column) -> Column:
     return F.when(first >= second, first).when(first < second, second)
 
 
-def day_number(moment: Column) -> Column:
-    """The calendar day, counted from 1970-01-01."""
-    return F.unix_date(moment.cast("date"))
-
-
 def month_start(moment: Column) -> Column:
     """The first instant of the calendar month."""
     return F.trunc(moment.cast("date"), "month").cast("timestamp_ntz")

@@ -6,12 +6,11 @@ Rows are never paired with events. Both are put on one timeline per key, which i
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.instants import day_number
 from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import Measures, carried, combined, values
-from creditloom.operators.running import over_earlier_rows, running_totals
-from creditloom.operators.skew import is_heavy_key
+from creditloom.operators.running import over_earlier_rows, sliced_running_totals
+from creditloom.operators.skew import heavy_keys, is_among
 
 # The most cutoffs that are listed for one key.
 AGENDA_LENGTH = 24
@@ -28,21 +27,22 @@ def totals_before(
     :func:`sliced_totals_before`. Both inputs are thus read more than once, so materialize any
     that is costly to compute.
     """
-    heavy = is_heavy_key(stack([rows.select(key), events.select(key)]), key)
-    has_key = F.col(key).isNotNull()
+    heavy = heavy_keys(stack([rows.select(key), events.select(key)]), key)
+    is_heavy = is_among(key, heavy)
+    can_match = F.col(key).isNotNull() & F.col(cutoff).isNotNull()
     timeline = stack(
         [
-            rows.where(has_key & ~heavy).withColumn("_asked", F.lit(True)),
-            _on_timeline(events.where(~heavy), moment.alias(cutoff), key, measures),
+            rows.where(can_match & ~is_heavy).withColumn("_asked", F.lit(True)),
+            _on_timeline(events.where(~is_heavy), moment.alias(cutoff), key, measures),
         ]
     )
-    # At equal instants the rows come before the events, and so do not see them.
-    totals = over_earlier_rows(measures, [key], [cutoff, F.desc_nulls_last("_asked")])
-    ordinary = timeline.withColumns(totals).where("_asked").drop("_asked")
-    sliced = sliced_totals_before(
-        rows.where(heavy), cutoff, events.where(heavy), moment, key, measures
-    )
-    return stack([ordinary, sliced, rows.where(~has_key)])
+    # Nulls sort last, so at equal instants the rows come before the events and do not see them.
+    totals = over_earlier_rows(measures, [key], [cutoff, "_asked"])
+    parts = [timeline.withColumns(totals).where("_asked").drop("_asked"), rows.where(~can_match)]
+    if heavy:
+        asked, happened = rows.where(can_match & is_heavy), events.where(is_heavy)
+        parts.append(sliced_totals_before(asked, cutoff, happened, moment, key, measures))
+    return stack(parts)
 
 
 def sliced_totals_before(
@@ -50,8 +50,8 @@ def sliced_totals_before(
 ) -> DataFrame:
     """:func:`totals_before` for keys that are all heavy, such as branches.
 
-    Events and cutoffs are merged per instant and scanned day by day. The largest piece that a
-    task must take is the distinct instants of one key on one day, or a row for each of its days.
+    Events and cutoffs are first merged per instant, so that not even a single instant can be too
+    much for a task. The merged timeline is scanned in slices, and each row looks up its instant.
     """
     asked = rows.select(key, cutoff, F.lit(True).alias("_asked")).dropna()
     timeline = (
@@ -59,7 +59,7 @@ def sliced_totals_before(
         .groupBy(key, cutoff)
         .agg(*named(**combined(measures), _asked=F.max("_asked")))
     )
-    scanned = running_totals(timeline, key, [cutoff], day_number(F.col(cutoff)), carried(measures))
+    scanned = sliced_running_totals(timeline, key, [cutoff], carried(measures))
     return lookup(rows, scanned.where("_asked").drop("_asked"), key, cutoff)
 
 

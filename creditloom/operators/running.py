@@ -1,4 +1,4 @@
-"""Running totals that need not put a whole key into one task.
+"""Running totals that never put a hot key into one task.
 
 A window partitioned by member or branch sorts all of a hot key's rows in a single task, and a
 self-join on "earlier than" is quadratic in them. Here such a key's rows are cut into consecutive
@@ -14,54 +14,56 @@ from pyspark.sql import functions as F
 from creditloom.functions.amounts import or_zero
 from creditloom.operators.frames import named, stack
 from creditloom.operators.measures import Measures, combined, total, values
-from creditloom.storage.scratch import materialize
+from creditloom.operators.skew import heavy_keys, in_slices, is_among, ordered_within
 
 
 def running_totals(
-    rows: DataFrame,
-    key: str,
-    order_by: Sequence[Column | str],
-    slice_by: Column,
-    measures: Measures,
+    rows: DataFrame, key: str, order_by: Sequence[str], measures: Measures
 ) -> DataFrame:
-    """Add each measure, folded over the earlier rows of the same ``key``; null if there are none.
+    """The rows that have a ``key``, each with the measures of that key's earlier rows.
 
-    ``slice_by`` must never decrease along ``order_by``. Where it is null, which it must then be
-    for the whole key, the key is scanned in one piece and costs no more than a plain window.
+    ``order_by`` is unique within a key, and a key's first row has null measures. Ordinary keys
+    take a plain window; only heavy ones are sliced.
     """
-    sliced = rows.withColumns({**values(measures), "_slice": slice_by, "_opening": F.lit(False)})
+    heavy = heavy_keys(rows, key)
+    is_heavy = is_among(key, heavy)
+    ordinary = (
+        rows.where(F.col(key).isNotNull() & ~is_heavy)
+        .withColumns(values(measures))
+        .withColumns(over_earlier_rows(measures, [key], order_by))
+    )
+    if not heavy:
+        return ordinary
+    return stack([ordinary, sliced_running_totals(rows.where(is_heavy), key, order_by, measures)])
+
+
+def sliced_running_totals(
+    rows: DataFrame, key: str, order_by: Sequence[str], measures: Measures
+) -> DataFrame:
+    """:func:`running_totals` for keys that are all heavy. All columns of ``rows`` are stored."""
+    sliced = in_slices(rows, key, order_by).withColumns({**values(measures), "_own": F.lit(True)})
     openings = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(key, "_slice")
-        .agg(*named(**combined(measures), _opening=F.lit(True)))
+        sliced.groupBy(key, "_slice")
+        .agg(*named(**combined(measures), _own=F.lit(False)))
         .withColumns(over_earlier_rows(measures, [key], ["_slice"]))
     )
     return (
         stack([sliced, openings])
-        .withColumns(over_earlier_rows(measures, [key, "_slice"], [F.desc("_opening"), *order_by]))
-        .where(~F.col("_opening"))
-        .drop("_slice", "_opening")
+        .withColumns(over_earlier_rows(measures, [key, "_slice"], ["_own", *order_by]))
+        .where("_own")
+        .drop("_slice", "_own")
     )
 
 
+def with_count_below(counts: DataFrame, key: str, value: str, count: str) -> DataFrame:
+    """To one row per ``key`` and ``value``, add the ``count`` of all smaller values of the key."""
+    scanned = sliced_running_totals(counts, key, [value], {"count_below": total(F.col(count))})
+    return scanned.withColumn("count_below", or_zero("count_below"))
+
+
 def over_earlier_rows(
-    measures: Measures, partition_by: Sequence[str], order_by: Sequence[Column | str]
+    measures: Measures, partition_by: Sequence[str], order_by: Sequence[str]
 ) -> dict[str, Column]:
     """Plain windows that combine the columns named like ``measures`` over all preceding rows."""
-    window = Window.partitionBy(*partition_by).orderBy(*order_by)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = ordered_within(partition_by, order_by).rowsBetween(Window.unboundedPreceding, -1)
     return {name: fold.over(earlier) for name, fold in combined(measures).items()}
-
-
-def with_count_below(counts: DataFrame, key: str, value: str, count: str) -> DataFrame:
-    """Add ``count_below``: the sum of ``count`` over the smaller values of the same ``key``.
-
-    ``counts`` has one row per key and value. The slices are Spark's range partitions, which are
-    even however the values cluster. Their bounds are sampled, so they are written down before
-    the scan reads them twice.
-    """
-    ranged = counts.repartitionByRange(key, value).withColumn("_range", F.spark_partition_id())
-    scanned = running_totals(
-        materialize(ranged), key, [value], F.col("_range"), {"count_below": total(F.col(count))}
-    )
-    return scanned.withColumn("count_below", or_zero("count_below")).drop("_range")

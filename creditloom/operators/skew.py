@@ -1,25 +1,52 @@
-"""Finding the keys that are too heavy to be sorted in one task."""
+"""Finding the keys that are too heavy to be sorted in one task, and cutting them up."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from creditloom.storage.scratch import materialize
+
 # A key with more rows than this is worth splitting. The session setting overrides the default.
 HEAVY_ROWS_SETTING = "spark.creditloom.heavyKeyRows"
-DEFAULT_HEAVY_ROWS = 500
+DEFAULT_HEAVY_ROWS = 4_000
 
 # Only this many of the largest keys are split. No other can hold over 0.01% of the rows.
 MAX_HEAVY_KEYS = 10_000
 
+# A slice has at most 2**14 rows.
+SLICE_BITS = 14
+
 
-def is_heavy_key(rows: DataFrame, key: str) -> Column:
-    """A condition that holds for the integer keys with the most ``rows``; null is none of them.
+def heavy_keys(rows: DataFrame, key: str) -> list[int]:
+    """The integer keys with the most ``rows``, counted right away from that one column.
 
-    The keys are counted right away, from that one column. Operators give exact results for heavy
-    and ordinary keys alike; only the balance of the work depends on which are which.
+    Operators give exact results for heavy and ordinary keys alike; only the balance of the work
+    depends on which are which.
     """
     threshold = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
     sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
-    if not largest:
-        return F.lit(False)
-    return F.expr(f"{key} IN ({', '.join(f'{row[key]:d}' for row in largest)})")
+    largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count"))
+    return [row[key] for row in largest.take(MAX_HEAVY_KEYS)]
+
+
+def is_among(key: str, keys: Sequence[int]) -> Column:
+    """Like ``isin``, but with one call into the JVM instead of one per key."""
+    return F.expr(f"{key} IN ({', '.join(f'{each:d}' for each in keys)})" if keys else "false")
+
+
+def in_slices(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which rises along a unique ``order_by`` and cuts each key into short pieces.
+
+    Rows are sorted into range partitions, which are even however the values cluster, and counted
+    off there. The ranges are sampled, so the result is written down before it is read twice.
+    """
+    order = [F.asc_nulls_last(column) for column in (key, *order_by)]
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    position = F.monotonically_increasing_id()
+    return materialize(ranged.withColumn("_slice", F.shiftright(position, SLICE_BITS)))
+
+
+def ordered_within(partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
+    """A window in the order that slices follow: ascending, with nulls last."""
+    return Window.partitionBy(*partition_by).orderBy(*map(F.asc_nulls_last, order_by))

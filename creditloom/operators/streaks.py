@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from creditloom.operators.frames import named, stack
+from creditloom.operators.skew import in_slices, is_among, ordered_within
 
 # The parts of a slice, in order: a step that stands for all earlier slices, the slice's own rows,
 # and an idle step if later slices follow.
@@ -21,40 +22,36 @@ _BEFORE, _OWN, _AFTER = range(3)
 
 
 def run_lengths(
-    rows: DataFrame,
-    key: str,
-    order_by: Sequence[str],
-    extends: Column,
-    heavy: Column,
-    slice_by: Column,
+    rows: DataFrame, key: str, order_by: Sequence[str], extends: Column, heavy: Sequence[int]
 ) -> DataFrame:
     """The ``key`` and ``order_by`` of the rows in a run, with the ``run_length`` reached there.
 
-    A key's rows are ordered by ``order_by``, nulls last. A row for which ``extends`` holds
-    lengthens the current run, and any other row ends it. Each key's last row is returned in any
-    case, and marked ``is_last``. Equal rows of a heavy key come back as one.
-
-    ``extends`` and ``slice_by`` are expressions over ``order_by``. ``slice_by`` cuts up the keys
-    for which ``heavy`` holds, and must never decrease along that order.
+    A key's rows are ordered by ``order_by``, nulls last. A row for which ``extends``, a condition
+    on those columns, holds lengthens the current run, and any other row ends it. Each key's last
+    row is returned in any case, and marked ``is_last``. Equal rows of the ``heavy`` keys come
+    back as one.
     """
-    extends = extends.eqNullSafe(True)
+    extends, is_heavy = extends.eqNullSafe(True), is_among(key, heavy)
 
     def as_steps(frame: DataFrame, copies: Column) -> DataFrame:
         step = named(_part=F.lit(_OWN), _ends=~extends, _adds=F.when(extends, copies).otherwise(0))
         return frame.select(key, *order_by, *step)
 
-    ordinary = as_steps(rows.where(F.col(key).isNotNull() & ~heavy), F.lit(1))
-    merged = rows.where(heavy).groupBy(key, *order_by).count()
-    sliced = as_steps(merged, F.col("count")).withColumn("_slice", slice_by)
+    ordinary = rows.where(F.col(key).isNotNull() & ~is_heavy)
+    steps = [as_steps(ordinary, F.lit(1)).withColumn("_slice", F.lit(0))]
+    if heavy:
+        merged = rows.where(is_heavy).groupBy(key, *order_by).count()
+        sliced = in_slices(as_steps(merged, F.col("count")), key, order_by)
+        steps += [sliced, _slice_margins(sliced, key, order_by)]
 
     order = ["_part", *order_by]
-    in_slice = _ordered([key, "_slice"], order)
+    in_slice = ordered_within([key, "_slice"], order)
     is_last = F.lead(key).over(in_slice).isNull()
     return (
-        stack([ordinary, sliced, _slice_margins(sliced, key, order_by)])
+        stack(steps)
         .withColumns({"_run": _runs_ended(in_slice), "is_last": is_last})
         .where((F.col("_adds") > 0) | F.col("is_last"))
-        .withColumn("run_length", _added(_ordered([key, "_slice", "_run"], order)))
+        .withColumn("run_length", _added(ordered_within([key, "_slice", "_run"], order)))
         .where(F.col("_part") == _OWN)
         .select(key, *order_by, "run_length", "is_last")
     )
@@ -63,28 +60,24 @@ def run_lengths(
 def _slice_margins(sliced: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The steps before and after each slice."""
     slices = (
-        sliced.withColumn("_run", _runs_ended(_ordered([key, "_slice"], order_by)))
+        sliced.withColumn("_run", _runs_ended(ordered_within([key, "_slice"], order_by)))
         .groupBy(key, "_slice", "_run")
         .agg(F.sum("_adds").alias("_length"))
         .groupBy(key, "_slice")
         .agg(*named(_ends=F.max("_run") > 0, _adds=F.max_by("_length", "_run")))
     )
-    across = _ordered([key], ["_slice"])
+    across = ordered_within([key], ["_slice"])
     entering, idle = F.lag("_open").over(across), F.lead(F.lit(0).cast("long")).over(across)
     margins = F.create_map(F.lit(_BEFORE), entering, F.lit(_AFTER), idle)
     return (
         slices.withColumn("_run", _runs_ended(across))
-        .withColumn("_open", _added(_ordered([key, "_run"], ["_slice"])))
+        .withColumn("_open", _added(ordered_within([key, "_run"], ["_slice"])))
         .withColumn("_margins", margins)
         .select(key, "_slice", F.explode("_margins").alias("_part", "_adds"))
         .where(F.col("_adds").isNotNull())
     )
 
 
-def _ordered(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, order))
-
-
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

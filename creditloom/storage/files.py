@@ -41,15 +41,6 @@ def stored_columns(table: DataFrame) -> list[str] | None:
         return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new, unique name in ``parent``; it goes when the application ends."""
-    path = f"{parent.rstrip('/')}/creditloom-{uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
-
-
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small document to a new file."""
     file_system, location = _resolve(spark, path)
@@ -62,3 +53,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _resolve(spark, path)
     with closing(file_system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
+
+
+class TemporaryFolder:
+    """A folder that is created under a new, unique name, and goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/creditloom-{uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

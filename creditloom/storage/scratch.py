@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from creditloom.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one.
@@ -26,8 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """A new folder in the shared folder. It lasts as long as its scope, or the application."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.release)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when the block ends, the scratch folders that this thread makes within it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from creditloom.storage.scratch import scratch_scope
 from creditloom.storage.tables import StoredTable
 
 # From a micro-batch and its number to the rows that the table is to take.
@@ -24,7 +25,8 @@ def table_writer(stream: DataFrame, table: StoredTable, changes: Changes) -> Dat
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            table.add(changes(batch, number), number)
+            with scratch_scope():
+                table.add(changes(batch, number), number)
 
     checkpoint = f"{table.path}/_checkpoint"
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -9,20 +9,22 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators import components
+from creditloom.operators import components, skew
 from creditloom.operators.concurrent import side_by_side
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import greatest, total
 from creditloom.operators.medians import approximate_medians, exact_medians
 from creditloom.operators.point_in_time import AGENDA_LENGTH, agendas, postponed, totals_before
+from creditloom.operators.running import running_totals
 from creditloom.operators.sampling import draw_per_class
-from creditloom.operators.skew import HEAVY_ROWS_SETTING, is_heavy_key
+from creditloom.operators.skew import HEAVY_ROWS_SETTING, heavy_keys, in_slices
 from creditloom.operators.streaks import run_lengths
 from tests.support import by_key, final_plan, frame, in_order, rows_of, session_settings
 
 
 @pytest.fixture(params=[0, 60, 10**9], ids=["all heavy", "one heavy", "none heavy"])
-def any_heavy_keys(spark, request):
+def any_heavy_keys(spark, request, monkeypatch):
+    monkeypatch.setattr(skew, "SLICE_BITS", 2)
     with session_settings(spark, {HEAVY_ROWS_SETTING: request.param}):
         yield
 
@@ -68,7 +70,28 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
 def test_heavy_keys_are_those_above_the_threshold(spark):
     rows = frame(spark, "key long", [[-5]] * 4 + [[1]] * 3 + [[None]] * 9)
     with session_settings(spark, {HEAVY_ROWS_SETTING: 3}):
-        assert rows_of(rows.where(is_heavy_key(rows, "key")).distinct()) == [(-5,)]
+        assert heavy_keys(rows, "key") == [-5]
+
+
+def test_slices_are_short_and_in_order_however_the_values_cluster(spark):
+    rows = spark.range(100_000).selectExpr("0 AS key", "IF(id = 7, 1e30D, -id * 1e-12D) AS value")
+    sliced = in_slices(rows, "key", ["value"]).groupBy("_slice")
+    slices = rows_of(sliced.agg(F.count("*"), F.min("value"), F.max("value")))
+    assert max(size for _, size, _, _ in slices) <= 2**skew.SLICE_BITS
+    bounds = [bound for _, _, *ends in slices for bound in ends]
+    assert bounds == sorted(bounds)
+
+
+def test_running_totals(spark, dice, any_heavy_keys):
+    made = [(place, skewed_key(dice), dice.randrange(-5, 9)) for place in range(300)]
+    expected, so_far = [], {}
+    for place, key, amount in made:
+        if key is not None:
+            expected.append((place, key, amount, so_far.get(key)))
+            so_far[key] = so_far.get(key, 0) + amount
+    rows = frame(spark, "place int, key long, amount int", dice.sample(made, len(made)))
+    found = running_totals(rows, "key", ["place"], {"before": total(F.col("amount"))})
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize("postpone", [False, True])
@@ -108,8 +131,8 @@ def test_run_lengths(spark, dice, any_heavy_keys):
             reached[key, place] = last[key]
 
     rows = frame(spark, "key long, place int, mark int", made)
-    heavy, tenths = is_heavy_key(rows, "key"), F.floor(F.col("place") / 10)
-    found = rows_of(run_lengths(rows, "key", ["place", "mark"], F.col("mark") == 0, heavy, tenths))
+    heavy = heavy_keys(rows, "key")
+    found = rows_of(run_lengths(rows, "key", ["place", "mark"], F.col("mark") == 0, heavy))
     assert {(key, place): length for key, place, _, length, _ in found if length} == reached
     assert [(key, length) for key, _, _, length, is_last in found if is_last] == [*last.items()]
 

@@ -5,14 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from creditloom.cli import jobs
-from creditloom.operators.skew import HEAVY_ROWS_SETTING
+from creditloom.operators import skew
 from creditloom.plans import features, preparation
 from creditloom.plans.statements import stated_jobs, statement
 from creditloom.storage.scratch import materialize
 from tests.support import assert_same_rows, rows_of, run_sql
 
 # A zone with daylight saving, and a threshold that makes some of a small book's keys heavy.
-AWKWARD_SETTINGS = {"spark.sql.session.timeZone": "America/New_York", HEAVY_ROWS_SETTING: 20}
+AWKWARD_SETTINGS = {"spark.sql.session.timeZone": "America/New_York", skew.HEAVY_ROWS_SETTING: 20}
 
 # The lines that reports have however little data there is.
 FIXED_LINES = {
@@ -57,7 +57,9 @@ def sample_results(spark, sample_book):
 
 @pytest.fixture(scope="module")
 def awkward_results(spark, awkward_book):
-    return run_all_jobs(spark, awkward_book, AWKWARD_SETTINGS)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "SLICE_BITS", 3)
+        return run_all_jobs(spark, awkward_book, AWKWARD_SETTINGS)
 
 
 @pytest.fixture(scope="module")

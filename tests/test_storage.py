@@ -8,7 +8,7 @@ import pytest
 
 from creditloom.storage import tables
 from creditloom.storage.output import JobOutput
-from creditloom.storage.scratch import materialize, shared_folder
+from creditloom.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from creditloom.storage.tables import StoredTable
 from tests.support import frame, read_report, rows_of
 
@@ -78,6 +78,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in table.inputFiles())
 
 
+def test_a_scope_releases_only_its_own_scratch_folders(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        within = scratch_folder(spark)
+    folders = [before, within, scratch_folder(spark)]
+    assert [Path(folder).exists() for folder in folders] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
