@@ -11,8 +11,16 @@ from creditloom.settings import DEFAULT_AS_OF
 from creditloom.sources import loan_book
 from creditloom.sources.loan_book import LoanBook
 from creditloom.storage.tables import StoredTable
+from creditloom.streaming import sink
 from tests.awkward_book import awkward_tables
-from tests.support import add_file, assert_matches_sql, assert_same_rows, rows_of, write_book
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    write_book,
+)
 
 # Each job and the table that it reads as a stream.
 STREAMED_TABLES = {
@@ -54,6 +62,19 @@ def test_three_deliveries_and_a_failure_give_the_batch_answer(spark, tmp_path, m
     assert_matches_sql(job(), book, statement(name))
 
 
+def test_a_micro_batch_is_planned_adaptively(spark, awkward_book, tmp_path):
+    plans, table = [], StoredTable(spark, str(tmp_path))
+
+    def changes(batch, _):
+        counts = batch.groupBy("member_id").count()
+        plans.append(final_plan(counts))
+        return counts
+
+    fines = LoanBook(spark, awkward_book).stream("penalty_applied")
+    sink.run(sink.table_writer(fines, table, changes), table)
+    assert "AdaptiveSparkPlan" in plans[0]
+
+
 def test_each_loan_is_scored_once_as_outside_the_stream(spark, tmp_path, monkeypatch, small_models):
     tables = awkward_tables()
     loans = tables["loan_accounts"]
