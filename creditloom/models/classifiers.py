@@ -30,9 +30,9 @@ COLUMNS = {"featuresCol": "vector", "labelCol": "fpd", "probabilityCol": "class_
 # Spark grows no tree deeper than this, so it stands for "unpruned".
 DEEPEST_TREE = 30
 
-# A fitted model has to fit into one JVM, which allows about this many leaves. An unpruned tree
-# grows about one leaf for every few rows.
-MAX_LEAVES = 4_000_000
+# Every scoring task holds a copy of the model, which allows about this many leaves. An unpruned
+# tree grows one leaf for every few rows.
+MAX_LEAVES = 2_000_000
 ROWS_PER_UNPRUNED_LEAF = 8
 
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, TimestampType
 
 from creditloom.functions.instants import instant
 from creditloom.operators.joins import lookup
@@ -124,8 +124,7 @@ class Database:
                     terms = self.read(table, readers=1).select(F.col("id").alias(link), *absent)
                     rows = lookup(rows, terms, link)
         require_columns(name, rows.columns, schema.names)
-        found = {column.name.lower(): column.dataType for column in rows.schema}
-        return rows.select(*(_converted(c.name, found[c.name], c.dataType) for c in schema))
+        return conformed(rows, schema)
 
     def _even_cuts(self, table: str, column: str, readers: int) -> list[int]:
         """Keys that divide the rows about evenly, however the keys are spread.
@@ -172,8 +171,13 @@ class Database:
         return self.spark.read.jdbc(url, relation, predicates=shares, properties=options)
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` in the given ``schema``. Zoned instants become UTC, and unreadable values null."""
+    found = {column.name.lower(): column.dataType for column in rows.schema}
+    return rows.select(*(_converted(each.name, found[each.name], each.dataType) for each in schema))
+
+
 def _converted(name: str, found: DataType, wanted: DataType) -> Column:
-    """A column in its declared type. Zoned instants become UTC, and unreadable values null."""
     column = F.col(name)
     if isinstance(found, TimestampType):
         since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(column)

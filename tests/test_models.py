@@ -194,7 +194,7 @@ def test_session_settings_override_parameters(spark):
 
 
 def test_trees_are_unpruned_until_they_would_not_fit():
-    assert smallest_leaf(300_000, trees=100) == 1
+    assert smallest_leaf(160_000, trees=100) == 1 < smallest_leaf(160_001, trees=100)
     assert 100 * 10**10 / smallest_leaf(10**10, trees=100) <= MAX_LEAVES
 
 

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.plans import labels, loading
-from creditloom.sources.database import LOAN_LOOKUPS, PASSWORD_VARIABLE, SETTINGS_PREFIX, Database
+from creditloom.sources.database import (
+    LOAN_LOOKUPS,
+    PASSWORD_VARIABLE,
+    SETTINGS_PREFIX,
+    Database,
+    conformed,
+)
 from creditloom.sources.loan_book import LoanBook
 from creditloom.sources.schemas import SCHEMAS, IncompleteSourceError
 from tests.support import add_file, frame, rows_of, session_settings
@@ -70,6 +76,19 @@ def test_rows_come_back_unchanged_and_evenly_shared_despite_gaps(spark, url):
     assert len(shares) == 4 and max(shares) <= 1.25 * len(ids) / 4
 
 
+def test_database_types_are_converted_whatever_the_time_zone(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        row = spark.range(1).selectExpr(
+            "7 AS ID",
+            "'none' AS member_id",
+            "12.34BD AS balance",
+            "TIMESTAMP '2025-03-09 08:00:00.000001+05:30' AS opening_date",
+            "'unused' AS remark",
+        )
+        converted = rows_of(conformed(row, SCHEMAS["savings_accounts"]))
+    assert converted == [(7, None, 12.34, datetime(2025, 3, 9, 2, 30, 0, 1))]
+
+
 def test_an_empty_table_is_extracted_and_a_missing_one_named(spark, url):
     frame(spark, "id long", []).write.jdbc(url, "nothing")
     database = Database(spark, {"url": url})
