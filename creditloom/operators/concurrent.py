@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,12 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     """Call all ``steps`` at once and return their results in order.
 
     Executors that one step leaves idle between its stages work on the others. The steps inherit
-    the caller's job group and scheduler pool, so they can be cancelled together.
+    the caller's job group and scheduler pool, so they can be cancelled together, and its scratch
+    scope.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -32,15 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared folder. It lasts as long as its scope, or the application."""
-    folder = files.TemporaryFolder(spark, shared_folder(spark))
-    if (scope := _scope.get()) is not None:
-        scope.callback(folder.release)
-    return folder.path
+    return _new_folder(spark, _scope.get()).path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release, when the block ends, the scratch folders that this thread makes within it."""
+    """Release, when the block ends, the scratch folders that are made within it."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
@@ -52,7 +49,42 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. In addition, later steps read only the columns
     they need, and the planner knows the true size when it chooses a join.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and release the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _written(build(), folder)
+
+
+class Iterate:
+    """The state of a loop as a scratch table. Each new state releases the one before.
+
+    The last state lasts as long as the scope in which the loop began.
+    """
+
+    def __init__(self) -> None:
+        self._scope = _scope.get()
+        self._folder: files.TemporaryFolder | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Materialize ``frame``, which may read the previous state for the last time."""
+        previous, self._folder = self._folder, _new_folder(frame.sparkSession, self._scope)
+        state = _written(frame, self._folder.path)
+        if previous:
+            previous.release()
+        return state
+
+
+def _new_folder(spark: SparkSession, scope: ExitStack | None) -> files.TemporaryFolder:
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if scope is not None:
+        scope.callback(folder.release)
+    return folder
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
