@@ -1,5 +1,6 @@
 """Pulling the loan book out of its relational database over JDBC."""
 
+import math
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,11 +10,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegralType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from creditloom.functions.instants import instant
 from creditloom.operators.joins import lookup
-from creditloom.sources.schemas import SCHEMAS, IncompleteSourceError, require_columns
+from creditloom.sources.schemas import ID, INSTANT, SCHEMAS, IncompleteSourceError, require_columns
 
 # Session settings with this prefix are JDBC options: url, user, password and so on.
 SETTINGS_PREFIX = "spark.creditloom.jdbc."
@@ -56,6 +64,32 @@ class _KeyRange(NamedTuple):
     rows: int
 
 
+class _Cut(NamedTuple):
+    """Where a share begins: at a ``key``, or within that key's rows at a ``second`` value."""
+
+    key: int
+    second: int | datetime | None = None
+
+    def before(self, key: str, second: str | None) -> str:
+        """The condition for the rows before the cut. Nulls come first."""
+        condition = f"{key} < {self.key} OR {key} IS NULL"
+        if self.second is not None:
+            condition += f" OR {key} = {self.key} AND ({second} < {self._value} OR {second} IS NULL)"
+        return f"({condition})"
+
+    def onwards(self, key: str, second: str | None) -> str:
+        """The condition for all other rows."""
+        condition = f"{key} >= {self.key}"
+        if self.second is not None:
+            condition += f" AND ({key} > {self.key} OR {second} >= {self._value})"
+        return condition
+
+    @property
+    def _value(self) -> str:
+        is_instant = isinstance(self.second, datetime)
+        return f"CAST('{self.second}' AS TIMESTAMP)" if is_instant else f"{self.second:d}"
+
+
 @dataclass(frozen=True)
 class Database:
     """A database, reached with the given JDBC ``options``.
@@ -93,29 +127,30 @@ class Database:
         if missing:
             raise IncompleteSourceError(f"The database lacks the table(s) {', '.join(missing)}.")
 
-    def read(self, table: str, key: str = "id", readers: int = DEFAULT_READERS) -> DataFrame:
+    def read(
+        self, table: str, key: str = "id", readers: int = DEFAULT_READERS, second: str | None = None
+    ) -> DataFrame:
         """The whole ``table``, shared among at most ``readers`` tasks by an integer ``key``.
 
-        The first and last share are open-ended and the first takes the null keys, so every row
-        is in exactly one share wherever the cuts fall.
+        A key with too many rows for one reader is divided by the ``second`` column, if that holds
+        integers or instants. The first and last share are open-ended and nulls come first, so
+        every row is in exactly one share wherever the cuts fall.
         """
-        columns = self._load(table).columns
-        require_columns(table, columns, [key])
-        column = next(f'"{name}"' for name in columns if name.lower() == key.lower())
-        cuts = self._even_cuts(table, column, readers)
+        whole = self._load(table)
+        require_columns(table, whole.columns, [key, second or key])
+        quoted = {name.lower(): f'"{name}"' for name in whole.columns}
+        order = quoted[key.lower()], second and quoted[second.lower()]
+        cuts = self._even_cuts(table, *order, readers)
         if not cuts:
-            return self._load(table)
-        shares = [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
-            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
-        ]
-        return self._load(table, shares)
+            return whole
+        between = (f"{low.onwards(*order)} AND {high.before(*order)}" for low, high in pairwise(cuts))
+        return self._load(table, [cuts[0].before(*order), *between, cuts[-1].onwards(*order)])
 
     def loan_book_table(self, name: str, readers: int = DEFAULT_READERS) -> DataFrame:
         """A table of the loan book in its declared schema, with the look-up tables joined in."""
         schema = SCHEMAS[name]
-        rows = self.read(name, schema.names[0], readers)
+        key, second, *_ = (column.name for column in schema if column.dataType in (ID, INSTANT))
+        rows = self.read(name, key, readers, second)
         if name == "loan_accounts":
             present = {column.lower() for column in rows.columns}
             for table, (link, columns) in LOAN_LOOKUPS.items():
@@ -126,8 +161,8 @@ class Database:
         require_columns(name, rows.columns, schema.names)
         return conformed(rows, schema)
 
-    def _even_cuts(self, table: str, column: str, readers: int) -> list[int]:
-        """Keys that divide the rows about evenly, however the keys are spread.
+    def _even_cuts(self, table: str, column: str, second: str | None, readers: int) -> list[_Cut]:
+        """Cuts that divide the rows about evenly, however the keys are spread.
 
         Equal steps from the lowest key to the highest would leave most rows to one reader when
         ids have gaps. The database counts rows per range instead, and crowded ranges are counted
@@ -137,6 +172,8 @@ class Database:
             return []
         extent = f"SELECT MIN({column}) AS l, MAX({column}) AS h, COUNT({column}) AS n FROM {table}"
         whole = _KeyRange(*self._query(extent).first())
+        if isinstance(whole.low, str):
+            raise ValueError(f"Column {column} of {table} holds text, but ids must be integers.")
         share = whole.rows / readers
         fine, to_check = [], [whole] if whole.rows else []
         while to_check:
@@ -149,9 +186,22 @@ class Database:
         cuts, passed = [], 0
         for keys in sorted(fine):
             if passed >= share * (len(cuts) + 1):
-                cuts.append(keys.low)
+                cuts.append(_Cut(keys.low))
             passed += keys.rows
-        return cuts
+            while second and keys.rows > share / 4:
+                beyond = passed - math.ceil(whole.rows * (len(cuts) + 1) / readers)
+                if beyond < 1:
+                    break
+                cuts.append(self._cut_within(table, column, second, keys.low, beyond))
+        return list(dict.fromkeys(cuts))
+
+    def _cut_within(self, table: str, column: str, second: str, key: int, beyond: int) -> _Cut:
+        """The cut that leaves about ``beyond`` of a key's rows to later shares."""
+        found = self._query(
+            f"SELECT {second} AS s FROM {table} WHERE {column} = {key} AND {second} IS NOT NULL"
+            f" ORDER BY {second} DESC OFFSET {beyond - 1} ROWS FETCH FIRST 1 ROW ONLY"
+        ).first()
+        return _Cut(key, found[0] if found and isinstance(found[0], int | datetime) else None)
 
     def _histogram(self, table: str, column: str, keys: _KeyRange) -> list[_KeyRange]:
         width = (keys.high - keys.low) // _HISTOGRAM_PARTS + 1
@@ -172,7 +222,10 @@ class Database:
 
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` in the given ``schema``. Zoned instants become UTC, and unreadable values null."""
+    """``rows`` in the given ``schema``. Zoned instants become UTC, and unreadable values null.
+
+    An id that is not a whole number stops the job instead, since null would cut its row loose.
+    """
     found = {column.name.lower(): column.dataType for column in rows.schema}
     return rows.select(*(_converted(each.name, found[each.name], each.dataType) for each in schema))
 
@@ -184,4 +237,9 @@ def _converted(name: str, found: DataType, wanted: DataType) -> Column:
         column = instant(datetime(1970, 1, 1)) + since_epoch
     elif isinstance(found, StringType) and isinstance(wanted, ArrayType):
         column = F.from_json(column, wanted)
-    return column.try_cast(wanted).alias(name)
+    converted = column.try_cast(wanted)
+    if wanted == ID and not isinstance(found, IntegralType):
+        is_intact = column.isNull() | (converted == column.try_cast("double"))
+        problem = F.format_string(f"Column {name} holds '%s', but ids must be integers.", column)
+        converted = F.when(is_intact, converted).otherwise(F.raise_error(problem))
+    return converted.alias(name)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.sources.schemas import SCHEMAS, IncompleteSourceError, require_columns
+from creditloom.sources.footers import require_columns_in_every_file
+from creditloom.sources.schemas import SCHEMAS, IncompleteSourceError
 from creditloom.storage import files
 
 TABLE_SUFFIX = ".parquet"
@@ -14,6 +15,8 @@ BYTES_PER_BATCH = 64 * 2**30
 class LoanBook:
     """The tables in ``folder``, each a file or a folder of files called ``<name>.parquet``.
 
+    A folder may be partitioned by any of its table's columns.
+
     A table is opened when it is first used, so a job needs only the tables that it reads. The
     properties name each table's ``id`` as the tables that point to it do.
     """
@@ -43,9 +46,11 @@ class LoanBook:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that are in it and that are added to it."""
+        schema = self.table(name).schema
         reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # The file source takes a single file only through a glob, hence the braces.
-        return reader.schema(self.table(name).schema).parquet(self.path(f"{{{name}}}"))
+        path = self.path(name if files.is_folder(self.spark, self.path(name)) else f"{{{name}}}")
+        return _in_declared_order(reader.schema(schema).parquet(path), name)
 
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
@@ -55,10 +60,8 @@ class LoanBook:
         if not files.exists(self.spark, self.path(name)):
             raise IncompleteSourceError(f"{self.folder} lacks the table {name}.")
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        # A declared column that the files lack would silently be read as null throughout.
-        if stored := files.stored_columns(table):
-            require_columns(name, stored, table.columns)
-        return table
+        require_columns_in_every_file(name, table, name + TABLE_SUFFIX)
+        return _in_declared_order(table, name)
 
     @property
     def members(self) -> DataFrame:
@@ -107,3 +110,9 @@ class LoanBook:
     @property
     def exposure_snapshots(self) -> DataFrame:
         return self.table("guarantor_exposure_snapshots")
+
+
+def _in_declared_order(table: DataFrame, name: str) -> DataFrame:
+    """Spark puts partition columns last."""
+    declared = SCHEMAS[name].names
+    return table if table.columns == declared else table.select(*declared)

@@ -163,9 +163,10 @@ class IncompleteSourceError(ValueError):
     """The source lacks a table or a column that the job needs."""
 
 
-def require_columns(table: str, found: list[str], needed: list[str]) -> None:
+def require_columns(table: str, found: list[str], needed: list[str], where: str = "") -> None:
     """Stop unless all ``needed`` columns are among those ``found``, in any letter case."""
     present = {column.lower() for column in found}
     missing = [column for column in needed if column.lower() not in present]
     if missing:
-        raise IncompleteSourceError(f"Table {table} lacks the column(s) {', '.join(missing)}.")
+        listed = ", ".join(missing)
+        raise IncompleteSourceError(f"Table {table} lacks the column(s) {listed}{where}.")

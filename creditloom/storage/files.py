@@ -5,7 +5,7 @@ from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -20,27 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob ``pattern``, sorted."""
     file_system, location = _resolve(spark, pattern)
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 
-def stored_columns(table: DataFrame) -> list[str] | None:
-    """The columns in the footer of the first Parquet file that ``table`` reads, if it has a file.
-
-    Inferring the schema would tell the same, but lists all files again and takes a Spark job.
-    """
-    spark, paths = table.sparkSession, table._jdf.inputFiles()
-    if len(paths) == 0:
-        return None
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    file_system, location = _resolve(spark, spark._jvm.java.net.URI(paths[0]))
-    file = parquet.util.HadoopInputFile.fromPath(location, file_system.getConf())
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
-        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
-
-
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small document to a new file."""
     file_system, location = _resolve(spark, path)

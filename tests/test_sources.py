@@ -1,12 +1,14 @@
 """Reading the loan book from files, and from a database that is embedded in the test's own JVM."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.plans import labels, loading
+from creditloom.plans import labels, loading, streams
+from creditloom.sources import footers
 from creditloom.sources.database import (
     LOAN_LOOKUPS,
     PASSWORD_VARIABLE,
@@ -40,6 +42,31 @@ def test_a_missing_column_is_not_read_as_null(spark, tmp_path):
         LoanBook(spark, folder).table("meeting_records")
 
 
+@pytest.mark.parametrize("footers_without_a_job", [0, 64])
+@pytest.mark.parametrize("damaged", ["part-0", "part-2"])
+def test_every_file_must_have_the_columns(
+    spark, tmp_path, monkeypatch, damaged, footers_without_a_job
+):
+    monkeypatch.setattr(footers, "FOOTERS_WITHOUT_A_JOB", footers_without_a_job)
+    folder = tmp_path / "paid_at=any day"
+    for number in range(3):
+        add_file(folder, "loan_installments", [{"id": number}])
+    assert LoanBook(spark, str(folder)).installments.count() == 3
+    file = folder / "loan_installments.parquet" / f"{damaged}.parquet"
+    pq.write_table(pq.ParquetFile(file).read().drop_columns("paid_at"), file)
+    with pytest.raises(IncompleteSourceError, match=f"lacks .* paid_at in .*{damaged}"):
+        labels.fpd_label_summary(spark, str(folder))
+
+
+def test_a_partitioned_table_is_read_in_batch_and_as_a_stream(spark, awkward_book, tmp_path):
+    book, copy = LoanBook(spark, awkward_book), LoanBook(spark, str(tmp_path))
+    book.installments.write.partitionBy("installment_number").parquet(copy.path("loan_installments"))
+    book.table("loan_accounts").write.parquet(copy.path("loan_accounts"))
+    assert copy.installments.schema == book.installments.schema
+    for job in (labels.fpd_label, streams.stream_fpd_rate_by_branch):
+        assert rows_of(job(spark, copy.folder)) == rows_of(job(spark, awkward_book))
+
+
 def test_a_folder_without_files_is_an_empty_table(spark, tmp_path):
     (tmp_path / "members.parquet").mkdir()
     assert LoanBook(spark, str(tmp_path)).members.isEmpty()
@@ -80,13 +107,37 @@ def test_database_types_are_converted_whatever_the_time_zone(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         row = spark.range(1).selectExpr(
             "7 AS ID",
-            "'none' AS member_id",
+            "'0042' AS member_id",
             "12.34BD AS balance",
             "TIMESTAMP '2025-03-09 08:00:00.000001+05:30' AS opening_date",
             "'unused' AS remark",
         )
         converted = rows_of(conformed(row, SCHEMAS["savings_accounts"]))
-    assert converted == [(7, None, 12.34, datetime(2025, 3, 9, 2, 30, 0, 1))]
+    assert converted == [(7, 42, 12.34, datetime(2025, 3, 9, 2, 30, 0, 1))]
+
+
+@pytest.mark.parametrize("member", ["'M-17'", "1.5BD"])
+def test_an_id_that_is_no_integer_stops_the_extract(spark, member):
+    row = spark.range(1).selectExpr("id", f"{member} AS member_id", "'never' AS cycle_month")
+    with pytest.raises(Exception, match="member_id holds .* ids must be integers"):
+        conformed(row, SCHEMAS["penalty_applied"]).collect()
+    unknown = row.withColumn("member_id", F.lit(None).cast("string"))
+    assert rows_of(conformed(unknown, SCHEMAS["penalty_applied"])) == [(0, None, None)]
+
+
+def test_an_account_with_most_rows_is_shared_among_readers(spark, url, tmp_path):
+    moments = [datetime(2025, 1, 1) + timedelta(hours=n // 2, microseconds=7) for n in range(390)]
+    accounts = [None, *range(40), *[20] * 359]
+    postings = zip(accounts, moments + [None] * 10, strict=True)
+    rows = [{"savings_account_id": account, "fin_st_dt": moment} for account, moment in postings]
+    add_file(tmp_path, "savings_transactions", rows)
+    stored = LoanBook(spark, str(tmp_path)).transactions
+    stored.write.jdbc(url, "savings_transactions")
+
+    extracted = Database(spark, {"url": url}).loan_book_table("savings_transactions", readers=4)
+    assert rows_of(extracted) == rows_of(stored)
+    shares = [count for _, count in rows_of(extracted.groupBy(F.spark_partition_id()).count())]
+    assert len(shares) == 4 and max(shares) <= 1.25 * len(rows) / 4
 
 
 def test_an_empty_table_is_extracted_and_a_missing_one_named(spark, url):
