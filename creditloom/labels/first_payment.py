@@ -51,10 +51,14 @@ def deadline(grace_days: int | Column) -> Column:
     return F.col("due_date") + days(grace_days)
 
 
+def missed_deadline(grace_days: int | Column) -> Column:
+    """1 unless the installment was paid by its deadline."""
+    return 1 - flag(F.col("paid_at") <= deadline(grace_days))
+
+
 def outcome(as_of: datetime, grace_days: int | Column) -> Column:
     """1 if the deadline was missed, 0 if it was met, and null until it has passed."""
-    due_by = deadline(grace_days)
-    return F.when(due_by < instant(as_of), 1 - flag(F.col("paid_at") <= due_by))
+    return F.when(deadline(grace_days) < instant(as_of), missed_deadline(grace_days))
 
 
 def label_installments(

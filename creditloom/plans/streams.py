@@ -4,7 +4,7 @@ Each processes the files that have arrived since its last run with the same ``ou
 returns the stored table. Given ``every``, such as '10 minutes', it goes on until it is stopped.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from creditloom.settings import DEFAULT_AS_OF
 from creditloom.sources.loan_book import LoanBook
 from creditloom.storage.output import JobOutput
 from creditloom.streaming import branches, members, scoring
-from creditloom.streaming.sink import run
+from creditloom.streaming.sink import current_rows, run
 
 
 def stream_fpd_rate_by_branch(
@@ -29,13 +29,22 @@ def stream_fpd_rate_by_branch(
 ) -> DataFrame:
     """Keep the default rate of each branch and due month current as installments arrive.
 
-    An installment is judged once, on arrival, and counts only if its grace period was over at
-    ``as_of``. To follow labels that change later, use ``refresh_label_table``.
+    An installment counts once its grace period is over at ``as_of``, however long ago it arrived.
+    So a run with a later ``as_of`` settles more of them even without new files, and under ``every``
+    that instant advances with the clock. Each row is taken as it came; to follow payments that are
+    entered later on the same installment, use ``refresh_label_table``.
     """
-    book = LoanBook(spark, source)
-    table = JobOutput(spark, output).table("branch_default_rates", "branch_id", "due_month")
-    writer = branches.default_rates(book.stream("loan_installments"), book.loans, table, as_of)
-    return run(writer, table, every)
+    book, results = LoanBook(spark, source), JobOutput(spark, output)
+    outcomes = results.table("first_payment_outcomes", "branch_id", "due_date")
+    rates = results.table("branch_default_rates", "branch_id", "due_month")
+
+    def publish(running_for: timedelta) -> None:
+        counted = current_rows(outcomes, branches.OUTCOME_COLUMNS)
+        rates.replace(branches.default_rates(counted, as_of + running_for))
+
+    installments = book.stream("loan_installments")
+    run(branches.first_payment_outcomes(installments, book.loans, outcomes), every, publish)
+    return rates.read()
 
 
 def stream_branch_npa_rate(
@@ -45,7 +54,9 @@ def stream_branch_npa_rate(
     ageing = LoanBook(spark, source).stream("loan_ageing_snapshot")
     results = JobOutput(spark, output)
     table = results.table("branch_npa_rates", "branch_id")
-    return run(branches.npa_rates(ageing, table, results.table("branch_npa_loans")), table, every)
+    counted_loans = results.table("branch_npa_loans", clustered_by="loan_account_id")
+    run(branches.npa_rates(ageing, table, counted_loans), every)
+    return current_rows(table, branches.NPA_COLUMNS)
 
 
 def stream_savings_features(
@@ -55,8 +66,8 @@ def stream_savings_features(
     book = LoanBook(spark, source)
     table = JobOutput(spark, output).table("member_savings", "member_id")
     transactions = book.stream("savings_transactions")
-    writer = members.savings_totals(transactions, book.savings_accounts, table)
-    return run(writer, table, every).drop(members.SAVINGS_STATE)
+    run(members.savings_totals(transactions, book.savings_accounts, table), every)
+    return current_rows(table, members.SAVINGS_COLUMNS)
 
 
 def stream_missed_meeting_runs(
@@ -65,8 +76,10 @@ def stream_missed_meeting_runs(
     """Keep each member's current and longest run of missed meetings up to date."""
     book, results = LoanBook(spark, source), JobOutput(spark, output)
     table = results.table("missed_meeting_runs", "member_id")
-    records, register = book.stream("attendance_records"), results.table("attendance_register")
-    return run(members.missed_meeting_runs(records, book.meetings, table, register), table, every)
+    records = book.stream("attendance_records")
+    register = results.table("attendance_register", clustered_by="member_id")
+    run(members.missed_meeting_runs(records, book.meetings, table, register), every)
+    return current_rows(table, members.RUN_COLUMNS)
 
 
 def stream_latest_exposure(
@@ -75,7 +88,8 @@ def stream_latest_exposure(
     """Keep each guarantor's last known exposure current as snapshots arrive out of order."""
     snapshots = LoanBook(spark, source).stream("guarantor_exposure_snapshots")
     table = JobOutput(spark, output).table("guarantor_exposure", "guarantor_member_id")
-    return run(members.latest_exposure(snapshots, table), table, every)
+    run(members.latest_exposure(snapshots, table), every)
+    return current_rows(table, members.EXPOSURE_COLUMNS)
 
 
 def stream_loan_scoring(
@@ -96,5 +110,5 @@ def stream_loan_scoring(
 
     arriving = book.stream("loan_accounts").withColumnRenamed("id", "loan_id")
     table = results.table("loan_scores")
-    writer = scoring.loan_scores(arriving, summary, Scorecard.load(spark, scorecards), table)
-    return run(writer, table, every)
+    run(scoring.loan_scores(arriving, summary, Scorecard.load(spark, scorecards), table), every)
+    return current_rows(table, scoring.SCORE_COLUMNS)

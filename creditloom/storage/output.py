@@ -32,9 +32,9 @@ class JobOutput:
         """The place of ``name`` in the output folder."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, *keys: str) -> StoredTable:
+    def table(self, name: str, *keys: str, clustered_by: str | None = None) -> StoredTable:
         """The stored table ``name``."""
-        return StoredTable(self.spark, self.path(name), keys)
+        return StoredTable(self.spark, self.path(name), keys, clustered_by)
 
     def report(self, name: str, summary: DataFrame) -> None:
         """Store and log a summary, as JSON lines. Only its first lines reach the log."""

@@ -5,19 +5,24 @@ that fails leaves the table as it was, and no stored file is changed or removed.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.storage import files
 
 COMMIT_MARKER = "_COMMITTED"
 
-# After this many sets of changes a keyed table is written out whole, to bound a reader's work.
+# After this many sets of changes a table is written out whole, to bound a reader's work.
 MAX_CHANGE_SETS = 16
 
+# The values that a reader asks for are covered by about this many ranges, which reach the scan.
+KEY_RANGES = 64
+
 
 class _Write(NamedTuple):
     version: int
@@ -29,12 +34,14 @@ class _Write(NamedTuple):
 class StoredTable:
     """The table at ``path``. With ``keys`` it has one row per key; without, rows accumulate.
 
-    A table takes one writer at a time and any number of readers.
+    A table takes one writer at a time and any number of readers. When its changes are folded into
+    one copy, that is sorted by the integer column ``clustered_by``, if it has one.
     """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...] = ()
+    clustered_by: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -65,6 +72,15 @@ class StoredTable:
         needs_merge = self.keys and len(writes) > 1
         return (self._newest_per_key(rows) if needs_merge else rows).drop("_version")
 
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The rows with a ``clustered_by`` value that is in ``wanted``, and perhaps others.
+
+        The files and pages of the sorted copy that lie between the wanted values are skipped.
+        """
+        rows = self.read()
+        is_sorted = self._live()[0].is_whole
+        return rows.where(_covering_ranges(wanted, self.clustered_by)) if is_sorted else rows
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return it as stored."""
         self._commit(rows, self.version() + 1, "whole")
@@ -80,12 +96,17 @@ class StoredTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"{self.path} is at {latest} and cannot take version {version}.")
-        if not self.keys or len(self._live()) <= MAX_CHANGE_SETS:
+        if len(self._live()) <= MAX_CHANGE_SETS:
             self._commit(rows, version, "changes")
             return
         stored = self.read().withColumn("_version", F.lit(latest))
         merged = stored.unionByName(rows.withColumn("_version", F.lit(version)))
-        self._commit(self._newest_per_key(merged), version, "whole")
+        if self.keys:
+            merged = self._newest_per_key(merged)
+        if self.clustered_by:
+            # The hash lets the rows of one frequent value be spread over several files.
+            merged = merged.orderBy(self.clustered_by, F.xxhash64(*merged.columns))
+        self._commit(merged, version, "whole")
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the current nor the previous version needs; they may be purged."""
@@ -121,3 +142,14 @@ class StoredTable:
     def _describe(folder: str) -> _Write:
         version, kind, _ = folder.rsplit("/", 1)[1].split("-")
         return _Write(int(version), kind == "whole", folder)
+
+
+def _covering_ranges(wanted: DataFrame, column: str) -> Column:
+    """A condition that holds for the values of ``column`` in ``wanted``, and for few others."""
+    value, extent = F.col(column), (F.min(column), F.max(column))
+    low, high = wanted.agg(*extent).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.floor(value / float((high - low) // KEY_RANGES + 1))
+    ranges = wanted.where(value.isNotNull()).groupBy(stretch).agg(*extent).collect()
+    return reduce(or_, (value.between(first, last) for _, first, last in ranges))

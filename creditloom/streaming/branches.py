@@ -8,30 +8,48 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from creditloom.functions.amounts import flag, or_zero, ratio
 from creditloom.functions.codes import is_non_performing
-from creditloom.functions.instants import month_start
-from creditloom.labels.first_payment import label_installments
+from creditloom.functions.instants import instant, month_start
+from creditloom.labels.first_payment import deadline, first_installments, missed_deadline
 from creditloom.labels.summaries import with_default_rate
 from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
+from creditloom.settings import GRACE_DAYS
+from creditloom.storage.scratch import materialize
 from creditloom.storage.tables import StoredTable
 from creditloom.streaming.sink import remember, table_writer
 
+OUTCOME_COLUMNS = "branch_id long, due_date timestamp_ntz, labelled long, defaults long"
+NPA_COLUMNS = "branch_id long, ageing_rows long, npa_rows long, branch_npa_rate double, npa_loans long"
 
-def default_rates(
-    installments: DataFrame, loans: DataFrame, table: StoredTable, as_of: datetime
+
+def first_payment_outcomes(
+    installments: DataFrame, loans: DataFrame, table: StoredTable
 ) -> DataStreamWriter:
-    """Keep the first-payment default rate per ``branch_id`` and ``due_month`` in ``table``."""
-    branch_of_loan = loans.select("loan_id", "branch_id")
-
-    def changes(labels: DataFrame, _: int) -> DataFrame:
-        arrived = lookup(labels, branch_of_loan, "loan_id").select(
-            "branch_id",
-            month_start(F.col("due_date")).alias("due_month"),
-            *named(labelled=F.lit(1), defaults=F.col("fpd")),
+    """Keep in ``table`` the first installments and missed deadlines per branch and ``due_date``.
+
+    Those that are not yet due are counted too; :func:`default_rates` takes them up in their time.
+    """
+
+    def changes(batch: DataFrame, _: int) -> DataFrame:
+        counts = named(labelled=F.lit(1), defaults=missed_deadline(GRACE_DAYS))
+        # Once written down, a batch has a known size, and a small one is sent to the loans.
+        arrived = materialize(batch.select("loan_id", "due_date", *counts))
+        own_loans = loans.select("loan_id", "branch_id").join(
+            arrived.select("loan_id").distinct(), "loan_id", "semi"
         )
-        return with_default_rate(_added_to(table, arrived))
+        return _added_to(table, lookup(arrived, own_loans, "loan_id").drop("loan_id"))
+
+    dated = first_installments(installments).where(F.col("due_date").isNotNull())
+    return table_writer(dated, table, changes)
+
 
-    return table_writer(label_installments(installments, as_of), table, changes)
+def default_rates(outcomes: DataFrame, as_of: datetime) -> DataFrame:
+    """The default rate per ``branch_id`` and ``due_month`` of the outcomes settled at ``as_of``."""
+    return with_default_rate(
+        outcomes.where(deadline(GRACE_DAYS) < instant(as_of))
+        .groupBy("branch_id", month_start(F.col("due_date")).alias("due_month"))
+        .agg(*named(labelled=F.sum("labelled"), defaults=F.sum("defaults")))
+    )
 
 
 def npa_rates(
@@ -47,7 +65,9 @@ def npa_rates(
     def changes(snapshots: DataFrame, number: int) -> DataFrame:
         troubled = snapshots.where(is_non_performing()).select(*pair).dropna().distinct()
         if counted_loans.exists():
-            troubled = troubled.join(counted_loans.read(), pair, "anti")
+            troubled = materialize(troubled)
+            counted = counted_loans.read_around(troubled).join(troubled, pair, "semi")
+            troubled = troubled.join(counted, pair, "anti")
         remember(counted_loans, troubled.withColumn("batch", F.lit(number).cast("long")), number)
         new_loans = counted_loans.read().where(F.col("batch") == number)
         arrived = [

@@ -9,12 +9,20 @@ from creditloom.functions.amounts import from_cents, or_zero
 from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import combined, total
+from creditloom.storage.scratch import materialize
 from creditloom.storage.tables import StoredTable
 from creditloom.streaming.sink import remember, table_writer
 
 # The column of the savings table in which a member's mergeable totals are kept.
 SAVINGS_STATE = "totals_by_period"
 
+SAVINGS_COLUMNS = """member_id long, transaction_count long, total_deposits double,
+    total_withdrawals double, deposit_consistency_months long, last_savings_txn_date timestamp_ntz"""
+RUN_COLUMNS = "member_id long, max_consecutive_missed long, current_missed long"
+EXPOSURE_COLUMNS = """guarantor_member_id long, snapshots_seen long, active_guarantee_count int,
+    borrowers_overdue_count int, circular_guarantee_flag boolean, guarantor_burden_tier string,
+    contingent_principal double"""
+
 
 def savings_totals(
     transactions: DataFrame, accounts: DataFrame, table: StoredTable
@@ -61,12 +69,13 @@ def missed_meeting_runs(
 
     A late row may split a run of any age, so no summary of the past is enough. All rows are kept
     in ``register``, and the runs of the members in a batch are worked out again from there.
+    It is kept sorted by member, and only the stretches that hold those members are read.
     """
 
     def changes(batch: DataFrame, number: int) -> DataFrame:
         remember(register, batch, number)
-        touched = batch.select("member_id").distinct()
-        history = lookup(register.read(), touched, "member_id", how="semi")
+        touched = materialize(batch.select("member_id").distinct())
+        history = lookup(register.read_around(touched), touched, "member_id", how="semi")
         return attendance.absences(history, meetings)
 
     return table_writer(records.where(F.col("member_id").isNotNull()), table, changes)

@@ -8,6 +8,8 @@ from creditloom.models.scorecard import Scorecard
 from creditloom.storage.tables import StoredTable
 from creditloom.streaming.sink import table_writer
 
+SCORE_COLUMNS = "loan_id long, member_id long, probability double, prediction int"
+
 
 def loan_scores(
     loans: DataFrame, summary: BookSummary, scorecard: Scorecard, table: StoredTable

@@ -1,8 +1,10 @@
 """Applying each micro-batch to a stored table exactly once."""
 
+import time
 from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from creditloom.storage.scratch import scratch_scope
@@ -38,15 +40,34 @@ def remember(table: StoredTable, rows: DataFrame, number: int) -> None:
         table.add(rows, number)
 
 
-def run(writer: DataStreamWriter, table: StoredTable, every: str | None = None) -> DataFrame:
-    """Process what has arrived and return the table; with ``every``, go on until stopped.
+def run(
+    writer: DataStreamWriter,
+    every: str | None = None,
+    publish: Callable[[timedelta], object] = lambda _: None,
+) -> None:
+    """Process what has arrived; with ``every``, an interval such as '10 minutes', go on.
 
-    ``every`` is an interval such as '10 minutes'.
+    ``publish`` is called at the end. A stream that goes on also calls it after every interval,
+    whether or not rows came, with the time for which it has been running.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start()
+    query, began, running_for = writer.trigger(**trigger).start(), time.monotonic(), timedelta()
     try:
+        while every and not query.awaitTermination(_seconds(every)):
+            running_for = timedelta(seconds=time.monotonic() - began)
+            publish(running_for)
         query.awaitTermination()
     finally:
         query.stop()
-    return table.read()
+    publish(running_for)
+
+
+def current_rows(table: StoredTable, columns: str) -> DataFrame:
+    """The ``columns``, given with their types, of a table that is empty until its first batch."""
+    nothing = table.spark.createDataFrame([], columns).limit(0)
+    return table.read().select(*nothing.columns) if table.exists() else nothing
+
+
+def _seconds(interval: str) -> float:
+    triggers = SparkSession.active()._jvm.org.apache.spark.sql.streaming.Trigger
+    return max(1, triggers.ProcessingTime(interval).intervalMs() / 1000)

@@ -6,11 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from creditloom.operators.concurrent import side_by_side
 from creditloom.storage import tables
 from creditloom.storage.output import JobOutput
 from creditloom.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from creditloom.storage.tables import StoredTable
-from tests.support import frame, read_report, rows_of
+from tests.support import final_plan, frame, read_report, rows_of
 
 
 def pairs(spark, *rows):
@@ -72,6 +73,20 @@ def test_many_changes_are_folded_into_one_copy(spark, tmp_path, monkeypatch):
     assert len(table.superseded_folders()) == 3
 
 
+def test_accumulating_rows_stay_in_few_folders_and_are_read_by_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    table = StoredTable(spark, str(tmp_path), clustered_by="key")
+    added = [("a", number % 4 * 1000) for number in range(8)]
+    for row in added:
+        table.add(pairs(spark, row))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
+    assert rows_of(table.read()) == sorted(added)
+    around = table.read_around(pairs(spark, ("x", 0), ("x", 3000), ("x", None)))
+    assert rows_of(around) == [("a", 0), ("a", 0), ("a", 3000), ("a", 3000)]
+    assert "PushedFilters: [Or(" in final_plan(around)
+    assert table.read_around(pairs(spark)).isEmpty()
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     table = materialize(spark.range(9))
     assert table.count() == 9
@@ -81,9 +96,9 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 def test_a_scope_releases_only_its_own_scratch_folders(spark):
     before = scratch_folder(spark)
     with scratch_scope():
-        within = scratch_folder(spark)
-    folders = [before, within, scratch_folder(spark)]
-    assert [Path(folder).exists() for folder in folders] == [True, False, True]
+        within = [scratch_folder(spark), *side_by_side(spark, lambda: scratch_folder(spark))]
+    folders = [before, *within, scratch_folder(spark)]
+    assert [Path(folder).exists() for folder in folders] == [True, False, False, True]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -1,5 +1,9 @@
 """Streams give the batch answer whatever the order of arrival, and survive being stopped."""
 
+from datetime import timedelta
+from itertools import count
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +14,7 @@ from creditloom.plans.statements import statement
 from creditloom.settings import DEFAULT_AS_OF
 from creditloom.sources import loan_book
 from creditloom.sources.loan_book import LoanBook
+from creditloom.storage import tables as stored_tables
 from creditloom.storage.tables import StoredTable
 from creditloom.streaming import sink
 from tests.awkward_book import awkward_tables
@@ -49,12 +54,19 @@ def run_until_after_a_commit(job, monkeypatch):
 def test_three_deliveries_and_a_failure_give_the_batch_answer(spark, tmp_path, monkeypatch, name):
     tables, streamed = awkward_tables(), STREAMED_TABLES[name]
     first, second, third = (tables[streamed][start::3] for start in range(3))
-    book = write_book(tmp_path / "book", **{**tables, streamed: first})
+    book = str(tmp_path / "book")
+    for table in set(tables) - {streamed}:
+        add_file(book, table, tables[table])
+    (tmp_path / "book" / f"{streamed}.parquet").mkdir()
+    monkeypatch.setattr(stored_tables, "MAX_CHANGE_SETS", 1)
 
     def job():
         return getattr(streams, name)(spark, book, output=str(tmp_path / "output"))
 
-    job()
+    before_any_file = job()
+    assert before_any_file.isEmpty()
+    add_file(book, streamed, first)
+    assert job().dtypes == before_any_file.dtypes
     add_file(book, streamed, second)
     run_until_after_a_commit(job, monkeypatch)
     add_file(book, streamed, third)
@@ -62,6 +74,30 @@ def test_three_deliveries_and_a_failure_give_the_batch_answer(spark, tmp_path, m
     assert_matches_sql(job(), book, statement(name))
 
 
+def test_a_later_run_settles_installments_without_new_files(spark, sample_book, tmp_path):
+    job, output = streams.stream_fpd_rate_by_branch, str(tmp_path)
+    earlier = job(spark, sample_book, as_of=DEFAULT_AS_OF - timedelta(181), output=output)
+    later = job(spark, sample_book, output=output)
+    assert earlier.groupBy().sum("labelled").first() < later.groupBy().sum("labelled").first()
+    assert_matches_sql(later, sample_book, statement("stream_fpd_rate_by_branch"))
+
+
+def test_a_running_stream_settles_installments_as_time_passes(spark, tmp_path, monkeypatch):
+    unpaid = {"id": 1, "installment_number": 1, "due_date": DEFAULT_AS_OF}
+    book, replace = write_book(tmp_path / "book", loan_installments=[unpaid]), StoredTable.replace
+    three_days_a_tick = count(0, timedelta(3).total_seconds())
+    monkeypatch.setattr(sink, "time", SimpleNamespace(monotonic=three_days_a_tick.__next__))
+
+    def stop_once_settled(table, rows):
+        if settled := rows_of(replace(table, rows)):
+            raise InterruptedError(settled)
+
+    monkeypatch.setattr(StoredTable, "replace", stop_once_settled)
+    with pytest.raises(InterruptedError) as stop:
+        streams.stream_fpd_rate_by_branch(spark, book, output=str(tmp_path), every="1 second")
+    assert stop.value.args == ([(None, DEFAULT_AS_OF, 1, 1, 1.0)],)
+
+
 def test_a_micro_batch_is_planned_adaptively(spark, awkward_book, tmp_path):
     plans, table = [], StoredTable(spark, str(tmp_path))
 
@@ -71,7 +107,7 @@ def test_a_micro_batch_is_planned_adaptively(spark, awkward_book, tmp_path):
         return counts
 
     fines = LoanBook(spark, awkward_book).stream("penalty_applied")
-    sink.run(sink.table_writer(fines, table, changes), table)
+    sink.run(sink.table_writer(fines, table, changes))
     assert "AdaptiveSparkPlan" in plans[0]
 
 
