@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
-from creditloom.storage.scratch import materialize
+from creditloom.storage.scratch import Iterate, materialize
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -28,8 +28,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     # xxhash64 permutes the 64-bit integers, so a rank identifies its vertex.
     remaining = links.select(*named(src=F.xxhash64("src"), dst=F.xxhash64("dst")))
     settled = [remaining.select(*named(rank=F.col("src"), pivot=F.col("dst"))).limit(0)]
+    narrowing = Iterate()
     while True:
-        remaining = materialize(_without_loose_ends(remaining))
+        remaining = narrowing.advance(_without_loose_ends(remaining))
         if remaining.isEmpty():
             break
         lowest = _lowest_ranks(remaining)
@@ -54,8 +55,10 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
 def _lowest_ranks(edges: DataFrame) -> DataFrame:
     """For each vertex's ``rank``, the lowest rank ``upstream`` and ``downstream``, itself included.
 
-    Both directions travel in one table. In each pass a vertex hears from its neighbours and, as
-    a shortcut, from the holder of the lowest rank that it knows so far.
+    Both directions travel in one table. In each pass a vertex hears from its neighbours and takes
+    two shortcuts. One leads to the holder of the lowest rank that it knows so far, which is of no
+    use once that is a hub outside its circle. The other, ``skip``, ignores ranks: it starts at the
+    neighbour with the fewest edges, and so avoids hubs, and doubles its reach in every pass.
     """
     src, dst, rank, lowest = (F.col(name) for name in ("src", "dst", "rank", "lowest"))
     arcs = edges.select(
@@ -66,22 +69,27 @@ def _lowest_ranks(edges: DataFrame) -> DataFrame:
             )
         )
     )
-    heard = stack(
-        [
-            arcs.select("forward", "rank", F.least("sender", "rank").alias("lowest")),
-            arcs.select("forward", *named(rank=F.col("sender"), lowest=F.col("sender"))),
-        ]
+    sender, skip = F.col("sender"), F.col("skip")
+    audiences = arcs.groupBy("forward", "sender").agg(F.count("*").alias("audience"))
+    senders = audiences.select("forward", sender.alias("rank"))
+    quietest = F.min(F.when(sender.isNotNull(), F.struct("audience", "sender")))["sender"]
+    passes = Iterate()
+    known = passes.advance(
+        stack([lookup(arcs, audiences, "forward", "sender"), senders])
+        .groupBy("forward", "rank")
+        .agg(*named(lowest=F.min(F.least(sender, rank)), skip=quietest))
     )
-    known = heard.groupBy("forward", "rank").agg(F.min(lowest).alias("lowest"))
     improved = True
     while improved:
-        shortcuts = known.where(lowest != rank).select("forward", lowest.alias("sender"), "rank")
-        news = known.select("forward", rank.alias("sender"), "lowest")
-        heard = lookup(stack([arcs, shortcuts]), news, "forward", "sender", how="inner")
-        known = materialize(
+        to_holder = known.where(lowest != rank).select("forward", lowest.alias("sender"), "rank")
+        skipping = known.select("forward", "rank", *named(sender=skip, skips=F.lit(True)))
+        news = known.select("forward", rank.alias("sender"), "lowest", "skip")
+        heard = lookup(stack([arcs, to_holder, skipping]), news, "forward", "sender", how="inner")
+        farther = F.min(F.when(F.col("skips"), skip))
+        known = passes.advance(
             stack([heard, known.withColumn("previous", lowest)])
             .groupBy("forward", "rank")
-            .agg(*named(lowest=F.min(lowest), previous=F.min("previous")))
+            .agg(*named(lowest=F.min(lowest), previous=F.min("previous"), skip=farther))
         )
         improved = not known.where(lowest < F.col("previous")).isEmpty()
     return known.groupBy("rank").agg(

@@ -4,7 +4,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from unittest.mock import Mock
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from creditloom.operators.running import running_totals
 from creditloom.operators.sampling import draw_per_class
 from creditloom.operators.skew import HEAVY_ROWS_SETTING, heavy_keys, in_slices
 from creditloom.operators.streaks import run_lengths
+from creditloom.storage import files
 from tests.support import by_key, final_plan, frame, in_order, rows_of, session_settings
 
 
@@ -205,12 +206,35 @@ def test_strong_components_of_a_tangle(spark, dice):
     assert rows_of(found) == components_by_search(edges)
 
 
-def test_a_long_circle_takes_few_passes(spark, monkeypatch):
-    passes = Mock(wraps=components.materialize)
-    monkeypatch.setattr(components, "materialize", passes)
+@pytest.fixture
+def scratch_folders(monkeypatch):
+    """The scratch folders that a test makes, each of which stands for one pass."""
+    made, new_folder = [], files.TemporaryFolder
+
+    def recorded(*given):
+        made.append(new_folder(*given))
+        return made[-1]
+
+    monkeypatch.setattr(files, "TemporaryFolder", recorded)
+    return made
+
+
+def test_a_long_circle_takes_few_passes(spark, scratch_folders):
     circle = spark.range(3_000).selectExpr("id AS src", "(id + 1) % 3000 AS dst")
     assert rows_of(components.strong_components(circle)) == [(v, 0, 3_000) for v in range(3_000)]
-    assert passes.call_count < 40
+    assert len(scratch_folders) < 40
+
+
+def test_a_hub_that_guarantees_into_a_circle_adds_few_passes(spark, scratch_folders):
+    by_rank = [vertex for (vertex,) in spark.range(3_002).orderBy(F.xxhash64("id")).collect()]
+    partner, hub = by_rank.pop(), by_rank.pop(1)
+    ring = sorted(by_rank)
+    edges = [*zip(ring, ring[1:] + ring[:1]), *((hub, v) for v in [*ring, partner]), (partner, hub)]
+    found = components.strong_components(frame(spark, "src long, dst long", edges))
+    pair = [(vertex, min(hub, partner), 2) for vertex in (hub, partner)]
+    assert rows_of(found) == sorted([(vertex, ring[0], 3_000) for vertex in ring] + pair)
+    assert len(scratch_folders) < 60
+    assert sum(Path(folder.path).exists() for folder in scratch_folders) < 10
 
 
 def test_a_graph_without_cycles_has_no_components(spark):
