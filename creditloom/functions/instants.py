@@ -56,6 +56,11 @@ def month_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month").cast("timestamp_ntz")
 
 
+def quarter_start(moment: Column) -> Column:
+    """The first instant of the calendar quarter."""
+    return F.trunc(moment.cast("date"), "quarter").cast("timestamp_ntz")
+
+
 def parse_instant(text: Column) -> Column:
     """Read a hand-typed ISO date or date-time as an instant; anything else gives null."""
     text = F.trim(text)

@@ -9,6 +9,7 @@ from creditloom.features import loans, prior_loans
 from creditloom.features.members import DEMOGRAPHICS
 from creditloom.labels import store, summaries
 from creditloom.labels.first_payment import label_installments, spine, with_loans
+from creditloom.labels.vintages import vintage_curves
 from creditloom.operators.joins import lookup
 from creditloom.settings import DEFAULT_AS_OF, GRACE_DAYS
 from creditloom.sources.loan_book import LoanBook
@@ -58,6 +59,15 @@ def fpd_rate_by_segment(
     )
 
 
+def fpd_vintage_curves(
+    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Follow each payout quarter's loans, to see how well a first default foretells a bad loan."""
+    book = LoanBook(spark, source)
+    labels = label_installments(book.installments, as_of)
+    return vintage_curves(labels, book.loans, book.ageing, as_of)
+
+
 def collateral_ratio_buckets(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
