@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.features.loans import disbursed
+from creditloom.features.timeline import History
 from creditloom.functions.amounts import flag
 from creditloom.functions.codes import is_non_performing
 from creditloom.operators.frames import named
 from creditloom.operators.measures import Measure, folded, greatest
-from creditloom.operators.point_in_time import totals_before
 
 # Each feature, and the ageing column of which it is the greatest value.
 WORST_AMOUNTS = {
@@ -33,11 +32,8 @@ def worst_per_member(ageing: DataFrame) -> DataFrame:
     )
 
 
-def at_disbursal(loans: DataFrame, ageing: DataFrame) -> DataFrame:
-    """The same for each loan's borrower, from the snapshots before it was paid out."""
-    payouts = disbursed(loans, "member_id")
+def history(ageing: DataFrame) -> History:
+    """The same for a loan's borrower, from the snapshots before it was paid out."""
     measures = _worst()
-    worst = totals_before(
-        payouts, "disbursed_at", ageing, F.col("snapshot_date"), "member_id", measures
-    )
-    return worst.select("loan_id", *measures)
+    features = {name: F.col(name) for name in measures}
+    return History(ageing, F.col("snapshot_date"), measures, features)

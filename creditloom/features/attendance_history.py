@@ -5,34 +5,41 @@ from pyspark.sql import functions as F
 
 from creditloom.features.attendance import LATEST_MEETINGS, misses
 from creditloom.features.groups import payouts_with_group
-from creditloom.features.loans import disbursed
+from creditloom.features.timeline import History
 from creditloom.functions.amounts import or_zero
 from creditloom.operators.concurrent import materialize_all
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import greatest, total
 from creditloom.operators.point_in_time import totals_before
 from creditloom.operators.running import running_totals
+from creditloom.storage.scratch import materialize
 
 
-def at_disbursal(
+def history(attendance: DataFrame, meetings: DataFrame) -> History:
+    """The borrower's longest run of missed meetings."""
+    missed = misses(attendance, _dated(meetings)).select("member_id", "meeting_date", "run_length")
+    measures = {"run_length": greatest(F.col("run_length"))}
+    features = {"max_consecutive_missed": or_zero("run_length")}
+    return History(materialize(missed), F.col("meeting_date"), measures, features)
+
+
+def at_latest_meetings(
     loans: DataFrame, members: DataFrame, attendance: DataFrame, meetings: DataFrame
 ) -> DataFrame:
-    """The borrower's recent attendance and longest absence strictly before each payout."""
-    dated = meetings.where(F.col("meeting_date").isNotNull())
-    missed, numbered, payouts = materialize_all(
+    """How often the borrower came to their group's latest meetings strictly before each payout."""
+    numbered, payouts = materialize_all(
         loans.sparkSession,
-        lambda: misses(attendance, dated).select("member_id", "meeting_date", "run_length"),
-        lambda: _numbered_within_group(dated),
+        lambda: _numbered_within_group(_dated(meetings)),
         lambda: payouts_with_group(loans, members),
     )
-    longest = _greatest_before(disbursed(loans, "member_id"), missed, "member_id", "run_length")
-    last_meeting = _greatest_before(payouts, numbered, "group_id", "number")
-    recent = _attendance_up_to(last_meeting, numbered, attendance)
-    return longest.join(recent, "loan_id", "left").select(
-        "loan_id",
-        or_zero("came").alias("last5_meetings_attendance"),
-        or_zero("run_length").alias("max_consecutive_missed"),
-    )
+    latest, held_at = {"number": greatest(F.col("number"))}, F.col("meeting_date")
+    last_meeting = totals_before(payouts, "disbursed_at", numbered, held_at, "group_id", latest)
+    recent = payouts.join(_attendance_up_to(last_meeting, numbered, attendance), "loan_id", "left")
+    return recent.select("loan_id", or_zero("came").alias("last5_meetings_attendance"))
+
+
+def _dated(meetings: DataFrame) -> DataFrame:
+    return meetings.where(F.col("meeting_date").isNotNull())
 
 
 def _numbered_within_group(meetings: DataFrame) -> DataFrame:
@@ -42,11 +49,6 @@ def _numbered_within_group(meetings: DataFrame) -> DataFrame:
     return counted.withColumn("number", or_zero("number") + 1)
 
 
-def _greatest_before(payouts: DataFrame, meetings: DataFrame, key: str, column: str) -> DataFrame:
-    measures = {column: greatest(F.col(column))}
-    return totals_before(payouts, "disbursed_at", meetings, F.col("meeting_date"), key, measures)
-
-
 def _attendance_up_to(payouts: DataFrame, numbered: DataFrame, attendance: DataFrame) -> DataFrame:
     """How often the borrower ``came`` to the few meetings up to each payout's ``number``.
 

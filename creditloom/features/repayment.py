@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.loans import disbursed
+from creditloom.features.timeline import History
 from creditloom.functions.amounts import flag, non_negative, ratio
 from creditloom.functions.instants import elapsed_days, later_of
 from creditloom.operators.frames import named
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import Measure, folded, total
-from creditloom.operators.point_in_time import agendas, postponed, totals_before
+from creditloom.operators.point_in_time import agendas, postponed
 from creditloom.storage.scratch import materialize
 
 # Counts that add up over any set of payments: all of them, those on time, those with a due date,
@@ -56,7 +57,7 @@ def punctuality() -> dict[str, Column]:
     }
 
 
-def at_disbursal(loans: DataFrame, installments: DataFrame) -> DataFrame:
+def history(loans: DataFrame, installments: DataFrame) -> History:
     """The punctuality of the payments that the borrower had made when each loan was paid out.
 
     A payment counts once both it and the payout of its own loan lie in the past.
@@ -70,7 +71,4 @@ def at_disbursal(loans: DataFrame, installments: DataFrame) -> DataFrame:
         .groupBy("member_id", postponed("known_from").alias("moment"))
         .agg(*named(**folded(pooled_counts())))
     )
-    pooled = totals_before(
-        payouts, "disbursed_at", between_payouts, F.col("moment"), "member_id", pooled_counts()
-    )
-    return pooled.select("loan_id", *named(**punctuality()))
+    return History(between_payouts, F.col("moment"), pooled_counts(), punctuality())

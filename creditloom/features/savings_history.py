@@ -4,52 +4,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features import savings
-from creditloom.features.loans import disbursed
+from creditloom.features.savings import AVERAGE_DEPOSIT_DAYS, DEPOSIT_TREND_DAYS
+from creditloom.features.timeline import History, cutoffs, days_before
 from creditloom.functions.amounts import Amounts, or_zero, ratio
-from creditloom.functions.instants import days, elapsed_days
-from creditloom.operators.frames import named
+from creditloom.functions.instants import elapsed_days
+from creditloom.functions.month_sets import MONTHS_PER_WORD
+from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
-from creditloom.operators.measures import Measure, Measures, carried, folded, tally
-from creditloom.operators.point_in_time import agendas, postponed, totals_before
+from creditloom.operators.measures import Measure, Measures, carried, folded, tally, total
+from creditloom.operators.point_in_time import agendas, postponed
 from creditloom.storage.scratch import materialize
 
-# Days before its payout at which a loan reads the running totals.
-_PAYOUT, _TREND_START, _AVERAGE_START = 0, savings.DEPOSIT_TREND_DAYS, savings.AVERAGE_DEPOSIT_DAYS
+_LOOKBACKS = (DEPOSIT_TREND_DAYS, AVERAGE_DEPOSIT_DAYS)
 
+# Running totals that are subtracted from each other are decimals, so that a large amount outside a
+# period leaves no trace in it. Amounts beyond the decimal's range are summed apart.
+_EXACT_CENTS, _LARGEST_EXACT = "decimal(30, 12)", 1e18
 
-def at_disbursal(loans: DataFrame, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Regularity, recency, size and trend of the borrower's savings strictly before each payout.
+
+def history(loans: DataFrame, transactions: DataFrame, accounts: DataFrame) -> History:
+    """Regularity, recency, size and trend of the borrower's savings.
 
     A trailing period is the difference of two running totals, so each loan reads the totals at
     three instants and is never paired with its borrower's transactions.
     """
-    cutoffs = (
-        disbursed(loans, "member_id")
-        .withColumn("lookback", F.explode(F.lit([_PAYOUT, _TREND_START, _AVERAGE_START])))
-        .withColumn("cutoff", F.col("disbursed_at") - days(F.col("lookback")))
-    )
     sums = {
         **savings.turnover(),
         **savings.credits_where("deposit", savings.is_deposit()),
         "credit_count": tally(F.col("sav_cr").isNotNull()),
     }
-    spans = materialize(_between_cutoffs(transactions, accounts, cutoffs, sums))
-    month_sets = _deposit_month_sets(spans)
-    measures = carried(sums) | month_sets
-    readings = totals_before(cutoffs, "cutoff", spans, F.col("moment"), "member_id", measures)
-    features = readings.groupBy("loan_id", "disbursed_at").agg(*named(**_features(month_sets)))
-    return features.drop("disbursed_at")
+    spans = materialize(_between_cutoffs(transactions, accounts, cutoffs(loans, _LOOKBACKS), sums))
+    measures = {
+        **carried(sums),
+        **_exact_total("cents_in"),
+        **_exact_total("deposit_cents"),
+        "deposit_months": total(F.col("new_months")),
+    }
+    events = stack([spans, _new_deposit_months(spans)])
+    return History(events, F.col("moment"), measures, _features(), _LOOKBACKS)
 
 
 def _between_cutoffs(
-    transactions: DataFrame, accounts: DataFrame, cutoffs: DataFrame, sums: Measures
+    transactions: DataFrame, accounts: DataFrame, asked: DataFrame, sums: Measures
 ) -> DataFrame:
     """Merge a borrower's transactions from one cutoff to the next.
 
     They are shuffled at most once, to meet their accounts. With the accounts written down first,
     Spark knows their size and spares that shuffle where it can.
     """
-    borrowers = agendas(cutoffs, "cutoff", "member_id")
+    borrowers = agendas(asked, "cutoff", "member_id")
     borrowed_on = materialize(lookup(savings.owners(accounts), borrowers, "member_id", how="inner"))
     return (
         savings.postings(lookup(transactions, borrowed_on, "savings_account_id", how="inner"))
@@ -58,34 +61,44 @@ def _between_cutoffs(
     )
 
 
-def _deposit_month_sets(spans: DataFrame) -> dict[str, Measure]:
-    """One measure for each word of months in which there are deposits: two or three a decade."""
-    counted = spans.where(F.col("moment").isNotNull() & F.col("months").isNotNull())
-    words = [word for (word,) in counted.select("word").distinct().collect()]
-    return {
-        f"months_{place}": Measure(F.when(F.col("word") == word, F.col("months")), F.bit_or)
-        for place, word in enumerate(words)
-    }
+def _new_deposit_months(spans: DataFrame) -> DataFrame:
+    """How many calendar months see their first deposit at each of a member's moments."""
+    firsts = (f"min(IF(getbit(months, {bit}) = 1, moment, NULL))" for bit in range(MONTHS_PER_WORD))
+    return (
+        spans.groupBy("member_id", "word")
+        .agg(F.expr(f"array({', '.join(firsts)})").alias("firsts"))
+        .select("member_id", "word", F.explode("firsts").alias("moment"))
+        .groupBy("member_id", "word", "moment")
+        .agg(F.count("*").alias("new_months"))
+    )
+
 
+def _exact_total(name: str) -> dict[str, Measure]:
+    cents = F.col(name)
+    fits = F.abs(cents) < _LARGEST_EXACT
+    exact = F.when(fits, cents).cast(_EXACT_CENTS)
+    return {name: total(exact), f"{name}_outsized": total(F.when(~fits, cents))}
 
-def _features(month_sets: Measures) -> dict[str, Column]:
-    """The aggregates that turn a loan's three readings into its features."""
 
-    def at(lookback: int, measure: str) -> Column:
-        return F.max(F.when(F.col("lookback") == lookback, F.col(measure)))
+def _features() -> dict[str, Column]:
+    def between(start: int | None, end: int, measure: str) -> Column:
+        before = 0 if start is None else or_zero(days_before(start, measure))
+        return or_zero(days_before(end, measure)) - before
 
-    def since(lookback: int, amount: str, count: str) -> Amounts:
-        added = (at(_PAYOUT, name) - or_zero(at(lookback, name)) for name in (amount, count))
-        return Amounts(*added)
+    def credits(start: int | None, end: int, amount: str, count: str) -> Amounts:
+        """The credits from ``start`` days before the payout, or from the first, to ``end`` days."""
+        exact, outsized = (between(start, end, name) for name in (amount, f"{amount}_outsized"))
+        return Amounts(exact.cast("double") + outsized, between(start, end, count))
 
-    recent = since(_TREND_START, "deposit_cents", "deposit_count")
-    older = Amounts(at(_TREND_START, "deposit_cents"), at(_TREND_START, "deposit_count"))
-    latest, paid_in = at(_PAYOUT, "last_savings_txn_date"), or_zero(at(_PAYOUT, "cents_in"))
-    months = (or_zero(F.bit_count(at(_PAYOUT, name))) for name in month_sets)
+    recent = credits(DEPOSIT_TREND_DAYS, 0, "deposit_cents", "deposit_count")
+    older = credits(None, DEPOSIT_TREND_DAYS, "deposit_cents", "deposit_count")
+    paid_in = credits(None, 0, "cents_in", "credit_count").total_cents
     return {
-        "deposit_consistency_months": sum(months, F.lit(0).cast("long")),
-        "days_since_last_savings_txn": elapsed_days(latest, F.col("disbursed_at")),
-        "avg_monthly_deposit": since(_AVERAGE_START, "cents_in", "credit_count").mean(),
+        "deposit_consistency_months": or_zero("deposit_months"),
+        "days_since_last_savings_txn": elapsed_days(
+            F.col("last_savings_txn_date"), F.col("disbursed_at")
+        ),
+        "avg_monthly_deposit": credits(AVERAGE_DEPOSIT_DAYS, 0, "cents_in", "credit_count").mean(),
         "deposit_growth_trend": recent.mean_above(older),
-        "deposit_to_withdrawal_ratio": ratio(paid_in, at(_PAYOUT, "cents_out"), 4),
+        "deposit_to_withdrawal_ratio": ratio(paid_in, "cents_out", 4),
     }

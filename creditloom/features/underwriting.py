@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.features import (
     arrears,
@@ -15,8 +16,9 @@ from creditloom.features import (
     savings_history,
 )
 from creditloom.features.loans import disbursed, sizing
+from creditloom.features.timeline import History, at_payouts
 from creditloom.labels.first_payment import label_installments
-from creditloom.operators.concurrent import materialize_all
+from creditloom.operators.concurrent import materialize_all, side_by_side
 from creditloom.operators.frames import join_all
 from creditloom.operators.joins import lookup
 from creditloom.sources.loan_book import LoanBook
@@ -31,22 +33,37 @@ LOAN_TERMS = (
 )
 
 
-def underwriting_table(book: LoanBook, as_of: datetime) -> DataFrame:
-    """One row per label whose loan was paid out, with the features of that instant."""
+def underwriting_table(book: LoanBook, as_of: datetime, *label_columns: str) -> DataFrame:
+    """One row per label whose loan was paid out, with the features of that instant.
+
+    Any further ``label_columns`` of the label follow ``fpd``.
+    """
     loans, members = book.loans, book.members
-    domains = materialize_all(
+    borrower, recent, *surroundings = materialize_all(
         book.spark,
-        lambda: prior_loans.per_loan(loans, prior_loans.count()),
-        lambda: savings_history.at_disbursal(loans, book.transactions, book.savings_accounts),
-        lambda: arrears.at_disbursal(loans, book.ageing),
-        lambda: repayment.at_disbursal(loans, book.installments),
-        lambda: attendance_history.at_disbursal(loans, members, book.attendance, book.meetings),
+        lambda: at_payouts(loans, *_borrower_histories(book)),
+        lambda: attendance_history.at_latest_meetings(
+            loans, members, book.attendance, book.meetings
+        ),
         lambda: groups.default_rates_at_disbursal(loans, members, book.ageing),
         lambda: branches.at_disbursal(loans, book.ageing),
         lambda: guarantors.at_disbursal(loans, book.guarantees, book.exposure_snapshots),
     )
     terms = disbursed(loans.withColumns(sizing()), *LOAN_TERMS)
-    features = join_all(terms, domains, "loan_id").drop("member_count", "defaulted_members")
+    own = join_all(terms, [borrower, recent], "loan_id")
+    own = own.select(*own.drop("max_consecutive_missed").columns, "max_consecutive_missed")
+    features = join_all(own, surroundings, "loan_id").drop("member_count", "defaulted_members")
     labels = label_installments(book.installments, as_of)
     labelled = lookup(labels, features, "loan_id", how="inner")
-    return labelled.select("installment_id", *features.columns, "fpd")
+    return labelled.select("installment_id", *features.columns, "fpd", *label_columns)
+
+
+def _borrower_histories(book: LoanBook) -> list[History]:
+    return side_by_side(
+        book.spark,
+        lambda: History(book.loans, F.col("disbursed_at"), *prior_loans.count()),
+        lambda: savings_history.history(book.loans, book.transactions, book.savings_accounts),
+        lambda: arrears.history(book.ageing),
+        lambda: repayment.history(book.loans, book.installments),
+        lambda: attendance_history.history(book.attendance, book.meetings),
+    )

@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.evaluation.drift import stability_by_quarter
 from creditloom.features import (
     arrears,
     attendance_history,
@@ -17,42 +18,69 @@ from creditloom.features import (
     repayment,
     savings_history,
 )
+from creditloom.features.timeline import at_payouts
 from creditloom.features.underwriting import underwriting_table
+from creditloom.operators.concurrent import side_by_side
 from creditloom.settings import DEFAULT_AS_OF
 from creditloom.sources.loan_book import LoanBook
 from creditloom.storage.output import JobOutput
+from creditloom.storage.scratch import scratch_scope
+
+# Drift is measured against the loans paid out before this instant: a year before the extract.
+DEFAULT_BASELINE_END = datetime(2024, 7, 1)
 
 
 def underwriting_feature_table(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Store the label with all features at payout as ``underwriting_features``, replacing it."""
+    stored = JobOutput(spark, output).table("underwriting_features")
+    with scratch_scope():
+        return stored.replace(underwriting_table(LoanBook(spark, source), as_of))
+
+
+def feature_drift_report(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    baseline_end: datetime = DEFAULT_BASELINE_END,
+) -> DataFrame:
+    """Measure how far each feature at payout has moved, by quarter, to tell when to refit."""
     table = underwriting_table(LoanBook(spark, source), as_of)
-    return JobOutput(spark, output).table("underwriting_features").replace(table)
+    features = table.drop("installment_id", "loan_id", "disbursed_at", "fpd").columns
+    return stability_by_quarter(table, features, baseline_end)
 
 
 def savings_features_at_disbursal(spark: SparkSession, source: str) -> DataFrame:
     """Describe the borrower's savings behaviour before each payout."""
     book = LoanBook(spark, source)
-    return savings_history.at_disbursal(book.loans, book.transactions, book.savings_accounts)
+    saved = savings_history.history(book.loans, book.transactions, book.savings_accounts)
+    return at_payouts(book.loans, saved)
 
 
 def ageing_features_at_disbursal(spark: SparkSession, source: str) -> DataFrame:
     """Give the borrower's arrears before each payout, which the loan's own default is not among."""
     book = LoanBook(spark, source)
-    return arrears.at_disbursal(book.loans, book.ageing)
+    return at_payouts(book.loans, arrears.history(book.ageing))
 
 
 def repayment_history_at_disbursal(spark: SparkSession, source: str) -> DataFrame:
     """Give the delay and on-time share of the borrower's payments before each payout."""
     book = LoanBook(spark, source)
-    return repayment.at_disbursal(book.loans, book.installments)
+    return at_payouts(book.loans, repayment.history(book.loans, book.installments))
 
 
 def attendance_features_at_disbursal(spark: SparkSession, source: str) -> DataFrame:
     """Give the borrower's recent attendance and longest absence before each payout."""
     book = LoanBook(spark, source)
-    return attendance_history.at_disbursal(book.loans, book.members, book.attendance, book.meetings)
+    loans, records, meetings = book.loans, book.attendance, book.meetings
+    recent, longest = side_by_side(
+        spark,
+        lambda: attendance_history.at_latest_meetings(loans, book.members, records, meetings),
+        lambda: at_payouts(loans, attendance_history.history(records, meetings)),
+    )
+    return recent.join(longest, "loan_id")
 
 
 def group_default_rate_at_disbursal(spark: SparkSession, source: str) -> DataFrame:

@@ -102,6 +102,100 @@ def test_trailing_savings_periods_include_their_start_but_not_the_payout(spark,
     assert rows_of(found) == [(1, 2, 90, 25.0, 40 - 505.0, 3.5)]
 
 
+@pytest.mark.parametrize("windfall", [1e15, 1e300])
+def test_a_huge_credit_outside_a_period_leaves_no_trace_in_it(spark, tmp_path, windfall):
+    credits = {day(0): windfall, day(150): 10.0125, day(160): 10.0075}
+    book = write_book(
+        tmp_path,
+        loan_accounts=[{"id": 1, "member_id": 1, "disbursed_at": day(200)}],
+        savings_accounts=[{"id": 1, "member_id": 1}],
+        savings_transactions=[
+            {"savings_account_id": 1, "fin_st_dt": moment, "sav_cr": credit}
+            for moment, credit in credits.items()
+        ],
+    )
+    assert underwriting.savings_features_at_disbursal(spark, book).first().avg_monthly_deposit == 10.01
+
+
+def records(columns: str, *rows: tuple) -> list[dict]:
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def ago(days: int) -> datetime:
+    return DEFAULT_AS_OF - timedelta(days)
+
+
+@pytest.fixture(scope="module")
+def village(tmp_path_factory):
+    """Two groups, three members and four loans, made up to be worked out by hand."""
+    return write_book(
+        tmp_path_factory.mktemp("village"),
+        members=records(
+            "id group_id status created_at",
+            (1, 7, "Active", ago(400)),
+            (2, 7, "EXITED", ago(100)),
+            (3, 8, "INACTIVE", ago(59)),
+        ),
+        meeting_records=records(
+            "id group_id meeting_date",
+            *((1, 7, ago(181)), (2, 7, ago(180)), (3, 7, ago(90)), (4, 8, ago(91)), (5, 8, ago(0))),
+        ),
+        attendance_records=records(
+            "member_id meeting_id present", (1, 1, 1), (1, 1, 1), (1, 2, 1), (1, 3, 0), (2, 3, None)
+        ),
+        loan_accounts=records(
+            "id member_id branch_id loan_product_id disbursed_at sanctioned_amount max_loan_amount"
+            " thrift_eligibility_multiplier",
+            (1, 1, 5, 1, ago(300), 600.0, 1000.0, 3.0),
+            (2, 1, 5, 2, ago(50), 100.0, 200.0, 3.0),
+            (3, 2, 5, 2, ago(40), 200.0, 200.0, 3.0),
+            (4, 3, 5, None, None, None, None, None),
+        ),
+        loan_installments=records(
+            "id loan_id installment_number due_date paid_at",
+            (1, 1, 2, ago(270), ago(270)),
+            (2, 1, 3, ago(240), ago(239)),
+            (3, 2, 1, ago(20), ago(21)),
+            (4, 3, 1, ago(10), ago(1)),
+        ),
+        loan_ageing_snapshot=records(
+            "loan_account_id member_id branch_id snapshot_date npa_classification",
+            *[(1, 1, 5, ago(1), "standard")] * 3,
+            (3, 2, 5, ago(1), None),
+        ),
+        savings_accounts=records("id member_id balance", (1, 1, 150.0), (2, 1, -50.0)),
+        kyc_submissions=records(
+            "id member_id status created_at reviewed_at",
+            (1, 1, "rejected", ago(390), ago(380)),
+            (2, 1, "APPROVED", ago(64), ago(60)),
+            (3, 1, "PENDING", ago(5), None),
+        ),
+    )
+
+
+WORKED_OUT = {
+    "attendance_trend_features": [(1, 4, 2, 0.75, 0.5, -0.25), (2, 0, 0, None, None, None)],
+    "group_profile_features": [(7, 2, 13, ago(90), 1), (8, 1, 1, ago(91), 0)],
+    "loan_limit_utilization": [(1, 300, 200, 1), (2, 200, 50, 0), (3, 0, None, 1), (4, None, None, 0)],
+    "kyc_member_features": [(1, ago(60), "PENDING", 4, 3, 1, 340)],
+    "kyc_loan_timing": [(1, -240, 0), (2, 10, 1), (3, None, 0), (4, None, 0)],
+    "group_default_rate": [(7, 2, 1, 0.5), (8, 1, 0, 0.0)],
+    "group_repayment_rate": [(7, 2, 0.375)],
+    "group_stability_ratio": [(7, 2, 1, 0.5), (8, 1, 0, None)],
+    "branch_features": [(5, 0.25, 300.0, 0.5, 0.75, 2)],
+    "fpd_vintage_curves": [
+        (datetime(2025, 4, 1), fpd, month, 1, fpd * month, fpd * month)
+        for fpd in (0, 1)
+        for month in (0, 1)
+    ],
+}
+
+
+@pytest.mark.parametrize("name", WORKED_OUT)
+def test_features_that_were_worked_out_by_hand(spark, village, name):
+    assert rows_of(jobs()[name](spark, village)) == WORKED_OUT[name]
+
+
 def test_later_events_never_change_the_features_at_payout(spark, awkward_book, tmp_path):
     cutoff = DEFAULT_AS_OF - timedelta(180)
     dated_by = {
