@@ -22,6 +22,8 @@ _OPTIONS = {
     "output": {"help": "folder for the tables, models and reports that the job stores"},
     "every": {"help": "keep running, with a batch at this interval, such as '10 minutes'"},
     "classifier": {"choices": list(CLASSIFIERS), "help": "the classifier to fit"},
+    "max_fit_rows": {"type": int, "help": "the most training rows that the models learn from"},
+    "baseline_end": {"type": datetime.fromisoformat, "help": "older payouts form the baseline"},
     "seed": {"type": int, "help": "seed of the draw"},
     "grace_periods": {"type": int, "nargs": "+", "help": "grace periods to compare, in days"},
     "test_days": {"type": int, "help": "length of the period before the extract to test on"},

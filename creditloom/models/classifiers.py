@@ -1,8 +1,6 @@
 """The five classifiers that are compared, and their settings."""
 
 import json
-import logging
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,8 +17,6 @@ from pyspark.sql import SparkSession
 from creditloom.models.network import DenseNetwork
 from creditloom.settings import SEED
 
-logger = logging.getLogger(__name__)
-
 # A session setting ``<prefix><classifier>.<parameter>`` overrides that parameter of the estimator.
 SETTINGS_PREFIX = "spark.creditloom.model."
 
@@ -30,11 +26,6 @@ COLUMNS = {"featuresCol": "vector", "labelCol": "fpd", "probabilityCol": "class_
 # Spark grows no tree deeper than this, so it stands for "unpruned".
 DEEPEST_TREE = 30
 
-# Every scoring task holds a copy of the model, which allows about this many leaves. An unpruned
-# tree grows one leaf for every few rows.
-MAX_LEAVES = 2_000_000
-ROWS_PER_UNPRUNED_LEAF = 8
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -62,34 +53,21 @@ def logistic_regression(row_count: int) -> LogisticRegression:
     )
 
 
-def smallest_leaf(row_count: int, trees: int) -> int:
-    """1 as long as unpruned trees fit :data:`MAX_LEAVES`; beyond that, the size that ensures it."""
-    leaves_per_tree = MAX_LEAVES // trees
-    if row_count <= leaves_per_tree * ROWS_PER_UNPRUNED_LEAF:
-        return 1
-    size = math.ceil(row_count / leaves_per_tree)
-    logger.warning("Unpruned trees would be too large; each leaf holds %d rows or more.", size)
-    return size
-
-
-def _decision_tree(row_count: int) -> DecisionTreeClassifier:
+def _decision_tree(_: int) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         impurity="gini",
         maxDepth=DEEPEST_TREE,
-        minInstancesPerNode=smallest_leaf(row_count, trees=1),
         cacheNodeIds=True,
         seed=SEED,
         **COLUMNS,
     )
 
 
-def _random_forest(row_count: int) -> RandomForestClassifier:
-    trees = 100
+def _random_forest(_: int) -> RandomForestClassifier:
     return RandomForestClassifier(
-        numTrees=trees,
+        numTrees=100,
         impurity="gini",
         maxDepth=DEEPEST_TREE,
-        minInstancesPerNode=smallest_leaf(row_count, trees),
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         # Rows remember their node; otherwise the growing forest is sent out with every task.

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.ml import Estimator, Transformer
@@ -14,13 +15,14 @@ from creditloom.models.scorecard import Scorecard, input_vector
 from creditloom.operators.concurrent import side_by_side
 from creditloom.preparation.recipe import Recipe
 from creditloom.preparation.scaling import Scaling
-from creditloom.preparation.splits import held_back, in_fold, with_fold
+from creditloom.preparation.splits import at_most, held_back, in_fold, with_fold, with_fold_by_date
 from creditloom.storage.scratch import materialize
 
-# Fitting takes hundreds of short jobs. A partition smaller than the first size costs more to
-# schedule than to work on, and one larger than the second is slow to recompute when it is lost.
-MIN_PARTITION_ROWS = 3_000
-MAX_PARTITION_ROWS = 250_000
+# Rows are dealt into partitions of about this size for fitting, but never into fewer than four. The
+# session setting overrides the default. Samples are drawn per partition, so it is part of the seed.
+PARTITION_ROWS_SETTING = "spark.creditloom.fitPartitionRows"
+DEFAULT_PARTITION_ROWS = 250_000
+MIN_PARTITIONS = 4
 
 
 def fit_estimator(
@@ -29,16 +31,15 @@ def fit_estimator(
     """Fit to ``rows`` the estimator that is made for their number.
 
     Classifiers draw their samples by position, so the rows are laid out by id first. The model
-    then does not depend on the order or the files in which they came.
+    then depends neither on the order or the files in which they came, nor on the cluster.
     """
     row_count = rows.count()
     if row_count == 0:
         raise ValueError("There are no labelled rows to learn from.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, max(2, row_count // MIN_PARTITION_ROWS))
+    size = int(rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(DEFAULT_PARTITION_ROWS)))
     examples = (
         rows.select("installment_id", "fpd", vector)
-        .repartition(max(worthwhile, math.ceil(row_count / MAX_PARTITION_ROWS)), "installment_id")
+        .repartition(max(MIN_PARTITIONS, math.ceil(row_count / size)), "installment_id")
         .sortWithinPartitions("installment_id")
         .persist()
     )
@@ -55,25 +56,47 @@ def fit_estimator(
 
 @dataclass(frozen=True)
 class Experiment:
-    """A feature table with a ``fold`` for each row, and the preparation that all models share."""
+    """A feature table with a ``fold`` for each row, and the preparation that all models share.
+
+    Models learn from the training rows for which ``is_drawn`` holds, or from all if there is none.
+    """
 
     table: DataFrame
     recipe: Recipe
     scaling: Scaling
+    is_drawn: Column | None = None
 
     @classmethod
     def prepare(
-        cls, table: DataFrame, split: Callable[[DataFrame], DataFrame] = with_fold
+        cls,
+        table: DataFrame,
+        split: Callable[[DataFrame], DataFrame] = with_fold,
+        max_fit_rows: int | None = None,
     ) -> "Experiment":
-        """Profile and split a feature table. Fill values and scales come from the training fold."""
+        """Profile and split a feature table."""
         stored = materialize(table)
         recipe, table = side_by_side(
             stored.sparkSession, partial(Recipe.fit, stored), partial(split, stored)
         )
-        if not recipe.columns:
+        return cls.of(table, recipe, max_fit_rows)
+
+    @classmethod
+    def as_of_date(cls, table: DataFrame, test_from: datetime) -> "Experiment":
+        """An experiment in which nothing that became known from ``test_from`` on shapes a model."""
+        table = materialize(with_fold_by_date(table, test_from))
+        return cls.of(table, Recipe.fit(in_fold(table, "train")))
+
+    @classmethod
+    def of(cls, table: DataFrame, recipe: Recipe, max_fit_rows: int | None = None) -> "Experiment":
+        """Take fill values and scales from the whole training fold of ``table``.
+
+        Given ``max_fit_rows``, every model learns from the same draw of at most so many of its rows.
+        """
+        if not recipe.width:
             raise ValueError("No feature varies among the rows, so nothing can be learned.")
-        training = recipe.apply(in_fold(table, "train"))
-        return cls(table, recipe, Scaling.fit(training, len(recipe.columns)))
+        training = in_fold(table, "train")
+        is_drawn = None if max_fit_rows is None else at_most(training, max_fit_rows)
+        return cls(table, recipe, Scaling.fit(recipe.apply(training), recipe.width), is_drawn)
 
     @cached_property
     def in_validation(self) -> Column:
@@ -81,14 +104,22 @@ class Experiment:
         is_training = F.col("fold") == "train"
         return is_training & held_back(self.table.where(is_training), "validation")
 
-    def fit(self, name: str) -> Scorecard:
-        """Fit the classifier ``name`` on the training fold."""
+    def fit(self, name: str, **parameters: object) -> Scorecard:
+        """Fit the classifier ``name`` on the training fold, with any ``parameters`` changed."""
         kind = CLASSIFIERS[name]
         rows = in_fold(self.table, "train")
+        if self.is_drawn is not None:
+            rows = rows.where(self.is_drawn)
         if kind.holds_back_validation:
             rows = rows.where(~self.in_validation)
+
+        def estimator(row_count: int) -> Estimator:
+            configured = configured_estimator(rows.sparkSession, name, row_count)
+            for parameter, value in parameters.items():
+                configured.set(configured.getParam(parameter), value)
+            return configured
+
         vector = input_vector(self.scaling, kind.needs_standard_scale)
-        estimator = partial(configured_estimator, rows.sparkSession, name)
         classifier = fit_estimator(self.recipe.apply(rows), vector, estimator)
         return Scorecard(name, self.recipe, self.scaling, classifier)
 

@@ -1,6 +1,8 @@
-"""What the models have learned: coefficients, and importances by feature and by domain."""
+"""What the models have learned: coefficients, each loan's reasons, and importances."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.features.catalog import DOMAIN_OF, DOMAINS
@@ -8,48 +10,94 @@ from creditloom.functions.amounts import or_zero
 from creditloom.models.classifiers import logistic_regression
 from creditloom.models.experiment import fit_estimator
 from creditloom.models.scorecard import Scorecard, input_vector
-from creditloom.operators.frames import literal_rows, named, names_frame, stack
+from creditloom.operators.frames import literal_array, literal_rows, named, names_frame, stack
 from creditloom.preparation.recipe import Recipe
 from creditloom.preparation.scaling import Scaling
 
 TOP_FEATURES = 20
+REASONS_PER_LOAN = 3
 
 # The loss is flat along correlated features, so their coefficients settle long after it does.
 _CONVERGENCE_TOLERANCE = 1e-12
 
 
-def standardised_coefficients(table: DataFrame) -> DataFrame:
-    """The logistic ``coefficient`` of each standardised matrix column, and the intercept.
+@dataclass(frozen=True)
+class StandardisedModel:
+    """A logistic model of all labelled rows, on matrix columns that are filled and standardised."""
 
-    The model is fitted to convergence on all rows. There is none unless both classes occur.
-    """
-    coefficients = []
-    if table.select("fpd").distinct().count() == 2:
+    recipe: Recipe
+    scaling: Scaling
+    slopes: list[float]
+    intercept: float
+
+    @classmethod
+    def fit(cls, table: DataFrame) -> "StandardisedModel | None":
+        """Fit to convergence on a feature table. There is no model unless both classes occur."""
+        if table.select("fpd").distinct().count() < 2:
+            return None
         recipe = Recipe.fit(table)
         # A constant column changes no coefficient, and lets a model without features be fitted.
         matrix = recipe.apply(table).withColumn("features", F.array_append("features", 0.0))
-        width = len(recipe.columns) + 1
-        filled = matrix.withColumn("features", Scaling.fit(matrix, width).filled(F.col("features")))
+        fills = Scaling.fit(matrix, recipe.width + 1)
+        filled = matrix.withColumn("features", fills.filled(F.col("features")))
+        scaling = Scaling(fills.means, Scaling.fit(filled, recipe.width + 1).deviations)
         model = fit_estimator(
-            filled,
-            input_vector(Scaling.fit(filled, width), standardised=True),
+            matrix,
+            input_vector(scaling, standardised=True),
             lambda row_count: logistic_regression(row_count).setTol(_CONVERGENCE_TOLERANCE),
         )
-        slopes = model.coefficients.toArray()[:-1].tolist()
-        coefficients = [*zip(recipe.columns, slopes, strict=True), ("intercept", model.intercept)]
-    return literal_rows(table.sparkSession, coefficients, feature="string", coefficient="double")
+        return cls(recipe, scaling, model.coefficients.toArray()[:-1].tolist(), model.intercept)
+
+    def terms(self) -> Column:
+        """What each column of a matrix row's ``features`` adds to its log odds."""
+        scaled = self.scaling.filled_z_scores(F.col("features"))
+        return F.zip_with(scaled, literal_array(self.slopes, "double"), lambda z, slope: z * slope)
+
+
+def standardised_coefficients(table: DataFrame) -> DataFrame:
+    """The ``coefficient`` of each matrix column in the :class:`StandardisedModel`, if there is one."""
+    spark, model = table.sparkSession, StandardisedModel.fit(table)
+    constant = [("intercept", model.intercept)] if model else []
+    intercept = literal_rows(spark, constant, feature="string", coefficient="double")
+    if not model:
+        return intercept
+    slopes = literal_rows(spark, enumerate(model.slopes), position="long", coefficient="double")
+    named_slopes = model.recipe.columns().join(slopes, "position")
+    return stack([named_slopes.select("feature", "coefficient"), intercept])
+
+
+def reason_codes(table: DataFrame, loans: DataFrame) -> DataFrame:
+    """The features that add most to each loan's log odds in the model of the labelled ``table``.
+
+    ``loans`` has the same features. A loan's contributions are ranked within its own row, ties by
+    name, so nothing is shuffled. There are no rows unless both classes occur.
+    """
+    model, candidates, start = StandardisedModel.fit(table), [], 1
+    if model:
+        loans = model.recipe.apply(loans).select("loan_id", "member_id", model.terms().alias("terms"))
+        for feature, width in model.recipe.widths.items():
+            relief = f"aggregate(slice(terms, {start}, {width}), 0D, (sum, term) -> sum - term)"
+            candidates.append(f"struct({relief}, '{feature}')")
+            start += width
+    listed = F.expr(f"array({', '.join(candidates)})")
+    ranked = F.sort_array(listed.cast("array<struct<relief: double, feature: string>>"))
+    reasons = F.posexplode(F.slice(ranked, 1, REASONS_PER_LOAN)).alias("place", "reason")
+    return loans.select("loan_id", "member_id", reasons).select(
+        "loan_id",
+        (F.col("place") + 1).alias("reason_rank"),
+        "member_id",
+        "reason.feature",
+        (0 - F.col("reason.relief")).alias("contribution"),
+    )
 
 
 def importances(spark: SparkSession, scorecard: Scorecard) -> DataFrame:
     """Each matrix column's share of the improvement that a tree ensemble's splits made."""
-    shares = scorecard.classifier.featureImportances.toArray().tolist()
-    rows = [
-        (scorecard.name, DOMAIN_OF[source], column, share)
-        for (column, source), share in zip(scorecard.recipe.sources.items(), shares, strict=True)
-    ]
-    return literal_rows(
-        spark, rows, model="string", domain="string", feature="string", importance="double"
-    )
+    found = enumerate(scorecard.classifier.featureImportances.toArray().tolist())
+    shares = literal_rows(spark, found, position="long", importance="double")
+    domains = literal_rows(spark, DOMAIN_OF.items(), source="string", domain="string")
+    described = scorecard.recipe.columns().join(shares, "position").join(domains, "source")
+    return described.select(F.lit(scorecard.name).alias("model"), "domain", "feature", "importance")
 
 
 def top_features(shares: DataFrame, count: int = TOP_FEATURES) -> DataFrame:

@@ -7,7 +7,7 @@ lost task is simply run again.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.ml.param.shared import (
 )
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.models import dense_layers
@@ -45,6 +45,21 @@ class DenseNetworkModel(
     widths = Param(Params._dummy(), "widths", "the number of units in each layer, input first")
     weights = Param(Params._dummy(), "weights", "the weights and biases of all layers")
 
+    # The weights after each pass of the fit. A model that was saved and loaded has none.
+    snapshots: Sequence[np.ndarray] = ()
+
+    def probability_by_pass(self) -> Column:
+        """The array of the probabilities of class 1 that a row got after each pass."""
+        widths, snapshots = self.getOrDefault("widths"), self.snapshots
+
+        @F.arrow_udf("array<double>")
+        def by_pass(rows: pa.Array) -> pa.Array:
+            matrix = dense_layers.as_matrix(rows, widths[0])
+            found = [dense_layers.probabilities(weights, widths, matrix) for weights in snapshots]
+            return pa.array(list(np.column_stack(found)), pa.list_(pa.float64()))
+
+        return by_pass(vector_to_array(self.getFeaturesCol()))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         widths, weights = self.getOrDefault("widths"), np.array(self.getOrDefault("weights"))
 
@@ -83,11 +98,15 @@ class DenseNetwork(
             steps_per_pass = math.ceil(row_count / rows_per_step)
             weights = dense_layers.initial_weights(widths, self.getSeed())
             state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
+            snapshots = []
             for passes_done in range(self.getMaxIter()):
                 state = self._one_pass(examples, widths, state, passes_done * steps_per_pass)
+                snapshots.append(state[0].copy())
         finally:
             examples.unpersist()
-        return self._copyValues(DenseNetworkModel())._set(widths=widths, weights=state[0].tolist())
+        model = self._copyValues(DenseNetworkModel())._set(widths=widths, weights=state[0].tolist())
+        model.snapshots = snapshots
+        return model
 
     def _one_pass(
         self, examples: DataFrame, widths: list[int], shared: np.ndarray, steps_done: int

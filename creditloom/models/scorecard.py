@@ -51,8 +51,9 @@ class Scorecard:
         """Store the scorecard as the newest one in ``folder``, and return its own path."""
         path = f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
         PipelineModel([self.classifier]).save(f"{path}/classifier")
-        preparation = {"recipe": asdict(self.recipe), "scaling": asdict(self.scaling)}
-        files.write_json(spark, f"{path}/{_MANIFEST}", {"name": self.name, **preparation})
+        self.recipe.save(f"{path}/recipe")
+        manifest = {"name": self.name, "scaling": asdict(self.scaling)}
+        files.write_json(spark, f"{path}/{_MANIFEST}", manifest)
         return path
 
     @staticmethod
@@ -66,7 +67,7 @@ class Scorecard:
         saved = files.matching(spark, f"{folder}/*/{_MANIFEST}")
         if not saved:
             raise FileNotFoundError(f"No scorecard has been saved in {folder}.")
-        manifest = files.read_json(spark, saved[-1])
-        (classifier,) = PipelineModel.load(saved[-1].removesuffix(_MANIFEST) + "classifier").stages
-        recipe, scaling = Recipe(**manifest["recipe"]), Scaling(**manifest["scaling"])
+        manifest, path = files.read_json(spark, saved[-1]), saved[-1].removesuffix(f"/{_MANIFEST}")
+        (classifier,) = PipelineModel.load(f"{path}/classifier").stages
+        recipe, scaling = Recipe.load(spark, f"{path}/recipe"), Scaling(**manifest["scaling"])
         return cls(manifest["name"], recipe, scaling, classifier)

@@ -12,14 +12,14 @@ from creditloom.features.table import BookSummary, feature_table
 from creditloom.features.underwriting import underwriting_table
 from creditloom.labels.first_payment import label_installments, unlabelled
 from creditloom.labels.summaries import class_balance
-from creditloom.models import explanation, study
+from creditloom.models import explanation, study, tuning
 from creditloom.models.classifiers import CLASSIFIERS
 from creditloom.models.experiment import Experiment
 from creditloom.models.scorecard import Scorecard
 from creditloom.operators.concurrent import side_by_side
 from creditloom.operators.frames import stack
-from creditloom.preparation.splits import in_fold, with_fold_by_date
-from creditloom.settings import DEFAULT_AS_OF
+from creditloom.preparation.splits import in_fold
+from creditloom.settings import DEFAULT_AS_OF, MAX_FIT_ROWS
 from creditloom.sources import audit
 from creditloom.sources.loan_book import LoanBook
 from creditloom.storage.output import JobOutput
@@ -27,12 +27,18 @@ from creditloom.storage.scratch import materialize
 
 
 def default_model_run(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Run the whole study: load, label, build features, split, fit five classifiers, compare.
 
     Returns one row per classifier. The run's reports describe the data at each step, each
-    classifier's precision and recall, and the best one's confusion matrix and top features.
+    classifier's precision and recall, and the best one's confusion matrix and top features. All
+    five learn from the same draw of at most ``max_fit_rows`` training rows, and all test rows count.
     """
     book, results = LoanBook(spark, source), JobOutput(spark, output)
     results.report_all(
@@ -40,7 +46,8 @@ def default_model_run(
         status_counts=audit.status_counts(book),
         label_distribution=class_balance(book.installments, as_of),
     )
-    return study.compare_all(Experiment.prepare(feature_table(book, as_of)), results)
+    experiment = Experiment.prepare(feature_table(book, as_of), max_fit_rows=max_fit_rows)
+    return study.compare_all(experiment, results)
 
 
 def train_logistic_regression(
@@ -52,18 +59,28 @@ def train_logistic_regression(
 
 
 def train_decision_tree(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
-    """Fit one unpruned decision tree on the training fold, and score all labelled rows."""
-    experiment = _experiment(spark, source, as_of)
+    """Fit one unpruned tree on at most ``max_fit_rows`` training rows, and score all labels."""
+    experiment = _experiment(spark, source, as_of, max_fit_rows)
     return study.fit_one(experiment, "decision_tree", JobOutput(spark, output))
 
 
 def train_random_forest(
-    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
-    """Fit a forest of 100 unpruned trees on the training fold, and score all labelled rows."""
-    experiment = _experiment(spark, source, as_of)
+    """Fit 100 unpruned trees on at most ``max_fit_rows`` training rows, and score all labels."""
+    experiment = _experiment(spark, source, as_of, max_fit_rows)
     return study.fit_one(experiment, "random_forest", JobOutput(spark, output))
 
 
@@ -83,6 +100,21 @@ def train_neural_network(
     return study.fit_one(experiment, "neural_network", JobOutput(spark, output))
 
 
+def network_training_history(
+    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Show the network's loss and accuracy after each pass, to tell when it starts to overfit."""
+    experiment = _experiment(spark, source, as_of)
+    return study.training_history(experiment, experiment.fit("neural_network"))
+
+
+def boosted_trees_tuning(
+    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Choose the boosted trees' depth and number by cross-validation, and test the winner once."""
+    return tuning.cross_validate(feature_table(LoanBook(spark, source), as_of))
+
+
 def logistic_coefficients(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -91,11 +123,28 @@ def logistic_coefficients(
     return explanation.standardised_coefficients(table)
 
 
-def feature_importance_top20(
+def score_reason_codes(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List the twenty features that matter most to the forest and to the boosted trees."""
-    experiment = _experiment(spark, source, as_of)
+    """Tell the underwriter the three features that raise each loan's risk of default most."""
+    book = LoanBook(spark, source)
+    labels, summary = label_installments(book.installments, as_of), BookSummary.of(book, as_of)
+    table = materialize(summary.describe_labels(labels, book.loans))
+    return explanation.reason_codes(table, summary.describe_loans(book.loans))
+
+
+def feature_importance_top20(
+    spark: SparkSession,
+    source: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    max_fit_rows: int = MAX_FIT_ROWS,
+) -> DataFrame:
+    """List the twenty features that matter most to the forest and to the boosted trees.
+
+    Both learn from the same draw of at most ``max_fit_rows`` training rows.
+    """
+    experiment = _experiment(spark, source, as_of, max_fit_rows)
     ensembles = [name for name, kind in CLASSIFIERS.items() if kind.ranks_features]
     fitted = side_by_side(spark, *(partial(experiment.fit, name) for name in ensembles))
     return explanation.top_features(stack(explanation.importances(spark, card) for card in fitted))
@@ -144,10 +193,11 @@ def underwriting_backtest(
     """Fit on older loans' features at payout, and judge the model on each later quarter's loans.
 
     A random split of the full feature table lets a model see the future twice over. This is the
-    ROC-AUC that it could be expected to reach on new applications.
+    ROC-AUC that it could be expected to reach on new applications: the model and the preparation
+    of its features rest only on the labels that were known when the test period began.
     """
-    split = partial(with_fold_by_date, test_from=as_of - timedelta(days=test_days))
-    experiment = Experiment.prepare(underwriting_table(LoanBook(spark, source), as_of), split)
+    table = underwriting_table(LoanBook(spark, source), as_of, "fpd_deadline")
+    experiment = Experiment.as_of_date(table, as_of - timedelta(days=test_days))
     later = in_fold(experiment.scores(experiment.fit(classifier), "disbursed_at"), "test")
     quarter = F.trunc(F.col("disbursed_at").cast("date"), "quarter")
     quarters = study.by_segment(later.withColumn("payout_quarter", quarter), "payout_quarter")
@@ -177,5 +227,8 @@ def score_unlabelled_loans(
     return results.table("unlabelled_scores").replace(scores)
 
 
-def _experiment(spark: SparkSession, source: str, as_of: datetime) -> Experiment:
-    return Experiment.prepare(feature_table(LoanBook(spark, source), as_of))
+def _experiment(
+    spark: SparkSession, source: str, as_of: datetime, max_fit_rows: int | None = None
+) -> Experiment:
+    table = feature_table(LoanBook(spark, source), as_of)
+    return Experiment.prepare(table, max_fit_rows=max_fit_rows)

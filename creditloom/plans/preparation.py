@@ -1,6 +1,5 @@
 """Jobs that profile the feature table and turn it into model input."""
 
-from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from creditloom.preparation.scaling import Scaling
 from creditloom.settings import DEFAULT_AS_OF, SEED
 from creditloom.sources.loan_book import LoanBook
 from creditloom.storage.output import JobOutput
-from creditloom.storage.scratch import materialize
+from creditloom.storage.scratch import materialize, materialize_alone
 
 # Feature values are compared to this many decimals, so that float error does not break a tie.
 TIE_DECIMALS = 6
@@ -74,6 +73,13 @@ def feature_auc_ranking(
     return exact_auc(cells, "feature", F.round("value", TIE_DECIMALS))
 
 
+def feature_correlations(
+    spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Correlate every two numeric features, to find redundant ones that pruning keeps."""
+    return profile.correlations(_materialized_features(spark, source, as_of))
+
+
 def log_transform_features(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -87,8 +93,8 @@ def one_hot_encoding(
     """Encode the categorical features as 0/1 columns, without each feature's first level."""
     table = materialize(category_table(LoanBook(spark, source), as_of))
     recipe = Recipe.fit(table)
-    cells = recipe.cells(value=F.col("features").cast("array<int>"))
-    encoded = recipe.apply(table).select("installment_id", cells)
+    flags = F.col("features").cast("array<int>")
+    encoded = recipe.cells(recipe.apply(table), "installment_id", value=flags)
     return encoded.withColumnRenamed("feature", "column_name")
 
 
@@ -97,18 +103,19 @@ def model_matrix(
 ) -> DataFrame:
     """Store the numeric model input as ``model_matrix``, and return it cell by cell.
 
-    The stored table has one row per installment. The run's reports hold the recipe, the names of
-    the columns, and the nulls that remain in them.
+    The stored table has one row per installment, with its numbers and the positions of its levels.
+    The run's reports hold the recipe, the levels with their positions, and the nulls that remain.
     """
     table, results = _materialized_features(spark, source, as_of), JobOutput(spark, output)
     recipe = Recipe.fit(table)
-    rows = recipe.apply(table).select("installment_id", "features", "fpd")
+    rows = recipe.apply(table).select("installment_id", "numbers", "indicators", "fpd")
     matrix = results.table("model_matrix").replace(rows)
-    cells = matrix.select("installment_id", recipe.cells(value=F.col("features")), "fpd")
-    gaps = cells.where(F.col("value").isNull()).groupBy("feature")
-    results.record("recipe", {**asdict(recipe), "columns": recipe.columns})
-    results.report("remaining_nulls", gaps.agg(F.count("*").alias("null_count")))
-    return cells
+    numbers = recipe.cells(matrix, value=F.col("numbers"))
+    gaps = numbers.where("value IS NULL").groupBy("feature").agg(F.count("*").alias("null_count"))
+    results.record("recipe", recipe.decisions)
+    results.report_all(levels=recipe.levels, remaining_nulls=gaps)
+    cells = recipe.cells(matrix, "installment_id", "fpd", value=recipe.written_out())
+    return cells.select("installment_id", "feature", "value", "fpd")
 
 
 def impute_missing_features(
@@ -145,12 +152,12 @@ def standardize_features(
     table = _materialized_features(spark, source, as_of)
     recipe = Recipe.fit(table)
     matrix = recipe.apply(splits.with_fold(table))
-    scaling = Scaling.fit(matrix.where(F.col("fold") == "train"), len(recipe.columns))
-    cells = recipe.cells(value=F.col("features"), z=scaling.z_scores(F.col("features")))
-    scaled = matrix.select("installment_id", "fold", cells)
+    scaling = Scaling.fit(matrix.where(F.col("fold") == "train"), recipe.width)
+    row = F.col("features")
+    scaled = recipe.cells(matrix, "installment_id", "fold", value=row, z=scaling.z_scores(row))
     return scaled.select("installment_id", "feature", "fold", "value", "z")
 
 
 def _materialized_features(spark: SparkSession, source: str, as_of: datetime) -> DataFrame:
     """The feature table, for the jobs that scan it more than once."""
-    return materialize(feature_table(LoanBook(spark, source), as_of))
+    return materialize_alone(spark, lambda: feature_table(LoanBook(spark, source), as_of))

@@ -4,13 +4,15 @@ Features are unpivoted and aggregated by name. That is one scan for all of them,
 sends one row per feature across the shuffle. Features that the table lacks are skipped.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from creditloom.features.catalog import categorical_among, numeric_among
-from creditloom.functions.amounts import flag, non_negative
-from creditloom.operators.frames import literal_array, named, names_frame, stack
+from creditloom.functions.amounts import flag, non_negative, or_zero, ratio
+from creditloom.operators.frames import literal_array, literal_rows, named, names_frame, stack
 
 # A feature whose standard deviation is above this is replaced by its logarithm.
 LOG_SCALE_ABOVE = 10_000
@@ -100,6 +102,35 @@ def spread_after_pruning(table: DataFrame) -> DataFrame:
     )
 
 
+def correlations(table: DataFrame) -> DataFrame:
+    """Pearson's ``correlation`` of every two numeric features, over the ``pair_rows`` with both.
+
+    It is null unless both vary within those rows. Pairs of cells go straight into a task's running
+    moments, so each task sends one row per pair of features across the shuffle.
+    """
+    features = sorted(numeric_among(table.columns))
+    first, second = F.col("first"), F.col("second")
+    vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    pearson = ratio(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+    within_range = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
+    measured = (
+        table.select(F.array(*features).cast("array<double>").alias("cells"))
+        .select("cells", F.posexplode("cells").alias("a", "first"))
+        .select("a", "first", F.posexplode("cells").alias("b", "second"))
+        .where((F.col("a") < F.col("b")) & first.isNotNull() & second.isNotNull())
+        .groupBy("a", "b")
+        .agg(*named(pair_rows=F.count("*"), correlation=F.when(vary, within_range)))
+    )
+    listed = ((*one, *other) for one, other in combinations(enumerate(features), 2))
+    kinds = {"a": "int", "feature_a": "string", "b": "int", "feature_b": "string"}
+    pairs = literal_rows(table.sparkSession, listed, **kinds).join(measured, ["a", "b"], "left")
+    return pairs.select(
+        "feature_a",
+        "feature_b",
+        *named(pair_rows=or_zero("pair_rows"), correlation=F.nanvl("correlation", F.lit(None))),
+    )
+
+
 def level_counts(table: DataFrame) -> DataFrame:
     """The ``row_count`` of each ``level``, null included, of each categorical ``feature``."""
     cells = [

@@ -1,70 +1,98 @@
 """The recipe that turns a row of the feature table into a row of the model matrix.
 
-A matrix row is an array of doubles whose positions the recipe names. Columns would not do: levels
-are hand-typed, and Spark cannot tell the column ``gender_WOMAN`` from ``gender_woman``.
+A matrix row is an array of numbers and the positions of the indicators that are 1. Columns would
+not do: levels are hand-typed, so they grow with the data, and Spark cannot tell the column
+``gender_WOMAN`` from ``gender_woman``. The levels stay in a table and are looked up by a join.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.features.arrears import WORST_AMOUNTS
-from creditloom.features.catalog import categorical_among
+from creditloom.features.catalog import CATEGORICAL, categorical_among
 from creditloom.functions.amounts import or_zero
 from creditloom.operators.concurrent import side_by_side
-from creditloom.operators.frames import literal_array, named
+from creditloom.operators.frames import literal_array, literal_rows, named, stack
+from creditloom.operators.joins import lookup
+from creditloom.operators.measures import total
+from creditloom.operators.running import running_totals
 from creditloom.preparation.profile import level_counts, level_of, log_scaled, numeric_actions
-
-# Every level becomes a matrix column and a model weight, so their number has to be bounded.
-MAX_LEVELS = 100_000
+from creditloom.storage import files
+from creditloom.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """Which features are kept, log-scaled and dropped, and the levels of the encoded ones.
+    """Which features are kept, log-scaled and dropped, and how many indicators the others get.
 
-    ``levels`` are in code point order. The first is the baseline and gets no column, so that it,
-    null and any level unseen at fitting all give zeros.
+    ``levels`` holds each ``feature`` and ``level`` with the ``position`` of its indicator, in code
+    point order. A feature's first level is the baseline and has none, so that it, null and any
+    level unseen at fitting all give zeros.
     """
 
     kept: list[str]
     logged: list[str]
     dropped: list[str]
-    levels: dict[str, list[str]]
+    encoded: dict[str, int]
+    levels: DataFrame = field(compare=False)
 
     @classmethod
     def fit(cls, table: DataFrame) -> "Recipe":
         """Profile the features that ``table`` has. It is scanned twice, so materialize it first."""
-        actions, levels = side_by_side(
-            table.sparkSession, lambda: numeric_actions(table), lambda: _levels(table)
+        actions, (encoded, levels) = side_by_side(
+            table.sparkSession, lambda: numeric_actions(table), lambda: _numbered_levels(table)
         )
         kept = [feature for feature, action in actions.items() if action == "keep"]
         logged = [feature for feature, action in actions.items() if action == "log"]
-        used = {*kept, *logged, *levels}
+        used = {*kept, *logged, *encoded}
         features = [*actions, *categorical_among(table.columns)]
-        return cls(kept, logged, [name for name in features if name not in used], levels)
+        return cls(kept, logged, [name for name in features if name not in used], encoded, levels)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Recipe":
+        """The recipe that :meth:`save` stored in ``folder``."""
+        decisions = files.read_json(spark, f"{folder}/decisions.json")
+        return cls(**decisions, levels=spark.read.parquet(f"{folder}/levels"))
+
+    def save(self, folder: str) -> None:
+        """Store the recipe in the new ``folder``."""
+        self.levels.write.parquet(f"{folder}/levels")
+        files.write_json(self.levels.sparkSession, f"{folder}/decisions.json", self.decisions)
+
+    @property
+    def decisions(self) -> dict:
+        """All but the levels, as a small JSON document."""
+        return {name: getattr(self, name) for name in ("kept", "logged", "dropped", "encoded")}
 
     @property
-    def sources(self) -> dict[str, str]:
-        """The name of each matrix column, in order, and the feature that it comes from."""
-        return {
-            **{feature: feature for feature in self.kept},
-            **{f"{feature}_log": feature for feature in self.logged},
-            **{
-                f"{feature}_{level}": feature
-                for feature, levels in self.levels.items()
-                for level in levels[1:]
-            },
-        }
+    def number_columns(self) -> list[str]:
+        """The names of a row's ``numbers``."""
+        return [*self.kept, *(f"{feature}_log" for feature in self.logged)]
 
     @property
-    def columns(self) -> list[str]:
-        """The name of each matrix column, in order."""
-        return list(self.sources)
+    def widths(self) -> dict[str, int]:
+        """The features that yield matrix columns, in the columns' order, and how many each does."""
+        indicators = {feature: width for feature, width in self.encoded.items() if width}
+        return dict.fromkeys([*self.kept, *self.logged], 1) | indicators
+
+    @property
+    def width(self) -> int:
+        """The number of matrix columns."""
+        return sum(self.widths.values())
+
+    def columns(self) -> DataFrame:
+        """Each matrix column's ``position``, its name as ``feature``, and its ``source`` feature."""
+        names = self.number_columns
+        listed = zip(range(len(names)), names, [*self.kept, *self.logged], strict=True)
+        kinds = {"position": "long", "feature": "string", "source": "string"}
+        numbers = literal_rows(self.levels.sparkSession, listed, **kinds)
+        indicators = self._indicator_columns().withColumn("position", F.col("position") + len(names))
+        return stack([numbers, indicators])
 
     def apply(self, table: DataFrame) -> DataFrame:
-        """Add the matrix row as ``features``.
+        """Add the matrix row as ``numbers`` and ``indicators``, and written out as ``features``.
 
         A borrower who is in no ageing snapshot has nothing overdue; all other nulls stay.
         """
@@ -72,29 +100,48 @@ class Recipe:
         def number(feature: str) -> Column:
             return or_zero(feature) if feature in WORST_AMOUNTS else F.col(feature)
 
-        def indicators(feature: str) -> Column:
-            columns = literal_array(self.levels[feature][1:], "string")
-            level = level_of(table, feature)
-            return F.transform(columns, lambda column: column.eqNullSafe(level).cast("double"))
+        rows, found = table, []
+        by_name = self._indicator_columns().select(F.col("feature").alias("_name"), "position")
+        for feature in filter(self.encoded.get, self.encoded):
+            found.append(f"_position_{len(found)}")
+            rows = rows.withColumn("_name", F.concat(F.lit(f"{feature}_"), level_of(table, feature)))
+            rows = lookup(rows, by_name.withColumnRenamed("position", found[-1]), "_name")
 
         numbers = F.array(*map(number, self.kept), *(log_scaled(number(f)) for f in self.logged))
-        row = F.concat(numbers.cast("array<double>"), *map(indicators, self.levels))
-        return table.select("*", row.alias("features", metadata={"columns": self.columns}))
-
-    def cells(self, **arrays: Column) -> Column:
-        """A generator of one row per matrix column: its ``feature`` name and each array's item."""
-        names = literal_array(self.columns, "string")
-        return F.inline(F.arrays_zip(*named(feature=names, **arrays)))
-
-
-def _levels(table: DataFrame) -> dict[str, list[str]]:
-    found = level_counts(table).where(F.col("level").isNotNull()).take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(
-            f"The categorical features have more than {MAX_LEVELS} levels, too many to encode."
-            " Look for free text in their level counts."
+        sparse = rows.select(
+            *table.columns,
+            numbers.cast("array<double>").alias("numbers", metadata={"names": self.number_columns}),
+            F.array_compact(F.array(*found)).cast("array<int>").alias("indicators"),
         )
-    levels: dict[str, list[str]] = {}
-    for feature, level, _ in sorted(found):
-        levels.setdefault(feature, []).append(level)
-    return levels
+        return sparse.withColumn("features", self.written_out())
+
+    def written_out(self) -> Column:
+        """A row's ``numbers`` followed by a 0 or a 1 for each of the ``indicators``."""
+        zeros = F.array_repeat(F.lit(0.0), sum(self.encoded.values()))
+        flags = F.transform(zeros, lambda _, at: F.array_contains("indicators", at).cast("double"))
+        return F.concat("numbers", flags)
+
+    def cells(self, rows: DataFrame, *keep: str, **arrays: Column) -> DataFrame:
+        """A row per row and matrix column: ``keep``, the column's ``feature``, each array's item."""
+        zipped = F.posexplode(F.arrays_zip(*named(**arrays))).alias("position", "cell")
+        cells = rows.select(*keep, zipped).withColumn("position", F.col("position").cast("long"))
+        return lookup(cells, self.columns(), "position").select(*keep, "feature", "cell.*")
+
+    def _indicator_columns(self) -> DataFrame:
+        name = F.concat_ws("_", "feature", "level")
+        placed = self.levels.where(F.col("position").isNotNull())
+        return placed.select("position", *named(feature=name, source=F.col("feature")))
+
+
+def _numbered_levels(table: DataFrame) -> tuple[dict[str, int], DataFrame]:
+    """The ``encoded`` and ``levels`` of a recipe. A feature with many levels is counted in slices."""
+    features = sorted(CATEGORICAL)
+    feature_number = F.array_position(literal_array(features, "string"), F.col("feature")) - 1
+    found = level_counts(table).where(F.col("level").isNotNull())
+    found = materialize(found.select("feature", "level", feature_number.alias("number")))
+    encoded = {name: count - 1 for name, count in sorted(found.groupBy("feature").count().collect())}
+
+    starts = [sum(width for other, width in encoded.items() if other < name) for name in features]
+    counted = running_totals(found, "number", ["level"], {"earlier": total(F.lit(1))})
+    position = literal_array(starts, "long")[F.col("number")] + F.col("earlier") - 1
+    return encoded, materialize(counted.select("feature", "level", position.alias("position")))

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 from datetime import datetime
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.amounts import flag
 from creditloom.functions.instants import instant
 from creditloom.operators.sampling import draw_per_class
 from creditloom.settings import SEED
@@ -34,9 +36,36 @@ def with_fold(
 
 
 def with_fold_by_date(labelled: DataFrame, test_from: datetime) -> DataFrame:
-    """Add ``fold``: 'test' for the loans paid out from ``test_from`` on, 'train' for the rest."""
-    is_test = F.col("disbursed_at") >= instant(test_from)
-    return labelled.withColumn("fold", F.when(is_test, "test").otherwise("train"))
+    """Add ``fold``: 'test' for loans paid out from ``test_from`` on, 'train' for labels known then.
+
+    Rows of earlier loans whose ``fpd_deadline`` had not yet passed are in neither, and are left out.
+    """
+    split = instant(test_from)
+    is_test, is_known = F.col("disbursed_at") >= split, F.col("fpd_deadline") < split
+    folded = labelled.withColumn("fold", F.when(is_test, "test").otherwise("train"))
+    return folded.where(is_test | is_known)
+
+
+def at_most(labelled: DataFrame, row_count: int, seed: int = SEED) -> Column:
+    """A condition that holds for ``row_count`` rows, or all if fewer, with the classes' shares."""
+
+    def quotas(sizes: Mapping[int, int]) -> Mapping[int, int]:
+        if sum(sizes.values()) <= row_count:
+            return sizes
+        defaults = round(Fraction(sizes[1] * row_count, sum(sizes.values())))
+        return {0: row_count - defaults, 1: defaults}
+
+    return draw_per_class(labelled, "fpd", "installment_id", quotas, seed, "fit")
+
+
+def even_parts(labelled: DataFrame, parts: int, seed: int = SEED) -> Column:
+    """The number, from 0, of each row's part when both classes are divided as evenly as can be."""
+
+    def quotas(first_parts: int, sizes: Mapping[int, int]) -> dict[int, int]:
+        return {label: size * first_parts // parts for label, size in sizes.items()}
+
+    draw = partial(draw_per_class, labelled, "fpd", "installment_id", seed=seed, purpose="parts")
+    return sum(flag(~draw(partial(quotas, first_parts))) for first_parts in range(1, parts))
 
 
 def in_fold(rows: DataFrame, fold: str) -> DataFrame:

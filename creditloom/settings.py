@@ -11,3 +11,7 @@ GRACE_DAYS = 5
 
 # Seed of every split, sample and model.
 SEED = 42
+
+# Unpruned trees grow with the rows that they learn from, and every scoring task holds a copy. Jobs
+# that fit them draw at most this many training rows unless they are given another ``max_fit_rows``.
+MAX_FIT_ROWS = 50_000

@@ -33,6 +33,11 @@ def by_key(result: DataFrame) -> dict:
     return {row[0]: row[1:] for row in rows_of(result)}
 
 
+def column_names(recipe) -> list[str]:
+    """The names of a recipe's matrix columns, in order."""
+    return [name for _, name, _ in rows_of(recipe.columns())]
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows that may hold nulls."""
     return sorted(rows, key=lambda row: [(cell is None, cell) for cell in row])
@@ -51,12 +56,11 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a DuckDB statement over the loan book in ``folder``."""
+    """The columns and rows of a DuckDB statement over the tables in ``folder``."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     answer = connection.sql(sql)
     return list(answer.columns), answer.fetchall()
 

@@ -1,25 +1,26 @@
 """Fitting, explaining, saving and applying the classifiers."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from creditloom.features.catalog import DOMAINS
-from creditloom.models import explanation
-from creditloom.models.classifiers import (
-    CLASSIFIERS,
-    MAX_LEAVES,
-    SETTINGS_PREFIX,
-    configured_estimator,
-    smallest_leaf,
-)
+from creditloom.features.table import BookSummary
+from creditloom.features.underwriting import underwriting_table
+from creditloom.models import explanation, study, tuning
+from creditloom.models.classifiers import CLASSIFIERS, SETTINGS_PREFIX, configured_estimator
 from creditloom.models.experiment import Experiment
 from creditloom.models.scorecard import Scorecard
 from creditloom.plans import labels, models, preparation
+from creditloom.preparation.splits import even_parts
+from creditloom.settings import DEFAULT_AS_OF
 from creditloom.sources.loan_book import LoanBook
+from creditloom.storage.scratch import materialize
 from creditloom.storage.tables import StoredTable
-from tests.support import by_key, read_report, rows_of, session_settings
+from tests.support import by_key, column_names, read_report, rows_of, session_settings
 
 # The least ROC-AUC that each classifier must reach on the largest test book.
 AUC_FLOORS = {
@@ -63,12 +64,38 @@ def test_coefficients_are_the_optimum(experiment):
     optimum = newton_fit((rows - rows.mean(axis=0)) / rows.std(axis=0), outcomes)
 
     found = dict(rows_of(explanation.standardised_coefficients(experiment.table)))
-    expected = dict(zip([*experiment.recipe.columns, "intercept"], optimum, strict=True))
+    expected = dict(zip([*column_names(experiment.recipe), "intercept"], optimum, strict=True))
     assert found == pytest.approx(expected, abs=1e-4)
 
 
-def test_one_class_has_no_coefficients(experiment):
-    assert explanation.standardised_coefficients(experiment.table.where("fpd = 0")).isEmpty()
+def test_one_class_has_no_coefficients_and_no_reasons(experiment):
+    calm = experiment.table.where("fpd = 0")
+    assert explanation.standardised_coefficients(calm).isEmpty()
+    assert explanation.reason_codes(calm, calm.withColumn("member_id", F.lit(1))).isEmpty()
+
+
+def test_reasons_are_the_largest_contributions_at_the_optimum(
+    spark, sample_book, experiment, monkeypatch
+):
+    book, recipe = LoanBook(spark, sample_book), experiment.recipe
+    summary = BookSummary.of(book, DEFAULT_AS_OF)
+    monkeypatch.setattr(BookSummary, "of", lambda *_: summary)
+    rows, outcomes = as_arrays(recipe.apply(experiment.table))
+    rows = np.where(np.isnan(rows), np.nanmean(rows, axis=0), rows)
+    *slopes, _ = newton_fit((rows - rows.mean(axis=0)) / rows.std(axis=0), outcomes)
+    loans = recipe.apply(summary.describe_loans(book.loans))
+    loans = by_key(loans.select("loan_id", "member_id", "features"))
+    sources = np.array([source for *_, source in rows_of(recipe.columns())])
+
+    reasons = rows_of(models.score_reason_codes(spark, sample_book))
+    ranks = [(loan, rank, member) for loan, (member, _) in loans.items() for rank in (1, 2, 3)]
+    assert [row[:3] for row in reasons] == ranks
+    for loan, rank, _, feature, contribution in reasons[::7]:
+        scaled = (np.array(loans[loan][1], float) - rows.mean(axis=0)) / rows.std(axis=0)
+        terms = np.nan_to_num(scaled) * slopes
+        by_feature = {source: terms[sources == source].sum() for source in set(sources)}
+        assert contribution == pytest.approx(by_feature[feature], abs=0.002)
+        assert contribution == pytest.approx(sorted(by_feature.values())[-rank], abs=0.002)
 
 
 def test_logistic_regression_reaches_the_optimum_of_the_training_rows(experiment):
@@ -144,17 +171,18 @@ def test_top_features_are_ranked_per_model(spark, sample_book, experiment, share
     for name in ("boosted_trees", "random_forest"):
         _, ranks, columns, shares = zip(*(row for row in ranked if row[0] == name), strict=True)
         assert list(ranks) == list(range(1, 21))
-        assert len(set(columns) & set(experiment.recipe.columns)) == 20
+        assert len(set(columns) & set(column_names(experiment.recipe))) == 20
         assert list(shares) == sorted(shares, reverse=True) and 0 < sum(shares) <= 1
 
 
 def test_domains_share_all_importance(spark, sample_book, experiment, shared_experiment):
     domains = by_key(models.domain_top_features(spark, sample_book))
     assert set(domains) == set(DOMAINS)
-    assert sum(count for count, *_ in domains.values()) == len(experiment.recipe.columns)
+    assert sum(count for count, *_ in domains.values()) == len(column_names(experiment.recipe))
     assert sum(total for _, total, *_ in domains.values()) == pytest.approx(1)
+    sources = {name: source for _, name, source in rows_of(experiment.recipe.columns())}
     for domain, (_, total, top_feature, top_importance) in domains.items():
-        assert experiment.recipe.sources[top_feature] in DOMAINS[domain]
+        assert sources[top_feature] in DOMAINS[domain]
         assert top_importance <= total
 
 
@@ -193,9 +221,100 @@ def test_session_settings_override_parameters(spark):
     assert estimator.getMaxIter() == 200
 
 
-def test_trees_are_unpruned_until_they_would_not_fit():
-    assert smallest_leaf(160_000, trees=100) == 1 < smallest_leaf(160_001, trees=100)
-    assert 100 * 10**10 / smallest_leaf(10**10, trees=100) <= MAX_LEAVES
+def test_a_bound_limits_the_fitted_rows_but_neither_prunes_nor_skips_scores(experiment):
+    bounded = Experiment.of(experiment.table, experiment.recipe, max_fit_rows=200)
+    training = experiment.table.where("fold = 'train'")
+    share = training.agg(F.avg("fpd")).first()[0]
+    drawn = training.where(bounded.is_drawn)
+    assert drawn.agg(F.count("*"), F.sum("fpd")).first() == (200, round(200 * share))
+
+    tree = bounded.fit("decision_tree")
+    assert tree.classifier._java_obj.rootNode().impurityStats().count() == 200
+    assert tree.score(drawn, "fpd").where("probability != fpd").isEmpty()
+    assert bounded.scores(tree).count() == experiment.table.count()
+
+
+@pytest.mark.parametrize("name", ["decision_tree", "random_forest"])
+def test_trees_are_unpruned_at_any_size(spark, name):
+    estimator = configured_estimator(spark, name, 10**10)
+    assert (estimator.getMinInstancesPerNode(), estimator.getMaxDepth()) == (1, 30)
+
+
+@pytest.mark.parametrize("name", sorted(set(CLASSIFIERS) - {"logistic_regression"}))
+def test_a_model_does_not_depend_on_the_number_of_cores(spark, experiment, small_models, name):
+    settings, scores = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (1, 16):
+            settings.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            scores.append(rows_of(experiment.scores(experiment.fit(name))))
+    finally:
+        settings.remove("spark.default.parallelism")
+    assert scores[0] == scores[1]
+
+
+def test_the_history_ends_with_the_fitted_network(experiment, small_models):
+    network = experiment.fit("neural_network")
+    history = rows_of(study.training_history(experiment, network))
+    scores = experiment.scores(network).withColumn("held", experiment.in_validation)
+    rows = scores.where("fold = 'train'").toArrow().to_pandas()
+    rows["loss"] = -np.log(np.where(rows.fpd == 1, rows.probability, 1 - rows.probability))
+    rows["right"] = rows.fpd == rows.prediction
+    measures = rows.groupby("held")[["loss", "right"]].mean().to_numpy().ravel()
+    assert [line[0] for line in history] == [1, 2, 3] and history[0][4] > history[-1][4]
+    counts = len(rows), rows.held.sum(), rows.fpd[rows.held].sum()
+    assert history[-1] == pytest.approx((3, *counts, *measures))
+
+
+def test_the_first_trees_of_an_ensemble_are_the_smaller_ensemble(experiment):
+    larger, smaller = (experiment.fit("boosted_trees", maxIter=trees) for trees in (4, 2))
+    shortened = tuning.first_trees(larger, 2)
+    assert rows_of(experiment.scores(shortened)) == rows_of(experiment.scores(smaller))
+
+
+def test_parts_divide_each_class_evenly(experiment):
+    parts = experiment.table.groupBy("fpd", even_parts(experiment.table, 3)).count()
+    for label in (0, 1):
+        sizes = [count for fpd, _, count in rows_of(parts) if fpd == label]
+        assert len(sizes) == 3 and max(sizes) - min(sizes) <= 1
+
+
+def test_tuning_ranks_all_candidates_and_tests_the_winner(sample_features, experiment, monkeypatch):
+    monkeypatch.setattr(tuning, "TREE_COUNTS", (1, 2, 4))
+    ranking = tuning.cross_validate(sample_features).orderBy("auc_rank").collect()
+    assert [line.auc_rank for line in ranking] == [1, 2, 3, 4, 5, 6]
+    assert ranking == sorted(ranking, key=lambda line: (-line.mean_auc, line.trees, line.max_depth))
+    assert all(line.min_auc <= line.mean_auc <= line.max_auc for line in ranking)
+    winner, *others = ranking
+    assert all(line.test_auc is None for line in others)
+    refitted = experiment.fit("boosted_trees", maxDepth=winner.max_depth, maxIter=winner.trees)
+    tested = study.by_segment(experiment.scores(refitted), "model").first()
+    assert (winner.test_rows, winner.test_auc) == (tested.test_rows, pytest.approx(tested.roc_auc))
+
+
+@pytest.mark.parametrize("rows", ["fpd = 0", "false"])
+def test_tuning_without_both_classes_measures_nothing(sample_features, rows):
+    ranking = rows_of(tuning.cross_validate(sample_features.where(rows)))
+    assert [line[7] for line in ranking] == [1, 3, 5, 2, 4, 6]
+    assert {(*line[4:7], line[8]) for line in ranking} == {(None,) * 4}
+
+
+def test_nothing_known_only_after_the_split_shapes_the_backtest(spark, sample_book):
+    split = datetime(2024, 7, 1)
+    table = underwriting_table(LoanBook(spark, sample_book), DEFAULT_AS_OF, "fpd_deadline")
+    table = materialize(table.withColumn("gender", F.expr("string(loan_id % 3)")))
+    is_later = f"greatest(fpd_deadline, disbursed_at) >= TIMESTAMP_NTZ '{split}'"
+    assert not table.where(f"{is_later} AND disbursed_at < TIMESTAMP_NTZ '{split}'").isEmpty()
+    changes = {"fpd": "1 - fpd", "gender": "'new'", "loan_cycle": "loan_id * 1000"}
+    other = table.withColumns(
+        {name: F.expr(f"IF({is_later}, {value}, {name})") for name, value in changes.items()}
+    )
+    first, second = (
+        Experiment.as_of_date(each, split).fit("logistic_regression", maxIter=5)
+        for each in (table, other)
+    )
+    assert first.recipe == second.recipe
+    assert list(first.classifier.coefficients) == pytest.approx(list(second.classifier.coefficients))
 
 
 @pytest.mark.slow
@@ -206,8 +325,15 @@ def test_features_at_payout_rank_later_loans(spark, data_folder):
 
 
 @pytest.mark.slow
-def test_the_whole_study_at_full_size(spark, data_folder, tmp_path):
-    folder = str(data_folder / "sf0.1")
+def test_the_whole_study_at_full_size(spark, data_folder, tmp_path, monkeypatch):
+    folder, fit, fitted = str(data_folder / "sf0.1"), Experiment.fit, {}
+
+    def fit_once(experiment, name):
+        if name not in fitted:
+            fitted[name] = fit(experiment, name)
+        return fitted[name]
+
+    monkeypatch.setattr(Experiment, "fit", fit_once)
     compared = models.default_model_run(spark, folder, output=str(tmp_path))
     ranking = compared.orderBy("auc_rank").collect()
     label_count = labels.fpd_label(spark, folder).count()
@@ -229,3 +355,6 @@ def test_the_whole_study_at_full_size(spark, data_folder, tmp_path):
     }
     assert {name: len(read_report(tmp_path, name)) for name in lines} == lines
     assert read_report(tmp_path, "status_counts") and read_report(tmp_path, "missing_values")
+
+    segments = models.auc_by_borrower_history(spark, folder).collect()
+    assert len(segments) == 2 and all(segment.roc_auc >= 0.62 for segment in segments)

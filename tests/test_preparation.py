@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.plans import preparation
-from creditloom.preparation import imputation, profile, recipe, splits
+from creditloom.preparation import imputation, profile, splits
 from creditloom.preparation.recipe import Recipe
 from creditloom.preparation.scaling import Scaling
 from creditloom.storage.tables import StoredTable
-from tests.support import by_key, frame, read_report, rows_of
+from tests.support import by_key, column_names, frame, read_report, rows_of
 
 
 @pytest.fixture
@@ -45,7 +45,7 @@ def labelled(spark, non_defaults, defaults):
 def test_the_recipe_drops_logs_encodes_and_fills(small_table):
     fitted = Recipe.fit(small_table)
     assert fitted.dropped == ["member_age", "penalty_count", "occupation"]
-    assert fitted.columns == [
+    assert column_names(fitted) == [
         *("loan_cycle", "savings_balance_log", "max_par30_amount_log"),
         *("gender_B", "gender_b", "is_collateral_based_True"),
     ]
@@ -57,15 +57,35 @@ def test_the_recipe_drops_logs_encodes_and_fills(small_table):
 
 
 def test_an_unseen_level_gives_zeros(spark):
-    fitted = Recipe(kept=[], logged=[], dropped=[], levels={"gender": ["a", "b", "c"]})
+    fitted = Recipe.fit(frame(spark, "gender string", [["a"], ["b"], ["c"]]))
     encoded = fitted.apply(frame(spark, "gender string", [["c"], ["new"]]))
-    assert rows_of(encoded) == [("c", [0, 1]), ("new", [0, 0])]
+    assert by_key(encoded.drop("numbers")) == {"c": ([1], [0, 1]), "new": ([], [0, 0])}
 
 
-def test_free_text_is_not_collected(small_table, monkeypatch):
-    monkeypatch.setattr(recipe, "MAX_LEVELS", 4)
-    with pytest.raises(ValueError, match="more than 4 levels"):
-        Recipe.fit(small_table)
+def test_any_number_of_levels_is_encoded_sparsely(spark):
+    table = spark.range(120_000).selectExpr(
+        "id", "string(id % 2) AS gender", "lpad(string(id), 6, '0') AS occupation"
+    )
+    fitted = Recipe.fit(table)
+    assert fitted.encoded == {"gender": 1, "occupation": 119_999}
+    expected = F.array_compact(F.expr("array(IF(id % 2 = 1, 0, NULL), int(nullif(id, 0)))"))
+    assert fitted.apply(table).where(F.col("indicators") == expected).count() == 120_000
+
+
+def test_correlations_use_the_rows_that_have_both_features(spark):
+    table = frame(
+        spark,
+        "loan_cycle int, member_age long, penalty_count long, savings_balance double",
+        [(1, 5, 7, 1e12 + 3), (2, 5, None, 1e12 + 1), (3, None, None, 1e12 + 2), (None, 6, 8, None)],
+    )
+    assert {row[:2]: row[2:] for row in rows_of(profile.correlations(table))} == {
+        ("loan_cycle", "member_age"): (2, None),
+        ("loan_cycle", "penalty_count"): (1, None),
+        ("loan_cycle", "savings_balance"): (3, pytest.approx(-0.5)),
+        ("member_age", "penalty_count"): (2, pytest.approx(1)),
+        ("member_age", "savings_balance"): (2, None),
+        ("penalty_count", "savings_balance"): (1, None),
+    }
 
 
 def test_a_deviation_of_exactly_the_limit_is_very_high_but_not_logged(spark):
@@ -153,7 +173,10 @@ def test_the_matrix_is_stored_with_its_recipe(
     stored = StoredTable(spark, str(tmp_path / "model_matrix")).read()
     recorded = json.loads(next(tmp_path.glob("reports/*/recipe.json")).read_text())
     assert stored.count() == sample_features.count()
-    assert stored.schema["features"].metadata["columns"] == recorded["columns"]
+    names = recorded["kept"] + [f"{feature}_log" for feature in recorded["logged"]]
+    assert stored.schema["numbers"].metadata["names"] == names
+    levels = Counter(line["feature"] for line in read_report(tmp_path, "levels"))
+    assert {feature: count - 1 for feature, count in levels.items()} == recorded["encoded"]
     assert "caste_category" in recorded["dropped"] and "interest_burden" in recorded["logged"]
     with_gaps = {line["feature"] for line in read_report(tmp_path, "remaining_nulls")}
     assert "member_age" in with_gaps and "max_overdue_0_30" not in with_gaps

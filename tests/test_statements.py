@@ -23,6 +23,7 @@ FIXED_LINES = {
     "collateral_ratio_buckets": 3,
     "feature_std_report": 62,
     "feature_auc_ranking": 62,
+    "feature_correlations": 1891,
     "feature_pruning": 69,
     "impute_missing_features": 69,
     "final_std_summary": 1,
