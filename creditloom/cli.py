@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,8 @@ from creditloom.session import start_session
 from creditloom.sources.schemas import IncompleteSourceError
 from creditloom.storage import files
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _JOB_MODULES = (loading, labels, features, underwriting, preparation, models, streams)
 
 # How each keyword parameter of a job is given on the command line.
@@ -27,11 +29,12 @@ _OPTIONS = {
     "seed": {"type": int, "help": "seed of the draw"},
     "grace_periods": {"type": int, "nargs": "+", "help": "grace periods to compare, in days"},
     "test_days": {"type": int, "help": "length of the period before the extract to test on"},
+    "block_list": {"help": "Parquet table with a column of URLs to block"},
     "readers": {"type": int, "help": "connections to the database at a time"},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """All jobs by name: the public functions of the modules in :mod:`creditloom.plans`."""
     return {
         name: job
@@ -41,9 +44,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or show its result."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run one of the ``offered`` jobs, by default the loan book's, and save or show its result."""
+    offered = offered or jobs()
+    parser = _parser(offered)
     given = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -53,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{given['save']} exists already; --save takes a new folder.\n")
     options = {name: value for name, value in given.items() if name in _OPTIONS}
     try:
-        result = jobs()[given["job"]](spark, given["source"], **options)
+        result = offered[given["job"]](spark, given["source"], **options)
     except (IncompleteSourceError, FileNotFoundError) as problem:
         parser.exit(1, f"{problem}\n")
     if given["save"]:
@@ -62,13 +66,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given["show"], truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="creditloom", description="Run a job on a loan book.")
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="creditloom", description="Run a job on a folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("source", help="folder of the loan book's Parquet tables")
+        command.add_argument("source", help="folder of the Parquet tables that the job reads")
         for option, default in (job.__kwdefaults__ or {}).items():
             spelling = "--" + option.replace("_", "-")
             command.add_argument(spelling, default=default, **_OPTIONS[option])

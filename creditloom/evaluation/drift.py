@@ -29,8 +29,8 @@ def stability_by_quarter(
 ) -> DataFrame:
     """The population stability index ``psi`` of each feature in each later payout quarter.
 
-    The baseline is the loans paid out before ``baseline_end``; without any, the index is null. Above
-    about 0.25 a model is usually refitted. The table is read once, into counts per distinct value.
+    The baseline is the loans paid out before ``baseline_end``; without any, the index is null.
+    Above about 0.25 a model is usually refitted. The table is read once, into counts per value.
     """
     paid_out = F.col("disbursed_at")
     quarter = F.when(paid_out >= instant(baseline_end), quarter_start(paid_out))

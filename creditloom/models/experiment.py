@@ -90,7 +90,7 @@ class Experiment:
     def of(cls, table: DataFrame, recipe: Recipe, max_fit_rows: int | None = None) -> "Experiment":
         """Take fill values and scales from the whole training fold of ``table``.
 
-        Given ``max_fit_rows``, every model learns from the same draw of at most so many of its rows.
+        Given ``max_fit_rows``, every model learns from the same draw of at most so many rows.
         """
         if not recipe.width:
             raise ValueError("No feature varies among the rows, so nothing can be learned.")

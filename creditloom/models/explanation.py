@@ -55,7 +55,7 @@ class StandardisedModel:
 
 
 def standardised_coefficients(table: DataFrame) -> DataFrame:
-    """The ``coefficient`` of each matrix column in the :class:`StandardisedModel`, if there is one."""
+    """The ``coefficient`` of each matrix column in the :class:`StandardisedModel`, if any."""
     spark, model = table.sparkSession, StandardisedModel.fit(table)
     constant = [("intercept", model.intercept)] if model else []
     intercept = literal_rows(spark, constant, feature="string", coefficient="double")
@@ -74,7 +74,7 @@ def reason_codes(table: DataFrame, loans: DataFrame) -> DataFrame:
     """
     model, candidates, start = StandardisedModel.fit(table), [], 1
     if model:
-        loans = model.recipe.apply(loans).select("loan_id", "member_id", model.terms().alias("terms"))
+        loans = model.recipe.apply(loans).withColumn("terms", model.terms())
         for feature, width in model.recipe.widths.items():
             relief = f"aggregate(slice(terms, {start}, {width}), 0D, (sum, term) -> sum - term)"
             candidates.append(f"struct({relief}, '{feature}')")

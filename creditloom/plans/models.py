@@ -38,7 +38,7 @@ def default_model_run(
 
     Returns one row per classifier. The run's reports describe the data at each step, each
     classifier's precision and recall, and the best one's confusion matrix and top features. All
-    five learn from the same draw of at most ``max_fit_rows`` training rows, and all test rows count.
+    five learn from the same draw of at most ``max_fit_rows`` training rows.
     """
     book, results = LoanBook(spark, source), JobOutput(spark, output)
     results.report_all(

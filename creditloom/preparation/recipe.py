@@ -83,13 +83,13 @@ class Recipe:
         return sum(self.widths.values())
 
     def columns(self) -> DataFrame:
-        """Each matrix column's ``position``, its name as ``feature``, and its ``source`` feature."""
+        """Each matrix column's ``position``, its name as ``feature``, and its ``source``."""
         names = self.number_columns
         listed = zip(range(len(names)), names, [*self.kept, *self.logged], strict=True)
         kinds = {"position": "long", "feature": "string", "source": "string"}
         numbers = literal_rows(self.levels.sparkSession, listed, **kinds)
-        indicators = self._indicator_columns().withColumn("position", F.col("position") + len(names))
-        return stack([numbers, indicators])
+        after_numbers = F.col("position") + len(names)
+        return stack([numbers, self._indicator_columns().withColumn("position", after_numbers)])
 
     def apply(self, table: DataFrame) -> DataFrame:
         """Add the matrix row as ``numbers`` and ``indicators``, and written out as ``features``.
@@ -104,8 +104,9 @@ class Recipe:
         by_name = self._indicator_columns().select(F.col("feature").alias("_name"), "position")
         for feature in filter(self.encoded.get, self.encoded):
             found.append(f"_position_{len(found)}")
-            rows = rows.withColumn("_name", F.concat(F.lit(f"{feature}_"), level_of(table, feature)))
-            rows = lookup(rows, by_name.withColumnRenamed("position", found[-1]), "_name")
+            name = F.concat(F.lit(f"{feature}_"), level_of(table, feature))
+            positions = by_name.withColumnRenamed("position", found[-1])
+            rows = lookup(rows.withColumn("_name", name), positions, "_name")
 
         numbers = F.array(*map(number, self.kept), *(log_scaled(number(f)) for f in self.logged))
         sparse = rows.select(
@@ -122,7 +123,7 @@ class Recipe:
         return F.concat("numbers", flags)
 
     def cells(self, rows: DataFrame, *keep: str, **arrays: Column) -> DataFrame:
-        """A row per row and matrix column: ``keep``, the column's ``feature``, each array's item."""
+        """One row per cell: ``keep``, the matrix column's ``feature`` and each array's item."""
         zipped = F.posexplode(F.arrays_zip(*named(**arrays))).alias("position", "cell")
         cells = rows.select(*keep, zipped).withColumn("position", F.col("position").cast("long"))
         return lookup(cells, self.columns(), "position").select(*keep, "feature", "cell.*")
@@ -134,12 +135,13 @@ class Recipe:
 
 
 def _numbered_levels(table: DataFrame) -> tuple[dict[str, int], DataFrame]:
-    """The ``encoded`` and ``levels`` of a recipe. A feature with many levels is counted in slices."""
+    """The ``encoded`` and ``levels`` of a recipe. Many levels are counted off in slices."""
     features = sorted(CATEGORICAL)
     feature_number = F.array_position(literal_array(features, "string"), F.col("feature")) - 1
     found = level_counts(table).where(F.col("level").isNotNull())
     found = materialize(found.select("feature", "level", feature_number.alias("number")))
-    encoded = {name: count - 1 for name, count in sorted(found.groupBy("feature").count().collect())}
+    sizes = found.groupBy("feature").count().collect()
+    encoded = {feature: size - 1 for feature, size in sorted(sizes)}
 
     starts = [sum(width for other, width in encoded.items() if other < name) for name in features]
     counted = running_totals(found, "number", ["level"], {"earlier": total(F.lit(1))})

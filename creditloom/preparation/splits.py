@@ -38,7 +38,7 @@ def with_fold(
 def with_fold_by_date(labelled: DataFrame, test_from: datetime) -> DataFrame:
     """Add ``fold``: 'test' for loans paid out from ``test_from`` on, 'train' for labels known then.
 
-    Rows of earlier loans whose ``fpd_deadline`` had not yet passed are in neither, and are left out.
+    Rows of earlier loans whose ``fpd_deadline`` had not yet passed are left out.
     """
     split = instant(test_from)
     is_test, is_known = F.col("disbursed_at") >= split, F.col("fpd_deadline") < split

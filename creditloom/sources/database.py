@@ -74,7 +74,8 @@ class _Cut(NamedTuple):
         """The condition for the rows before the cut. Nulls come first."""
         condition = f"{key} < {self.key} OR {key} IS NULL"
         if self.second is not None:
-            condition += f" OR {key} = {self.key} AND ({second} < {self._value} OR {second} IS NULL)"
+            earlier = f"{second} < {self._value} OR {second} IS NULL"
+            condition += f" OR {key} = {self.key} AND ({earlier})"
         return f"({condition})"
 
     def onwards(self, key: str, second: str | None) -> str:
@@ -143,7 +144,7 @@ class Database:
         cuts = self._even_cuts(table, *order, readers)
         if not cuts:
             return whole
-        between = (f"{low.onwards(*order)} AND {high.before(*order)}" for low, high in pairwise(cuts))
+        between = (f"{cut.onwards(*order)} AND {end.before(*order)}" for cut, end in pairwise(cuts))
         return self._load(table, [cuts[0].before(*order), *between, cuts[-1].onwards(*order)])
 
     def loan_book_table(self, name: str, readers: int = DEFAULT_READERS) -> DataFrame:

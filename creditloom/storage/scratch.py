@@ -53,7 +53,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``build`` returns, and release the scratch tables that it made on the way."""
+    """Materialize what ``build`` returns, and release the scratch tables that it made."""
     folder = scratch_folder(spark)
     with scratch_scope():
         return _written(build(), folder)

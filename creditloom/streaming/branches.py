@@ -19,7 +19,9 @@ from creditloom.storage.tables import StoredTable
 from creditloom.streaming.sink import remember, table_writer
 
 OUTCOME_COLUMNS = "branch_id long, due_date timestamp_ntz, labelled long, defaults long"
-NPA_COLUMNS = "branch_id long, ageing_rows long, npa_rows long, branch_npa_rate double, npa_loans long"
+NPA_COLUMNS = (
+    "branch_id long, ageing_rows long, npa_rows long, branch_npa_rate double, npa_loans long"
+)
 
 
 def first_payment_outcomes(

@@ -17,7 +17,8 @@ from creditloom.streaming.sink import remember, table_writer
 SAVINGS_STATE = "totals_by_period"
 
 SAVINGS_COLUMNS = """member_id long, transaction_count long, total_deposits double,
-    total_withdrawals double, deposit_consistency_months long, last_savings_txn_date timestamp_ntz"""
+    total_withdrawals double, deposit_consistency_months long,
+    last_savings_txn_date timestamp_ntz"""
 RUN_COLUMNS = "member_id long, max_consecutive_missed long, current_missed long"
 EXPOSURE_COLUMNS = """guarantor_member_id long, snapshots_seen long, active_guarantee_count int,
     borrowers_overdue_count int, circular_guarantee_flag boolean, guarantor_burden_tier string,

@@ -114,7 +114,8 @@ def test_a_huge_credit_outside_a_period_leaves_no_trace_in_it(spark, tmp_path, w
             for moment, credit in credits.items()
         ],
     )
-    assert underwriting.savings_features_at_disbursal(spark, book).first().avg_monthly_deposit == 10.01
+    found = underwriting.savings_features_at_disbursal(spark, book)
+    assert found.first().avg_monthly_deposit == 10.01
 
 
 def records(columns: str, *rows: tuple) -> list[dict]:
@@ -176,7 +177,12 @@ def village(tmp_path_factory):
 WORKED_OUT = {
     "attendance_trend_features": [(1, 4, 2, 0.75, 0.5, -0.25), (2, 0, 0, None, None, None)],
     "group_profile_features": [(7, 2, 13, ago(90), 1), (8, 1, 1, ago(91), 0)],
-    "loan_limit_utilization": [(1, 300, 200, 1), (2, 200, 50, 0), (3, 0, None, 1), (4, None, None, 0)],
+    "loan_limit_utilization": [
+        (1, 300, 200, 1),
+        (2, 200, 50, 0),
+        (3, 0, None, 1),
+        (4, None, None, 0),
+    ],
     "kyc_member_features": [(1, ago(60), "PENDING", 4, 3, 1, 340)],
     "kyc_loan_timing": [(1, -240, 0), (2, 10, 1), (3, None, 0), (4, None, 0)],
     "group_default_rate": [(7, 2, 1, 0.5), (8, 1, 0, 0.0)],

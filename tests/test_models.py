@@ -314,7 +314,7 @@ def test_nothing_known_only_after_the_split_shapes_the_backtest(spark, sample_bo
         for each in (table, other)
     )
     assert first.recipe == second.recipe
-    assert list(first.classifier.coefficients) == pytest.approx(list(second.classifier.coefficients))
+    np.testing.assert_allclose(first.classifier.coefficients, second.classifier.coefficients, 1e-6)
 
 
 @pytest.mark.slow

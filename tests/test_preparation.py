@@ -76,7 +76,12 @@ def test_correlations_use_the_rows_that_have_both_features(spark):
     table = frame(
         spark,
         "loan_cycle int, member_age long, penalty_count long, savings_balance double",
-        [(1, 5, 7, 1e12 + 3), (2, 5, None, 1e12 + 1), (3, None, None, 1e12 + 2), (None, 6, 8, None)],
+        [
+            (1, 5, 7, 1e12 + 3),
+            (2, 5, None, 1e12 + 1),
+            (3, None, None, 1e12 + 2),
+            (None, 6, 8, None),
+        ],
     )
     assert {row[:2]: row[2:] for row in rows_of(profile.correlations(table))} == {
         ("loan_cycle", "member_age"): (2, None),

@@ -60,7 +60,8 @@ def test_every_file_must_have_the_columns(
 
 def test_a_partitioned_table_is_read_in_batch_and_as_a_stream(spark, awkward_book, tmp_path):
     book, copy = LoanBook(spark, awkward_book), LoanBook(spark, str(tmp_path))
-    book.installments.write.partitionBy("installment_number").parquet(copy.path("loan_installments"))
+    by_number = book.installments.write.partitionBy("installment_number")
+    by_number.parquet(copy.path("loan_installments"))
     book.table("loan_accounts").write.parquet(copy.path("loan_accounts"))
     assert copy.installments.schema == book.installments.schema
     for job in (labels.fpd_label, streams.stream_fpd_rate_by_branch):
