@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from creditloom.llm.words import Words, flat_bytes, hash_strings
 
 # A full memo takes about 64 bytes per entry.
-MAX_ENTRIES = 2**21
+MAX_ENTRIES = 2**20
 
 
 class Memo:

@@ -1,5 +1,6 @@
 """Running array code over texts inside Spark tasks, with bounded memory."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
@@ -70,6 +71,8 @@ def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[],
     def built() -> Built:
         slot = shipped.value
         if "result" not in slot:
+            # Frees what the worker built for an earlier job.
+            gc.collect()
             slot["result"] = pickle.loads(slot["build"])()
         return slot["result"]
 
