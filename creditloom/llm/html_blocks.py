@@ -86,7 +86,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"\d[a-z]", re.IGNORECASE)
+
+# Parts of names that are no hints: generated ones, and what an element has or is filed under.
+_NO_HINT = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|\b[a-z]*\d+[a-z]\w*", re.IGNORECASE)
 
 
 class Element:
@@ -208,8 +210,7 @@ def _read(attributes: str) -> tuple[int, str]:
     """The marks that an element's attributes give it, and its classes."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     found = UNSEEN if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")) else 0
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        for part in name.split("-"):
-            for word in () if _GENERATED_NAME.search(part) else _NAME_WORD.findall(part):
-                found |= _WORD_MARKS.get(word.lower(), 0)
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    for word in _NAME_WORD.findall(_NO_HINT.sub(" ", names)):
+        found |= _WORD_MARKS.get(word.lower(), 0)
     return found, values.get("class", "")

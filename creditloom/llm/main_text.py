@@ -9,7 +9,7 @@ is, and on their prose set in random layouts. Extraction is then one pass withou
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 from math import log1p
@@ -35,7 +35,10 @@ LONGEST_TRAINING_PAGE = 200_000
 # Elements that structure running text. The next other one above a block is its container.
 _TEXT_STRUCTURE = marks("p h1 heading list item quote figure")
 _HEADINGS = marks("h1 heading")
-_STRUCTURE_FEATURES = 16
+_STRUCTURE_FEATURES = 18
+
+# A block learns about this many elements above its container: enough to get out of a table.
+_ANCESTORS = 4
 
 
 @dataclass(frozen=True)
@@ -45,8 +48,10 @@ class BlockLabeller:
     weights: recurrent.Weights
 
     @classmethod
-    def fit(cls, pages: DataFrame, max_fit_rows: int = 200, layouts: int = 1_200) -> "BlockLabeller":
-        """Train on the ``html`` of at most ``max_fit_rows`` pages, and on ``layouts`` made-up ones."""
+    def fit(
+        cls, pages: DataFrame, max_fit_rows: int = 200, layouts: int = 1_200
+    ) -> "BlockLabeller":
+        """Train on at most ``max_fit_rows`` of the ``pages``, and on ``layouts`` made-up ones."""
         sample = bounded_sample(pages.select("page_id", "html"), max_fit_rows)
         short = sample.where(F.length("html") <= LONGEST_TRAINING_PAGE).select("html")
         return cls.fit_to(sorted(html for (html,) in short.collect()), layouts)
@@ -55,7 +60,8 @@ class BlockLabeller:
     def fit_to(cls, sample: Sequence[str], layouts: int) -> "BlockLabeller":
         """Train on the pages in ``sample`` and on ``layouts`` random settings of their prose."""
         real = [Page(html.replace(MAIN_TEXT_MARK, "")) for html in sample]
-        prose = " ".join(block.text for page in real for block in page.blocks if not block.link_share)
+        blocks = (block for page in real for block in page.blocks)
+        prose = " ".join(block.text for block in blocks if not block.link_share)
         words = f"{prose} {f'{FILLER} ' * 20}".split()
         labelled = [(page, labels) for page in real if (labels := labels_by_markup(page)).any()]
         labelled += (labelled_layout(words, SEED + number) for number in range(layouts))
@@ -140,6 +146,7 @@ def _structure(page: Page) -> list[tuple[float, ...]]:
 
     rows, depth_before = [], 0
     for block, container, is_title in zip(page.blocks, containers, titled, strict=True):
+        above = list(_ancestors(container))
         rows.append(
             (
                 block.link_share,
@@ -148,11 +155,13 @@ def _structure(page: Page) -> list[tuple[float, ...]]:
                 is_title,
                 in_container[container] / fullest,
                 in_container[container.parent] / fullest,
+                max((in_container.get(each, 0) for each in above), default=0) / fullest,
                 in_parent[container.parent] / total,
                 in_style[block.box.signature] / total,
                 min(log1p(len(alike[container.signature]) - 1), 2),
                 container in headed,
                 container.parent in headed,
+                not headed.isdisjoint(above),
                 block.fork >= container.depth,
                 min(depth_before - block.fork, 4) / 2,
                 min(block.box.depth - block.fork, 4) / 2 if rows else 0,
@@ -168,3 +177,10 @@ def _container(box: Element) -> Element:
     while box.own & _TEXT_STRUCTURE:
         box = box.parent.box
     return box
+
+
+def _ancestors(element: Element) -> Iterator[Element]:
+    for _ in range(_ANCESTORS):
+        if (element := element.parent) is None:
+            return
+        yield element

@@ -12,7 +12,7 @@ from html import escape
 from creditloom.llm.html_blocks import HINT_WORDS
 
 # Starts each block of the article. It is a noncharacter, so no real text needs it.
-MAIN_TEXT_MARK = "﷐"
+MAIN_TEXT_MARK = "\ufdd0"
 
 # The tag that a page with semantic markup uses for each part.
 SEMANTIC_TAGS = {
@@ -56,28 +56,31 @@ class Layout:
         headline = self._phrase(1, 12)
         comments = self._comments() if self._chance(0.5) else ""
         within = comments if self._chance(0.25) else ""
-        column = self._box("content", self._article(headline) + within)
+        column, is_table = self._article(headline) + within, self._chance(0.15)
+        if not self._chance(0.5 if is_table else 0.05):
+            column = self._box("content", column)
         column += self._some(0.2, self._prompt, self._advert, self._sidebar)
         column += "" if within else comments
-        columns = [self._wrapped(column), self._some(0.5, self._sidebar), self._some(0.1, self._menu)]
-        if self._chance(0.4):
-            columns.reverse()
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</table>"]
-        middle = "".join(columns)
-        if self._chance(0.3):
-            middle = f'<div class="{self._random.choice(["row", "has-sidebar"])}">{middle}</div>'
+        beside = self._some(0.5, self._sidebar), self._some(0.1, self._menu)
+        columns = [self._wrapped(column), *beside][:: -1 if self._chance(0.4) else 1]
         top = self._some(0.6, self._masthead, self._menu)
         top += self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.2, self._advert, self._prompt) + self._some(0.8, self._colophon)
-        body = top + middle + bottom + self._some(0.15, self._notice)
+        if is_table:
+            last_row = self._random.choice([bottom, *[self._saying("colophon")] * 3])
+            rows = "<tr><td>".join([top, "<td>".join(columns), last_row])
+            body = f"<table><tr><td>{rows}</table>"
+        else:
+            frames = ["{}"] * 5 + ["<div>{}</div>", '<div class="sidebar-left">{}</div>']
+            body = top + self._random.choice(frames).format("".join(columns)) + bottom
+        body += self._some(0.15, self._notice)
         if self._chance(0.05):
             body = self._paragraphs()
         title = self._random.choice([headline, f"{headline} | {self._phrase(1, 2)}", "Home", ""])
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>"
 
     def _article(self, headline: str) -> str:
-        tag = self._random.choice(["h1", "h1", "h1", "h2"])
+        tag = self._random.choice(["h1"] * 6 + ["h2", "h2", "div"])
         head = f"<{tag}>{MAIN_TEXT_MARK}{headline}</{tag}>" if self._chance(0.8) else ""
         if self._chance(0.15) and self._box("content", "").startswith("<article"):
             head = f"<header>{head}</header>"
@@ -93,10 +96,11 @@ class Layout:
             texts = (MAIN_TEXT_MARK + self._phrase(1, most_words) for _ in range(times))
             return "".join(map(frame.format, texts))
 
+        quotes = "<blockquote><p>{}</blockquote>", "<pre>{}</pre>"
         extras = (
             lambda: marked("<h2>{}</h2>", 8),
             lambda: f"<ul>{marked('<li>{}</li>', 25, self._random.randint(2, 5))}</ul>",
-            lambda: marked(self._random.choice(["<blockquote><p>{}</blockquote>", "<pre>{}</pre>"]), 60),
+            lambda: marked(self._random.choice(quotes), 60),
             lambda: f"<table><tr>{marked('<td>{}', 5, 2)}<tr>{marked('<td>{}', 5, 2)}</table>",
             lambda: marked("<figure><img><figcaption>{}</figcaption></figure>", 15),
             self._advert,
@@ -148,7 +152,8 @@ class Layout:
         name = "comment" if self._chance(0.7 * self._telling) else "c"
         thread = f"<h3>{self._label('comments')}</h3>" if self._chance(0.6) else ""
         for _ in range(self._random.randint(1, 7)):
-            said = author.format(self._label("comments")) + text.format(self._prose(pick([30, 120])))
+            said = author.format(self._label("comments"))
+            said += text.format(self._prose(pick([30, 120])))
             thread += f'<{tag} class="{name}">{said}{reply}</{tag}>'
         if name == "comment" and self._chance(0.15):
             return thread[thread.index(f"<{tag} class") :]
@@ -162,6 +167,9 @@ class Layout:
             tag = self._random.choice(SEMANTIC_TAGS[part] if is_semantic else plain_tags)
             is_telling = self._chance(self._telling * (0.3 if is_semantic else 1))
             name = self._random.choice(HINT_WORDS[part].split())
+            name = self._random.choice([name] * 4 + [f"post-{name}", f"{name}-content"])
+            if tag == "article" and self._chance(0.2):
+                name += " " + self._random.choice(["comments-open", "popular", "social"])
             self._starts[part] = tag, name if is_telling else f"x{len(self._starts)}"
         tag, name = self._starts[part]
         if "<" not in inner and not name.startswith("x") and self._chance(0.2):

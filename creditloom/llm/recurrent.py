@@ -32,7 +32,7 @@ def fit(
     learning_rate: float = 0.015,
     weight_decay: float = 0.1,
 ) -> Weights:
-    """Minimise the log loss of all items with Adam, whose rate falls to zero over the ``passes``."""
+    """Minimise the log loss of all items with Adam, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
     weights = initial_weights(sequences[0].shape[1], units, random)
     moments = {name: np.zeros((2, *value.shape), value.dtype) for name, value in weights.items()}
@@ -73,7 +73,9 @@ def initial_weights(width: int, units: int, random: np.random.Generator) -> Weig
     }
 
 
-def gradient(weights: Weights, inputs: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> Weights:
+def gradient(
+    weights: Weights, inputs: np.ndarray, bounds: np.ndarray, labels: np.ndarray
+) -> Weights:
     """The gradient of the items' mean log loss, by backpropagation through time."""
     run, units = _Pass(weights, inputs, bounds), weights["from_state"].shape[1]
     errors = ((run.probabilities - labels) / len(labels))[:, None].astype(inputs.dtype)
@@ -140,7 +142,8 @@ class _Pass:
         forward, backward = np.empty_like(self.states)
         forward[self.items[0]], backward[self.items[1]] = self.states
         self.summary = np.hstack([forward, backward, self.embedded])
-        self.probabilities = _logistic(self.summary @ weights["output"] + weights["output_bias"])[:, 0]
+        log_odds = self.summary @ weights["output"] + weights["output_bias"]
+        self.probabilities = _logistic(log_odds[:, 0])
 
     def before(self, values: np.ndarray) -> np.ndarray:
         """For each step of each sequence, the ``values`` of the step before; zero at the start."""
