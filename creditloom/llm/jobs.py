@@ -90,6 +90,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(read_table(spark, folder, "documents"))
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The packed and padded sequences of 2,048 tokens themselves."""
+    return packing.sequences(packing.pack(read_table(spark, folder, "documents")))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in place of their ids."""
     return packing.pack(docs).select(
@@ -108,12 +113,15 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return pivot_search.top_k(rows, rows.where(F.col("vec_id") % QUERY_INTERVAL == 0))
 
 
-def url_verdicts(
-    spark: SparkSession, folder: str, *, blocked_urls: DataFrame | None = None
-) -> DataFrame:
-    """Allow or block each page by :data:`URL_RULES` and, where none fits, by ``blocked_urls``."""
-    rules = literal_rows(spark, URL_RULES, host="string", path="string", verdict="string")
-    return url_filter.judge_urls(read_table(spark, folder, "pages"), rules, blocked_urls)
+def url_verdicts(spark: SparkSession, folder: str, *, block_list: str | None = None) -> DataFrame:
+    """Allow or block each page by the URL rules and, where none fits, by a table of URLs."""
+    blocked_urls = spark.read.parquet(block_list) if block_list else None
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), url_rules(spark), blocked_urls)
+
+
+def url_rules(spark: SparkSession) -> DataFrame:
+    """:data:`URL_RULES` as a table."""
+    return literal_rows(spark, URL_RULES, host="string", path="string", verdict="string")
 
 
 def _checksum() -> Column:

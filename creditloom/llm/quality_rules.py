@@ -37,6 +37,9 @@ SYMBOLS = b"#*$%&|<>"
 PRIOR_ACCURACY = 0.8
 PRIOR_VOTES = 10
 
+# Letters, with at most the punctuation that prose puts around a word.
+_PLAIN_WORD = r"""^[("'“«]?\pL[\pL\pM'’-]*[)"”»]?[.,;:?!]?[)"”»]?$"""
+
 _COUNTS = (
     "n_words",
     "word_chars",
@@ -53,7 +56,7 @@ _COUNTS = (
 
 
 class Rule(NamedTuple):
-    """Votes on ``count / per``: good within ``good``, bad outside ``tolerable``, else not at all."""
+    """Votes on ``count / per``: good within ``good``, bad outside ``tolerable``."""
 
     name: str
     count: str
@@ -205,7 +208,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
         n_dup_lines=sums(pd.Index(_within_text(lines)).duplicated(), lines.bounds),
         n_repeat_words=sums(_in_repeated_window(words, in_text), words.bounds),
         n_lines=lines.counts(),
-        n_plain_words=words_like(r"""^[("'“«]?\pL[\pL\pM'’-]*[)"”»]?[.,;:?!]?[)"”»]?$"""),
+        n_plain_words=words_like(_PLAIN_WORD),
         n_short_words=words_like(r"^\p{Ll}{1,3}$"),
         n_upper_words=words.total(pc.utf8_is_upper(words.distinct)),
         n_sentence_ends=words.total(np.isin(content[word_bounds[1:] - 1], list(b".?!"))),

@@ -34,6 +34,7 @@ from creditloom.llm.sampling import bounded_sample
 from creditloom.llm.tasks import document_slices, over_texts, spans
 from creditloom.llm.vocabularies import ID_TYPE
 from creditloom.llm.words import bounds_of
+from creditloom.storage.files import qualified
 from creditloom.storage.scratch import materialize
 
 # The dictionary is trained on documents up to this many characters; longer ones hardly need it.
@@ -46,7 +47,7 @@ Serializer = Callable[[pa.Array], list[bytes]]
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A complete store in ``folder``: an absolute path or a URI that all executors can open."""
+    """A complete store in ``folder``, on a file system that all executors share and Arrow opens."""
 
     spark: SparkSession
     folder: str
@@ -71,7 +72,8 @@ class TokenStore:
         the end id alone. Null ids come last, and rows that share an id follow their texts' hashes.
         """
         spark, folder = docs.sparkSession, str(folder).rstrip("/")
-        file_system, root = _locate(folder)
+        uri = qualified(spark, folder)
+        file_system, root = _locate(uri)
         if file_system.get_file_info(f"{root}/dictionary.zdict").type != FileType.NotFound:
             raise FileExistsError(f"{folder} already holds a token store, or part of one.")
         id_type = "<u2" if max(largest_id(tokenizer), end_id) < 2**16 else "<u4"
@@ -83,19 +85,20 @@ class TokenStore:
         docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         dictionary = _train(bounded_sample(docs, max_fit_rows), serialize, dictionary_bytes)
         file_system.create_dir(f"{root}/shards")
-        _write_file(folder, "dictionary.zdict", dictionary)
-        places = _write_shards(docs, folder, serialize, id_type, dictionary, level)
+        _write_file(uri, "dictionary.zdict", dictionary)
+        places = _write_shards(docs, uri, serialize, id_type, dictionary, level)
         _with_starts(materialize(places)).write.parquet(f"{folder}/index")
         manifest = {"id_type": id_type, "end_id": end_id, "dictionary_sha256": _hash(dictionary)}
-        _write_file(folder, "manifest.json", json.dumps(manifest, indent=2).encode())
+        _write_file(uri, "manifest.json", json.dumps(manifest, indent=2).encode())
         return cls.open(spark, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "TokenStore":
         """An existing store. Stops if its dictionary is not the one that it was written with."""
         folder = str(folder).rstrip("/")
-        manifest = json.loads(_read_file(folder, "manifest.json"))
-        dictionary = _read_file(folder, "dictionary.zdict")
+        uri = qualified(spark, folder)
+        manifest = json.loads(_read_file(uri, "manifest.json"))
+        dictionary = _read_file(uri, "dictionary.zdict")
         if _hash(dictionary) != manifest["dictionary_sha256"]:
             raise ValueError(f"The dictionary in {folder} does not match its manifest.")
         return cls(spark, folder, manifest["id_type"], dictionary)
@@ -111,13 +114,13 @@ class TokenStore:
         ``ids`` is binary: little-endian unsigned 32-bit integers. Only the frames that are asked
         for are fetched, adjacent ones in a single request.
         """
-        folder, id_type, dictionary = self.folder, self.id_type, self.dictionary
+        uri, id_type, dictionary = qualified(self.spark, self.folder), self.id_type, self.dictionary
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             expand = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
             for batch in batches:
                 for span in spans(batch["byte_length"].to_numpy() + batch["n_tokens"].to_numpy()):
-                    stored = map(expand.decompress, _frames(folder, batch[span]))
+                    stored = map(expand.decompress, _frames(uri, batch[span]))
                     ids = [np.frombuffer(raw, id_type).astype(ID_TYPE).tobytes() for raw in stored]
                     named = batch[span].select(["doc_id", "start"])
                     yield named.append_column("ids", pa.array(ids, pa.binary()))
@@ -140,7 +143,7 @@ def _train(sample: DataFrame, serialize: Serializer, size: int) -> bytes:
 
 
 def _write_shards(
-    docs: DataFrame, folder: str, serialize: Serializer, id_type: str, dictionary: bytes, level: int
+    docs: DataFrame, uri: str, serialize: Serializer, id_type: str, dictionary: bytes, level: int
 ) -> DataFrame:
     """Write one shard per range of ids, and list each document's place in its shard."""
 
@@ -151,7 +154,7 @@ def _write_shards(
         shared = zstandard.ZstdCompressionDict(dictionary)
         compress = zstandard.ZstdCompressor(level, shared, write_checksum=True).compress
         shard = f"{task.partitionId():07d}-{task.taskAttemptId()}.zst"
-        file_system, root = _locate(folder)
+        file_system, root = _locate(uri)
         with file_system.open_output_stream(f"{root}/shards/{shard}", compression=None) as file:
             for doc_ids, texts in chain([first], slices):
                 arrays = serialize(texts)
@@ -185,12 +188,12 @@ def _with_starts(places: DataFrame) -> DataFrame:
     return moved.select(*places.columns)
 
 
-def _frames(folder: str, entries: pa.RecordBatch) -> Iterator[bytes]:
+def _frames(uri: str, entries: pa.RecordBatch) -> Iterator[bytes]:
     """The frames of index ``entries``. Those that touch lie at the same shift from a packed row."""
     packed = bounds_of(entries["byte_length"].to_numpy())
     shifts = entries["byte_offset"].to_numpy() - packed[:-1]
     places = zip(entries["shard"].to_pylist(), shifts, packed[:-1], packed[1:], strict=True)
-    file_system, root = _locate(folder)
+    file_system, root = _locate(uri)
     for (shard, shift), touching in groupby(places, itemgetter(0, 1)):
         ranges = [(start, end) for _, _, start, end in touching]
         first, last = ranges[0][0], ranges[-1][1]
@@ -199,19 +202,19 @@ def _frames(folder: str, entries: pa.RecordBatch) -> Iterator[bytes]:
         yield from (content[start - first : end - first] for start, end in ranges)
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
+def _locate(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a folder that is named in Hadoop's way."""
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _write_file(folder: str, name: str, content: bytes) -> None:
-    file_system, root = _locate(folder)
+def _write_file(uri: str, name: str, content: bytes) -> None:
+    file_system, root = _locate(uri)
     with file_system.open_output_stream(f"{root}/{name}") as file:
         file.write(content)
 
 
-def _read_file(folder: str, name: str) -> bytes:
-    file_system, root = _locate(folder)
+def _read_file(uri: str, name: str) -> bytes:
+    file_system, root = _locate(uri)
     with file_system.open_input_stream(f"{root}/{name}") as file:
         return file.read()
 
