@@ -58,13 +58,13 @@ def fit_estimator(
 class Experiment:
     """A feature table with a ``fold`` for each row, and the preparation that all models share.
 
-    Models learn from the training rows for which ``is_drawn`` holds, or from all if there is none.
+    ``examples`` are the matrix rows that the models learn from, encoded and stored once for all.
     """
 
     table: DataFrame
     recipe: Recipe
     scaling: Scaling
-    is_drawn: Column | None = None
+    examples: DataFrame
 
     @classmethod
     def prepare(
@@ -73,11 +73,9 @@ class Experiment:
         split: Callable[[DataFrame], DataFrame] = with_fold,
         max_fit_rows: int | None = None,
     ) -> "Experiment":
-        """Profile and split a feature table."""
-        stored = materialize(table)
-        recipe, table = side_by_side(
-            stored.sparkSession, partial(Recipe.fit, stored), partial(split, stored)
-        )
+        """Profile and split a feature table. It is scanned often, so materialize it first."""
+        steps = partial(Recipe.fit, table), partial(split, table)
+        recipe, table = side_by_side(table.sparkSession, *steps)
         return cls.of(table, recipe, max_fit_rows)
 
     @classmethod
@@ -95,8 +93,15 @@ class Experiment:
         if not recipe.width:
             raise ValueError("No feature varies among the rows, so nothing can be learned.")
         training = in_fold(table, "train")
-        is_drawn = None if max_fit_rows is None else at_most(training, max_fit_rows)
-        return cls(table, recipe, Scaling.fit(recipe.apply(training), recipe.width), is_drawn)
+        matrix = recipe.apply(training)
+
+        def examples() -> DataFrame:
+            drawn = matrix.where(at_most(training, max_fit_rows)) if max_fit_rows else matrix
+            sparse = drawn.select("installment_id", "fpd", "fold", "numbers", "indicators")
+            return materialize(sparse).withColumn("features", recipe.written_out())
+
+        scaling = partial(Scaling.fit, matrix, recipe.width)
+        return cls(table, recipe, *side_by_side(table.sparkSession, scaling, examples))
 
     @cached_property
     def in_validation(self) -> Column:
@@ -107,9 +112,7 @@ class Experiment:
     def fit(self, name: str, **parameters: object) -> Scorecard:
         """Fit the classifier ``name`` on the training fold, with any ``parameters`` changed."""
         kind = CLASSIFIERS[name]
-        rows = in_fold(self.table, "train")
-        if self.is_drawn is not None:
-            rows = rows.where(self.is_drawn)
+        rows = self.examples
         if kind.holds_back_validation:
             rows = rows.where(~self.in_validation)
 
@@ -120,7 +123,7 @@ class Experiment:
             return configured
 
         vector = input_vector(self.scaling, kind.needs_standard_scale)
-        classifier = fit_estimator(self.recipe.apply(rows), vector, estimator)
+        classifier = fit_estimator(rows, vector, estimator)
         return Scorecard(name, self.recipe, self.scaling, classifier)
 
     def scores(self, scorecard: Scorecard, *keep: str) -> DataFrame:

@@ -23,7 +23,7 @@ from creditloom.settings import DEFAULT_AS_OF, MAX_FIT_ROWS
 from creditloom.sources import audit
 from creditloom.sources.loan_book import LoanBook
 from creditloom.storage.output import JobOutput
-from creditloom.storage.scratch import materialize
+from creditloom.storage.scratch import materialize, materialize_alone
 
 
 def default_model_run(
@@ -46,7 +46,7 @@ def default_model_run(
         status_counts=audit.status_counts(book),
         label_distribution=class_balance(book.installments, as_of),
     )
-    experiment = Experiment.prepare(feature_table(book, as_of), max_fit_rows=max_fit_rows)
+    experiment = Experiment.prepare(_stored_features(book, as_of), max_fit_rows=max_fit_rows)
     return study.compare_all(experiment, results)
 
 
@@ -112,15 +112,14 @@ def boosted_trees_tuning(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Choose the boosted trees' depth and number by cross-validation, and test the winner once."""
-    return tuning.cross_validate(feature_table(LoanBook(spark, source), as_of))
+    return tuning.cross_validate(_stored_features(LoanBook(spark, source), as_of))
 
 
 def logistic_coefficients(
     spark: SparkSession, source: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Show the direction and strength of each feature in a logistic model of all labelled rows."""
-    table = materialize(feature_table(LoanBook(spark, source), as_of))
-    return explanation.standardised_coefficients(table)
+    return explanation.standardised_coefficients(_stored_features(LoanBook(spark, source), as_of))
 
 
 def score_reason_codes(
@@ -218,7 +217,7 @@ def score_unlabelled_loans(
     """
     book, results = LoanBook(spark, source), JobOutput(spark, output)
     labels, summary = label_installments(book.installments, as_of), BookSummary.of(book, as_of)
-    experiment = Experiment.prepare(summary.describe_labels(labels, book.loans))
+    experiment = Experiment.prepare(materialize(summary.describe_labels(labels, book.loans)))
     experiment.fit(classifier).save(spark, results.path("scorecards"))
 
     scorecard = Scorecard.load(spark, results.path("scorecards"))
@@ -230,5 +229,9 @@ def score_unlabelled_loans(
 def _experiment(
     spark: SparkSession, source: str, as_of: datetime, max_fit_rows: int | None = None
 ) -> Experiment:
-    table = feature_table(LoanBook(spark, source), as_of)
+    table = _stored_features(LoanBook(spark, source), as_of)
     return Experiment.prepare(table, max_fit_rows=max_fit_rows)
+
+
+def _stored_features(book: LoanBook, as_of: datetime) -> DataFrame:
+    return materialize_alone(book.spark, lambda: feature_table(book, as_of))

@@ -15,6 +15,7 @@ from creditloom.models.scorecard import Scorecard
 from creditloom.settings import DEFAULT_AS_OF
 from creditloom.sources.loan_book import LoanBook
 from creditloom.storage.output import JobOutput
+from creditloom.storage.scratch import materialize
 from creditloom.streaming import branches, members, scoring
 from creditloom.streaming.sink import current_rows, run
 
@@ -106,7 +107,7 @@ def stream_loan_scoring(
     summary, scorecards = BookSummary.of(book, as_of), results.path("scorecards")
     if not Scorecard.is_saved_in(spark, scorecards):
         labelled = summary.describe_labels(label_installments(book.installments, as_of), book.loans)
-        Experiment.prepare(labelled).fit(classifier).save(spark, scorecards)
+        Experiment.prepare(materialize(labelled)).fit(classifier).save(spark, scorecards)
 
     arriving = book.stream("loan_accounts").withColumnRenamed("id", "loan_id")
     table = results.table("loan_scores")

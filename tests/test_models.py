@@ -124,6 +124,8 @@ def test_training_scores_every_label_and_reports(
     if CLASSIFIERS[name].holds_back_validation:
         (validation,) = read_report(tmp_path, f"{name}_validation")
         assert validation["row_count"] == pytest.approx((len(rows) - len(is_correct)) / 5, abs=1)
+        last_pass = max(read_report(tmp_path, "training_history"), key=lambda line: line["epoch"])
+        assert last_pass["val_loss"] == pytest.approx(validation["log_loss"])
 
 
 @pytest.mark.parametrize("name", ["boosted_trees", "neural_network"])
@@ -152,7 +154,7 @@ def test_neither_test_rows_nor_the_layout_influence_a_model(experiment, small_mo
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
 def test_a_book_without_defaults_can_be_fitted(experiment, small_models, name):
-    calm = Experiment(experiment.table.where("fpd = 0"), experiment.recipe, experiment.scaling)
+    calm = Experiment.of(experiment.table.where("fpd = 0"), experiment.recipe)
     assert calm.scores(calm.fit(name)).agg(F.avg("probability")).first()[0] < 0.5
 
 
@@ -225,7 +227,7 @@ def test_a_bound_limits_the_fitted_rows_but_neither_prunes_nor_skips_scores(expe
     bounded = Experiment.of(experiment.table, experiment.recipe, max_fit_rows=200)
     training = experiment.table.where("fold = 'train'")
     share = training.agg(F.avg("fpd")).first()[0]
-    drawn = training.where(bounded.is_drawn)
+    drawn = training.join(bounded.examples, "installment_id", "semi")
     assert drawn.agg(F.count("*"), F.sum("fpd")).first() == (200, round(200 * share))
 
     tree = bounded.fit("decision_tree")
