@@ -151,7 +151,8 @@ def _aligned(pairs: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> DataFr
 
 def _with_roots(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     """Set ``root`` to the root of the node in ``column``."""
-    found = lookup(rows, roots.select(*named(**{column: F.col("node")}, found=F.col("root"))), column)
+    table = roots.select(F.col("node").alias(column), F.col("root").alias("found"))
+    found = lookup(rows, table, column)
     return found.withColumn("root", F.coalesce("found", column)).drop("found")
 
 
@@ -170,18 +171,24 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _sharing_enough(pending: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """The members whose class has enough k-mers in common with the others for any of its texts."""
-    classed = texts.join(pending.select("node", "root").distinct(), "node")
+    """The members of classes that share enough k-mers with the others for one of their texts.
+
+    A class shares all its k-mers but those that it holds alone. One aggregation counts both.
+    """
+    classed = texts.repartition("node").join(pending.select("node", "root").distinct(), "node")
     listed = classed.select("root", over_texts(sketch.kmers, "array<long>", "text").alias("kmers"))
-    listed = materialize(listed)
-    held = listed.select("root", F.explode("kmers").alias("kmer")).distinct()
-    holders = held.groupBy("kmer").agg(*named(root=F.min("root"), classes=F.count("*")))
-    terms = [
-        held.select("root", F.lit(1).alias("common")),
-        holders.where("classes = 1").select("root", F.lit(-1).alias("common")),
-        listed.select("root", F.floor(F.size("kmers") * sketch.similarity).alias("needed")),
-    ]
-    balances = stack(terms).groupBy("root").agg((F.sum("common") - F.min("needed")).alias("spare"))
+    needed = F.floor(F.size("kmers") * sketch.similarity)
+    shared = F.when(F.isnull("kmer"), F.col("held")).when(F.col("held") == 1, -1)
+    balances = (
+        listed.withColumn("needed", needed)
+        .select("root", "needed", F.explode("kmers").alias("kmer"))
+        .groupBy("root", "kmer")
+        .agg(F.min("needed").alias("needed"))
+        .groupingSets([["root"], ["kmer"]], "root", "kmer")
+        .agg(*named(holder=F.min("root"), held=F.count("*"), needed=F.min("needed")))
+        .groupBy(F.col("holder").alias("root"))
+        .agg((F.sum(shared) - F.min(F.when(F.isnull("kmer"), F.col("needed")))).alias("spare"))
+    )
     return lookup(pending, balances.where("spare >= 0"), "root", how="semi")
 
 
