@@ -85,6 +85,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Parts of names that are no hints: generated ones, and what an element has or is filed under.
@@ -139,7 +140,7 @@ class Page:
         self._leaves: list[tuple[str, int]] = []
         self._fork, self._after_break = 0, False
 
-        parts = iter(_MARKUP.split(html))
+        parts = iter(_MARKUP.split(_OVERLONG_REFERENCE.sub("&#65533", html)))
         self._add_text(next(parts))
         for raw_tag, raw_text, slash, tag, attributes, text in zip(*[parts] * 6, strict=True):
             if slash:

@@ -78,6 +78,7 @@ def test_pathological_markup_is_read_in_linear_time():
     # The markup is broken on purpose.
     assert texts_of("<div>" * 50_000 + "x" + "</p>" * 50_000) == ["x"]
     assert texts_of("<a " * 50_000) == texts_of("<!--" * 50_000) == []
+    assert texts_of(f"&#{'9' * 50_000};") == ["\ufffd"]
 
 
 def test_the_gradient_is_the_slope_of_the_loss():

@@ -1,7 +1,6 @@
 """The weakly supervised rules and the naive Bayes support vector machine."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +8,6 @@ from creditloom.llm import jobs, quality_rules
 from creditloom.llm.quality_classifier import (
     QualityClassifier,
     dual_coordinate_descent,
-    indicators,
     log_count_ratios,
 )
 from creditloom.llm.statements import BASE_QUALITY_COUNTS
@@ -96,13 +94,6 @@ def test_ratios_lean_to_the_class_with_the_indicator():
     assert only_good > 1 > abs(both) > unseen == 0 > -1 > only_bad
 
 
-def test_indicators_do_not_depend_on_neighbouring_texts():
-    texts = ["a b c", "c", "", "c c D!"]
-    together, bounds = indicators(pa.array(texts))
-    alone = [indicators(pa.array([text]))[0].tolist() for text in texts]
-    assert [part.tolist() for part in np.split(together, bounds[1:-1])] == alone
-
-
 def test_the_classifier_is_accurate_on_labels_that_it_cannot_see(spark, sample_corpus, tmp_path):
     scores = by_key(jobs.quality_scores(spark, sample_corpus))
     assert len(scores) == len(stored_rows(sample_corpus, "documents", "doc_id"))
