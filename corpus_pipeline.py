@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.llm import jobs
 from creditloom.llm.near_duplicates import drop_near_duplicates
 from creditloom.llm.quality_rules import keep_passing
+from creditloom.llm.tasks import use_small_batches
 from creditloom.storage.scratch import Iterate, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the rules, weighted by their accuracy on ``docs``, find good."""
+    use_small_batches(spark)
     return keep_passing(docs)
 
 
@@ -28,11 +30,13 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id from each class of exact and near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token of every document in a sequence, and list the pieces."""
+    use_small_batches(spark)
     return jobs.packing_plan(docs)
 
 

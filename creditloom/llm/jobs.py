@@ -12,6 +12,7 @@ from creditloom.llm import packing, piece_codec, pivot_search, quality_rules, ur
 from creditloom.llm.main_text import BlockLabeller
 from creditloom.llm.near_duplicates import near_duplicate_classes
 from creditloom.llm.quality_classifier import QualityClassifier
+from creditloom.llm.tasks import use_small_batches
 from creditloom.llm.token_counts import count_tokens
 from creditloom.llm.token_store import TokenStore
 from creditloom.llm.vocabularies import ID_TYPE
@@ -32,7 +33,8 @@ QUERY_INTERVAL = 50
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` of the corpus in ``folder``."""
+    """The table ``name`` of the corpus in ``folder``, in a session that is set up for texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 

@@ -17,6 +17,18 @@ Built = TypeVar("Built")
 # A task works on about this many bytes of text at a time. A longer text is a slice of its own.
 SLICE_BYTES = 2 * 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python about a slice at a time, unless a size has been set.
+
+    By default a batch is 10,000 documents, and the JVM and the worker each hold copies of it
+    outside the heap. Operators give the same results either way.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+
 
 def spans(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows whose ``sizes`` add up to at most ``limit``, or single rows."""
