@@ -3,13 +3,13 @@
 Each task tokenizes its partition and keeps a fixed number of windows open. A document goes into
 the window that it fills best; if none has room, the fullest is emitted and a new one opened. A
 document is cut only if it is longer than a sequence. The windows that are still open at the end
-are the only rows that are shuffled: those of several partitions are pooled and packed anew,
-longest piece first.
+are the only rows that are shuffled: they are dealt into pools of about that same number, and
+each pool is packed anew, longest piece first.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import count, islice
 from typing import NamedTuple
 
@@ -24,10 +24,7 @@ from creditloom.llm.tasks import document_slices
 from creditloom.llm.vocabularies import ID_TYPE
 from creditloom.storage.scratch import materialize
 
-# The leftovers of this many partitions are merged in one task.
-POOLED_PARTITIONS = 16
-
-# A sequence id is the number of a partition, a bit for merged leftovers, and a running number.
+# A sequence id is the number of a partition or pool, a bit that tells which, and a running number.
 _MERGED = 1 << 39
 _PARTITION_SHIFT = 40
 
@@ -108,12 +105,11 @@ def pack(
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     placed = materialize(docs.mapInArrow(pack_partition, from_arrow_schema(_ROWS)))
-    pool = F.floor(F.shiftright("sequence_id", _PARTITION_SHIFT) / POOLED_PARTITIONS)
-    repack = partial(_repack, sequence_length, open_windows * POOLED_PARTITIONS)
-    merged = (
-        placed.where("is_leftover")
-        .groupBy(pool.alias("pool"))
-        .applyInArrow(lambda leftovers: repack(leftovers), placed.schema)
+    leftovers = placed.where("is_leftover")
+    pools = max(1, math.ceil(leftovers.where(F.col("offset") == 0).count() / open_windows))
+    pooled = leftovers.groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(pools)).alias("pool"))
+    merged = pooled.applyInArrow(
+        lambda pool, pieces: _repack(pool[0].as_py(), pieces, sequence_length), placed.schema
     )
     return placed.where("NOT is_leftover").unionByName(merged).drop("is_leftover")
 
@@ -136,15 +132,15 @@ def sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -
     )
 
 
-def _repack(capacity: int, open_windows: int, leftovers: pa.Table) -> pa.Table:
+def _repack(pool: int, leftovers: pa.Table, capacity: int) -> pa.Table:
     """Pack a pool of leftovers longest piece first, unless that would save no sequence."""
-    before = set(leftovers["sequence_id"].to_pylist())
+    before = len(leftovers["sequence_id"].unique())
     order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
     columns = leftovers.sort_by(order).select(Piece._fields).to_pydict().values()
-    windows = list(best_fit(map(Piece, *columns), capacity, open_windows))
-    if len(windows) >= len(before):
+    windows = list(best_fit(map(Piece, *columns), capacity, before))
+    if len(windows) >= before:
         return leftovers.select(_ROWS.names)
-    first_id = min(before) >> _PARTITION_SHIFT << _PARTITION_SHIFT | _MERGED
+    first_id = pool << _PARTITION_SHIFT | _MERGED
     return pa.Table.from_batches(_as_rows(windows, first_id), _ROWS)
 
 

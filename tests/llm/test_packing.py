@@ -60,6 +60,8 @@ def test_the_leftovers_of_many_partitions_are_merged(spark):
     rows = [(number, prose(number, number % 23)) for number in range(72)]
     pieces = rows_of(pack(documents(spark, rows).repartition(18), sequence_length=100))
     assert fill_of_sequences(pieces, rows, 100) > 0.93
+    in_several_pools = pack(documents(spark, rows).repartition(6), None, 1, 100, open_windows=4)
+    assert fill_of_sequences(rows_of(in_several_pools), rows, 100) > 0.8
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
