@@ -48,7 +48,7 @@ def logistic_regression(row_count: int) -> LogisticRegression:
         regParam=1 / row_count,
         standardization=False,
         maxIter=1000,
-        tol=1e-8,
+        tol=1e-7,
         **COLUMNS,
     )
 
