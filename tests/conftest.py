@@ -17,13 +17,16 @@ from tests.support import session_settings, write_book
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session tuned for thousands of tiny jobs: small buffers and the quick compiler only."""
+    """A session tuned for thousands of tiny jobs: small buffers and the quick compiler only.
+
+    As on a cluster, a task that fails is tried again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = start_session(
         "creditloom tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
             "spark.buffer.pageSize": "1m",
