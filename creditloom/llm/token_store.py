@@ -174,8 +174,10 @@ def _write_shards(
                 )
                 tokens_before += tokens[-1]
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    in_order = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Identical rows differ only in where they were read, so that is where their run can be cut.
+    traced = docs.withColumn("origin", F.spark_partition_id())
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"]
+    in_order = traced.repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.mapInArrow(write, f"doc_id long, start long, {_PLACE}")
 
 

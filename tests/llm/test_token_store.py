@@ -81,6 +81,15 @@ def test_odd_rows_are_stored_in_order_with_null_ids_last(odd_docs, tmp_path):
     assert list(starts) == [0, *accumulate(map(len, expected[:-1]))]
 
 
+def test_a_row_repeated_throughout_the_table_is_shared_among_shards(spark, tmp_path):
+    copies = spark.range(0, 800, numPartitions=8).selectExpr("7 AS doc_id", "'one' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store = TokenStore.write(copies, str(tmp_path))
+    assert max(size for _, size in rows_of(store.index().groupBy("shard").count())) <= 300
+    ids = np.array(library_ids("one", 0), ID_TYPE)
+    assert rows_of(store.read()) == [(7, place * len(ids), ids.tobytes()) for place in range(800)]
+
+
 def test_a_store_may_be_empty_but_is_neither_overwritten_nor_misread(spark, no_docs, tmp_path):
     assert rows_of(TokenStore.write(no_docs, str(tmp_path)).read()) == []
     with pytest.raises(FileExistsError):
