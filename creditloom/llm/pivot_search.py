@@ -6,8 +6,9 @@ between the two, and with their lengths that gives an upper bound on their inner
 Candidates are evaluated from the best bound down, until no bound reaches the k-th score.
 
 Rows and queries are both dealt into blocks of bounded size. Each block of queries meets each block
-of rows in one group, so nothing is broadcast and no task grows with the data. How much is
-eliminated depends on the data's intrinsic dimension; the result is exact in any case.
+of rows in one group, so nothing is broadcast and no task outgrows its two blocks. A vector is
+shuffled once per block of the other side, so blocks are as large as keeps all tasks busy. How much
+is eliminated depends on the data's intrinsic dimension; the result is exact in any case.
 """
 
 import math
@@ -34,6 +35,9 @@ _MAX_SQUARED_LENGTH = 2.0**62
 # Candidates are evaluated in lots that start at this size and double.
 _FIRST_LOT = 32
 
+# Rows are not spread more thinly than this for the sake of idle tasks.
+_WORTHWHILE_ROWS = 4_096
+
 
 class PivotTable(NamedTuple):
     """Rows with their squared ``lengths``, and their ``distances`` with one row per pivot."""
@@ -91,8 +95,8 @@ def top_k(
     k: int = 5,
     pivots: int = 32,
     max_fit_rows: int = 2_048,
-    rows_per_block: int = 4_096,
-    queries_per_block: int = 1_024,
+    rows_per_block: int = 16_384,
+    queries_per_block: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -101,13 +105,15 @@ def top_k(
     with a null id, vector or component take no part, repeated rows count once, and a shorter
     vector is padded with zeros. Vectors so long that a score could overflow stop the job.
 
-    The ``pivots`` are chosen from at most ``max_fit_rows`` rows, which affects only the speed.
+    The ``pivots`` are chosen from at most ``max_fit_rows`` rows, which affects only the speed. A
+    task holds about ``rows_per_block`` rows and ``queries_per_block`` queries at most.
     """
     rows, queries = materialize(_usable(rows)), materialize(_usable(queries))
     sample = bounded_sample(rows, max_fit_rows).toArrow()["vector"].combine_chunks()
     chosen = farthest_first(_matrix(sample), pivots)
-    row_blocks = max(1, math.ceil(rows.count() / rows_per_block))
-    query_blocks = max(1, math.ceil(queries.count() / queries_per_block))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    query_blocks = block_count(queries.count(), queries_per_block)
+    row_blocks = block_count(rows.count(), rows_per_block, wanted=tasks / query_blocks)
 
     @F.arrow_udf("array<float>")
     def to_pivots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -131,6 +137,11 @@ def top_k(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def block_count(size: int, per_block: int, wanted: float = 1) -> int:
+    """Enough blocks for ``size`` vectors, and up to ``wanted`` where each is still worth a task."""
+    return math.ceil(max(1, size / per_block, min(wanted, size / _WORTHWHILE_ROWS)))
+
+
 def farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
     """The origin and then, one by one, the vectors that lie farthest from the pivots so far."""
     pivots = np.zeros((1, sample.shape[1]), np.int64)

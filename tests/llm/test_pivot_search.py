@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 
 from creditloom.llm import jobs
-from creditloom.llm.pivot_search import PivotTable, distances_to, farthest_first, quantized, top_k
+from creditloom.llm.pivot_search import (
+    PivotTable,
+    block_count,
+    distances_to,
+    farthest_first,
+    quantized,
+    top_k,
+)
 from creditloom.llm.statements import NEAREST_EMBEDDINGS
 from tests.llm.corpora import with_clashes
 from tests.support import assert_matches_sql, frame, rows_of
@@ -47,6 +54,12 @@ def test_blocks_ties_and_a_frequent_vector_change_nothing(spark):
     assert rows_of(found) == expected
 
 
+def test_blocks_are_bounded_and_otherwise_as_few_as_keeps_the_tasks_busy():
+    sizes = [0, 5_000, 100_000, 1_000_000]
+    assert [block_count(size, per_block=20_000, wanted=8) for size in sizes] == [1, 2, 8, 50]
+    assert [block_count(size, per_block=20_000) for size in sizes] == [1, 1, 5, 50]
+
+
 def test_odd_vectors_take_no_part_or_are_padded(spark):
     usable = [(0, [1.0, -0.001]), (1, [0.5, 1.0]), (1, [0.5, 1.0]), (2, []), (3, [1.0, 0.0, 9.0])]
     unusable = [(4, None), (5, [None, 1.0]), (6, [math.nan]), (7, [-math.inf]), (None, [1.0])]
