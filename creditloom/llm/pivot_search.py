@@ -51,7 +51,8 @@ class PivotTable(NamedTuple):
     def of(cls, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> "PivotTable":
         """The table of rows whose ``distances`` are as :func:`distances_to` gives them."""
         lengths = np.square(vectors, dtype=float).sum(axis=1)
-        return cls(ids, vectors, lengths, np.ascontiguousarray(distances.T))
+        narrowed = vectors.astype(_exact_type(lengths.max(initial=0)))
+        return cls(ids, narrowed, lengths, np.ascontiguousarray(distances.T))
 
     def search(
         self, query_id: int, query: np.ndarray, to_pivots: np.ndarray, k: int
@@ -64,17 +65,22 @@ class PivotTable(NamedTuple):
         ceilings = (lengths * (1 + _ROUNDING) - nearest**2) / 2
         order = np.argsort(-ceilings)
         order = order[self.ids[order] != query_id]
+        query = query.astype(_exact_type(lengths.max(initial=0)))
 
         ids = scores = np.empty(0, np.int64)
         done, floor = 0, np.iinfo(np.int64).min
         while done < len(order) and ceilings[order[done]] >= floor:
             lot = order[done : 2 * done + _FIRST_LOT]
-            found = np.einsum("ij,j->i", self.vectors.take(lot, axis=0), query)
-            ids = np.concatenate([ids, self.ids[lot[found >= floor]]])
-            scores = np.concatenate([scores, found[found >= floor]])
-            best = np.lexsort([ids, -scores])[:k]
-            ids, scores, done = ids[best], scores[best], done + len(lot)
-            floor = scores[-1] if len(scores) == k else floor
+            done += len(lot)
+            candidates = self.vectors.take(lot, axis=0).astype(query.dtype, copy=False)
+            found = (candidates @ query).astype(np.int64)
+            (contenders,) = (found >= floor).nonzero()
+            if len(contenders):
+                ids = np.concatenate([ids, self.ids[lot[contenders]]])
+                scores = np.concatenate([scores, found[contenders]])
+                best = np.lexsort([ids, -scores])[:k]
+                ids, scores = ids[best], scores[best]
+                floor = scores[-1] if len(scores) == k else floor
         return ids, scores, done
 
 
@@ -161,6 +167,16 @@ def distances_to(pivots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.column_stack(squares)).astype(np.float32)
 
 
+def _exact_type(squared_length: float) -> type:
+    """The fastest type in which integer vectors up to this squared length multiply exactly.
+
+    No partial sum of an inner product exceeds the product of the two lengths.
+    """
+    if squared_length < 2**24:
+        return np.float32
+    return np.float64 if squared_length < 2**52 else np.int64
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return typed.dropna().where(F.forall("vector", F.isnotnull)).distinct()

@@ -45,6 +45,19 @@ def test_clustered_vectors_are_mostly_eliminated_without_changing_the_result():
     assert np.mean(shares) < 0.05
 
 
+@pytest.mark.parametrize("row_bits", [3, 10, 11, 24, 29])
+@pytest.mark.parametrize("query_bits", [3, 10, 11, 24, 29])
+def test_scores_are_exact_to_the_last_digit_at_every_magnitude(row_bits, query_bits):
+    random = np.random.default_rng(2)
+    rows = 2**row_bits - random.integers(4, size=(100, 7))
+    query = 2**query_bits - random.integers(4, size=(1, 7))
+    pivots = farthest_first(rows, 4)
+    table = PivotTable.of(np.arange(100), rows, distances_to(pivots, rows))
+    ids, scores, _ = table.search(100, query[0], distances_to(pivots, query)[0], 5)
+    expected = brute_force(np.vstack([rows, query]), 100, 5)
+    assert list(zip(ids, scores)) == [row[2:] for row in expected]
+
+
 def test_blocks_ties_and_a_frequent_vector_change_nothing(spark):
     vectors = np.random.default_rng(1).integers(-3, 4, size=(300, 3))
     vectors[::3] = [3, 3, 3]
