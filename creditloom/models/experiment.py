@@ -100,7 +100,7 @@ class Experiment:
             sparse = drawn.select("installment_id", "fpd", "fold", "numbers", "indicators")
             return materialize(sparse).withColumn("features", recipe.written_out())
 
-        scaling = partial(Scaling.fit, matrix, recipe.width)
+        scaling = partial(Scaling.fit_sparse, matrix, recipe)
         return cls(table, recipe, *side_by_side(table.sparkSession, scaling, examples))
 
     @cached_property

@@ -152,7 +152,7 @@ def standardize_features(
     table = _materialized_features(spark, source, as_of)
     recipe = Recipe.fit(table)
     matrix = recipe.apply(splits.with_fold(table))
-    scaling = Scaling.fit(matrix.where(F.col("fold") == "train"), recipe.width)
+    scaling = Scaling.fit_sparse(matrix.where(F.col("fold") == "train"), recipe)
     row = F.col("features")
     scaled = recipe.cells(matrix, "installment_id", "fold", value=row, z=scaling.z_scores(row))
     return scaled.select("installment_id", "feature", "fold", "value", "z")

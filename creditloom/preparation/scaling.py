@@ -1,5 +1,6 @@
 """Filling and standardising matrix rows with the statistics of the training rows."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.amounts import or_zero
 from creditloom.operators.frames import literal_array, named
+from creditloom.preparation.recipe import Recipe
 
 
 @dataclass(frozen=True)
@@ -22,22 +24,30 @@ class Scaling:
     @classmethod
     def fit(cls, rows: DataFrame, width: int) -> "Scaling":
         """Measure the ``features`` arrays, of length ``width``, in one scan."""
-        is_constant = F.min("value").eqNullSafe(F.max("value"))
-        statistics = (
-            rows.select(F.posexplode("features").alias("position", "value"))
-            .groupBy("position")
-            .agg(
-                *named(
-                    mean=F.when(is_constant, F.min("value")).otherwise(F.avg("value")),
-                    deviation=F.when(is_constant, 1.0).otherwise(F.stddev_pop("value")),
-                )
-            )
-        )
-        means, deviations = [None] * width, [1.0] * width
-        for position, mean, deviation in statistics.collect():
-            means[position], deviations[position] = mean, deviation or 1.0
+        cells = rows.select(F.posexplode("features").alias("position", "value"))
+        means, deviations, _ = _measured(cells, width)
         return cls(means, deviations)
 
+    @classmethod
+    def fit_sparse(cls, rows: DataFrame, recipe: Recipe) -> "Scaling":
+        """:meth:`fit` from the ``numbers`` and ``indicators`` that ``recipe`` has made.
+
+        An indicator's statistics follow from how often it is 1, so no zero is visited and the work
+        per row is the same for any number of levels.
+        """
+        first, width = len(recipe.number_columns), recipe.width
+        place, value = F.col("place"), F.col("value")
+        # One more indicator, which is 1 throughout, counts the rows.
+        ones = F.array_append("indicators", width - first).cast("array<double>")
+        items = rows.select(F.posexplode(F.concat("numbers", ones)).alias("place", "value"))
+        position = F.when(place < first, place).otherwise(first + value.cast("int"))
+        means, deviations, counts = _measured(items.withColumn("position", position), width + 1)
+        if counts[width]:
+            shares = [count / counts[width] for count in counts[first:]]
+            means[first:] = shares
+            deviations[first:] = [math.sqrt(share * (1 - share)) or 1.0 for share in shares]
+        return cls(means[:width], deviations[:width])
+
     def filled(self, features: Column) -> Column:
         """``features`` with each null replaced by its column's mean, or by 0 if there is none."""
         means = literal_array(self.means, "double")
@@ -52,3 +62,19 @@ class Scaling:
     def filled_z_scores(self, features: Column) -> Column:
         """:meth:`z_scores` with each null at the mean, which is 0."""
         return F.transform(self.z_scores(features), or_zero)
+
+
+def _measured(cells: DataFrame, width: int) -> tuple[list[float | None], list[float], list[int]]:
+    """The mean, deviation and count of the ``value`` at each ``position``."""
+    is_constant = F.min("value").eqNullSafe(F.max("value"))
+    statistics = cells.groupBy("position").agg(
+        *named(
+            mean=F.when(is_constant, F.min("value")).otherwise(F.avg("value")),
+            deviation=F.when(is_constant, 1.0).otherwise(F.stddev_pop("value")),
+            count=F.count("value"),
+        )
+    )
+    means, deviations, counts = [None] * width, [1.0] * width, [0] * width
+    for position, mean, deviation, count in statistics.collect():
+        means[position], deviations[position], counts[position] = mean, deviation or 1.0, count
+    return means, deviations, counts

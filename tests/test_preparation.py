@@ -185,3 +185,13 @@ def test_the_matrix_is_stored_with_its_recipe(
     assert "caste_category" in recorded["dropped"] and "interest_burden" in recorded["logged"]
     with_gaps = {line["feature"] for line in read_report(tmp_path, "remaining_nulls")}
     assert "member_age" in with_gaps and "max_overdue_0_30" not in with_gaps
+
+
+@pytest.mark.parametrize("condition", ["true", "installment_id = 2", "false"])
+def test_scaling_from_sparse_rows_is_that_of_the_written_out_ones(small_table, condition):
+    recipe = Recipe.fit(small_table)
+    assert recipe.width > len(recipe.number_columns) > 0
+    matrix = recipe.apply(small_table.where(condition))
+    sparse, dense = Scaling.fit_sparse(matrix, recipe), Scaling.fit(matrix, recipe.width)
+    assert sparse.means == pytest.approx(dense.means)
+    assert sparse.deviations == pytest.approx(dense.deviations)
