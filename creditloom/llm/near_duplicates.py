@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.bloom import BlockedBloomFilter
 from creditloom.llm.components import connected_components
 from creditloom.llm.order_minhash import OrderMinHash
-from creditloom.llm.tasks import byte_lengths, over_texts, spans
+from creditloom.llm.tasks import byte_lengths, over_texts, release_buffers, spans
 from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
 from creditloom.storage.scratch import materialize, materialize_alone
@@ -142,6 +142,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> DataFr
         for firsts, seconds in batches:
             for span in spans(byte_lengths(firsts) + byte_lengths(seconds)):
                 yield sketch.are_similar(firsts[span].fill_null(""), seconds[span].fill_null(""))
+        release_buffers()
 
     pairs = pairs.where(F.col("pivot") != F.col("node")).drop("bucket").distinct()
     pivot_texts = texts.withColumnsRenamed({"node": "pivot", "text": "pivot_text"})

@@ -12,6 +12,7 @@ The model is fitted on a bounded sample of the labelled rows. Scoring is one pas
 
 import string
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.sampling import bounded_sample
-from creditloom.llm.tasks import lists_of, over_texts
+from creditloom.llm.tasks import lists_of, over_texts, release_buffers
 from creditloom.llm.words import Words, bounds_of, chained, flat_bytes, split_words, sums
 from creditloom.settings import SEED
 
@@ -69,15 +70,10 @@ class QualityClassifier:
             .groupBy("doc_id")
             .agg(F.min("quality").alias("quality"), F.max("text").alias("text"))
             .withColumn("text", over_texts(_indicator_lists, "array<int>", "text"))
-            .toArrow()
-            .sort_by("doc_id")
         )
-        rows = [row.values.to_numpy() for row in examples["text"]]
-        signs = 2.0 * examples["quality"].to_numpy() - 1
-        ratios = log_count_ratios(rows, signs)
-        values = [ratios[row] * _unit_scales(row, bounds_of([len(row)])) for row in rows]
-        weights, bias = dual_coordinate_descent(rows, values, signs, INDICATORS, cost)
-        return cls((weights * ratios).astype(np.float32), bias)
+        weights, bias = _fitted(examples.toArrow(), cost)
+        release_buffers()
+        return cls(weights, bias)
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, higher if the text is likelier good. A null or empty text gets the bias."""
@@ -164,6 +160,23 @@ def dual_coordinate_descent(
     return weights, float(bias)
 
 
+def _fitted(examples: pa.Table, cost: float) -> tuple[np.ndarray, float]:
+    """The weights and bias for ``examples``, which are taken in the order of their ids."""
+    order = np.argsort(examples["doc_id"].to_numpy())
+    unordered = [row.values.to_numpy() for row in examples["text"]]
+    rows = [unordered[place] for place in order]
+    signs = 2.0 * examples["quality"].to_numpy()[order] - 1
+    ratios = log_count_ratios(rows, signs)
+    # One large block, unlike thousands of small ones, goes back to the system once it is freed.
+    bounds = bounds_of(list(map(len, rows)))
+    block = np.empty(bounds[-1], np.float32)
+    values = [block[start:end] for start, end in pairwise(bounds)]
+    for row, value in zip(rows, values, strict=True):
+        value[:] = ratios[row] * _unit_scales(row, bounds_of([len(row)]))
+    weights, bias = dual_coordinate_descent(rows, values, signs, INDICATORS, cost)
+    return (weights * ratios).astype(np.float32), bias
+
+
 def _indicator_lists(texts: pa.Array) -> pa.Array:
     return lists_of(*indicators(texts))
 

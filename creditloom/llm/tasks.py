@@ -30,6 +30,11 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
 
 
+def release_buffers() -> None:
+    """Hand back the memory that Arrow has freed, which an idle process would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+
+
 def spans(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows whose ``sizes`` add up to at most ``limit``, or single rows."""
     totals, start = np.concatenate([[0], np.cumsum(sizes + 1, dtype=np.int64)]), 0
@@ -49,6 +54,7 @@ def document_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Arra
     for batch in batches:
         for span in spans(byte_lengths(batch["text"])):
             yield batch["doc_id"][span], batch["text"][span].fill_null("")
+    release_buffers()
 
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
@@ -58,6 +64,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Colu
         for texts in batches:
             for span in spans(byte_lengths(texts)):
                 yield compute(texts[span].fill_null(""))
+        release_buffers()
 
     column = F.col(text) if isinstance(text, str) else text
     return F.arrow_udf(in_slices, returns)(column.cast("string"))
