@@ -1,5 +1,10 @@
 """Connected components of an undirected graph, by aggregations and joins that tolerate hubs."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,19 +12,39 @@ from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
 from creditloom.storage.scratch import Iterate
 
+# A task contracts about this many links at a time.
+LINKS_AT_ONCE = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node connected to it, for all nodes that are no roots.
 
-    ``links`` has two bigint columns. Each link points from the larger node to the smaller. In a
-    pass, every node moves from its lowest parent on to that parent's lowest, and hands its other
-    parents over to the lowest one. Chains halve in length, and the links never grow in number.
+    ``links`` has two bigint columns. Tasks first contract bounded shares of them into stars, and
+    passes of joins then connect the stars of different shares.
+
+    Each link points from the larger node to the smaller. In a pass, every node moves from its
+    lowest parent on to that parent's lowest, and hands its other parents over to the lowest one.
+    Chains halve in length, and the links never grow in number.
     """
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
-    ends = links.columns
+    ends, at_once = links.columns, LINKS_AT_ONCE
+
+    def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = []
+        for batch in batches:
+            share.append(batch)
+            if sum(map(len, share)) >= at_once:
+                yield _stars(pa.Table.from_batches(share))
+                share = []
+        if share:
+            yield _stars(pa.Table.from_batches(share))
+
     state = Iterate()
     pointing = links.select(*named(node=F.greatest(*ends), parent=F.least(*ends)))
-    edges = state.advance(pointing.where(node != parent).withColumn("moved", F.lit(True)))
+    edges = state.advance(pointing.where(node != parent))
+    shares = max(1, math.ceil(edges.count() / at_once))
+    stars = edges.coalesce(shares).mapInArrow(contracted, "node long, parent long")
+    edges = state.advance(stars.withColumn("moved", F.lit(shares > 1)))
     while not edges.where("moved").isEmpty():
         lowests = edges.groupBy(node.alias("via")).agg(F.min(parent).alias("lowest"))
         siblings = edges.select(*named(node=parent, via=node))
@@ -29,3 +54,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         edges = state.advance(moved.where(node != parent))
     return edges.select(node, parent.alias("root"))
+
+
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    """Links that connect the same nodes, each leading straight to the smallest of its component."""
+    ends = np.concatenate([column.to_numpy() for column in links.columns])
+    nodes, places = np.unique(ends, return_inverse=True)
+    pairs, roots = places.reshape(2, -1), np.arange(len(nodes))
+    while pairs.size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(roots, farther := roots[roots]):
+            roots = farther
+        pairs = roots[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    is_leaf = nodes != nodes[roots]
+    return pa.record_batch({"node": nodes[is_leaf], "parent": nodes[roots[is_leaf]]})

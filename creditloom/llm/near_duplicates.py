@@ -14,6 +14,7 @@ No bucket is capped, gathered in a task or expanded into all its pairs:
 4. What remains is compared exhaustively, but only across classes, which merge from pass to pass.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.bloom import BlockedBloomFilter
 from creditloom.llm.components import connected_components
 from creditloom.llm.order_minhash import OrderMinHash
+from creditloom.llm.shared_kmers import classes_sharing_enough
 from creditloom.llm.tasks import byte_lengths, over_texts, release_buffers, spans
 from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
@@ -34,6 +36,10 @@ DEFAULT_SKETCH = OrderMinHash()
 # this many times more in each further one.
 PIVOT_GROWTH = 32
 
+# Tables of node numbers are read many times and are mostly small. They get a file for about this
+# many of the rows that they could have, rather than one for each shuffle partition.
+_ROWS_PER_FILE = 250_000
+
 
 def near_duplicate_classes(docs: DataFrame, sketch: OrderMinHash = DEFAULT_SKETCH) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the smallest id in its class) and ``class_size`` in rows.
@@ -78,14 +84,16 @@ def _shared_classes(docs: DataFrame, sketch: OrderMinHash) -> DataFrame:
 
     def classes() -> DataFrame:
         nodes = materialize(_nodes(docs, sketch))
-        rooted = lookup(nodes.drop("buckets"), _roots(docs, nodes, sketch), "node")
+        node_count = nodes.count()
+        rooted = lookup(nodes.drop("buckets"), _roots(docs, nodes, node_count, sketch), "node")
         rooted = rooted.withColumn("root", F.coalesce("root", "node"))
         totals = rooted.groupBy("root").agg(
             *named(class_id=F.min("first_id"), class_size=F.sum("copies"))
         )
         shared = lookup(rooted, totals.where(F.col("class_size") > 1), "root", how="inner")
         is_root = F.col("node") == F.col("root")
-        return shared.select("digest", "class_id", "class_size", is_root.alias("is_root"))
+        shared = shared.select("digest", "class_id", "class_size", is_root.alias("is_root"))
+        return shared.repartition(_files_for(node_count))
 
     return materialize_alone(docs.sparkSession, classes)
 
@@ -102,26 +110,34 @@ def _nodes(docs: DataFrame, sketch: OrderMinHash) -> DataFrame:
     )
 
 
-def _roots(docs: DataFrame, nodes: DataFrame, sketch: OrderMinHash) -> DataFrame:
+def _files_for(row_count: int) -> int:
+    return max(1, math.ceil(row_count / _ROWS_PER_FILE))
+
+
+def _roots(docs: DataFrame, nodes: DataFrame, node_count: int, sketch: OrderMinHash) -> DataFrame:
     """The ``root`` of each ``node`` that is not the first of its class."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(*named(pivot=F.min("node"), size=F.count("*")))
     shared = shared.where(F.col("size") > 1).drop("size")
-    members = materialize(lookup(members, shared, "bucket", how="inner"))
-    texts = _texts_of(nodes.join(members.select("node").distinct(), "node", "semi"), docs)
-    roots = connected_components(_aligned(members, texts, sketch))
-
-    pending = _unsettled(_with_roots(members.select("bucket", "node"), roots, "node"))
+    members = lookup(members, shared, "bucket", how="inner")
+    members = materialize(members.repartition(_files_for(node_count * sketch.functions)))
+    files = _files_for(members.count())
+    wanted = nodes.join(members.select("node").distinct(), "node", "semi")
+    texts = _texts_of(wanted.repartition(files), docs)
+    roots = connected_components(_aligned(members, texts, sketch).repartition(files))
+
+    pending = _unsettled(_with_roots(members.select("bucket", "node"), roots, "node"), files)
     if not pending.isEmpty():
-        pending = _unsettled(_sharing_enough(pending, texts, sketch))
+        pending = _unsettled(_sharing_enough(pending, texts, sketch, files), files)
     pivots_wanted = PIVOT_GROWTH
     while not pending.isEmpty():
         is_drawn = F.pmod(F.xxhash64("node"), "outsiders") < pivots_wanted
         is_pivot = (F.col("root") != F.col("majority")) & is_drawn
-        merges = connected_components(_linked_classes(pending, is_pivot, texts, sketch))
+        links = _linked_classes(pending, is_pivot, texts, sketch)
+        merges = connected_components(links.repartition(files))
         roots = materialize(stack([_with_roots(roots, merges, "root"), merges]))
         rest = pending.where(~is_pivot & (F.col("outsiders") > pivots_wanted))
-        pending = _unsettled(_with_roots(rest, merges, "root"))
+        pending = _unsettled(_with_roots(rest, merges, "root"), files)
         pivots_wanted *= PIVOT_GROWTH
     return roots
 
@@ -157,7 +173,7 @@ def _with_roots(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     return found.withColumn("root", F.coalesce("found", column)).drop("found")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, files: int) -> DataFrame:
     """The members of buckets that span several classes, with each bucket's largest class.
 
     That is its ``majority``, and ``outsiders`` counts the members of the other classes.
@@ -168,29 +184,18 @@ def _unsettled(members: DataFrame) -> DataFrame:
         F.max(F.struct("count", "root"))["root"].alias("majority"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    return materialize(lookup(members, mixed.where("outsiders > 0"), "bucket", how="inner"))
+    unsettled = lookup(members, mixed.where("outsiders > 0"), "bucket", how="inner")
+    return materialize(unsettled.repartition(files))
 
 
-def _sharing_enough(pending: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """The members of classes that share enough k-mers with the others for one of their texts.
-
-    A class shares all its k-mers but those that it holds alone. One aggregation counts both.
-    """
-    classed = texts.repartition("node").join(pending.select("node", "root").distinct(), "node")
-    listed = classed.select("root", over_texts(sketch.kmers, "array<long>", "text").alias("kmers"))
-    needed = F.floor(F.size("kmers") * sketch.similarity)
-    shared = F.when(F.isnull("kmer"), F.col("held")).when(F.col("held") == 1, -1)
-    balances = (
-        listed.withColumn("needed", needed)
-        .select("root", "needed", F.explode("kmers").alias("kmer"))
-        .groupBy("root", "kmer")
-        .agg(F.min("needed").alias("needed"))
-        .groupingSets([["root"], ["kmer"]], "root", "kmer")
-        .agg(*named(holder=F.min("root"), held=F.count("*"), needed=F.min("needed")))
-        .groupBy(F.col("holder").alias("root"))
-        .agg((F.sum(shared) - F.min(F.when(F.isnull("kmer"), F.col("needed")))).alias("spare"))
-    )
-    return lookup(pending, balances.where("spare >= 0"), "root", how="semi")
+def _sharing_enough(
+    pending: DataFrame, texts: DataFrame, sketch: OrderMinHash, files: int
+) -> DataFrame:
+    """The members of classes that share enough k-mers with the others for one of their texts."""
+    classed = texts.join(pending.groupBy("node").agg(F.min("root").alias("root")), "node")
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sharing = materialize(classes_sharing_enough(classed, text_bytes, sketch).repartition(files))
+    return lookup(pending, sharing, "root", how="semi")
 
 
 def _linked_classes(

@@ -22,6 +22,9 @@ _RANKS_AT_ONCE = 2**20
 # Matching words are followed along a diagonal this many at a time.
 _STRIDE = 128
 
+# Up to this many words, a whole column of the alignment is cheaper than a step of the band.
+_BIT_PARALLEL_WORDS = 4096
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -68,7 +71,7 @@ class OrderMinHash:
         verdicts = []
         for first, second in zip(sequences[: len(texts)], sequences[len(texts) :], strict=True):
             allowed = math.floor(round((1 - self.similarity) * max(len(first), len(second)), 6))
-            verdicts.append(banded_edit_distance(first, second, allowed) is not None)
+            verdicts.append(within_edits(first, second, allowed))
         return pa.array(verdicts, pa.bool_())
 
     def _shingles(self, texts: pa.Array) -> list[np.ndarray]:
@@ -96,6 +99,40 @@ def labelled(hashes: np.ndarray) -> np.ndarray:
     return distinct
 
 
+def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
+    """Whether the Levenshtein distance of two sequences of hashes is at most ``limit``.
+
+    A common beginning or ending, such as a shared notice, costs no edit and is not aligned.
+    """
+    if abs(len(first) - len(second)) > limit:
+        return False
+    shorter, longer = sorted((first, second), key=len)
+    for _ in range(2):
+        common = np.append(shorter != longer[: len(shorter)], True).argmax()
+        shorter, longer = shorter[common:][::-1], longer[common:][::-1]
+    if len(longer) <= limit:
+        return True
+    if len(longer) <= _BIT_PARALLEL_WORDS:
+        return _bit_parallel_distance(longer.tolist(), shorter.tolist()) <= limit
+    return banded_edit_distance(shorter, longer, limit) is not None
+
+
+def _bit_parallel_distance(first: list[int], second: list[int]) -> int:
+    """The Levenshtein distance, with each column's steps up and down as bits (Myers, 1999)."""
+    places: dict[int, int] = {}
+    for place, word in enumerate(first):
+        places[word] = places.get(word, 0) | 1 << place
+    every = (1 << len(first)) - 1
+    rising, falling = every, 0
+    for word in second:
+        free = places.get(word, 0) | falling
+        level = (((free & rising) + rising) ^ rising) | free
+        gained = (falling | (every ^ (level | rising))) << 1 | 1
+        rising = ((rising & level) << 1 | (every ^ (level | gained))) & every
+        falling = gained & level & every
+    return len(second) + rising.bit_count() - falling.bit_count()
+
+
 def banded_edit_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int | None:
     """The Levenshtein distance of two sequences of hashes, or None if it exceeds ``limit``.
 

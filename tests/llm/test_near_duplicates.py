@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis.strategies import integers, lists
 
-from creditloom.llm import near_duplicates
+from creditloom.llm import components, near_duplicates
 from creditloom.llm.components import connected_components
 from creditloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from creditloom.llm.order_minhash import OrderMinHash, banded_edit_distance
+from creditloom.llm.order_minhash import OrderMinHash, banded_edit_distance, within_edits
+from creditloom.llm.shared_kmers import classes_sharing_enough
 from tests.llm.corpora import documents, prose
 from tests.support import frame, rows_of
 
@@ -146,3 +147,36 @@ def test_a_very_long_near_copy_goes_and_a_null_id_loses(spark):
 
 def test_an_empty_table_has_no_classes(no_docs):
     assert rows_of(near_duplicate_classes(no_docs)) == []
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=500)
+@given(lists(integers(2, 4), max_size=80), lists(integers(2, 4), max_size=80))
+def test_sequences_are_within_their_edit_distance_and_no_less(first, second):
+    distance, hashes = edit_distance(first, second), [np.uint64(first), np.uint64(second)]
+    assert within_edits(*hashes, distance)
+    assert not within_edits(*hashes, distance - 1)
+
+
+def test_components_reach_across_the_shares_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 10)
+    dice = random.Random(5)
+    links = [(dice.randrange(80), dice.randrange(80)) for _ in range(70)]
+    expected = smallest_connected(range(80), links)
+    found = connected_components(frame(spark, "one long, other long", links).repartition(4))
+    assert rows_of(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+
+
+def test_shared_kmers_are_counted_exactly_without_a_row_for_each(spark):
+    sketch, passage = OrderMinHash(), prose(0, 100)
+    rows = [(seed % 30, f"{prose(seed, 5 + seed)} {passage}") for seed in range(1, 41)]
+    listed = sketch.kmers(pa.array([text for _, text in rows])).to_pylist()
+    kmers = [(root, set(found)) for (root, _), found in zip(rows, listed)]
+    expected = []
+    for root in range(30):
+        own = [found for holder, found in kmers if holder == root]
+        others = set().union(*(found for holder, found in kmers if holder != root))
+        if len(set().union(*own) & others) >= int(min(map(len, own)) * sketch.similarity):
+            expected.append((root,))
+    sharing = classes_sharing_enough(frame(spark, "root long, text string", rows), 10**7, sketch)
+    assert rows_of(sharing) == expected and 0 < len(expected) < 30
+    assert "explode" not in sharing._jdf.queryExecution().optimizedPlan().toString()
