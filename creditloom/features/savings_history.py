@@ -1,6 +1,6 @@
 """A borrower's savings behaviour as it stood when a loan was paid out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.features import savings
@@ -8,13 +8,16 @@ from creditloom.features.savings import AVERAGE_DEPOSIT_DAYS, DEPOSIT_TREND_DAYS
 from creditloom.features.timeline import History, cutoffs, days_before
 from creditloom.functions.amounts import Amounts, or_zero, ratio
 from creditloom.functions.instants import elapsed_days
-from creditloom.functions.month_sets import MONTHS_PER_WORD
+from creditloom.operators.concurrent import side_by_side
 from creditloom.operators.frames import named, stack
 from creditloom.operators.joins import lookup
 from creditloom.operators.measures import Measure, Measures, carried, folded, tally, total
-from creditloom.operators.point_in_time import agendas, postponed
+from creditloom.operators.point_in_time import agendas, postponed, postponed_by_hour
+from creditloom.operators.skew import heavy_keys, is_among
 from creditloom.storage.scratch import materialize
 
+_ACCOUNT = "savings_account_id"
+
 _LOOKBACKS = (DEPOSIT_TREND_DAYS, AVERAGE_DEPOSIT_DAYS)
 
 # Running totals that are subtracted from each other are decimals, so that a large amount outside a
@@ -40,7 +43,7 @@ def history(loans: DataFrame, transactions: DataFrame, accounts: DataFrame) -> H
         **_exact_total("deposit_cents"),
         "deposit_months": total(F.col("new_months")),
     }
-    events = stack([spans, _new_deposit_months(spans)])
+    events = stack([spans, materialize(_new_deposit_months(spans))])
     return History(events, F.col("moment"), measures, _features(), _LOOKBACKS)
 
 
@@ -50,26 +53,47 @@ def _between_cutoffs(
     """Merge a borrower's transactions from one cutoff to the next.
 
     They are shuffled at most once, to meet their accounts. With the accounts written down first,
-    Spark knows their size and spares that shuffle where it can.
+    Spark knows their size and spares that shuffle where it can. The few busiest accounts are
+    broadcast in any case, so that no task has to sort and merge all transactions of one.
     """
     borrowers = agendas(asked, "cutoff", "member_id")
-    borrowed_on = materialize(lookup(savings.owners(accounts), borrowers, "member_id", how="inner"))
-    return (
-        savings.postings(lookup(transactions, borrowed_on, "savings_account_id", how="inner"))
-        .groupBy("member_id", postponed("fin_st_dt").alias("moment"), "word")
-        .agg(*named(**folded({**sums, "months": savings.months_where(savings.is_deposit())})))
+    borrowed_on, busiest = side_by_side(
+        transactions.sparkSession,
+        lambda: materialize(lookup(savings.owners(accounts), borrowers, "member_id", how="inner")),
+        lambda: heavy_keys(transactions, _ACCOUNT),
     )
 
+    def merged(rows: DataFrame) -> DataFrame:
+        measures = folded({**sums, "months": savings.months_where(savings.is_deposit())})
+        return savings.postings(rows).groupBy("member_id", "moment", "word").agg(*named(**measures))
+
+    is_busy = is_among(_ACCOUNT, busiest)
+    ordinary = lookup(transactions.where(~is_busy), borrowed_on, _ACCOUNT, how="inner")
+    spans = [merged(ordinary.withColumn("moment", postponed("fin_st_dt")))]
+    if busiest:
+        owners = F.broadcast(borrowed_on.where(is_busy).drop("agenda"))
+        busy = transactions.where(is_busy).join(owners, _ACCOUNT)
+        theirs = asked.join(owners, "member_id", "semi")
+        spans.append(merged(postponed_by_hour(busy, "fin_st_dt", theirs, "cutoff", "member_id")))
+    return stack(spans)
+
 
 def _new_deposit_months(spans: DataFrame) -> DataFrame:
-    """How many calendar months see their first deposit at each of a member's moments."""
-    firsts = (f"min(IF(getbit(months, {bit}) = 1, moment, NULL))" for bit in range(MONTHS_PER_WORD))
+    """How many calendar months see their first deposit at each of a member's moments.
+
+    Spans are stretches of time, so those of a member and word have few distinct sets of months.
+    The window sees only the first span with each set.
+    """
+    months = F.col("months")
+    in_order = Window.partitionBy("member_id", "word").orderBy("moment")
+    seen = F.bit_or(months).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    unseen = F.bit_count(months.bitwiseAND(F.bitwise_not(or_zero(seen))))
     return (
-        spans.groupBy("member_id", "word")
-        .agg(F.expr(f"array({', '.join(firsts)})").alias("firsts"))
-        .select("member_id", "word", F.explode("firsts").alias("moment"))
-        .groupBy("member_id", "word", "moment")
-        .agg(F.count("*").alias("new_months"))
+        spans.where(F.col("moment").isNotNull() & (months != 0))
+        .groupBy("member_id", "word", "months")
+        .agg(F.min("moment").alias("moment"))
+        .select("member_id", "moment", unseen.cast("long").alias("new_months"))
+        .where(F.col("new_months") > 0)
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.cli import jobs
+from creditloom.features import savings_history
 from creditloom.features.catalog import FEATURES
 from creditloom.features.table import BookSummary
 from creditloom.labels.store import label_table, refresh_labels
@@ -262,3 +263,25 @@ def test_ordered_features_form_no_pairs_and_stay_in_the_jvm(spark, sample_book,
     plan = final_plan(jobs()[name](spark, sample_book))
     for operator in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "Python", "collect_"):
         assert operator not in plan
+
+
+def test_a_busy_account_is_merged_between_any_number_of_payouts(spark, tmp_path):
+    payouts = [day(1) + timedelta(minutes=30 * n) + n % 3 * TICK for n in range(40)]
+    payouts += [day(1) + timedelta(hours=3, seconds=100 * n) for n in range(30)]
+    posted = [day(1) + timedelta(seconds=15 * n) for n in range(5_000)]
+    source = write_book(
+        tmp_path,
+        loan_accounts=[dict(id=n, member_id=1, disbursed_at=at) for n, at in enumerate(payouts)],
+        savings_accounts=[dict(id=7, member_id=1)],
+        savings_transactions=[
+            dict(savings_account_id=7, fin_st_dt=day(0), sav_dr=1.0),
+            *(dict(savings_account_id=7, fin_st_dt=at, sav_cr=1.0) for at in posted),
+        ],
+    )
+    book = LoanBook(spark, source)
+    history = savings_history.history(book.loans, book.transactions, book.savings_accounts)
+    assert history.events.count() < 200
+    found = underwriting.savings_features_at_disbursal(spark, source)
+    deposits = [sum(at < payout for at in posted) for payout in payouts]
+    measured = found.select("loan_id", "deposit_consistency_months", "deposit_to_withdrawal_ratio")
+    assert rows_of(measured) == [(n, min(count, 1), count) for n, count in enumerate(deposits)]
