@@ -1,6 +1,7 @@
 """The dense network."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -56,3 +57,17 @@ def test_partitions_together_learn_what_no_straight_line_separates(spark):
     held_out = network.fit(quadrants(0)).transform(quadrants(10_000))
     is_correct = (vector_to_array("probability")[1] > 0.5) == (F.col("label") == 1)
     assert held_out.where(is_correct).count() > 0.95 * 4_000
+
+
+def test_packed_chunks_come_back_as_they_were():
+    chunk = pa.record_batch({"inputs": [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]], "label": [0.0, 1, 0]})
+    found = dense_layers.unpacked(dense_layers.packed([chunk[:1], chunk[1:]]))
+    expected = [([[1, 2]], [0]), ([[3, 4], [5, 6]], [1, 0])]
+    assert [(rows.tolist(), labels.tolist()) for rows, labels in found] == expected
+
+
+def test_all_passes_at_once_give_the_output_of_each():
+    random, size = np.random.default_rng(0), len(dense_layers.initial_weights(WIDTHS, seed=1))
+    rows, snapshots = random.normal(size=(9, WIDTHS[0])), list(random.normal(size=(3, size)))
+    expected = np.column_stack([dense_layers.probabilities(at, WIDTHS, rows) for at in snapshots])
+    assert dense_layers.probabilities_by_pass(snapshots, WIDTHS, rows) == pytest.approx(expected)
