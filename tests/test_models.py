@@ -15,6 +15,7 @@ from creditloom.models.classifiers import CLASSIFIERS, SETTINGS_PREFIX, configur
 from creditloom.models.experiment import Experiment
 from creditloom.models.scorecard import Scorecard
 from creditloom.plans import labels, models, preparation
+from creditloom.preparation.scaling import Scaling
 from creditloom.preparation.splits import even_parts
 from creditloom.settings import DEFAULT_AS_OF
 from creditloom.sources.loan_book import LoanBook
@@ -360,3 +361,13 @@ def test_the_whole_study_at_full_size(spark, data_folder, tmp_path, monkeypatch)
 
     segments = models.auc_by_borrower_history(spark, folder).collect()
     assert len(segments) == 2 and all(segment.roc_auc >= 0.62 for segment in segments)
+
+
+def test_one_scan_gives_the_scales_of_the_filled_matrix(experiment):
+    matrix = experiment.recipe.apply(experiment.table)
+    rows, _ = as_arrays(matrix)
+    assert np.isnan(rows).any()
+    rows = np.where(np.isnan(rows), np.nanmean(rows, axis=0), rows)
+    scaling = Scaling.fit_sparse(matrix, experiment.recipe, after_filling=True)
+    assert scaling.means == pytest.approx(rows.mean(axis=0).tolist(), rel=1e-9)
+    assert scaling.deviations == pytest.approx(rows.std(axis=0).tolist(), rel=1e-9)
