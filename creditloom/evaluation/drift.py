@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.amounts import or_zero, ratio
+from creditloom.functions.amounts import flag, or_zero, ratio
 from creditloom.functions.instants import instant, quarter_start
-from creditloom.operators.frames import named
+from creditloom.operators.frames import literal_array, named
 from creditloom.operators.joins import lookup
 from creditloom.operators.running import with_count_below
 from creditloom.storage.scratch import materialize
@@ -34,19 +34,23 @@ def stability_by_quarter(
     """
     paid_out = F.col("disbursed_at")
     quarter = F.when(paid_out >= instant(baseline_end), quarter_start(paid_out))
-    doubles = (F.col(name).cast("double") for name in features)
+    in_baseline, value = F.col("quarter_start").isNull(), F.col("value")
+    doubles = F.array(*(F.col(name).cast("double") for name in features))
+    # Rounding goes through decimal text, which whole numbers are spared.
+    rounded = F.when(value == F.rint(value), value).otherwise(F.round(value, DECIMALS))
+    feature = F.get(literal_array(features, "string"), "place")
     counts = materialize(
-        table.select(quarter.alias("quarter_start"), *doubles)
-        .unpivot("quarter_start", None, "feature", "value")
-        .groupBy("feature", "quarter_start", F.round("value", DECIMALS).alias("value"))
+        table.select(*named(quarter_start=quarter, cells=doubles))
+        .select("quarter_start", F.posexplode("cells").alias("place", "value"))
+        .groupBy("place", "quarter_start", rounded.alias("value"))
         .count()
+        .select(feature.alias("feature"), "quarter_start", "value", "count")
     )
-    in_baseline, value = F.col("quarter_start").isNull(), F.col("value")
-    cuts_below = F.array_size(F.filter("cuts", lambda cut: cut < value))
+    cuts_below = sum(flag(F.get("cuts", place) < value) for place in range(QUANTILES - 1))
     sizes = (F.sum(F.when(F.col("bin") == each, F.col("count"))) for each in range(NULL_BIN + 1))
     histograms = materialize(
         lookup(counts, _cut_points(counts.where(in_baseline & value.isNotNull())), "feature")
-        .withColumn("bin", F.when(value.isNull(), NULL_BIN).otherwise(or_zero(cuts_below)))
+        .withColumn("bin", F.when(value.isNull(), NULL_BIN).otherwise(cuts_below))
         .groupBy("feature", "quarter_start")
         .agg(*named(rows=F.sum("count"), bins=F.array(*map(or_zero, sizes))))
     )
@@ -71,11 +75,11 @@ def _cut_points(counts: DataFrame) -> DataFrame:
     """Each feature's exact deciles as ``cuts``, without sorting a feature in one task."""
     sizes = counts.groupBy("feature").agg(F.sum("count").alias("size"))
     ranked = lookup(with_count_below(counts, "feature", "value", "count"), sizes, "feature")
-    below, up_to = F.col("count_below"), F.col("count_below") + F.col("count")
-    is_cut = F.exists(
-        F.sequence(F.lit(1), F.lit(QUANTILES - 1)),
-        lambda decile: (decile * F.col("size")).between(QUANTILES * below + 1, QUANTILES * up_to),
-    )
+
+    def deciles_within(rows: str) -> Column:
+        return F.expr(f"least({QUANTILES} * ({rows}) DIV size, {QUANTILES - 1})")
+
+    is_cut = deciles_within("count_below + count") > deciles_within("count_below")
     return ranked.where(is_cut).groupBy("feature").agg(F.collect_list("value").alias("cuts"))
 
 

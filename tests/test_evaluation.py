@@ -2,9 +2,11 @@
 
 import math
 import random
+from datetime import datetime
 
 import pytest
 
+from creditloom.evaluation import drift
 from creditloom.evaluation.auc import approximate_auc, exact_auc
 from creditloom.evaluation.comparison import Comparison
 from creditloom.evaluation.cutoffs import cutoff_table
@@ -93,3 +95,20 @@ def test_cutoffs_trade_declined_loans_for_avoided_defaults(spark):
             (0.75, 1, 1, 1.0, 1.0, 1 / 6, 1 / 3, 2 / 5),
         ],
     )
+
+
+def test_values_fall_into_exact_deciles_without_a_loop_per_value(spark, monkeypatch):
+    plans, stored = [], drift.materialize
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return stored(rows)
+
+    monkeypatch.setattr(drift, "materialize", recorded)
+    rows = [(datetime(2023, 1, 1), float(value)) for value in range(1, 21)]
+    rows += [(datetime(2024, 2, 1), value) for value in (2.0000001, 2.5, 19.0, 99.0)]
+    table = frame(spark, "disbursed_at timestamp_ntz, amount double", rows)
+    (found,) = drift.stability_by_quarter(table, ["amount"], datetime(2024, 1, 1)).collect()
+    shares = [0.25, 0.25, *[drift.LEAST_SHARE] * 7, 0.5]
+    assert found.psi == pytest.approx(sum((now - 0.1) * math.log(now / 0.1) for now in shares))
+    assert not any("lambda" in plan for plan in plans)
