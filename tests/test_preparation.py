@@ -195,3 +195,12 @@ def test_scaling_from_sparse_rows_is_that_of_the_written_out_ones(small_table, c
     sparse, dense = Scaling.fit_sparse(matrix, recipe), Scaling.fit(matrix, recipe.width)
     assert sparse.means == pytest.approx(dense.means)
     assert sparse.deviations == pytest.approx(dense.deviations)
+
+
+def test_indicators_are_written_out_without_a_lookup_per_level(spark):
+    recipe = Recipe(["loan_cycle"], [], [], {"gender": 2, "occupation": 3}, levels=None)
+    ones = [[], [0], [4], [1, 2], [0, 4]]
+    rows = frame(spark, "numbers array<double>, indicators array<int>", [([7.0], o) for o in ones])
+    written = rows.select("indicators", recipe.written_out().alias("features"))
+    assert rows_of(written) == [(o, [7, *(at in o for at in range(5))]) for o in sorted(ones)]
+    assert "lambda" not in written._jdf.queryExecution().analyzed().toString()
