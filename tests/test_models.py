@@ -368,6 +368,9 @@ def test_one_scan_gives_the_scales_of_the_filled_matrix(experiment):
     rows, _ = as_arrays(matrix)
     assert np.isnan(rows).any()
     rows = np.where(np.isnan(rows), np.nanmean(rows, axis=0), rows)
-    scaling = Scaling.fit_sparse(matrix, experiment.recipe, after_filling=True)
+    scaling = Scaling.fit_filled(matrix, experiment.recipe)
     assert scaling.means == pytest.approx(rows.mean(axis=0).tolist(), rel=1e-9)
     assert scaling.deviations == pytest.approx(rows.std(axis=0).tolist(), rel=1e-9)
+    fills = Scaling.fit(matrix, experiment.recipe.width)
+    filled = matrix.withColumn("features", fills.filled(F.col("features")))
+    assert scaling == Scaling(fills.means, Scaling.fit(filled, experiment.recipe.width).deviations)
