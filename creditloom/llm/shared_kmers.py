@@ -3,6 +3,10 @@
 A class shares all its k-mers but those that it holds alone. Both numbers are counts of keys with a
 single holder: of the k-mers hashed with their class, and of the k-mers as they are. Tasks merge
 equal keys before the shuffle and send them on as arrays, so no passage makes a hot key.
+
+Each slice of texts counts for its own classes, and the shards of keys report only what a slice
+could not see. A k-mer of one text needs no such correction, and neither does a passage that several
+classes in the slice hold. So a class does not get a row from every shard.
 """
 
 import math
@@ -20,8 +24,9 @@ from creditloom.llm.words import chained
 # The holder of a key that several classes hold. Roots are never negative.
 _SEVERAL = -1
 
-# What a shard holds: k-mers, k-mers hashed with their class, or the numbers that texts need.
-_PLAIN, _CLASSED, _NEEDED = range(3)
+# What a shard holds: k-mers, k-mers hashed with their class, or the numbers of k-mers that the
+# classes of a slice share within it and that they need.
+_PLAIN, _CLASSED, _SHARED, _NEEDED = range(4)
 
 
 def classes_sharing_enough(classed: DataFrame, text_bytes: int, sketch: OrderMinHash) -> DataFrame:
@@ -37,19 +42,16 @@ def classes_sharing_enough(classed: DataFrame, text_bytes: int, sketch: OrderMin
         for batch in batches:
             for span in spans(byte_lengths(batch["text"])):
                 listed = sketch.kmers(batch["text"][span].fill_null(""))
-                roots, sizes = batch["root"][span].to_numpy(), listed.value_lengths().to_numpy()
-                kmers, holders = listed.flatten().to_numpy(), np.repeat(roots, sizes)
-                own = chained(kmers.view(np.uint64), holders.view(np.uint64)).view(np.int64)
-                needed = np.floor(sizes * sketch.similarity).astype(np.int64)
-                yield _dealt(_NEEDED, needed, roots, own[np.cumsum(sizes) - 1] + roots, shards)
-                for kind, keys in ((_PLAIN, kmers), (_CLASSED, own)):
-                    distinct, held_by = _merged(keys, holders)
-                    yield _dealt(kind, distinct, held_by, distinct, shards)
+                roots = batch["root"][span].to_numpy()
+                yield from _of_slice(roots, listed, sketch.similarity, shards)
         release_buffers()
 
     return (
         classed.select("root", F.col("text").cast("string"))
-        .mapInArrow(keyed, "kind long, shard long, keys array<long>, holders array<long>")
+        .repartitionByRange("root", F.xxhash64("text"))
+        .sortWithinPartitions("root")
+        .mapInArrow(keyed, "kind long, shard int, keys array<long>, holders array<long>")
+        .repartitionById(partitions, "shard")
         .groupBy("kind", "shard")
         .applyInArrow(_counted, "root long, shared long, needed long")
         .groupBy("root")
@@ -59,6 +61,34 @@ def classes_sharing_enough(classed: DataFrame, text_bytes: int, sketch: OrderMin
     )
 
 
+def _of_slice(
+    roots: np.ndarray, listed: pa.ListArray, similarity: float, shards: int
+) -> Iterator[pa.RecordBatch]:
+    """A slice's own counts and its keys, from the root and the k-mers of each of its texts.
+
+    Texts come in the order of their roots, so only the first and last class can be in other slices.
+    """
+    sizes, kmers = listed.value_lengths().to_numpy(), listed.flatten().to_numpy()
+    holders = np.repeat(roots, sizes)
+    own = chained(kmers.view(np.uint64), holders.view(np.uint64)).view(np.int64)
+    (kmers, held_by), (own, owners) = _merged(kmers, holders), _merged(own, holders)
+    yield _dealt(_PLAIN, kmers, held_by, kmers, shards)
+    at_edge = (owners == roots[0]) | (owners == roots[-1])
+    yield _dealt(_CLASSED, own[at_edge], owners[at_edge], own[at_edge], shards)
+
+    classes, starts = np.unique(roots, return_index=True)
+    shared = _held_alone(classes, owners) - _held_alone(classes, held_by)
+    needed = np.floor(np.minimum.reduceat(sizes, starts) * similarity).astype(np.int64)
+    for kind, numbers in ((_SHARED, shared), (_NEEDED, needed)):
+        yield _dealt(kind, numbers, classes, np.full_like(classes, own.sum()), shards)
+
+
+def _held_alone(classes: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """How often each of the ascending ``classes`` is among the ``holders``."""
+    places = np.searchsorted(classes, holders[holders != _SEVERAL])
+    return np.bincount(places, minlength=len(classes))
+
+
 def _merged(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``keys``, and the only holder of each."""
     distinct, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
@@ -72,7 +102,7 @@ def _dealt(
 ) -> pa.RecordBatch:
     """One row for each shard into which any of the ``hashes`` fall."""
     order = np.argsort(hashes % shards)
-    found, starts = np.unique(hashes[order] % shards, return_index=True)
+    found, starts = np.unique((hashes[order] % shards).astype(np.int32), return_index=True)
     bounds = np.append(starts, len(keys))
     listed = {"keys": lists_of(keys[order], bounds), "holders": lists_of(holders[order], bounds)}
     return pa.record_batch({"kind": np.full(len(found), kind), "shard": found, **listed})
@@ -84,7 +114,10 @@ def _counted(shard: pa.Table) -> pa.Table:
     keys, holders = (shard[of].combine_chunks().flatten().to_numpy() for of in ("keys", "holders"))
     if kind == _NEEDED:
         return pa.table({"root": holders, "shared": np.zeros_like(keys), "needed": keys})
-    _, held_by = _merged(keys, holders)
-    roots, counts = np.unique(held_by[held_by != _SEVERAL], return_counts=True)
-    shared = counts if kind == _CLASSED else -counts
-    return pa.table({"root": roots, "shared": shared, "needed": pa.nulls(len(roots), pa.int64())})
+    roots, shared = holders, keys
+    if kind != _SHARED:
+        roots = np.unique(holders[holders != _SEVERAL])
+        excess = _held_alone(roots, holders) - _held_alone(roots, _merged(keys, holders)[1])
+        shared = excess if kind == _PLAIN else -excess
+    counts = pa.table({"root": roots, "shared": shared, "needed": pa.nulls(len(roots), pa.int64())})
+    return counts.filter(shared != 0)

@@ -9,13 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis.strategies import integers, lists
 
-from creditloom.llm import components, near_duplicates
+from creditloom.llm import components, near_duplicates, shared_kmers
 from creditloom.llm.components import connected_components
 from creditloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from creditloom.llm.order_minhash import OrderMinHash, banded_edit_distance, within_edits
 from creditloom.llm.shared_kmers import classes_sharing_enough
 from tests.llm.corpora import documents, prose
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_settings
 
 
 def edit_distance(first, second):
@@ -180,3 +180,38 @@ def test_shared_kmers_are_counted_exactly_without_a_row_for_each(spark):
     sharing = classes_sharing_enough(frame(spark, "root long, text string", rows), 10**7, sketch)
     assert rows_of(sharing) == expected and 0 < len(expected) < 30
     assert "explode" not in sharing._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_common_passage_does_not_give_each_class_a_row_per_shard(spark, monkeypatch):
+    passage, counted, made = prose(0, 100), shared_kmers._counted, spark.sparkContext.accumulator(0)
+
+    def tallied(shard: pa.Table) -> pa.Table:
+        counts = counted(shard)
+        made.add(len(counts))
+        return counts
+
+    monkeypatch.setattr(shared_kmers, "_counted", tallied)
+    endings = [" ".join(f"w{root}x{place}" for place in range(60)) for root in range(300)]
+    rows = [(root, f"{passage} {ending}") for root, ending in enumerate([*endings, "end"])]
+    classed = frame(spark, "root long, text string", rows)
+    assert rows_of(classes_sharing_enough(classed, 10**8, OrderMinHash())) == [(300,)]
+    assert 0 < made.value <= 3 * len(rows)
+
+
+@pytest.mark.parametrize("texts_per_slice", [1, 7])
+def test_shared_kmers_are_counted_exactly_across_slices(spark, texts_per_slice):
+    sketch, dice = OrderMinHash(shingle_words=1), random.Random(1)
+    texts = [set(dice.sample(range(2_000), 20)) for _ in range(120)]
+    roots = [*range(40), *(dice.randrange(0, 40, 3) for _ in range(60)), *[17] * 20]
+    expected = []
+    for root in range(40):
+        own = [words for holder, words in zip(roots, texts) if holder == root]
+        others = set().union(*(words for holder, words in zip(roots, texts) if holder != root))
+        if len(set().union(*own) & others) >= 16:
+            expected.append((root,))
+    rows = [(root, " ".join(map(str, words))) for root, words in zip(roots, texts)]
+    rows += [row for row in rows if roots.count(row[0]) == 1] * 3
+    classed = frame(spark, "root long, text string", rows)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": texts_per_slice}):
+        found = rows_of(classes_sharing_enough(classed, 0, sketch))
+    assert found == expected and 0 < len(expected) < 40
