@@ -7,6 +7,7 @@ import pytest
 
 from creditloom.features.table import feature_table
 from creditloom.models.classifiers import SETTINGS_PREFIX
+from creditloom.models.scorecard import Scorecard
 from creditloom.session import start_session
 from creditloom.settings import DEFAULT_AS_OF
 from creditloom.sources.loan_book import LoanBook
@@ -78,3 +79,16 @@ def small_models(spark):
     sizes = {"random_forest.numTrees": 5, "boosted_trees.maxIter": 4, "neural_network.maxIter": 3}
     with session_settings(spark, {SETTINGS_PREFIX + name: size for name, size in sizes.items()}):
         yield
+
+
+@pytest.fixture
+def scored_rows(monkeypatch):
+    """How many rows each classifier has been given to score."""
+    score, counts = Scorecard.score, {}
+
+    def counted(scorecard, table, *keep):
+        counts[scorecard.name] = counts.get(scorecard.name, 0) + table.count()
+        return score(scorecard, table, *keep)
+
+    monkeypatch.setattr(Scorecard, "score", counted)
+    return counts
