@@ -374,3 +374,9 @@ def test_one_scan_gives_the_scales_of_the_filled_matrix(experiment):
     fills = Scaling.fit(matrix, experiment.recipe.width)
     filled = matrix.withColumn("features", fills.filled(F.col("features")))
     assert scaling == Scaling(fills.means, Scaling.fit(filled, experiment.recipe.width).deviations)
+
+
+def test_the_backtest_scores_the_loans_that_it_judges(spark, sample_book, scored_rows):
+    quarters = models.underwriting_backtest(spark, sample_book).collect()
+    assert quarters
+    assert scored_rows == {"logistic_regression": sum(line.test_rows for line in quarters)}
