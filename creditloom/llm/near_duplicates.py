@@ -4,7 +4,7 @@ Two texts are linked if their words have an edit similarity of at least 0.8, and
 connected set of links. Every link is verified. Conversely, such a pair that also has 0.8 of its
 five-word shingles in common ends in one class whenever it shares a bucket, however full that is.
 
-No bucket is capped, gathered in a task or expanded into all its pairs:
+No bucket is capped, and no large one is gathered in a task or expanded into all its pairs:
 
 1. Exact copies become one node before anything else.
 2. Each member of a bucket is aligned with the bucket's first. That settles a group of near copies
@@ -12,6 +12,7 @@ No bucket is capped, gathered in a task or expanded into all its pairs:
 3. Unrelated texts crowd a bucket when they share a passage. Counting shingles shows which of them
    have too few in common with all other classes taken together, and those leave.
 4. What remains is compared exhaustively, but only across classes, which merge from pass to pass.
+   Only small buckets list their pairs. In larger ones, blocks of texts meet inside tasks.
 """
 
 import math
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.bloom import BlockedBloomFilter
 from creditloom.llm.components import connected_components
+from creditloom.llm.crowded_buckets import links_in_tiles
 from creditloom.llm.order_minhash import OrderMinHash
 from creditloom.llm.shared_kmers import classes_sharing_enough
 from creditloom.llm.tasks import byte_lengths, over_texts, release_buffers, spans
@@ -36,6 +38,9 @@ DEFAULT_SKETCH = OrderMinHash()
 # this many times more in each further one.
 PIVOT_GROWTH = 32
 
+# A bucket of up to this many members gets a row for each pair that is to be compared.
+SMALL_BUCKET = 32
+
 # Tables of node numbers are read many times and are mostly small. They get a file for about this
 # many of the rows that they could have, rather than one for each shuffle partition.
 _ROWS_PER_FILE = 250_000
@@ -133,7 +138,7 @@ def _roots(docs: DataFrame, nodes: DataFrame, node_count: int, sketch: OrderMinH
     while not pending.isEmpty():
         is_drawn = F.pmod(F.xxhash64("node"), "outsiders") < pivots_wanted
         is_pivot = (F.col("root") != F.col("majority")) & is_drawn
-        links = _linked_classes(pending, is_pivot, texts, sketch)
+        links = _linked_classes(pending, is_pivot, texts, sketch, files)
         merges = connected_components(links.repartition(files))
         roots = materialize(stack([_with_roots(roots, merges, "root"), merges]))
         rest = pending.where(~is_pivot & (F.col("outsiders") > pivots_wanted))
@@ -176,13 +181,14 @@ def _with_roots(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
 def _unsettled(members: DataFrame, files: int) -> DataFrame:
     """The members of buckets that span several classes, with each bucket's largest class.
 
-    That is its ``majority``, and ``outsiders`` counts the members of the other classes.
+    That is its ``majority``. Of its ``size`` members, ``outsiders`` are in the other classes.
     """
     members = members.select("bucket", "node", "root")
     buckets = members.groupBy("bucket", "root").count().groupBy("bucket")
     mixed = buckets.agg(
         F.max(F.struct("count", "root"))["root"].alias("majority"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.sum("count").alias("size"),
     )
     unsettled = lookup(members, mixed.where("outsiders > 0"), "bucket", how="inner")
     return materialize(unsettled.repartition(files))
@@ -199,6 +205,18 @@ def _sharing_enough(
 
 
 def _linked_classes(
+    pending: DataFrame, is_pivot: Column, texts: DataFrame, sketch: OrderMinHash, files: int
+) -> DataFrame:
+    """Pairs of roots that connect each pivot to all similar members of its bucket."""
+    is_small = F.col("size") <= SMALL_BUCKET
+    links = _links_in_pairs(pending.where(is_small), is_pivot, texts, sketch)
+    crowded = pending.where(~is_small)
+    if crowded.isEmpty():
+        return links
+    return stack([links, links_in_tiles(crowded, is_pivot, texts, sketch, files)])
+
+
+def _links_in_pairs(
     pending: DataFrame, is_pivot: Column, texts: DataFrame, sketch: OrderMinHash
 ) -> DataFrame:
     """The pairs of roots that are joined by a pivot and a member of its bucket in another class."""

@@ -70,10 +70,14 @@ class OrderMinHash:
         sequences = np.split(words.hashes(), words.bounds[1:-1])
         verdicts = []
         for first, second in zip(sequences[: len(texts)], sequences[len(texts) :], strict=True):
-            allowed = math.floor(round((1 - self.similarity) * max(len(first), len(second)), 6))
+            allowed = self.allowed_edits(max(len(first), len(second)))
             verdicts.append(within_edits(first, second, allowed))
         return pa.array(verdicts, pa.bool_())
 
+    def allowed_edits(self, length: int) -> int:
+        """The most edits between two similar texts of which the longer has ``length`` words."""
+        return math.floor(round((1 - self.similarity) * length, 6))
+
     def _shingles(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's hashed shingles in order. One with too few words is padded to one shingle."""
         words = split_words(texts)

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis.strategies import integers, lists
 
-from creditloom.llm import components, near_duplicates, shared_kmers
+from creditloom.llm import components, crowded_buckets, near_duplicates, shared_kmers
 from creditloom.llm.components import connected_components
 from creditloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from creditloom.llm.order_minhash import OrderMinHash, banded_edit_distance, within_edits
@@ -215,3 +215,52 @@ def test_shared_kmers_are_counted_exactly_across_slices(spark, texts_per_slice):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": texts_per_slice}):
         found = rows_of(classes_sharing_enough(classed, 0, sketch))
     assert found == expected and 0 < len(expected) < 40
+
+
+def test_near_misses_of_a_large_class_do_not_get_a_row_per_member(spark, monkeypatch):
+    class SameBuckets(OrderMinHash):
+        def buckets(self, texts):
+            return pa.array([[0, 1, 2]] * len(texts))
+
+    passage, aligned, pair_counts = prose(0, 100), near_duplicates._aligned, []
+
+    def counted(pairs, *rest):
+        pair_counts.append(pairs.count())
+        return aligned(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_aligned", counted)
+    texts = [f"{passage} copy{number}" for number in range(150)]
+    texts += [f"{prose(seed, 40)} {passage} {end}" for seed in range(1, 16) for end in ("a", "b")]
+    found = rows_of(near_duplicate_classes(documents(spark, enumerate(texts)), SameBuckets()))
+    assert [root for _, root, _ in found] == [*[0] * 150, *sorted([*range(150, 180, 2)] * 2)]
+    assert sum(pair_counts) <= 3 * len(texts)
+
+
+@pytest.mark.parametrize("block_texts", [9, 512])
+def test_tiles_connect_what_aligning_all_bucket_mates_does(spark, monkeypatch, block_texts):
+    monkeypatch.setattr(crowded_buckets, "BLOCK_TEXTS", block_texts)
+    dice = random.Random(2)
+    texts = [None, " ", *(edited(prose(n % 3, 30), dice.randrange(9), n) for n in range(100))]
+    words = [(text or "").split() for text in texts]
+    roots = [2 if node % 10 == 9 else node for node in range(len(texts))]
+    buckets = [[0, 1, *dice.sample(range(2, len(texts)), 35)] for _ in range(4)]
+    members = [
+        (bucket, bucket % 2, node, roots[node], (node + bucket) % 4 == 0)
+        for bucket, nodes in enumerate(buckets)
+        for node in nodes
+    ]
+    links = [
+        (root, roots[mate])
+        for bucket, _, node, root, is_pivot in members
+        for mate in buckets[bucket]
+        if is_pivot
+        and 5 * edit_distance(words[node], words[mate]) <= max(len(words[node]), len(words[mate]))
+    ]
+    rows = frame(spark, "bucket long, majority long, node long, root long, drawn boolean", members)
+    table = frame(spark, "node long, text string", list(enumerate(texts)))
+    found = rows_of(crowded_buckets.links_in_tiles(rows, rows["drawn"], table, OrderMinHash(), 1))
+    expected = smallest_connected(roots, links)
+    assert smallest_connected(roots, found) == expected
+    assert 10 < len(set(expected.values())) < 80
+    tiles_per_text = len(texts) // block_texts + 1
+    assert len(found) < tiles_per_text * len({member[1:3] for member in members})
