@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from creditloom.models.scorecard import input_vector
 from creditloom.plans import preparation
 from creditloom.preparation import imputation, profile, splits
 from creditloom.preparation.recipe import Recipe
@@ -204,3 +206,42 @@ def test_indicators_are_written_out_without_a_lookup_per_level(spark):
     written = rows.select("indicators", recipe.written_out().alias("features"))
     assert rows_of(written) == [(o, [7, *(at in o for at in range(5))]) for o in sorted(ones)]
     assert "lambda" not in written._jdf.queryExecution().analyzed().toString()
+
+
+@pytest.mark.parametrize(
+    "left_out",
+    [
+        [],
+        ["gender", "is_collateral_based"],
+        ["loan_cycle", "savings_balance", "max_par30_amount"],
+    ],
+)
+def test_filling_the_numbers_fills_the_whole_row(small_table, left_out):
+    table = small_table.drop(*left_out)
+    recipe = Recipe.fit(table)
+    matrix = recipe.apply(table)
+    for training in ("true", "installment_id = 3"):
+        scaling = Scaling.fit_sparse(matrix.where(training), recipe)
+        found = vector_to_array(input_vector(scaling, standardised=False))
+        pairs = matrix.select(found, scaling.filled(F.col("features"))).collect()
+        assert len(pairs) == 3 and all(vector == expected for vector, expected in pairs)
+
+
+def test_indicators_are_not_filled_one_by_one(small_table):
+    recipe = Recipe.fit(small_table)
+    matrix = recipe.apply(small_table)
+    vectors = matrix.select(input_vector(Scaling.fit_sparse(matrix, recipe), standardised=False))
+    plan = vectors._jdf.queryExecution().analyzed().toString()
+    assert "zip_with(numbers" in plan and "zip_with(features" not in plan
+
+
+def test_spreads_are_measured_without_a_name_on_each_cell(small_table):
+    spreads = profile.spreads(small_table)
+    assert by_key(spreads.select("feature", "std", "row_count")) == {
+        "loan_cycle": (pytest.approx(math.sqrt(0.5)), 3),
+        "member_age": (None, 3),
+        "penalty_count": (0, 3),
+        "savings_balance": (pytest.approx(90_005 * math.sqrt(0.5)), 3),
+        "max_par30_amount": (pytest.approx(50_000 * math.sqrt(0.5)), 3),
+    }
+    assert "keys=[feature" not in spreads._jdf.queryExecution().executedPlan().toString()
